@@ -1,0 +1,30 @@
+"""A stored table that is updated by key, at a cost that follows the update rather than the table."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallydesk.functions.frames import latest_per_key
+from tallydesk.storage.store import Snapshot, Transaction
+
+_VERSION = "_version"
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """Updates are appended, readers take each key's newest row, and every `max_parts` updates are folded."""
+
+    name: str
+    keys: tuple[str, ...]
+    max_parts: int = 32
+
+    def upsert(self, transaction: Transaction, rows: DataFrame) -> None:
+        """Insert `rows`, which hold each key at most once, in place of any earlier rows with their keys."""
+        version = F.lit(transaction.version).cast("bigint")
+        transaction.append(self.name, rows.withColumn(_VERSION, version))
+        if len(transaction.parts(self.name)) > self.max_parts:
+            transaction.replace(self.name, self.read(transaction).withColumn(_VERSION, version))
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        return latest_per_key(snapshot.read(self.name), self.keys, [_VERSION]).drop(_VERSION)
