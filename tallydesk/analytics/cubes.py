@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.columns import lookup, totals
 from tallydesk.operators.marts import duration_measures
+from tallydesk.operators.tallies import roll_up
 from tallydesk.vocabulary import SEVERITY_TIERS
 
 _BREAKOUTS = ("month_start", "issue_type", "request_category")
@@ -22,14 +23,14 @@ DURATION_CUBE_KEYS = (*_BREAKOUTS, "resolution_days")
 
 def kpi_cube(counts: DataFrame) -> DataFrame:
     """The additive measures by any of month, issue type, category and tier, from a tally by KPI_CUBE_KEYS."""
-    tiered = counts.withColumn("severity_tier", lookup("severity_level", SEVERITY_TIERS))
+    tiered = roll_up(counts, *KPI_CUBE_KEYS).withColumn("severity_tier", lookup("severity_level", SEVERITY_TIERS))
     measures = totals("ticket_count", "resolved", "within_sla", "within_7_days", "responses", "csat_points_sum")
     return _cube(tiered, (*_BREAKOUTS, "severity_tier"), measures)
 
 
 def duration_cube(counts: DataFrame) -> DataFrame:
     """Exact percentiles by any of month, issue type and category, from a tally by DURATION_CUBE_KEYS."""
-    return _cube(counts.where("resolved > 0"), _BREAKOUTS, duration_measures())
+    return _cube(roll_up(counts, *DURATION_CUBE_KEYS).where("resolved > 0"), _BREAKOUTS, duration_measures())
 
 
 def _cube(counts: DataFrame, breakouts: Sequence[str], measures: Sequence[Column]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallydesk.functions.columns import totals
 from tallydesk.functions.dates import month_start
 from tallydesk.functions.frames import evaluate_once
+from tallydesk.operators.tallies import roll_up
 
 SUMMARY_KEYS = ("request_category", "month_start", "resolution_days")
 
@@ -24,7 +25,8 @@ def duration_summaries(counts: DataFrame, slices: int = 200) -> DataFrame:
     faster = F.sum("resolved").over(by_days) - F.col("resolved")
     everyone = F.sum("resolved").over(by_days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        counts.where("resolved > 0 AND month_start IS NOT NULL")
+        roll_up(counts, *SUMMARY_KEYS)
+        .where("resolved > 0 AND month_start IS NOT NULL")
         .withColumn("slice", F.floor(faster * slices / everyone))
         .groupBy(*month, "slice")
         .agg(F.max("resolution_days").alias("days"), F.sum("resolved").alias("tickets"))

@@ -32,17 +32,17 @@ def ticket_transitions(versions: DataFrame) -> DataFrame:
     and at most 65,536 changes, so a placeholder id that many rows share is not sorted in one task.
     """
     state = f"struct({', '.join(_STATE)})"
-    singles = versions.distinct().selectExpr(
-        "ticket_id",
-        "_synced_at",
-        "shiftright(change_id, 16) AS block",
+    stretch = ["ticket_id", "_synced_at", "block"]
+    # Explicit, because Spark would be content with an input that is partitioned by the id alone.
+    spread = versions.withColumn("block", F.shiftright("change_id", 16)).repartition(*stretch)
+    singles = spread.distinct().selectExpr(
+        *stretch,
         f"{state} AS earliest",
         f"{state} AS latest",
         "1 AS versions",
         *[f"0 AS {name}" for name in _TRANSITIONS],
     )
-    stretches = _join_stretches(singles, ["ticket_id", "_synced_at", "block"])
-    histories = _join_stretches(stretches, ["ticket_id"])
+    histories = _join_stretches(_join_stretches(singles, stretch), ["ticket_id"])
     return histories.select("ticket_id", "versions", *_TRANSITIONS, "latest.is_resolved")
 
 

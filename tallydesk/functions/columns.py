@@ -33,7 +33,15 @@ def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
 
 def lookup(column: str, table: Mapping) -> Column:
     """The entry of a short constant `table` for the column's value; null if it has none."""
-    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), column)
+    entries = ", ".join(sql_literal(item) for entry in table.items() for item in entry)
+    return F.expr(f"try_element_at(map({entries}), {column})")
+
+
+def sql_literal(value: str | int | bool) -> str:
+    """`value` as SQL text."""
+    if isinstance(value, str):
+        return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'"))
+    return str(value)
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

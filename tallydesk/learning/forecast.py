@@ -71,15 +71,21 @@ def _without_gaps(arrivals: DataFrame, end: date) -> DataFrame:
 
 
 def _seasons(history: DataFrame) -> DataFrame:
-    """Per week of the year, its tickets relative to the year around it, pooled over categories and years."""
+    """Per week of the year, the tickets of all categories relative to the mean week of the year around it.
+
+    The years are combined by a median weighted by volume, which an outage or a stray date does not move.
+    """
     half = _WEEKS_PER_YEAR // 2
     year_around = Window.partitionBy("request_category").orderBy("week_start").rowsBetween(-half, half - 1)
-    season = (F.sum("tickets") + _SEASON_PRIOR_TICKETS) / (F.sum("usual") + _SEASON_PRIOR_TICKETS)
+    typical = "percentile(tickets / usual, 0.5, ceil(usual))"
+    trust = f"sum(usual) / (sum(usual) + {_SEASON_PRIOR_TICKETS})"
     return (
         history.withColumns({"usual": F.avg("tickets").over(year_around), "weeks": F.count("*").over(year_around)})
-        .where(F.col("weeks") == _WEEKS_PER_YEAR)
+        .where(f"weeks = {_WEEKS_PER_YEAR} AND usual > 0")
+        .groupBy("week_start")
+        .agg(*totals("tickets", "usual"))
         .groupBy(F.weekofyear("week_start").alias("week_of_year"))
-        .agg(season.alias("season"))
+        .agg(F.expr(f"1 + {trust} * ({typical} - 1) AS season"))
     )
 
 

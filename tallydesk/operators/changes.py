@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.frames import latest_per_key
+from tallydesk.operators.key_lookup import rows_with_keys, rows_without_keys
 from tallydesk.operators.tallies import WEIGHT
 
 CHANGE_ORDER = ("_synced_at", "change_id")
@@ -21,7 +22,9 @@ def last_changes(changes: DataFrame, key: str) -> DataFrame:
 def newer_than(changes: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The changes that come after every `known` change of the same id."""
     position = F.struct(*CHANGE_ORDER)
-    earlier = known.select(F.col(key).alias("known_id"), position.alias("known_position"))
+    earlier = rows_with_keys(known, changes, key).select(
+        F.col(key).alias("known_id"), position.alias("known_position")
+    )
     outdated = (F.col(key) == F.col("known_id")) & (position <= F.col("known_position"))
     return changes.join(earlier, outdated, "left_anti")
 
@@ -32,12 +35,12 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     An id's last change replaces all its rows by one, or by none if it is a deletion. All other rows stay
     as they are, repeats and null ids included.
     """
-    untouched = rows.join(changes.select(key).distinct(), key, "left_anti").select(*rows.columns)
+    untouched = rows_without_keys(rows, changes.select(key).distinct(), key)
     return untouched.unionByName(last_changes(changes, key).where("NOT _deleted").select(*rows.columns))
 
 
 def row_changes(rows: DataFrame, effective: DataFrame, key: str) -> DataFrame:
     """What at most one change per id does to the raw table: rows leave with weight -1 and enter with +1."""
-    leaving = rows.join(effective.select(key), key, "left_semi")
+    leaving = rows_with_keys(rows, effective, key)
     entering = effective.where("NOT _deleted").select(*rows.columns)
     return entering.withColumn(WEIGHT, F.lit(1)).unionByName(leaving.withColumn(WEIGHT, F.lit(-1)))

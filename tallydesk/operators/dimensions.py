@@ -1,6 +1,6 @@
 """The severity and priority dimensions, derived from the values that tickets really hold.
 
-Both take staged tickets, or a tally whose keys include the level and the label.
+Both take staged tickets, or anything smaller that still has all their levels and labels, such as a tally.
 """
 
 from pyspark.sql import DataFrame

@@ -1,0 +1,44 @@
+"""Picking rows out of a very large table by a much smaller set of keys, without shuffling the table.
+
+Keys below the session's broadcast threshold are simply broadcast by Spark. Beyond it, a plain join would
+shuffle every row of the table. The keys are then first condensed into a Bloom filter of fixed size, and only
+the rows that pass it go through the exact join. The more keys there are, the more rows pass by chance, but
+the result is always exact.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallydesk.session import fits_in_broadcast
+
+# 64-bit words in the filter. This is 32 MB of bits, and lets 2% of other rows pass at 20 million keys.
+FILTER_WORDS = 2**22
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs in `keys`."""
+    wanted = keys.select(key)
+    candidates = rows if fits_in_broadcast(wanted) else _probed(rows, wanted, key).where("_passes")
+    return candidates.join(wanted, key, "left_semi").select(*rows.columns)
+
+
+def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is null or does not occur in `keys`."""
+    unwanted = keys.select(key)
+    if fits_in_broadcast(unwanted):
+        return rows.join(unwanted, key, "left_anti").select(*rows.columns)
+    probed = _probed(rows, unwanted, key)
+    passed_by_chance = probed.where("_passes").join(unwanted, key, "left_anti")
+    return probed.where("NOT _passes").unionByName(passed_by_chance).select(*rows.columns)
+
+
+def _probed(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """`rows` with `_passes`, which is false only if their key is certainly not among `keys`."""
+    digest = f"xxhash64({key})"
+    slot = {
+        "_word": F.expr(f"pmod({digest}, {FILTER_WORDS})"),
+        "_bits": F.expr(f"shiftleft(1L, int({digest} >>> 58)) | shiftleft(1L, int({digest} >>> 52) & 63)"),
+    }
+    words = keys.withColumns(slot).groupBy("_word").agg(F.bit_or("_bits").alias("_set_bits"))
+    passes = F.expr(f"{key} IS NOT NULL AND (_set_bits & _bits) <=> _bits")
+    return rows.withColumns(slot).join(F.broadcast(words), "_word", "left").withColumn("_passes", passes)

@@ -6,14 +6,14 @@ an edit is taken in by counting the old row with weight -1 and the new row with
 query does not use are pruned from its plan and cost nothing.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.columns import totals
 from tallydesk.functions.frames import evaluate_once, stack
-from tallydesk.operators.staging import TICKET_COLUMNS, with_staged_tickets
+from tallydesk.operators.staging import TICKET_COLUMNS
 from tallydesk.vocabulary import STANDARD_THRESHOLDS, Thresholds
 
 WEIGHT = "weight"
@@ -63,24 +63,38 @@ def tally_staged(tickets: DataFrame, *keys: str, thresholds: Thresholds = STANDA
 
 
 def tally(raw_tickets: DataFrame, *keys: str, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
-    """The result of staging raw tickets and calling `tally_staged`, at a fraction of the cost.
+    """Count raw tickets like `tally_staged` counts staged ones, at a fraction of the cost of staging them.
 
-    Dates, priorities and severities repeat heavily, so rows are first counted by their raw text, and only
-    the distinct combinations are parsed.
+    Dates, priorities and severities repeat heavily, so rows are counted by their raw text, and only the
+    distinct combinations are parsed. Several rows may then have the same keys; `roll_up` merges them.
     """
-    parsed = {key: F.expr(_PARSED_KEYS[key][1]) for key in keys if key in _PARSED_KEYS}
-    raw_keys = dict.fromkeys(_PARSED_KEYS[key][0] if key in parsed else key for key in keys)
-    counts = tally_staged(with_staged_tickets(raw_tickets), *raw_keys, thresholds=thresholds)
-    if not parsed:
-        return counts
-    return roll_up(evaluate_once(counts.withColumns(parsed), *parsed), *keys)
+    numbers = {name: F.expr(TICKET_COLUMNS[name]) for name in ("satisfaction_rate", "resolution_days")}
+    counts = tally_staged(raw_tickets.withColumns(numbers), *_raw_keys(keys), thresholds=thresholds)
+    return _parse_keys(counts, keys)
+
+
+def observed_values(raw_tickets: DataFrame, *keys: str) -> DataFrame:
+    """The keys of `tally`, without any measure. They must be raw cells or be parsed from one."""
+    return _parse_keys(raw_tickets.select(*_raw_keys(keys)).distinct(), keys)
 
 
 def roll_up(counts: DataFrame, *keys: str) -> DataFrame:
-    """A tally by fewer keys."""
+    """A tally with exactly one row for each combination of `keys`."""
     return counts.groupBy(*keys, "sla_target_days").agg(*totals(*_MEASURES))
 
 
 def add_up(tallies: Iterable[DataFrame], *keys: str) -> DataFrame:
     """The sum of tallies with the same keys, without the rows in which everything cancels out."""
     return roll_up(stack(tallies), *keys).where(" OR ".join(f"{name} != 0" for name in _MEASURES))
+
+
+def _raw_keys(keys: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(_PARSED_KEYS[key][0] if key in _PARSED_KEYS else key for key in keys))
+
+
+def _parse_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    parsed = [key for key in keys if key in _PARSED_KEYS]
+    if not parsed:
+        return rows
+    others = [name for name in rows.columns if name not in _raw_keys(parsed)]
+    return evaluate_once(rows.selectExpr(*others, *[f"{_PARSED_KEYS[key][1]} AS {key}" for key in parsed]), *parsed)

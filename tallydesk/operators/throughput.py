@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallydesk.functions.dates import closure_date, mondays, week_start
 from tallydesk.functions.frames import evaluate_once
 from tallydesk.operators.tallies import tally_staged
+from tallydesk.session import task_count
 
 CLOSURE_KEYS = ("agent_id", "week_start")
 
@@ -41,7 +42,8 @@ def agent_throughput(weekly: DataFrame, agents: DataFrame, calendar: DataFrame)
         F.map_from_entries(F.collect_list(F.struct("week_start", "tickets_resolved"))).alias("by_week")
     )
     return (
-        agent_years.join(by_year, ["agent_id", "year"], "left")
+        agent_years.repartition(task_count(agents.sparkSession))
+        .join(by_year, ["agent_id", "year"], "left")
         .withColumn("week_start", F.explode(F.expr(mondays("first_week", "last_week"))))
         .select(
             "agent_id",

@@ -1,9 +1,10 @@
 """The week calendar, which gives weekly series their quiet weeks."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallydesk.functions.dates import mondays
-from tallydesk.operators.staging import ViewDefinition
+from tallydesk.operators.staging import TICKET_COLUMNS, ViewDefinition
 
 CALENDAR_KEYS = ("ticket_date", "resolution_days")
 
@@ -22,7 +23,14 @@ WEEK_CALENDAR = ViewDefinition(
 def week_calendar(tickets: DataFrame) -> DataFrame:
     """Every Monday from the week of the first opening to the week of the last closure.
 
-    Takes staged tickets or a tally by CALENDAR_KEYS. There are no rows if nothing was closed. Years have
-    four digits, so a calendar never exceeds 524,000 rows, however many tickets there are.
+    Takes staged tickets, their `longest_per_day` or a tally by CALENDAR_KEYS. There are no rows if nothing
+    was closed. Years have four digits, so a calendar never exceeds 524,000 rows.
     """
     return WEEK_CALENDAR.apply(tickets)
+
+
+def longest_per_day(raw_tickets: DataFrame) -> DataFrame:
+    """Each `ticket_date` with its greatest `resolution_days`: all that the calendar needs, parsed once a day."""
+    longest = F.expr(f"max({TICKET_COLUMNS['resolution_days']}) AS resolution_days")
+    days = raw_tickets.groupBy("date").agg(longest)
+    return days.selectExpr(f"{TICKET_COLUMNS['ticket_date']} AS ticket_date", "resolution_days")

@@ -9,8 +9,9 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydesk.models import TABLES, VIEWS
 from tallydesk.operators import dimensions, marts, staging, throughput, weeks
-from tallydesk.operators.tallies import tally
+from tallydesk.operators.tallies import observed_values, roll_up, tally
 from tallydesk.session import in_parallel
 from tallydesk.sources.tables import RawSources
 from tallydesk.storage.scratch import materialized
@@ -58,13 +59,13 @@ class Desk:
         return staging.clean_agents(self.sources.read_agents(self.spark))
 
     def week_calendar(self) -> DataFrame:
-        return weeks.week_calendar(self.tally(*weeks.CALENDAR_KEYS))
+        return weeks.week_calendar(weeks.longest_per_day(self.raw_tickets))
 
     def severity_dimension(self) -> DataFrame:
-        return dimensions.severity_dimension(self.tally(*dimensions.SEVERITY_KEYS))
+        return dimensions.severity_dimension(observed_values(self.raw_tickets, *dimensions.SEVERITY_KEYS))
 
     def priority_dimension(self) -> DataFrame:
-        return dimensions.priority_dimension(self.tally(*dimensions.PRIORITY_KEYS))
+        return dimensions.priority_dimension(observed_values(self.raw_tickets, *dimensions.PRIORITY_KEYS))
 
     def ticket_mix(self) -> DataFrame:
         return marts.ticket_mix(self.tally(*marts.MIX_KEYS), self.severity_dimension(), self.priority_dimension())
@@ -85,9 +86,19 @@ class Desk:
     def first_week_resolution(self) -> DataFrame:
         return marts.first_week_resolution(self.tally(*marts.FIRST_WEEK_KEYS), self.severity_dimension())
 
+    def model(self, name: str) -> DataFrame:
+        """One of the eleven models by name."""
+        if name not in VIEWS and name not in TABLES:
+            raise KeyError(f"there is no model {name!r}")
+        return getattr(self, name)()
+
+    def views(self) -> dict[str, DataFrame]:
+        """The staged tables and the calendar by name."""
+        return {name: self.model(name) for name in VIEWS}
+
     def additive_tables(self) -> dict[str, DataFrame]:
         """Both dimensions and the four additive marts by name. Their shared tallies are computed now."""
-        counting = [partial(materialized, self.tally(*keys)) for keys in SHARED_TALLIES.values()]
+        counting = [partial(materialized, roll_up(self.tally(*keys), *keys)) for keys in SHARED_TALLIES.values()]
         return additive_tables(*in_parallel(self.spark, counting))
 
     def tables(self) -> dict[str, DataFrame]:

@@ -20,8 +20,8 @@ from tallydesk.operators.throughput import CLOSURE_KEYS, agent_throughput, weekl
 from tallydesk.operators.weeks import CALENDAR_KEYS, week_calendar
 from tallydesk.plans.derive import SHARED_TALLIES, additive_tables
 from tallydesk.plans.sync import SheetSync
-from tallydesk.session import in_parallel
-from tallydesk.sources.schemas import SHEETS, TICKETS
+from tallydesk.session import in_parallel, task_count
+from tallydesk.sources.schemas import AGENTS, SHEETS, TICKETS
 from tallydesk.storage.store import Transaction
 
 _MONTHLY_MARTS = ("sla_compliance", "first_week_resolution")
@@ -55,11 +55,12 @@ class AdditiveMarts(SheetSync):
         label = F.expr(_MONTH_LABEL)
         # Four-digit years bound the number of months.
         months = [row[0] for row in self._affected_rows(transaction).select(label).distinct().collect()]
-        writes = [
-            partial(transaction.replace_partitions, name, mart.where(label.isin(months)), label, months)
-            for name, mart in monthly.items()
-        ]
-        in_parallel(transaction.spark, writes)
+
+        def rewrite(name: str) -> None:
+            rows = monthly[name].where(label.isin(months)).repartition(task_count(transaction.spark), label)
+            transaction.replace_partitions(name, rows, label, months)
+
+        in_parallel(transaction.spark, [partial(rewrite, name) for name in monthly])
 
     def _affected_rows(self, transaction: Transaction) -> DataFrame:
         """The tally rows whose resolved counts changed, and those of a level that gained or lost a label."""
@@ -94,8 +95,9 @@ class ResolutionTimeMart(SheetSync):
 class ThroughputMart(SheetSync):
     """`agent_throughput`, from the feeds of both sheets.
 
-    Closures are also kept for agents who are not known yet, so that a late entry in the agent sheet brings
-    its past closures along.
+    The mart is stored by year. Ticket changes rewrite only the years that they affect, while a change to an
+    agent reaches into all of them. Closures are also kept for agents who are not known yet, so that a late
+    entry in the agent sheet brings its past closures along.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -103,18 +105,38 @@ class ThroughputMart(SheetSync):
 
     def derive(self, transaction: Transaction, moved: Mapping[str, DataFrame]) -> None:
         tickets = moved[TICKETS.name]
-        weekly = weekly_closures(with_staged_tickets(tickets))
-        if "weekly_closures" in transaction:
-            both = weekly.unionByName(transaction.read("weekly_closures"))
-            weekly = both.groupBy(*CLOSURE_KEYS).agg(*totals("tickets_resolved")).where("tickets_resolved != 0")
+        corrections = weekly_closures(with_staged_tickets(tickets)).where("tickets_resolved != 0")
         days = updated_tally(transaction, "calendar_tally", tickets, CALENDAR_KEYS)
-        stored = transaction.replace_all({"weekly_closures": weekly, "calendar_tally": days})
-        agents = clean_agents(self.tables["agents"].read(transaction))
-        calendar = week_calendar(stored["calendar_tally"])
-        transaction.replace("agent_throughput", agent_throughput(stored["weekly_closures"], agents, calendar))
+        corrections, days = in_parallel(
+            transaction.spark,
+            [
+                partial(transaction.append, "closure_corrections", corrections),
+                partial(transaction.replace, "calendar_tally", days),
+            ],
+        )
+        calendar, year = week_calendar(days), F.year("week_start")
+        affected = self._affected_weeks(calendar, corrections, moved[AGENTS.name])
+        years = [row[0] for row in affected.select(year).distinct().collect()]
+        weekly = (
+            transaction.read("closure_corrections")
+            .where(year.isin(years))
+            .groupBy(*CLOSURE_KEYS)
+            .agg(*totals("tickets_resolved"))
+        )
+        agents = clean_agents(self.tables[AGENTS.name].read(transaction))
+        mart = agent_throughput(weekly, agents, calendar.where(year.isin(years)))
+        transaction.replace_partitions("agent_throughput", mart, year, years)
+
+    def _affected_weeks(self, calendar: DataFrame, corrections: DataFrame, moved_agents: DataFrame) -> DataFrame:
+        if "calendar_tally" not in self.store:
+            return calendar
+        old_and_new = calendar.unionByName(week_calendar(self.store.read("calendar_tally")))
+        if not moved_agents.isEmpty():
+            return old_and_new
+        return stack([corrections, old_and_new.groupBy("week_start").count().where("count = 1")])
 
 
 def updated_tally(transaction: Transaction, table: str, moved: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored tally, if there is one yet, plus that of the weighted raw tickets in `moved`."""
-    difference = tally(moved, *keys)
-    return add_up([transaction.read(table), difference], *keys) if table in transaction else difference
+    earlier = [transaction.read(table)] if table in transaction else []
+    return add_up([*earlier, tally(moved, *keys)], *keys)

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallydesk.functions.columns import totals
 from tallydesk.functions.frames import stack
+from tallydesk.session import literal_rows, session_settings, task_count
 from tallydesk.sources.exports import export_lines, export_stream
-from tallydesk.sources.schemas import AGENTS, SHEETS, TICKETS, Sheet
+from tallydesk.sources.schemas import AGENTS, SHEETS, TABLE_SCHEMAS, TICKETS, Sheet
 from tallydesk.sources.tables import RawSources
 from tallydesk.storage.store import Store, Transaction
 from tallydesk.streaming.runner import start_stream
@@ -24,6 +25,7 @@ from tallydesk.streaming.runner import start_stream
 _REJECTED = "rejected_lines"
 _HEADERS = "export_headers"
 _AUDIT = "landed_files"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class ExportIngest:
@@ -46,11 +48,14 @@ class ExportIngest:
         lines = stack(self._lines(exports, sheet) for sheet in self._sheets)
         return start_stream(lines, self.store, self._land, every=every)
 
-    def run(self, folder: str, files_per_batch: int | None = None) -> None:
-        """Land the new exports in `folder`. Afterwards all tables exist, even if no export has come yet."""
-        self.start(folder, files_per_batch).awaitTermination()
+    def run(self, folder: str, files_per_batch: int | None = None, every: str | None = None) -> None:
+        """Start, and wait for the end. Afterwards all tables exist, even if no export has come yet."""
+        spark = self.store.spark
+        # Left alone, Spark lists a drop folder with one task per export.
+        with session_settings(spark, {_LISTING_TASKS: str(task_count(spark))}):
+            self.start(folder, files_per_batch, every).awaitTermination()
         if _AUDIT not in self.store:
-            nothing = self.store.spark.createDataFrame([], export_stream(self.store.spark, folder).schema)
+            nothing = literal_rows(spark, [], TABLE_SCHEMAS["sheet_exports"])
             with self.store.transaction() as transaction:
                 self._land(transaction, stack(self._lines(nothing, sheet) for sheet in self._sheets))
 
@@ -79,7 +84,7 @@ class ExportIngest:
             lines = lines.join(transaction.read(_AUDIT), ["sheet", "export_id"], "left_anti")
         route = F.when(F.col("line_number") == 1, _HEADERS).when(F.isnotnull("reason"), _REJECTED)
         added = transaction.append_routed(
-            lines.withColumn("line", F.when(route == _REJECTED, F.col("line"))),
+            lines,
             route.otherwise(F.col("sheet")),
             {
                 **{sheet.name: ["export_id", *sheet.raw_schema.names] for sheet in self._sheets},

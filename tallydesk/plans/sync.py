@@ -1,7 +1,7 @@
 """Keeping stored raw tables in step with their sheets.
 
-A run never rewrites the raw table. It appends the last change of each id that it received, and readers
-apply those to the stored rows; now and then they are folded in for good. Each run also stores exactly which
+A run never rewrites the raw table. It appends those of its changes that are the newest of their id, and
+readers apply them to the stored rows; now and then they are folded in for good. Each run also stores exactly which
 rows left and entered the table, which serves as its audit trail and feeds the incremental marts.
 """
 
@@ -13,21 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallydesk.functions.columns import total
 from tallydesk.functions.frames import stack
 from tallydesk.operators.changes import CHANGE_ORDER, apply_changes, last_changes, newer_than, row_changes
 from tallydesk.operators.tallies import WEIGHT
 from tallydesk.session import in_parallel
-from tallydesk.sources.schemas import INT, LONG, Sheet
+from tallydesk.sources.schemas import INT, LONG, Sheet, schema_of
 from tallydesk.storage.store import Snapshot, Store, Transaction
 from tallydesk.streaming.runner import start_stream
 
+# One week of loads at six-hour intervals.
+MAX_PENDING_RUNS = 28
+
+_RUN_LOG = schema_of(run=LONG, rows_inserted=LONG, rows_replaced=LONG, rows_deleted=LONG)
+
 
 @dataclass(frozen=True)
 class SyncedTable:
     """One sheet's raw table in a store. Changes are folded in after `max_pending_runs` runs."""
 
     sheet: Sheet
-    max_pending_runs: int = 28
+    max_pending_runs: int
 
     def seed(self, transaction: Transaction, rows: DataFrame) -> None:
         """Start the table from the rows that were loaded before the change feed began."""
@@ -36,25 +42,42 @@ class SyncedTable:
         transaction.clear(self._table("pending"), changes)
         transaction.clear(self._table("quarantine"), changes)
         transaction.clear(self._table("history"), self.sheet.raw_schema.add(WEIGHT, INT).add("run", LONG))
+        transaction.clear(self._table("runs"), _RUN_LOG)
 
     def merge(self, transaction: Transaction, changes: DataFrame) -> DataFrame:
         """Take in changes, and return the rows that left (weight -1) and entered (+1) as a result."""
         key = self.sheet.key
-        before, known = self.read(transaction), self._known_changes(transaction)
+        changes = changes.select(*self.sheet.change_schema.names)
+        before = self.read(transaction)
+        # Once stored, the changes have a known size, from which the lookups choose their strategy.
         received, _ = in_parallel(
             transaction.spark,
             [
-                partial(transaction.append, self._table("pending"), last_changes(changes, key)),
+                partial(transaction.replace, self._table("received"), last_changes(changes, key)),
                 partial(transaction.append, self._table("quarantine"), changes.where(F.isnull(key))),
             ],
         )
-        moved = row_changes(before, newer_than(received, known, key), key)
+        effective = newer_than(received, self._known_changes(transaction), key)
+        moved = row_changes(before, transaction.append(self._table("pending"), effective), key)
         run = F.lit(transaction.version).cast("bigint")
         moved = transaction.append(self._table("history"), moved.withColumn("run", run))
         if len(transaction.parts(self._table("pending"))) >= self.max_pending_runs:
             self.fold(transaction)
         return moved
 
+    def log_run(self, transaction: Transaction, moved: DataFrame) -> None:
+        """Add the counts of what `merge` returned to the run log."""
+        ids = moved.groupBy(self.sheet.key).agg(
+            F.expr(f"count_if({WEIGHT} > 0) AS entered"), F.expr(f"count_if({WEIGHT} < 0) AS removed")
+        )
+        counts = ids.select(
+            F.lit(transaction.version).cast("bigint"),
+            F.count_if(F.col("removed") == 0),
+            total("removed", F.col("entered") > 0),
+            total("removed", F.col("entered") == 0),
+        )
+        transaction.append(self._table("runs"), counts.toDF(*_RUN_LOG.names))
+
     def fold(self, transaction: Transaction) -> None:
         """Rewrite the raw table with all pending changes applied.
 
@@ -73,18 +96,8 @@ class SyncedTable:
         return snapshot.read(self._table("quarantine")).distinct()
 
     def run_log(self, snapshot: Snapshot) -> DataFrame:
-        """Per run that changed anything, the numbers of rows that it inserted, replaced and deleted."""
-        return (
-            snapshot.read(self._table("history"))
-            .groupBy("run", self.sheet.key)
-            .agg(F.expr(f"count_if({WEIGHT} > 0) AS entered"), F.expr(f"count_if({WEIGHT} < 0) AS removed"))
-            .groupBy("run")
-            .agg(
-                F.expr("count_if(removed = 0) AS rows_inserted"),
-                F.expr("sum(if(entered > 0, removed, 0)) AS rows_replaced"),
-                F.expr("sum(if(entered = 0, removed, 0)) AS rows_deleted"),
-            )
-        )
+        """Per run, the numbers of rows that it inserted, replaced and deleted."""
+        return snapshot.read(self._table("runs"))
 
     def _known_changes(self, snapshot: Snapshot) -> DataFrame:
         tables = [table for table in map(self._table, ("pending", "positions")) if table in snapshot]
@@ -101,26 +114,37 @@ class SheetSync:
     that derive from the raw ones current within the same commit.
     """
 
-    def __init__(self, spark: SparkSession, location: str, sheets: Sequence[Sheet]):
+    def __init__(
+        self, spark: SparkSession, location: str, sheets: Sequence[Sheet], max_pending_runs: int = MAX_PENDING_RUNS
+    ):
         self.store = Store(spark, location)
-        self.tables = {sheet.name: SyncedTable(sheet) for sheet in sheets}
+        self.tables = {sheet.name: SyncedTable(sheet, max_pending_runs) for sheet in sheets}
+
+    @property
+    def is_seeded(self) -> bool:
+        return self.store.version > 0
 
     def seed(self, **raw_tables: DataFrame) -> None:
         """The first run, which starts from the raw tables. Once it is done, calling it again does nothing."""
-        if self.store.version:
+        if self.is_seeded:
             return
         with self.store.transaction() as transaction:
             copies = [partial(table.seed, transaction, raw_tables[name]) for name, table in self.tables.items()]
             in_parallel(self.store.spark, copies)
             self.derive(transaction, {name: transaction.read(name) for name in self.tables})
 
+    def apply(self, **changes: DataFrame) -> None:
+        """One run over static tables of changes. Changes that an earlier run took in have no further effect."""
+        with self.store.transaction() as transaction:
+            self._merge(transaction, changes)
+
     def start(self, every: str | None = None, **change_streams: DataFrame) -> StreamingQuery:
         """Take in the changes that no earlier run has seen, and with `every` keep doing so."""
         tagged = stack(change_streams[name].withColumn("sheet", F.lit(name)) for name in self.tables)
-        return start_stream(tagged, self.store, self._merge, every=every)
+        return start_stream(tagged, self.store, self._merge_batch, every=every)
 
     def run(self, **change_streams: DataFrame) -> None:
-        """One later run. Without new changes it commits nothing."""
+        """One run over streams of changes, which reads only their new files. Without any, it commits nothing."""
         self.start(**change_streams).awaitTermination()
 
     def fold(self) -> None:
@@ -136,13 +160,11 @@ class SheetSync:
     def derive(self, transaction: Transaction, moved: Mapping[str, DataFrame]) -> None:
         """Update derived tables from each sheet's weighted row changes; in the first run, from all rows."""
 
-    def _merge(self, transaction: Transaction, batch: DataFrame) -> None:
-        merges = [
-            partial(
-                table.merge,
-                transaction,
-                batch.where(F.col("sheet") == name).select(*table.sheet.change_schema.names),
-            )
-            for name, table in self.tables.items()
-        ]
-        self.derive(transaction, dict(zip(self.tables, in_parallel(self.store.spark, merges), strict=True)))
+    def _merge_batch(self, transaction: Transaction, batch: DataFrame) -> None:
+        self._merge(transaction, {name: batch.where(F.col("sheet") == name) for name in self.tables})
+
+    def _merge(self, transaction: Transaction, changes: Mapping[str, DataFrame]) -> None:
+        merges = [partial(table.merge, transaction, changes[name]) for name, table in self.tables.items()]
+        moved = dict(zip(self.tables, in_parallel(self.store.spark, merges), strict=True))
+        logs = [partial(table.log_run, transaction, moved[name]) for name, table in self.tables.items()]
+        in_parallel(self.store.spark, [partial(self.derive, transaction, moved), *logs])

@@ -45,10 +45,12 @@ def reconcile(marts: Mapping[str, DataFrame], counts: DataFrame) -> DataFrame:
 def overcounted_sla_rows(sla_compliance: DataFrame, counts: DataFrame) -> DataFrame:
     """The SLA mart's rows that claim more tickets within the SLA than were resolved at all.
 
-    `counts` is the tally by SLA_KEYS, in which every ticket counts exactly once.
+    `counts` is a tally by SLA_KEYS, in which every ticket counts exactly once.
     """
     keys = ["month_start", "issue_type", "request_category"]
-    staged = counts.selectExpr(*keys, "severity_level AS severity_sort", "resolved AS staged_resolved")
+    staged = counts.groupBy(*keys, F.col("severity_level").alias("severity_sort")).agg(
+        F.sum("resolved").alias("staged_resolved")
+    )
     compared = join_null_safe(sla_compliance, staged, [*keys, "severity_sort"])
     violations = check_numerator_bound(compared, "tickets_within_sla", "staged_resolved")
     return violations.select(*SLA_ROW_KEY, "tickets_within_sla", "staged_resolved")

@@ -7,13 +7,13 @@ from tallydesk.operators import reports
 from tallydesk.operators.slicing import figures_per_setting
 from tallydesk.queries.inputs import desk
 from tallydesk.sources.tables import load
+from tallydesk.storage.scratch import checkpointed
 
 
 def sla_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of resolved tickets that met the SLA, month by month, with undated tickets last."""
     trend = _sla(spark, data_dir, "month_start").select("month_start", "sla_pct")
-    # One row per calendar month, so a range shuffle and its sampling pass would be wasted.
-    return trend.coalesce(1).sortWithinPartitions(F.asc_nulls_last("month_start"))
+    return trend.orderBy(F.asc_nulls_last("month_start"))
 
 
 def sla_overall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +64,12 @@ def csat_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_share(spark: SparkSession, data_dir: str, status: str = "resolved") -> DataFrame:
     """Each severity and priority's share of the tickets that have the given status."""
-    return reports.mix_share(desk(spark, data_dir).ticket_mix(), status)
+    return reports.mix_share(checkpointed(desk(spark, data_dir).ticket_mix()), status)
 
 
 def mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket shares by severity alone, by priority alone and by status alone."""
-    return reports.mix_rollup(desk(spark, data_dir).ticket_mix())
+    return reports.mix_rollup(checkpointed(desk(spark, data_dir).ticket_mix()))
 
 
 def mix_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

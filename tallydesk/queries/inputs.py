@@ -12,8 +12,8 @@ from tallydesk.plans.derive import Desk
 from tallydesk.quality.rules import Rule, read_rules
 from tallydesk.sources.exports import unpack_exports
 from tallydesk.sources.feeds import Replay
-from tallydesk.sources.schemas import Sheet
-from tallydesk.sources.tables import RawSources, load
+from tallydesk.sources.schemas import TABLE_SCHEMAS, Sheet
+from tallydesk.sources.tables import RawSources, load, table_path
 from tallydesk.storage.scratch import scratch_folder
 
 # Fixed rather than read from the clock, so that the same data always gives the same answer.
@@ -56,4 +56,4 @@ def export_folder(spark: SparkSession, data_dir: str, sheets: Sequence[Sheet]) -
 
 def replay(spark: SparkSession, data_dir: str, table: str, deliveries: int) -> Replay:
     """An input table, served as a feed."""
-    return Replay(load(spark, data_dir, table), scratch_folder(spark, "replay"), deliveries)
+    return Replay(spark, table_path(data_dir, table), TABLE_SCHEMAS[table], deliveries)

@@ -14,7 +14,7 @@ from tallydesk.plans.ingest import ExportIngest
 from tallydesk.plans.scheduled_run import ScheduledRun
 from tallydesk.plans.sync import SheetSync
 from tallydesk.quality.profiling import profile_columns
-from tallydesk.queries.inputs import TODAY, desk, export_folder, quality_rules, replay
+from tallydesk.queries.inputs import NOW, TODAY, desk, export_folder, quality_rules, replay
 from tallydesk.sources.schemas import AGENTS, SHEETS, TICKETS, Sheet
 from tallydesk.sources.tables import RawSources, load
 from tallydesk.storage.scratch import scratch_folder
@@ -32,16 +32,14 @@ def ingest_agent_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir, AGENTS)
 
 
-def sync_tickets(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
+def sync_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ticket table after merging the sheet's later inserts, edits and deletions."""
-    job = SheetSync(spark, scratch_folder(spark, "sync"), [TICKETS])
-    return _caught_up(job, data_dir, runs).read("tickets")
+    return _synced(spark, data_dir, TICKETS).read(TICKETS.name)
 
 
-def sync_agents(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
+def sync_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw agent table after merging later hires, corrections and removals."""
-    job = SheetSync(spark, scratch_folder(spark, "sync"), [AGENTS])
-    return _caught_up(job, data_dir, runs).read("agents")
+    return _synced(spark, data_dir, AGENTS).read(AGENTS.name)
 
 
 def incremental_build(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
@@ -78,7 +76,7 @@ def publish_tables(spark: SparkSession, data_dir: str, database: str | None = No
 def preview_mart(spark: SparkSession, data_dir: str, mart: str = "agent_throughput", rows: int = 5) -> DataFrame:
     """Publish one dimension or mart, and show its first rows as a smoke test."""
     target = _new_warehouse(spark)
-    target.publish({mart: getattr(desk(spark, data_dir), mart)()})
+    target.publish({mart: desk(spark, data_dir).model(mart)})
     return target.preview(mart, rows)
 
 
@@ -106,7 +104,7 @@ def validated_build(spark: SparkSession, data_dir: str, today: date = TODAY) ->
 def exports_to_dashboard(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Land the exported sheets, build and test the models and refresh the dashboard; returns the run's totals."""
     job = ScheduledRun(spark, scratch_folder(spark, "run"), quality_rules(spark, data_dir), *_new_databases())
-    return job.run(export_folder(spark, data_dir, SHEETS), today)
+    return job.run(export_folder(spark, data_dir, SHEETS), today, as_of=NOW)
 
 
 def _ingested(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
@@ -115,6 +113,13 @@ def _ingested(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
     return job.landed(sheet)
 
 
+def _synced(spark: SparkSession, data_dir: str, sheet: Sheet) -> SheetSync:
+    job = SheetSync(spark, scratch_folder(spark, "sync"), [sheet])
+    job.seed(**{sheet.name: load(spark, data_dir, sheet.name)})
+    job.apply(**{sheet.name: load(spark, data_dir, _CHANGE_TABLES[sheet.name])})
+    return job
+
+
 def _caught_up(job: SheetSync, data_dir: str, runs: int) -> SheetSync:
     """Seed the job with the raw tables, then hand it the recorded changes over `runs` runs."""
     spark = job.store.spark

@@ -29,7 +29,7 @@ def stream_clean_tickets(spark: SparkSession, data_dir: str, batches: int = BATC
     """Stage and validate tickets as they are loaded; returns the sound and the quarantined rows."""
     job = TicketValidator(spark, scratch_folder(spark, "validated"))
     job.start(replay(spark, data_dir, "tickets", batches).all_at_once(), today).awaitTermination()
-    return job.sound().unionByName(job.quarantined())
+    return job.read()
 
 
 def stream_sla_compliance(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:

@@ -20,17 +20,37 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot join key even when that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches and percentile buffers are small, so a task can hold many groups before it has to sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Rows that are routed to a handful of tables need no sort before they are written.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A build compiles several hundred classes, and each later run or batch needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression takes longer than planning a query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, inputs are small and fixed costs dominate.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Without Hadoop's native library, each checksum file and each atomic rename starts a shell process.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName("tallydesk")
+    builder = SparkSession.builder.appName("tallydesk").config(map=RECOMMENDED_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -38,6 +58,19 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use for work that is much larger than its input, which Spark cannot foresee."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(cores, partitions) if runs_on_one_machine(spark) else max(cores, partitions)
+
+
+def fits_in_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's estimate of the frame's size is within the session's broadcast threshold."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block, and put the earlier values back after it."""

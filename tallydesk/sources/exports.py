@@ -15,11 +15,12 @@ from pyspark.sql.types import IntegralType
 
 from tallydesk.functions.columns import first_match
 from tallydesk.functions.frames import evaluate_once
+from tallydesk.session import task_count
 from tallydesk.sources.feeds import folder_watcher
 from tallydesk.sources.schemas import Sheet
 
 _EXPORT_NAME = r"[/=]([a-z]+)_(-?[0-9]+)_([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?)\.csv(?:/[^/]+)?$"
-_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
+_COMPACT_TIME = "^(....)(..)(..)T(..)(..)"
 
 # A cell is wholly quoted, with inner quotes doubled, or free of quotes. Possessive quantifiers keep the
 # match linear in time and constant in stack, however long the cell is.
@@ -32,7 +33,7 @@ def unpack_exports(archive: DataFrame, folder: str) -> None:
     """Restore archived exports (export_id, sheet, exported_at, csv_text) as files in a drop folder."""
     made_at = F.regexp_replace(F.translate(F.col("exported_at").cast("string"), " ", "T"), "[-:]", "")
     name = F.concat(F.concat_ws("_", "sheet", "export_id", made_at), F.lit(".csv"))
-    files = archive.select(name.alias("export"), "csv_text").hint("rebalance", "export")
+    files = archive.select(name.alias("export"), "csv_text").repartition(task_count(archive.sparkSession), "export")
     # The writer adds a line end. Unlike LF, CRLF cannot fuse with a carriage return that ends the text.
     files.write.mode("append").partitionBy("export").text(folder, lineSep="\r\n")
 
@@ -40,21 +41,21 @@ def unpack_exports(archive: DataFrame, folder: str) -> None:
 def export_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """One row per arriving export: `sheet`, `export_id`, `exported_at` and the whole `csv_text`."""
     files = folder_watcher(spark, "csv_text string", files_per_batch).text(folder, wholetext=True)
-    path = F.col("_metadata.file_path")
-    return files.where(path.rlike(_EXPORT_NAME)).select(
-        F.regexp_extract(path, _EXPORT_NAME, 1).alias("sheet"),
-        F.regexp_extract(path, _EXPORT_NAME, 2).cast("bigint").alias("export_id"),
-        F.to_timestamp_ntz(F.regexp_extract(path, _EXPORT_NAME, 3), F.lit(_TIME_FORMAT)).alias("exported_at"),
+    sheet, export_id, made_at = (F.regexp_extract("_metadata.file_path", _EXPORT_NAME, part) for part in (1, 2, 3))
+    return files.select(
+        sheet.alias("sheet"),
+        export_id.try_cast("bigint").alias("export_id"),
+        F.regexp_replace(made_at, _COMPACT_TIME, "$1-$2-$3 $4:$5:").try_cast("timestamp_ntz").alias("exported_at"),
         "csv_text",
-    )
+    ).where("export_id IS NOT NULL AND exported_at IS NOT NULL")
 
 
 def export_lines(exports: DataFrame, sheet: Sheet) -> DataFrame:
     """The lines of the sheet's exports: the header, which is line 1, and every later line that is not empty.
 
-    Each has its `line_number`, its text as `line`, the sheet's typed cells, the export's time as `_synced_at`,
-    and the `reason` why it cannot be landed, which is null if it can. Lines end at LF or CRLF even inside
-    quotes, so one unclosed quote spoils one line rather than the rest of the file.
+    Each has its `line_number`, and the export's time as `_synced_at`. After the header, a line has either the
+    sheet's typed cells, or its text as `line` and the `reason` why it cannot be landed. Lines end at LF or CRLF
+    even inside quotes, so one unclosed quote spoils one line rather than the rest of the file.
     """
     lines = (
         exports.where(F.col("sheet") == sheet.name)
@@ -82,7 +83,10 @@ def export_lines(exports: DataFrame, sheet: Sheet) -> DataFrame:
         (F.col("cell_count") > len(sheet.cells), "too many cells"),
         *[(F.isnotnull(name) & number.isNull(), f"bad number in {name}") for name, number in numbers.items()],
     ]
-    return texts.withColumns({**numbers, "reason": first_match(faults)}).drop("cell_count")
+    judged = texts.withColumns({**numbers, "reason": first_match(faults)}).drop("cell_count")
+    lands, is_rejected = (F.expr(f"line_number > 1 AND reason {test}") for test in ("IS NULL", "IS NOT NULL"))
+    kept = {name: F.when(lands, F.col(name)) for name in sheet.cells}
+    return judged.withColumns({**kept, "line": F.when(is_rejected, F.col("line"))})
 
 
 def _lines(text: str) -> Column:

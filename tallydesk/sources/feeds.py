@@ -1,15 +1,17 @@
 """Feeds: folders into which a loader keeps delivering Parquet files."""
 
+import posixpath
 from collections.abc import Iterator
+from itertools import pairwise
 from math import ceil
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tallydesk.sources.tables import read_table
 from tallydesk.storage.files import Folder
+from tallydesk.storage.scratch import scratch_folder
 
 
 def folder_watcher(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
@@ -31,31 +33,38 @@ def feed_stream(
 class Replay:
     """A stored table served again as a feed, to backfill a job or to rehearse it on past data.
 
-    The rows are dealt out unchanged over a number of deliveries, in no particular order.
+    The rows come unchanged and in their stored order, cut into about `deliveries` deliveries.
     """
 
-    def __init__(self, table: DataFrame, folder: str, deliveries: int):
-        self._spark = table.sparkSession
-        self._schema = table.schema
-        self._folder = Folder(self._spark, folder)
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, deliveries: int):
+        self._spark = spark
+        self._location = location
+        self._schema = schema
         self._deliveries = deliveries
-        self._waiting = f"waiting-{uuid4().hex}"
-        delivery = F.pmod(F.xxhash64(*table.columns), deliveries)
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(
-            self._folder.locate(self._waiting)
-        )
 
     def all_at_once(self) -> DataFrame:
-        """A stream of all rows, which takes about one batch per delivery."""
-        location = self._folder.locate(self._waiting)
-        files = len(self._spark.read.schema(self._schema).parquet(location).inputFiles())
-        return feed_stream(self._spark, location, self._schema, ceil(files / self._deliveries))
+        """A stream that takes one batch per delivery. A table of enough files is read where it lies."""
+        location, files = self._location, len(self._files(self._location))
+        if files < max(self._deliveries, 2):
+            location = scratch_folder(self._spark, "replay")
+            files = len(self._copy_to(location))
+        return feed_stream(self._spark, location, self._schema, max(1, round(files / self._deliveries)))
 
     def one_by_one(self) -> Iterator[DataFrame]:
         """Hand over the next delivery at each step, and yield the stream that it has arrived in."""
-        self._folder.make("feed")
-        for number in range(self._deliveries):
-            delivery = f"{self._waiting}/delivery={number}"
-            if self._folder.exists(delivery):
-                self._folder.move(delivery, f"feed/{uuid4().hex}")
-            yield feed_stream(self._spark, self._folder.locate("feed"), self._schema)
+        folder = Folder(self._spark, scratch_folder(self._spark, "replay"))
+        names = sorted(posixpath.basename(file) for file in self._copy_to(folder.locate("waiting")))
+        folder.make("feed")
+        cuts = [ceil(len(names) * number / self._deliveries) for number in range(self._deliveries + 1)]
+        for start, end in pairwise(cuts):
+            for name in names[start:end]:
+                folder.move(f"waiting/{name}", f"feed/{name}")
+            yield feed_stream(self._spark, folder.locate("feed"), self._schema)
+
+    def _copy_to(self, target: str) -> list[str]:
+        table = read_table(self._spark, self._location, self._schema)
+        table.write.option("maxRecordsPerFile", ceil(table.count() / self._deliveries)).parquet(target)
+        return self._files(target)
+
+    def _files(self, location: str) -> list[str]:
+        return read_table(self._spark, location, self._schema).inputFiles()

@@ -18,7 +18,11 @@ from pyspark.sql.types import StructType
 from tallydesk.session import in_parallel, literal_rows
 from tallydesk.storage.files import Folder
 
+# So many appended folders are rewritten as one, and so on upward, to keep a long-running job's tables tidy.
+FOLDERS_PER_MERGE = 64
+
 _PART = "part"
+_ROUTED = "routed"
 
 
 class Snapshot:
@@ -35,7 +39,7 @@ class Snapshot:
         return table in self._tables
 
     def read(self, table: str) -> DataFrame:
-        return self._read_folders(table, self.parts(table).values())
+        return self._read_folders(self.schema(table), self.parts(table).values())
 
     def schema(self, table: str) -> StructType:
         if table not in self:
@@ -43,16 +47,15 @@ class Snapshot:
         return StructType.fromJson(self._tables[table]["schema"])
 
     def parts(self, table: str) -> dict[str, str]:
-        """The table's folders, relative to the store, by the version or partition that they hold."""
+        """The table's folders, relative to the store, by a label; that of a partition is its value."""
         return dict(self._tables[table]["parts"]) if table in self else {}
 
     def location(self, table: str) -> str:
-        """A path, or a pattern of paths, at which any Parquet reader finds this version of the table."""
+        """A path, or a pattern of paths, at which Spark finds this version of the table as plain Parquet."""
         first, *others = self.parts(table).values()
         return self.folder.locate("{" + ",".join([first, *others]) + "}" if others else first)
 
-    def _read_folders(self, table: str, folders: Iterable[str]) -> DataFrame:
-        schema = self.schema(table)
+    def _read_folders(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         locations = [self.folder.locate(folder) for folder in folders]
         if not locations:
             return literal_rows(self.spark, [], schema)
@@ -68,20 +71,25 @@ class Transaction(Snapshot):
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        return self._add_part(table, rows, kept={})
+        self._define(table, rows.schema, {"all": self._write(table, rows)})
+        return self.read(table)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored."""
         writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
         return dict(zip(tables, in_parallel(self.spark, writes), strict=True))
 
+    def replace_partitions(self, table: str, rows: DataFrame, label: Column, stale: Sequence[str | int]) -> None:
+        """Replace the `stale` partitions by `rows`, each of which has a stale `label`. Others keep their files."""
+        dropped = set(map(str, stale))
+        parts = {name: folder for name, folder in self.parts(table).items() if name not in dropped}
+        if stale:
+            parts |= self._write_partitioned(table, rows.withColumn(_PART, label))
+        self._define(table, rows.schema, parts)
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, and return them as stored."""
-        return self._add_part(table, rows, kept=self.parts(table))
-
-    def clear(self, table: str, schema: StructType) -> None:
-        """Make the table exist, without rows."""
-        self._define(table, schema, {})
+        return self._attach(table, rows.schema, self._write(table, rows))
 
     def append_routed(
         self, rows: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]
@@ -90,24 +98,22 @@ class Transaction(Snapshot):
 
         `tables` lists the columns of each table.
         """
-        written = self._write_partitioned("routed", rows.withColumn(_PART, route))
-        added = {}
+        written = self._write_partitioned(_ROUTED, rows.withColumn(_PART, route))
+        gained = {}
         for table, columns in tables.items():
             schema = StructType([rows.schema[name] for name in columns])
-            folders = [written[table]] if table in written else []
-            self._define(table, schema, self.parts(table) | {folder: folder for folder in folders})
+            if table in written:
+                gained[table] = self._attach(table, schema, written[table])
+                continue
+            gained[table] = literal_rows(self.spark, [], schema)
             if not self.parts(table):
                 # One empty file gives the table a location that other readers can use.
-                self.append(table, literal_rows(self.spark, [], schema))
-            added[table] = self._read_folders(table, folders)
-        return added
+                self.append(table, gained[table])
+        return gained
 
-    def replace_partitions(self, table: str, rows: DataFrame, label: Column, stale: Iterable[str]) -> None:
-        """Drop the `stale` partitions and store `rows` by their `label`. Other partitions keep their files."""
-        dropped = set(stale)
-        kept = {name: folder for name, folder in self.parts(table).items() if name not in dropped}
-        labelled = rows.withColumn(_PART, label).hint("rebalance", _PART)
-        self._define(table, rows.schema, kept | self._write_partitioned(table, labelled))
+    def clear(self, table: str, schema: StructType) -> None:
+        """Make the table exist, without rows."""
+        self._define(table, schema, {})
 
     def revert(self, tables: Iterable[str]) -> None:
         """Leave the tables as they were before this transaction."""
@@ -116,22 +122,26 @@ class Transaction(Snapshot):
             if table in self._committed:
                 self._tables[table] = self._committed[table]
 
-    def _add_part(self, table: str, rows: DataFrame, kept: dict[str, str]) -> DataFrame:
-        folder = self._new_folder(table)
-        rows.write.parquet(self.folder.locate(folder))
-        self._define(table, rows.schema, kept | {folder: folder})
-        return self._read_folders(table, [folder])
+    def _attach(self, table: str, schema: StructType, folder: str, merges: int = 0) -> DataFrame:
+        parts = self.parts(table) | {f"{merges}:{folder}": folder}
+        alike = [label for label in parts if label.startswith(f"{merges}:")]
+        crowded = [parts.pop(label) for label in alike] if len(alike) >= FOLDERS_PER_MERGE else []
+        self._define(table, schema, parts)
+        if crowded:
+            self._attach(table, schema, self._write(table, self._read_folders(schema, crowded)), merges + 1)
+        return self._read_folders(schema, [folder])
+
+    def _write(self, parent: str, rows: DataFrame, *partition_columns: str) -> str:
+        folder = f"{parent}/{self.version:08d}-{uuid4().hex[:12]}"
+        rows.write.parquet(self.folder.locate(folder), partitionBy=partition_columns or None)
+        return folder
 
     def _write_partitioned(self, parent: str, rows: DataFrame) -> dict[str, str]:
-        folder = self._new_folder(parent)
-        rows.write.partitionBy(_PART).parquet(self.folder.locate(folder))
+        folder = self._write(parent, rows, _PART)
         prefix = f"{_PART}="
         names = [name for name in self.folder.names(folder) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
 
-    def _new_folder(self, parent: str) -> str:
-        return f"{parent}/{self.version:08d}-{uuid4().hex[:12]}"
-
     def _define(self, table: str, schema: StructType, parts: dict[str, str]) -> None:
         self._tables[table] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
 
@@ -160,6 +170,17 @@ class Store(Snapshot):
         with self.transaction(**notes):
             pass
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and stopped runs, which an operator may remove when nobody reads them."""
+        used = {"/".join(part.split("/")[:2]) for table in self._tables for part in self.parts(table).values()}
+        parents = [parent for parent in (*self._tables, _ROUTED) if self.folder.exists(parent)]
+        return [
+            self.folder.locate(f"{parent}/{name}")
+            for parent in parents
+            for name in sorted(self.folder.names(parent))
+            if f"{parent}/{name}" not in used and name < f"{self.version + 1:08d}"
+        ]
+
 
 def _commit_file(version: int) -> str:
     return f"_commits/{version:08d}.json"

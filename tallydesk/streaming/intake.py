@@ -36,6 +36,10 @@ class TicketValidator:
     def quarantined(self) -> DataFrame:
         return self.store.read(self._FAULTY)
 
+    def read(self) -> DataFrame:
+        """The sound and the quarantined rows together."""
+        return self.sound().unionByName(self.quarantined())
+
     def _append(self, transaction: Transaction, checked: DataFrame) -> None:
         route = F.when(F.col("failed_checks") == "", self._SOUND).otherwise(self._FAULTY)
         transaction.append_routed(checked, route, dict.fromkeys([self._SOUND, self._FAULTY], checked.columns))

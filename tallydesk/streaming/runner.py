@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallydesk.session import runs_on_one_machine, session_settings
+from tallydesk.session import session_settings, task_count
 from tallydesk.storage.store import Store, Transaction
 
 BatchWriter = Callable[[Transaction, DataFrame], None]
@@ -37,20 +37,16 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(commit_batch)
-    with session_settings(store.spark, _stream_settings(store.spark)):
+    with session_settings(store.spark, _state_settings(store.spark)):
         return writer.start(checkpointLocation=store.folder.locate("_checkpoint"))
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
+def _state_settings(spark: SparkSession) -> dict[str, str]:
     """The settings that a query copies when it starts. No row is ever too late, so state lives on disk."""
-    settings = {
+    return {
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows of the state costs one more read for every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
-    if runs_on_one_machine(spark):
-        # Each partition costs a state store, and each listing task a start-up, whatever the data.
-        cores = spark.sparkContext.defaultParallelism
-        partitions = min(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-        settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores)
-    return settings

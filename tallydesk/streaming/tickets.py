@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallydesk.analytics.transitions import ticket_transitions, ticket_versions
 from tallydesk.functions.frames import stack
 from tallydesk.operators.changes import CHANGE_ORDER
+from tallydesk.operators.key_lookup import rows_with_keys
 from tallydesk.operators.staging import with_staged_tickets
 from tallydesk.storage.store import Store, Transaction
 from tallydesk.storage.upserts import UpsertTable
@@ -37,8 +38,8 @@ class TransitionTracker:
         return self._transitions.read(self.store)
 
     def _recount(self, transaction: Transaction, versions: DataFrame) -> None:
-        touched = transaction.append("versions", versions).select("ticket_id").distinct()
-        histories = transaction.read("versions").join(touched, "ticket_id", "left_semi")
+        touched = transaction.append("versions", versions.distinct()).select("ticket_id").distinct()
+        histories = rows_with_keys(transaction.read("versions"), touched, "ticket_id")
         self._transitions.upsert(transaction, ticket_transitions(histories))
 
 
