@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallydesk.session import create_session
+from tests.desk_data import WORKED_AGENTS, WORKED_TICKETS, awkward_tables, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +30,24 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_data(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def worked_data(tmp_path_factory) -> str:
+    """Eight tickets and three agents, whose results are worked out by hand in the tests."""
+    return write_data_folder(tmp_path_factory.mktemp("worked"), tickets=WORKED_TICKETS, agents=WORKED_AGENTS)
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"))

@@ -9,7 +9,8 @@ from tests.compare import assert_matches_sql
 STATED = {name: query for name, query in all_queries().items() if has_sql(name)}
 
 
+@pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
+def test_query_matches_its_sql(spark, request, name, data):
+    data_dir = request.getfixturevalue(data)
     assert_matches_sql(STATED[name](spark, data_dir), name, data_dir)
