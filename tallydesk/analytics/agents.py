@@ -82,19 +82,30 @@ def workload_balance(tickets: DataFrame, agents: DataFrame) -> DataFrame:
 
 def scorecard(tickets: DataFrame, agents: DataFrame) -> DataFrame:
     """Volume, open work, speed, SLA and first-week rates and satisfaction of every agent, idle or not."""
-    figures = (
-        tally_staged(tickets, "agent_id", "resolution_days")
-        .groupBy("agent_id")
-        .agg(
-            F.sum("ticket_count").alias("ticket_count"),
-            (F.sum("ticket_count") - F.sum("resolved")).alias("open_tickets"),
-            F.percentile("resolution_days", 0.5, F.col("resolved")).alias("median_resolution_days"),
-            percent(F.sum("within_sla"), F.sum("resolved")).alias("sla_pct"),
-            percent(F.sum("within_7_days"), F.sum("resolved")).alias("first_week_pct"),
-            F.try_divide(F.sum("csat_points_sum"), F.sum("responses")).alias("avg_csat"),
-        )
+    return _with_figures(agent_roster(agents), tally_staged(tickets, "agent_id", "resolution_days"), "agent_id")
+
+
+def person_scorecard(tickets: DataFrame, agents: DataFrame, identities: DataFrame) -> DataFrame:
+    """The `scorecard` per person of `identity_clusters`, over the tickets of all that person's ids."""
+    by_person = tally_staged(tickets, "agent_id", "resolution_days").join(identities, "agent_id")
+    people = (
+        identities.join(agent_roster(agents), "agent_id", "left")
+        .groupBy("person_id", "id_count")
+        .agg(F.min("agent_name").alias("agent_name"))
+    )
+    return _with_figures(people, by_person, "person_id")
+
+
+def _with_figures(roster: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    figures = counts.groupBy(key).agg(
+        F.sum("ticket_count").alias("ticket_count"),
+        (F.sum("ticket_count") - F.sum("resolved")).alias("open_tickets"),
+        F.percentile("resolution_days", 0.5, F.col("resolved")).alias("median_resolution_days"),
+        percent(F.sum("within_sla"), F.sum("resolved")).alias("sla_pct"),
+        percent(F.sum("within_7_days"), F.sum("resolved")).alias("first_week_pct"),
+        F.try_divide(F.sum("csat_points_sum"), F.sum("responses")).alias("avg_csat"),
     )
-    return agent_roster(agents).join(figures, "agent_id", "left").fillna(0, ["ticket_count", "open_tickets"])
+    return roster.join(figures, key, "left").fillna(0, ["ticket_count", "open_tickets"])
 
 
 def _top_agents(scores: DataFrame, agents: DataFrame, period: str, score: str, places: int) -> DataFrame:

@@ -39,8 +39,7 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return untouched.unionByName(last_changes(changes, key).where("NOT _deleted").select(*rows.columns))
 
 
-def row_changes(rows: DataFrame, effective: DataFrame, key: str) -> DataFrame:
-    """What at most one change per id does to the raw table: rows leave with weight -1 and enter with +1."""
-    leaving = rows_with_keys(rows, effective, key)
-    entering = effective.where("NOT _deleted").select(*rows.columns)
-    return entering.withColumn(WEIGHT, F.lit(1)).unionByName(leaving.withColumn(WEIGHT, F.lit(-1)))
+def weighted_rows(displaced: DataFrame, effective: DataFrame) -> DataFrame:
+    """The raw rows that the `effective` changes displace, with weight -1, and those they bring, with weight +1."""
+    entering = effective.where("NOT _deleted").select(*displaced.columns)
+    return entering.withColumn(WEIGHT, F.lit(1)).unionByName(displaced.withColumn(WEIGHT, F.lit(-1)))

@@ -6,9 +6,12 @@ the rows that pass it go through the exact join. The more keys there are, the mo
 the result is always exact.
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydesk.functions.frames import stack
 from tallydesk.session import fits_in_broadcast
 
 # 64-bit words in the filter. This is 32 MB of bits, and lets 2% of other rows pass at 20 million keys.
@@ -17,19 +20,22 @@ FILTER_WORDS = 2**22
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs in `keys`."""
-    wanted = keys.select(key)
-    candidates = rows if fits_in_broadcast(wanted) else _probed(rows, wanted, key).where("_passes")
-    return candidates.join(wanted, key, "left_semi").select(*rows.columns)
+    return join_few(rows, keys.select(key), key, "left_semi")
 
 
 def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` is null or does not occur in `keys`."""
-    unwanted = keys.select(key)
-    if fits_in_broadcast(unwanted):
-        return rows.join(unwanted, key, "left_anti").select(*rows.columns)
-    probed = _probed(rows, unwanted, key)
-    passed_by_chance = probed.where("_passes").join(unwanted, key, "left_anti")
-    return probed.where("NOT _passes").unionByName(passed_by_chance).select(*rows.columns)
+    return join_few(rows, keys.select(key), key, "left_anti")
+
+
+def join_few(rows: DataFrame, few: DataFrame, key: str, how: Literal["left", "left_semi", "left_anti"]) -> DataFrame:
+    """`rows.join(few, key, how)` for the case that most rows have no match. The key has the same type in both."""
+    columns = rows.columns + [name for name in few.columns if how == "left" and name != key]
+    if fits_in_broadcast(few):
+        return rows.join(few, key, how).select(*columns)
+    probed = _probed(rows, few, key)
+    joined = probed.where("_passes").join(few, key, how)
+    return (joined if how == "left_semi" else stack([joined, probed.where("NOT _passes")])).select(*columns)
 
 
 def _probed(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallydesk.functions.columns import total
 from tallydesk.functions.frames import stack
-from tallydesk.operators.changes import CHANGE_ORDER, apply_changes, last_changes, newer_than, row_changes
+from tallydesk.operators.changes import CHANGE_ORDER, apply_changes, last_changes, newer_than, weighted_rows
+from tallydesk.operators.key_lookup import rows_with_keys
 from tallydesk.operators.tallies import WEIGHT
 from tallydesk.session import in_parallel
 from tallydesk.sources.schemas import INT, LONG, Sheet, schema_of
@@ -48,7 +49,7 @@ class SyncedTable:
         """Take in changes, and return the rows that left (weight -1) and entered (+1) as a result."""
         key = self.sheet.key
         changes = changes.select(*self.sheet.change_schema.names)
-        before = self.read(transaction)
+        stored = [transaction.read(self.sheet.name), transaction.read(self._table("pending"))]
         # Once stored, the changes have a known size, from which the lookups choose their strategy.
         received, _ = in_parallel(
             transaction.spark,
@@ -57,10 +58,11 @@ class SyncedTable:
                 partial(transaction.append, self._table("quarantine"), changes.where(F.isnull(key))),
             ],
         )
-        effective = newer_than(received, self._known_changes(transaction), key)
-        moved = row_changes(before, transaction.append(self._table("pending"), effective), key)
+        newer = newer_than(received, self._known_changes(transaction), key)
+        effective = transaction.append(self._table("pending"), newer)
+        displaced = apply_changes(*[rows_with_keys(table, effective, key) for table in stored], key)
         run = F.lit(transaction.version).cast("bigint")
-        moved = transaction.append(self._table("history"), moved.withColumn("run", run))
+        moved = transaction.append(self._table("history"), weighted_rows(displaced, effective).withColumn("run", run))
         if len(transaction.parts(self._table("pending"))) >= self.max_pending_runs:
             self.fold(transaction)
         return moved

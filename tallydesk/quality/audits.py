@@ -1,6 +1,7 @@
 """Audits that compare the marts with the tickets behind them, or one build with the next."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,15 @@ from pyspark.sql import functions as F
 from tallydesk.functions.columns import total, totals
 from tallydesk.functions.frames import join_null_safe, stack
 from tallydesk.models import MARTS, TABLES
+from tallydesk.operators import marts
+from tallydesk.operators.changes import last_changes, weighted_rows
+from tallydesk.operators.dimensions import severity_dimension
+from tallydesk.operators.key_lookup import rows_with_keys
+from tallydesk.operators.tallies import add_up, roll_up, tally
 from tallydesk.quality.checks import check_numerator_bound
+from tallydesk.session import in_parallel
+from tallydesk.sources.schemas import TICKETS
+from tallydesk.storage.scratch import materialized
 
 SLA_ROW_KEY = ("month_start", "issue_type", "request_category", "severity", "severity_sort")
 
@@ -72,3 +81,19 @@ def sla_restatements(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
     counts = totals("old_resolved", "new_resolved", "old_within_sla", "new_within_sla")
     compared = sides.groupBy(*SLA_ROW_KEY).agg(change_kind.alias("change_kind"), *counts)
     return compared.where("old_resolved != new_resolved OR old_within_sla != new_within_sla")
+
+
+def pending_restatements(raw_tickets: DataFrame, ticket_changes: DataFrame) -> DataFrame:
+    """The `sla_restatements` that taking in the changes would cause. Unchanged tickets are counted only once."""
+    keys = (*marts.SLA_KEYS, "severity_label")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return materialized(roll_up(tally(rows, *keys), *keys))
+
+    def corrections() -> DataFrame:
+        effective = materialized(last_changes(ticket_changes, TICKETS.key))
+        return counted(weighted_rows(rows_with_keys(raw_tickets, effective, TICKETS.key), effective))
+
+    old, difference = in_parallel(raw_tickets.sparkSession, [partial(counted, raw_tickets), corrections])
+    new = add_up([old, difference], *keys)
+    return sla_restatements(*[marts.sla_compliance(counts, severity_dimension(counts)) for counts in (old, new)])

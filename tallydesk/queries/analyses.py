@@ -52,6 +52,12 @@ def agent_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_clusters(stack(load(spark, data_dir, name) for name in ("agents", "agent_syncs")))
 
 
+def person_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All KPIs side by side for each person, combined over the agent ids that the person has had."""
+    identities = agent_identity_clusters(spark, data_dir)
+    return agents.person_scorecard(staged_tickets(spark, data_dir), staged_agents(spark, data_dir), identities)
+
+
 def untriaged_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets filed without a priority or a severity, by month and category."""
     return triage.untriaged_volume(ticket_tally(spark, data_dir, triage.VOLUME_KEYS))

@@ -24,12 +24,17 @@ _CHANGE_TABLES = {"tickets": "ticket_syncs", "agents": "agent_syncs"}
 
 def ingest_ticket_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the exported ticket sheets as a raw table, with unreadable lines set aside."""
-    return _ingested(spark, data_dir, TICKETS)
+    return _ingested(spark, data_dir, TICKETS).landed(TICKETS)
 
 
 def ingest_agent_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the exported agent sheets as a raw table, with unreadable lines set aside."""
-    return _ingested(spark, data_dir, AGENTS)
+    return _ingested(spark, data_dir, AGENTS).landed(AGENTS)
+
+
+def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported line that could not be landed, with its place and the reason, for its desk to correct."""
+    return _ingested(spark, data_dir, *SHEETS).rejected_lines()
 
 
 def sync_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +47,12 @@ def sync_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _synced(spark, data_dir, AGENTS).read(AGENTS.name)
 
 
+def ticket_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw ticket rows are inserted, replaced and deleted by merging the recorded changes."""
+    job = _synced(spark, data_dir, TICKETS)
+    return job.tables[TICKETS.name].run_log(job.store).drop("run")
+
+
 def incremental_build(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Keep the dimensions and additive marts current over several runs of changes; returns the SLA mart."""
     job = incremental.AdditiveMarts(spark, scratch_folder(spark, "additive-marts"))
@@ -107,10 +118,10 @@ def exports_to_dashboard(spark: SparkSession, data_dir: str, today: date = TODAY
     return job.run(export_folder(spark, data_dir, SHEETS), today, as_of=NOW)
 
 
-def _ingested(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
-    job = ExportIngest(spark, scratch_folder(spark, "raw"), [sheet])
-    job.run(export_folder(spark, data_dir, [sheet]))
-    return job.landed(sheet)
+def _ingested(spark: SparkSession, data_dir: str, *sheets: Sheet) -> ExportIngest:
+    job = ExportIngest(spark, scratch_folder(spark, "raw"), sheets)
+    job.run(export_folder(spark, data_dir, sheets))
+    return job
 
 
 def _synced(spark: SparkSession, data_dir: str, sheet: Sheet) -> SheetSync:

@@ -9,15 +9,9 @@ from tallydesk import vocabulary
 from tallydesk.functions.frames import stack
 from tallydesk.models import MARTS, TABLES
 from tallydesk.operators import marts
-from tallydesk.operators.changes import last_changes, row_changes
-from tallydesk.operators.dimensions import severity_dimension
-from tallydesk.operators.tallies import add_up, tally
-from tallydesk.plans.derive import SHARED_TALLIES
 from tallydesk.quality import audits, checks, freshness
 from tallydesk.queries.inputs import NOW, TODAY, desk, staged_agents, staged_tickets
-from tallydesk.sources.schemas import TICKETS
 from tallydesk.sources.tables import load
-from tallydesk.storage.scratch import materialized
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +116,4 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SLA figures that would be added, removed or restated by taking in the pending ticket changes."""
-    keys = SHARED_TALLIES["service_tally"]
-    tickets = load(spark, data_dir, "tickets")
-    pending = last_changes(load(spark, data_dir, "ticket_syncs"), TICKETS.key)
-    old = materialized(tally(tickets, *keys))
-    new = materialized(add_up([old, tally(row_changes(tickets, pending, TICKETS.key), *keys)], *keys))
-    return audits.sla_restatements(*[marts.sla_compliance(counts, severity_dimension(counts)) for counts in (old, new)])
+    return audits.pending_restatements(load(spark, data_dir, "tickets"), load(spark, data_dir, "ticket_syncs"))

@@ -61,6 +61,8 @@ def export_lines(exports: DataFrame, sheet: Sheet) -> DataFrame:
         exports.where(F.col("sheet") == sheet.name)
         .select("sheet", "export_id", "exported_at", F.posexplode(_lines("csv_text")).alias("index", "line"))
         .where("index = 0 OR line != ''")
+        # Evens out the parsing of large and small exports, and with it the size of the files written.
+        .hint("rebalance")
     )
     split = evaluate_once(lines.withColumn("cells", _cells("line")), "cells")
     texts = split.selectExpr(

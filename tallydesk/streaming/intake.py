@@ -4,18 +4,29 @@ No row is dropped for being late. `every` is the trigger interval of `start_stre
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallydesk.functions.columns import totals
 from tallydesk.functions.frames import stack
 from tallydesk.operators.staging import clean_tickets, with_staged_tickets
 from tallydesk.quality.screening import with_failed_checks
 from tallydesk.storage.store import Store, Transaction
-from tallydesk.storage.upserts import UpsertTable
+from tallydesk.streaming.repeats import sightings
 from tallydesk.streaming.runner import start_stream
 
+# What the load monitor counts among the distinct changes of a day.
+_CHANGE_COUNTS = {
+    "changes": "true",
+    "deletions": "_deleted",
+    "null_ids": "lacks_id",
+    "undated": "lacks_date",
+    "unknown_agents": "agent_id IS NOT NULL AND known_agent IS NULL",
+}
+
 
 class TicketValidator:
     """Stages tickets as they are loaded. Sound rows go on to one table, all others to a quarantine."""
@@ -48,34 +59,40 @@ class TicketValidator:
 class LoadMonitor:
     """Per load day of the ticket feed: rows delivered, distinct changes, and the deletions and faults among them."""
 
-    _days = UpsertTable("load_days", ("load_date",))
+    _DAYS = "load_days"
 
     def __init__(self, spark: SparkSession, location: str):
         self.store = Store(spark, location)
 
     def start(self, ticket_changes: DataFrame, raw_agents: DataFrame, every: str | None = None) -> StreamingQuery:
         """`ticket_changes` is the stream; `raw_agents` is a static table."""
-        rows = with_staged_tickets(ticket_changes).withColumn("load_date", F.col("_synced_at").cast("date"))
-        known = raw_agents.select(F.col("agent_id").alias("known_agent")).distinct()
-        # A change that is delivered again is an exact copy, so it has the same load day and the same faults.
-        changes = (
-            rows.selectExpr(
-                "change_id",
-                "load_date",
-                "agent_id",
-                "true AS changes",
-                "_deleted AS deletions",
-                "ticket_id IS NULL AS null_ids",
-                "ticket_date IS NULL AS undated",
-            )
-            .dropDuplicates(["change_id"])
-            .join(known, F.expr("agent_id = known_agent"), "left")
-            .withColumn("unknown_agents", F.expr("agent_id IS NOT NULL AND known_agent IS NULL"))
-            .drop("change_id", "agent_id", "known_agent")
+        changes = with_staged_tickets(ticket_changes).selectExpr(
+            "date(_synced_at) AS load_date",
+            "change_id",
+            "agent_id",
+            "_deleted",
+            "ticket_id IS NULL AS lacks_id",
+            "ticket_date IS NULL AS lacks_date",
         )
-        flags = stack([rows.selectExpr("load_date", "true AS deliveries"), changes])
-        days = flags.groupBy("load_date").agg(*[F.count_if(name).alias(name) for name in flags.columns[1:]])
-        return start_stream(days, self.store, self._days.upsert, "update", every)
+        # Each row is sighted twice: as a change, of which a repeat is an exact copy, and as its bare load day.
+        seen = sightings(stack([changes, changes.select("load_date")]))
+        return start_stream(seen, self.store, partial(self._add_batch, raw_agents), "update", every)
 
     def read(self) -> DataFrame:
-        return self._days.read(self.store)
+        return self.store.read(self._DAYS)
+
+    def _add_batch(self, raw_agents: DataFrame, transaction: Transaction, seen: DataFrame) -> None:
+        # The sightings of a bare day are its deliveries so far, and exceed those of any one change.
+        kinds = seen.groupBy("load_date", "agent_id", "_deleted", "lacks_id", "lacks_date").agg(
+            F.max("times_seen").alias("deliveries"),
+            F.expr("count_if(is_new AND change_id IS NOT NULL) AS new_changes"),
+        )
+        known = raw_agents.selectExpr("agent_id AS known_agent").distinct()
+        figures = kinds.join(known, F.expr("agent_id = known_agent"), "left").selectExpr(
+            "load_date",
+            "deliveries",
+            *[f"if({condition}, new_changes, 0) AS {name}" for name, condition in _CHANGE_COUNTS.items()],
+        )
+        earlier = [transaction.read(self._DAYS)] if self._DAYS in transaction else []
+        days = stack([*earlier, figures]).groupBy("load_date")
+        transaction.replace(self._DAYS, days.agg(F.max("deliveries").alias("deliveries"), *totals(*_CHANGE_COUNTS)))

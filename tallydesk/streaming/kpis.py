@@ -17,8 +17,9 @@ from tallydesk.operators.throughput import CLOSURE_KEYS, agent_roster, closures
 from tallydesk.plans.incremental import updated_tally
 from tallydesk.plans.sync import SheetSync
 from tallydesk.sources.schemas import TICKETS
+from tallydesk.storage.keyed import CounterTable, UpsertTable
 from tallydesk.storage.store import Store, Transaction
-from tallydesk.storage.upserts import UpsertTable
+from tallydesk.streaming.repeats import sightings
 from tallydesk.streaming.runner import start_stream
 
 
@@ -42,7 +43,7 @@ class LiveSlaCounts:
             "resolved - within_sla AS tickets_breached_sla",
             "within_7_days AS resolved_within_7_days",
         )
-        return start_stream(counts, self.store, self._counts.upsert, "update", every)
+        return start_stream(counts, self.store, self._counts.update, "update", every)
 
     def read(self) -> DataFrame:
         return self._counts.read(self.store)
@@ -51,23 +52,22 @@ class LiveSlaCounts:
 class LiveAgentClosures:
     """Distinct tickets closed per known agent and week. A ticket that is loaded again is not counted again."""
 
-    _closures = UpsertTable("agent_closures", CLOSURE_KEYS)
+    _closures = CounterTable("agent_closures", ("agent_id", "agent_name", "week_start"))
 
     def __init__(self, spark: SparkSession, location: str):
         self.store = Store(spark, location)
 
     def start(self, raw_tickets: DataFrame, raw_agents: DataFrame, every: str | None = None) -> StreamingQuery:
         """`raw_tickets` is the stream; `raw_agents` is a static table."""
-        counts = (
-            closures(clean_tickets(raw_tickets).where("ticket_id IS NOT NULL"))
-            .select(*CLOSURE_KEYS, "ticket_id")
-            .dropDuplicates()
-            .groupBy(*CLOSURE_KEYS)
-            .agg(F.count("*").alias("tickets_resolved"))
-            .join(agent_roster(clean_agents(raw_agents)), "agent_id")
-            .select("agent_id", "agent_name", "week_start", "tickets_resolved")
-        )
-        return start_stream(counts, self.store, self._closures.upsert, "update", every)
+        roster = agent_roster(clean_agents(raw_agents))
+
+        def count_closures(transaction: Transaction, new_closures: DataFrame) -> None:
+            counts = new_closures.groupBy(*CLOSURE_KEYS).agg(F.count("*").alias("tickets_resolved"))
+            self._closures.update(transaction, roster.join(counts, "agent_id"))
+
+        closed = closures(clean_tickets(raw_tickets).where("ticket_id IS NOT NULL"))
+        first_seen = sightings(closed.select(*CLOSURE_KEYS, "ticket_id")).where("is_new")
+        return start_stream(first_seen, self.store, count_closures, "update", every)
 
     def read(self) -> DataFrame:
         return self._closures.read(self.store)

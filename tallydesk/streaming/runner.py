@@ -4,6 +4,7 @@ Spark may deliver a batch again after a stop. The batch's number is committed to
 it changed, so a repeat is recognized and changes nothing.
 """
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ BatchWriter = Callable[[Transaction, DataFrame], None]
 _LAST_BATCH = "last_batch"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = threading.Lock()
+
 
 def start_stream(
     stream: DataFrame, store: Store, write_batch: BatchWriter, output_mode: str = "append", every: str | None = None
@@ -37,7 +40,7 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(commit_batch)
-    with session_settings(store.spark, _state_settings(store.spark)):
+    with _starting, session_settings(store.spark, _state_settings(store.spark)):
         return writer.start(checkpointLocation=store.folder.locate("_checkpoint"))
 
 

@@ -12,8 +12,8 @@ from tallydesk.functions.frames import stack
 from tallydesk.operators.changes import CHANGE_ORDER
 from tallydesk.operators.key_lookup import rows_with_keys
 from tallydesk.operators.staging import with_staged_tickets
+from tallydesk.storage.keyed import UpsertTable
 from tallydesk.storage.store import Store, Transaction
-from tallydesk.storage.upserts import UpsertTable
 from tallydesk.streaming.runner import start_stream
 from tallydesk.vocabulary import SLA_TARGET_DAYS
 
@@ -40,7 +40,7 @@ class TransitionTracker:
     def _recount(self, transaction: Transaction, versions: DataFrame) -> None:
         touched = transaction.append("versions", versions.distinct()).select("ticket_id").distinct()
         histories = rows_with_keys(transaction.read("versions"), touched, "ticket_id")
-        self._transitions.upsert(transaction, ticket_transitions(histories))
+        self._transitions.update(transaction, ticket_transitions(histories))
 
 
 class BreachAlerts:

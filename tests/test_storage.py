@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallydesk.operators import key_lookup
 from tallydesk.session import literal_rows, session_settings
 from tallydesk.storage import store as store_module
+from tallydesk.storage.keyed import CounterTable, UpsertTable
 from tallydesk.storage.scratch import materialized, shared_folder
 from tallydesk.storage.store import Store
-from tallydesk.storage.upserts import UpsertTable
 from tests.compare import assert_same_rows
 from tests.stops import stopped
 
@@ -67,13 +67,14 @@ def test_many_appends_are_merged_without_losing_rows(spark, open_store, monkeypa
     assert_same_rows(spark.read.parquet(store.location("even")), [(0,), (2,), (4,), (6,), (8,)])
 
 
-def test_upserts_keep_the_newest_row_of_each_key_across_folds(spark, open_store):
-    store, table = open_store(), UpsertTable("counts", ("key",), max_parts=2)
+@pytest.mark.parametrize(("kind", "values"), [(UpsertTable, [2, 3, 4]), (CounterTable, [3, 4, 6])])
+def test_keyed_tables_combine_their_updates_across_folds(spark, open_store, kind, values):
+    store, table = open_store(), kind("counts", ("key",), max_parts=2)
     for rows in ([("a", 1), (None, 1)], [("a", 2), ("b", 2)], [(None, 3)], [("b", 4)]):
         with store.transaction() as transaction:
-            table.upsert(transaction, literal_rows(spark, rows, "key string, value int"))
+            table.update(transaction, literal_rows(spark, rows, "key string, value bigint"))
     assert len(store.parts("counts")) == 2
-    assert_same_rows(table.read(store), [("a", 2), (None, 3), ("b", 4)])
+    assert_same_rows(table.read(store), zip(["a", None, "b"], values, strict=True))
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
