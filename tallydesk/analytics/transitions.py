@@ -9,20 +9,20 @@ from tallydesk.functions.columns import totals
 from tallydesk.operators.changes import CHANGE_ORDER
 from tallydesk.operators.staging import with_staged_tickets
 
-_STATE = (*CHANGE_ORDER, "agent_id", "severity_level", "is_resolved")
+_STATE = ("agent_id", "severity_level", "is_resolved")
 
-# When the step from one version to the next counts. Triage from level 0 is no escalation.
+# When the step from the previous version to the first of a stretch counts. Triage from level 0 is no escalation.
 _TRANSITIONS = {
-    "reassignments": "previous.agent_id != earliest.agent_id",
-    "escalations": "previous.severity_level >= 1 AND previous.severity_level < earliest.severity_level",
-    "reopenings": "previous.is_resolved AND NOT earliest.is_resolved",
+    "reassignments": "previous_agent_id != first_agent_id",
+    "escalations": "previous_severity_level >= 1 AND previous_severity_level < first_severity_level",
+    "reopenings": "previous_is_resolved AND NOT first_is_resolved",
 }
 
 
 def ticket_versions(changes: DataFrame) -> DataFrame:
     """What `ticket_transitions` needs of each ticket change that names an id and is no deletion."""
-    staged = with_staged_tickets(changes).where("ticket_id IS NOT NULL AND NOT _deleted")
-    return staged.withColumn("is_resolved", F.isnotnull("resolution_days")).select("ticket_id", *_STATE)
+    staged = with_staged_tickets(changes).withColumn("is_resolved", F.isnotnull("resolution_days"))
+    return staged.where("ticket_id IS NOT NULL AND NOT _deleted").select("ticket_id", *CHANGE_ORDER, *_STATE)
 
 
 def ticket_transitions(versions: DataFrame) -> DataFrame:
@@ -31,31 +31,31 @@ def ticket_transitions(versions: DataFrame) -> DataFrame:
     A version that was delivered twice counts once. Histories are first condensed in stretches of one load
     and at most 65,536 changes, so a placeholder id that many rows share is not sorted in one task.
     """
-    state = f"struct({', '.join(_STATE)})"
     stretch = ["ticket_id", "_synced_at", "block"]
     # Explicit, because Spark would be content with an input that is partitioned by the id alone.
     spread = versions.withColumn("block", F.shiftright("change_id", 16)).repartition(*stretch)
     singles = spread.distinct().selectExpr(
         *stretch,
-        f"{state} AS earliest",
-        f"{state} AS latest",
+        "change_id",
+        *[f"{name} AS {end}_{name}" for name in _STATE for end in ("first", "last")],
         "1 AS versions",
         *[f"0 AS {name}" for name in _TRANSITIONS],
     )
-    histories = _join_stretches(_join_stretches(singles, stretch), ["ticket_id"])
-    return histories.select("ticket_id", "versions", *_TRANSITIONS, "latest.is_resolved")
+    stretches = _join_stretches(singles, stretch, order=["change_id"])
+    histories = _join_stretches(stretches, ["ticket_id"], order=["_synced_at", "block"])
+    return histories.select("ticket_id", "versions", *_TRANSITIONS, F.col("last_is_resolved").alias("is_resolved"))
 
 
-def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_stretches(stretches: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Join each key's consecutive stretches into one, adding the transitions at the seams."""
-    in_order = Window.partitionBy(*keys).orderBy(*[f"earliest.{column}" for column in CHANGE_ORDER])
-    return (
-        stretches.withColumn("previous", F.lag("latest").over(in_order))
-        .groupBy(*keys)
-        .agg(
-            F.min("earliest").alias("earliest"),
-            F.max("latest").alias("latest"),
-            *totals("versions"),
-            *[F.expr(f"sum({name} + if({step}, 1, 0)) AS {name}") for name, step in _TRANSITIONS.items()],
-        )
-    )
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    neighbours = {
+        **{f"previous_{name}": F.lag(f"last_{name}").over(in_order) for name in _STATE},
+        "is_first": F.lag(order[0]).over(in_order).isNull(),
+        "is_last": F.lead(order[0]).over(in_order).isNull(),
+    }
+    ends = [
+        F.expr(f"max(if(is_{end}, {end}_{name}, NULL)) AS {end}_{name}") for name in _STATE for end in ("first", "last")
+    ]
+    counts = [F.expr(f"sum({name} + if({step}, 1, 0)) AS {name}") for name, step in _TRANSITIONS.items()]
+    return stretches.withColumns(neighbours).groupBy(*keys).agg(*ends, *totals("versions"), *counts)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,8 +47,3 @@ def sql_literal(value: str | int | bool) -> str:
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(and_, conditions)
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of one or more conditions."""
-    return reduce(or_, conditions)

@@ -3,7 +3,7 @@
 A rating is modelled as the overall mean, plus an effect of its agent, plus an effect of its requester, with
 a ridge penalty on all effects. Given the agents' effects, each requester's has a closed form. Substituting
 it leaves one linear equation per agent, and preconditioned conjugate gradients solve those in about ten
-passes. Agents and requesters both grow with the desk, so every vector stays a DataFrame; only three numbers
+passes. Agents and requesters both grow with the desk, so every vector stays a DataFrame; only two numbers
 per pass leave the cluster.
 """
 
@@ -18,7 +18,7 @@ from tallydesk.vocabulary import RATINGS
 
 
 def adjusted_csat(
-    tickets: DataFrame, penalty: float = 10.0, tolerance: float = 1e-7, max_passes: int = 500
+    tickets: DataFrame, penalty: float = 10.0, tolerance: float = 1e-9, max_passes: int = 500
 ) -> DataFrame:
     """Per agent with valid ratings from known requesters: the overall mean plus the agent's effect.
 
@@ -65,19 +65,15 @@ def _solve(equations: DataFrame, pairs: DataFrame, penalty: float, tolerance: fl
     state = materialized(equations).withColumns({"effect": zero, "direction": zero, "direction_image": zero})
     last_gamma = last_step = None
     for _ in range(max_passes):
-        sums = Observation()
+        if state.where(F.abs("residual") > F.col("row_sum") * tolerance).isEmpty():
+            return state
+        products = Observation()
         state = materialized(
             _with_guess_image(state.withColumn("guess", F.expr("residual / diagonal")), pairs, penalty).observe(
-                sums,
-                F.expr("sum(residual * guess) AS gamma"),
-                F.expr("sum(guess_image * guess) AS delta"),
-                F.expr("max(abs(residual) / row_sum) AS error"),
+                products, F.expr("sum(residual * guess) AS gamma"), F.expr("sum(guess_image * guess) AS delta")
             )
         )
-        measured = sums.get
-        if (measured.get("error") or 0) <= tolerance:
-            return state
-        gamma, delta = measured["gamma"], measured["delta"]
+        gamma, delta = products.get["gamma"], products.get["delta"]
         turn = gamma / last_gamma if last_gamma else 0.0
         step = gamma / (delta - turn * gamma / last_step if last_step else delta)
         direction, image = f"(guess + {turn}D * direction)", f"(guess_image + {turn}D * direction_image)"

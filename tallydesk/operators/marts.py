@@ -70,7 +70,7 @@ def sla_compliance(counts: DataFrame, severity: DataFrame) -> DataFrame:
 
 def csat_by_category(counts: DataFrame) -> DataFrame:
     """Satisfaction over the rated tickets of each category, open or not, from a tally by CSAT_KEYS."""
-    # A decimal quotient makes exact halves round away from zero; a binary one may fall just short.
+    # In a decimal quotient, exact halves are rounded away from zero; a binary one may fall just short.
     mean = F.sum("csat_points_sum").cast("decimal(20,0)") / F.sum("responses")
     return (
         counts.where("responses > 0")

@@ -7,7 +7,9 @@ WITH durations AS (
     WHERE resolution_days >= 0
     GROUP BY ALL
 )
-SELECT *, product(1 - resolved / at_risk) OVER (PARTITION BY request_category ORDER BY duration_days) AS still_open_share
+SELECT
+    *,
+    product(1 - resolved / at_risk) OVER (PARTITION BY request_category ORDER BY duration_days) AS still_open_share
 FROM (
     SELECT s.request_category, s.duration_days, count(*) AS at_risk, s.resolved
     FROM steps AS s

@@ -1,4 +1,9 @@
-SELECT view_name, name AS column_name, counts[1] AS row_count, counts[1] - counts[2] AS null_count, counts[3] AS distinct_count
+SELECT
+    view_name,
+    name AS column_name,
+    counts[1] AS row_count,
+    counts[1] - counts[2] AS null_count,
+    counts[3] AS distinct_count
 FROM (
     SELECT 'clean_tickets' AS view_name, *
     FROM (UNPIVOT (

@@ -1,4 +1,9 @@
-SELECT ticket_id, agent_id, severity_level, ticket_date + 3 AS due_date, CAST(today - due_date AS INTEGER) AS days_overdue
+SELECT
+    ticket_id,
+    agent_id,
+    severity_level,
+    ticket_date + 3 AS due_date,
+    CAST(today - due_date AS INTEGER) AS days_overdue
 FROM (
     SELECT *, CAST(max(_synced_at) OVER () AS DATE) AS today
     FROM ${staged_ticket_changes}

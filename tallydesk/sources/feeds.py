@@ -13,6 +13,8 @@ from tallydesk.sources.tables import read_table
 from tallydesk.storage.files import Folder
 from tallydesk.storage.scratch import scratch_folder
 
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def folder_watcher(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader for all files that are or will be in a folder, at any depth.
@@ -31,7 +33,7 @@ def feed_stream(
 
 
 class Replay:
-    """A stored table served again as a feed, to backfill a job or to rehearse it on past data.
+    """A Parquet table served again as a feed, to backfill a job or to rehearse it on past data.
 
     The rows come unchanged and in their stored order, cut into about `deliveries` deliveries.
     """
@@ -44,11 +46,13 @@ class Replay:
 
     def all_at_once(self) -> DataFrame:
         """A stream that takes one batch per delivery. A table of enough files is read where it lies."""
-        location, files = self._location, len(self._files(self._location))
-        if files < max(self._deliveries, 2):
+        location, files = self._location, self._files(self._location)
+        # Columns that a table is partitioned by are not in its files, and would be missing from a feed.
+        is_partitioned = any("=" in posixpath.basename(posixpath.dirname(file)) for file in files)
+        if is_partitioned or len(files) < max(self._deliveries, 2):
             location = scratch_folder(self._spark, "replay")
-            files = len(self._copy_to(location))
-        return feed_stream(self._spark, location, self._schema, max(1, round(files / self._deliveries)))
+            files = self._copy_to(location)
+        return feed_stream(self._spark, location, self._schema, max(1, round(len(files) / self._deliveries)))
 
     def one_by_one(self) -> Iterator[DataFrame]:
         """Hand over the next delivery at each step, and yield the stream that it has arrived in."""
@@ -63,7 +67,9 @@ class Replay:
 
     def _copy_to(self, target: str) -> list[str]:
         table = read_table(self._spark, self._location, self._schema)
-        table.write.option("maxRecordsPerFile", ceil(table.count() / self._deliveries)).parquet(target)
+        # Small row groups let many tasks share a delivery that is a single file.
+        layout = {"maxRecordsPerFile": ceil(table.count() / self._deliveries), "parquet.block.size": _ROW_GROUP_BYTES}
+        table.write.options(**layout).parquet(target)
         return self._files(target)
 
     def _files(self, location: str) -> list[str]:

@@ -139,6 +139,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         )
         return row | {cell: dice.choice(odd) for cell, odd in _ODD_TICKET_CELLS.items() if dice.random() < 1 / 6}
 
+    def often_edited_ticket() -> dict:
+        return some_ticket() | dice.choice([{}, {"id_ticket": f"T{dice.randrange(30)}"}])
+
     def some_agent() -> dict:
         email = dice.choice([dice.choice(_ODD_EMAILS), f"ana.ruiz{dice.choice(['', *range(9)])}@example.com"])
         agent_id = dice.choice([None, -1, *range(1, 12), *range(20, 30)])
@@ -167,7 +170,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         lines = [",".join(csv_cell(row[cell]) for cell in sheet.cells) for row in rows]
         lines += dice.sample(_ODD_LINES, 5 if rows else 0)
         dice.shuffle(lines)
-        header = dice.choice(["", "﻿" + ",".join(sheet.cells)])
+        header = dice.choice(["", "\ufeff" + ",".join(sheet.cells)])
         text = dice.choice(["\n", "\r\n"]).join([header, *lines]) + dice.choice(["", "\n", "\r"])
         name = dice.choice([sheet.name] * 8 + ["Tickets"])
         return {"export_id": export_id, "sheet": name, "exported_at": some_time(datetime(2025, 3, 9)), "csv_text": text}
@@ -190,7 +193,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "tickets": repeated(some_ticket() for _ in range(900)),
         "agents": repeated(some_agent() for _ in range(30)),
-        "ticket_syncs": changes(lambda: some_ticket() | dice.choice([{}, {"id_ticket": f"T{dice.randrange(30)}"}]), 500),
+        "ticket_syncs": changes(often_edited_ticket, 500),
         "agent_syncs": changes(some_agent, 16),
         "sheet_exports": [export(export_id) for export_id in range(-2, 16)],
         "dashboard_filters": [setting(filter_id) for filter_id in range(200)],

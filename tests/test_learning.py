@@ -160,7 +160,7 @@ def test_adjusted_ratings_solve_the_ridge_problem(spark, request, data):
     assert {("agent", row.agent_id): row.responses for row in adjusted} == Counter(row[0] for row in ratings)
     assert sum(row.csat_points_sum for row in adjusted) == sum(rating for *_, rating in ratings)
     for row in adjusted:
-        assert row.adjusted_csat == pytest.approx(overall + effects[index["agent", row.agent_id]], abs=1e-7)
+        assert row.adjusted_csat == pytest.approx(overall + effects[index["agent", row.agent_id]], abs=1e-9)
 
 
 def test_adjusted_ratings_without_any_spread(spark):
