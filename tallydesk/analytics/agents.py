@@ -19,12 +19,12 @@ def sla_leaderboard(
     tickets: DataFrame, agents: DataFrame, targets: DataFrame, policy: str = "tiered", places: int = 10
 ) -> DataFrame:
     """Per closure month, the agents with the most closures that met the policy's target for their severity."""
-    policy_targets = targets.where(F.col("policy") == policy).select("severity_level", "target_days")
-    compliant = (
-        evaluate_once(tickets.where("agent_id IS NOT NULL"), "severity_level")
-        .join(policy_targets, "severity_level", "left")
-        .where(f"resolution_days <= coalesce(target_days, {SLA_TARGET_DAYS})")
-        .select(month_start(closure_date()).alias("month_start"), "agent_id")
+    # A policy names each of the ten one-digit levels at most once.
+    listed = targets.where((F.col("policy") == policy) & F.col("severity_level").between(0, 9))
+    by_level = listed.agg(F.map_from_entries(F.collect_set(F.struct("severity_level", "target_days")))).scalar()
+    target_days = F.coalesce(F.try_element_at(by_level, "severity_level"), F.lit(SLA_TARGET_DAYS))
+    compliant = tickets.where(F.col("resolution_days") <= target_days).select(
+        month_start(closure_date()).alias("month_start"), "agent_id"
     )
     counts = (
         evaluate_once(compliant, "month_start")

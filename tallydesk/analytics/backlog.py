@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydesk.functions.columns import totals
-from tallydesk.functions.dates import mondays
+from tallydesk.functions.dates import closure_date, mondays, week_start
+from tallydesk.functions.frames import stack
+from tallydesk.storage.scratch import checkpointed
 
 BACKLOG_KEYS = ("request_category", "ticket_date", "resolution_days")
 
@@ -19,38 +21,36 @@ _AGE_BANDS = {
 }
 
 
-def weekly_backlog(counts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Arrivals, closures and the tickets still open on Sunday, per category and calendar week.
+def weekly_backlog(counts: DataFrame) -> DataFrame:
+    """Arrivals, closures and the tickets still open on Sunday, per category and week of the week calendar.
 
     Takes a tally by BACKLOG_KEYS. Undated tickets, and those closed before they were opened, are left out.
     """
-    flows = counts.where("ticket_date IS NOT NULL AND coalesce(resolution_days, 0) >= 0")
-    arrival = "trunc(ticket_date, 'week'), ticket_count, 0L"
-    closure = "trunc(date_add(ticket_date, resolution_days), 'week'), 0L, ticket_count"
-    events = flows.selectExpr(
-        "request_category", f"stack(2, {arrival}, {closure}) AS (week_start, opened, closed)", "false AS listed"
-    )
-    span = calendar.agg(F.expr("struct(min(week_start) AS first_week, max(week_start) AS last_week)")).scalar()
-    quiet_weeks = (
-        flows.select("request_category")
-        .distinct()
-        .withColumn("span", span)
-        .selectExpr(
+    stays = checkpointed(
+        counts.where("ticket_date IS NOT NULL")
+        .groupBy(
             "request_category",
-            f"explode({mondays('span.first_week', 'span.last_week')}) AS week_start",
-            "0L AS opened",
-            "0L AS closed",
-            "true AS listed",
+            week_start("ticket_date").alias("opening_week"),
+            week_start(closure_date()).alias("closure_week"),
+            F.expr("coalesce(resolution_days, 0) >= 0 AS is_plausible"),
         )
+        .agg(*totals("ticket_count"))
+    )
+    span = stays.selectExpr("struct(min(opening_week) AS first_week, max(closure_week) AS last_week)").scalar()
+    flows = stays.where("is_plausible").withColumn("span", span)
+    events = flows.selectExpr(
+        "request_category",
+        "span",
+        "stack(2, opening_week, ticket_count, 0L, closure_week, 0L, ticket_count) AS (week_start, opened, closed)",
     )
+    all_weeks = F.explode(F.expr(mondays("span.first_week", "span.last_week")))
+    quiet_weeks = flows.select("request_category", "span").distinct().withColumn("week_start", all_weeks)
     so_far = Window.partitionBy("request_category").orderBy("week_start")
     return (
-        events.unionByName(quiet_weeks)
+        stack([events.where("week_start <= span.last_week"), quiet_weeks])
         .groupBy("week_start", "request_category")
-        .agg(*totals("opened", "closed"), F.bool_or("listed").alias("listed"))
-        .where("listed")
+        .agg(*totals("opened", "closed"))
         .withColumn("backlog", F.sum(F.expr("opened - closed")).over(so_far))
-        .drop("listed")
     )
 
 

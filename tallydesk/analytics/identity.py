@@ -5,7 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.storage.scratch import checkpointed
+from tallydesk.operators.joins import join_summary
+from tallydesk.storage.scratch import materialized
 
 
 def identity_clusters(agent_rows: DataFrame) -> DataFrame:
@@ -19,17 +20,14 @@ def identity_clusters(agent_rows: DataFrame) -> DataFrame:
     uses = known.where(F.col("email").contains("@")).select("agent_id", email.alias("email")).distinct()
     # Linking each id to the least id of its email connects the same ids as linking all pairs would.
     least = uses.groupBy("email").agg(F.min("agent_id").alias("low"))
-    links = uses.join(least, "email").selectExpr("agent_id AS high", "low").where("high != low")
-
-    roots = connected_components(links)
-    sizes = roots.groupBy(F.col("low").alias("person_id")).agg((F.count("*") + 1).alias("id_count"))
-    return (
-        known.select("agent_id")
-        .distinct()
-        .join(roots, F.expr("agent_id = high"), "left")
-        .selectExpr("agent_id", "coalesce(low, agent_id) AS person_id")
-        .join(sizes, "person_id", "left")
-        .selectExpr("agent_id", "person_id", "coalesce(id_count, 1) AS id_count")
+    links = join_summary(uses, least, "email").selectExpr("agent_id AS high", "low").where("high != low")
+
+    roots = connected_components(links).selectExpr("high AS agent_id", "low AS person_id")
+    ids = known.select("agent_id").distinct().join(roots, "agent_id", "left")
+    members = ids.withColumn("person_id", F.coalesce("person_id", "agent_id"))
+    others = roots.groupBy("person_id").agg(F.count("*").alias("other_ids"))
+    return join_summary(members, others, "person_id", "left").selectExpr(
+        "agent_id", "person_id", "coalesce(other_ids, 0) + 1 AS id_count"
     )
 
 
@@ -40,22 +38,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     and Beyond" (2014). Chains halve with every pass, and the number of links never grows. Neighbours are only
     ever reduced to their minimum, so a hub is never gathered in one task.
     """
-    links = checkpointed(links.distinct())
+    links = materialized(links.distinct())
     while not _are_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = materialized(_small_star(_large_star(links)))
     return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that node's own least neighbour."""
-    onward = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    return links.join(onward, F.expr("low = node"), "left").selectExpr("high", "coalesce(least, low) AS low")
+    onward = _least_neighbours(links).withColumnRenamed("high", "low")
+    return join_summary(links, onward, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
-    return links.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
+    with_least = join_summary(links, _least_neighbours(links), "high")
+    return with_least.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("least"))
 
 
 def _are_stars(links: DataFrame) -> bool:

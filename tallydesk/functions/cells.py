@@ -4,7 +4,10 @@ They produce SQL text rather than Column objects, so that one definition serves
 operators and the views stored in the catalog.
 """
 
-from tallydesk.vocabulary import LEVEL_SEPARATOR
+from collections.abc import Iterable, Mapping
+
+from tallydesk.functions.columns import sql_literal
+from tallydesk.vocabulary import LEVEL_SEPARATOR, standard_cells
 
 _MONTH_DAY_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _WORD_CHARACTER = r"\p{L}\p{N}"
@@ -21,14 +24,15 @@ def month_day_year(cell: str) -> str:
     return f"CASE WHEN {cell} RLIKE r'{_MONTH_DAY_YEAR}' THEN try_cast({iso} AS DATE) END"
 
 
-def level_of(cell: str) -> str:
-    """The level of a "level - label" cell, if it is one digit."""
-    return f"try_element_at(map({_DIGITS}), trim({first_piece(cell, LEVEL_SEPARATOR)}))"
+def level_of(cell: str, labels: Mapping[int, str]) -> str:
+    """The level of a "level - label" cell, if it is one digit. `labels` are the standard ones by level."""
+    parsed = f"try_element_at(map({_DIGITS}), trim({first_piece(cell, LEVEL_SEPARATOR)}))"
+    return _unless_standard(cell, labels, labels.keys(), parsed)
 
 
-def label_of(cell: str) -> str:
-    """The label of a "level - label" cell, empty if it has none."""
-    return f"trim({second_piece(cell, LEVEL_SEPARATOR)})"
+def label_of(cell: str, labels: Mapping[int, str]) -> str:
+    """The label of a "level - label" cell, empty if it has none. `labels` are the standard ones by level."""
+    return _unless_standard(cell, labels, labels.values(), f"trim({second_piece(cell, LEVEL_SEPARATOR)})")
 
 
 def within_digits(cell: str, digits: int) -> str:
@@ -53,3 +57,10 @@ def second_piece(text: str, separator: str) -> str:
     """`text` between its first two separators. Unlike split_part, this compiles no pattern per row."""
     rest = f"substring({text}, length({first_piece(text, separator)}) + {len(separator) + 1})"
     return first_piece(rest, separator)
+
+
+def _unless_standard(cell: str, labels: Mapping[int, str], results: Iterable, parsed: str) -> str:
+    """Nearly all cells are standard, and recognizing one is much faster than cutting it up."""
+    known = zip(standard_cells(labels), results, strict=True)
+    cases = " ".join(f"WHEN {sql_literal(text)} THEN {sql_literal(result)}" for text, result in known)
+    return f"CASE {cell} {cases} ELSE {parsed} END"

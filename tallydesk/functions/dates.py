@@ -23,8 +23,7 @@ def closure_date() -> Column:
 
 def mondays(first: str, last: str) -> str:
     """SQL for the array of Mondays from Monday `first` to `last`; null if there are none."""
-    days = f"sequence(unix_date({first}), unix_date({last}), 7)"
-    return f"CASE WHEN {first} <= {last} THEN transform({days}, day -> date_from_unix_date(day)) END"
+    return f"CASE WHEN {first} <= {last} THEN sequence({first}, {last}, INTERVAL 7 DAYS) END"
 
 
 def zoneless(moment: datetime) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.columns import totals
 from tallydesk.functions.frames import stack
+from tallydesk.operators.joins import join_summary
 from tallydesk.operators.tallies import tally_staged
 from tallydesk.storage.scratch import materialized
 from tallydesk.vocabulary import RATINGS
@@ -44,7 +45,7 @@ def _equations(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
     )
     influence = F.col("responses") / F.col("stiffness")
     return (
-        pairs.join(requesters, "employee_id")
+        join_summary(pairs, requesters, "employee_id")
         .groupBy("agent_id")
         .agg(
             *totals("responses", "csat_points_sum"),
@@ -96,7 +97,7 @@ def _with_guess_image(state: DataFrame, pairs: DataFrame, penalty: float) -> Dat
         .groupBy("employee_id")
         .agg(F.expr(f"sum(responses * guess) / (sum(responses) + {penalty}D) AS absorbed"))
     )
-    through_requesters = pairs.join(requesters, "employee_id").selectExpr(
+    through_requesters = join_summary(pairs, requesters, "employee_id").selectExpr(
         "agent_id", "-responses * absorbed AS guess_image"
     )
     own = state.withColumn("guess_image", F.expr(f"(responses + {penalty}D) * guess"))

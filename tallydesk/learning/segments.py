@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallydesk.storage.store import Store
 
 _TABLE = "segments"
+_MIN_SEGMENT_TICKETS = 3
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,9 @@ class SegmentModel:
             F.sum("ticket_count").alias("segment_tickets"),
             *[F.expr(f"double({aggregate}) AS segment_{name}") for name, aggregate in statistics.items()],
         )
-        return cls(segments, list(features), list(statistics), prior_tickets)
+        # Text pasted into a cell makes a segment of its own, which would teach nothing but bloat the model.
+        recurring = segments.where(f"depth = 0 OR segment_tickets >= {_MIN_SEGMENT_TICKETS}")
+        return cls(recurring, list(features), list(statistics), prior_tickets)
 
     def save(self, location: str) -> None:
         """Store the model as the newest version at `location`."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.frames import latest_per_key
-from tallydesk.operators.key_lookup import rows_with_keys, rows_without_keys
+from tallydesk.operators.joins import rows_with_keys, rows_without_keys
 from tallydesk.operators.tallies import WEIGHT
 
 CHANGE_ORDER = ("_synced_at", "change_id")

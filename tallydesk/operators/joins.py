@@ -1,10 +1,4 @@
-"""Picking rows out of a very large table by a much smaller set of keys, without shuffling the table.
-
-Keys below the session's broadcast threshold are simply broadcast by Spark. Beyond it, a plain join would
-shuffle every row of the table. The keys are then first condensed into a Bloom filter of fixed size, and only
-the rows that pass it go through the exact join. The more keys there are, the more rows pass by chance, but
-the result is always exact.
-"""
+"""Joins for a very large side whose keys may be hot."""
 
 from typing import Literal
 
@@ -29,15 +23,29 @@ def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def join_few(rows: DataFrame, few: DataFrame, key: str, how: Literal["left", "left_semi", "left_anti"]) -> DataFrame:
-    """`rows.join(few, key, how)` for the case that most rows have no match. The key has the same type in both."""
-    columns = rows.columns + [name for name in few.columns if how == "left" and name != key]
-    if fits_in_broadcast(few):
+    """`rows.join(few, key, how)` when most rows have no match, without shuffling those rows.
+
+    A side below the session's broadcast threshold is simply broadcast by Spark. Beyond it, its keys are
+    condensed into a Bloom filter of fixed size, and only the rows that pass go through the exact join. The
+    more keys there are, the more rows pass by chance, but the result is always exact.
+    """
+    columns = [f"`{name}`" for name in rows.columns + (few.drop(key).columns if how == "left" else [])]
+    if fits_in_broadcast(few) or rows.schema[key].dataType != few.schema[key].dataType:
         return rows.join(few, key, how).select(*columns)
     probed = _probed(rows, few, key)
-    joined = probed.where("_passes").join(few, key, how)
+    joined = join_summary(probed.where("_passes"), few, key, how)
     return (joined if how == "left_semi" else stack([joined, probed.where("NOT _passes")])).select(*columns)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`rows.join(summary, key, how)` when `summary` was aggregated by the key, and a key may be hot in `rows`.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An aggregate
+    is already partitioned by its key and would be joined in place, so that partitioning is given up first.
+    """
+    return rows.join(summary if fits_in_broadcast(summary) else summary.hint("rebalance"), key, how)
+
+
 def _probed(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """`rows` with `_passes`, which is false only if their key is certainly not among `keys`."""
     digest = f"xxhash64({key})"

@@ -12,7 +12,7 @@ from tallydesk.functions.columns import percent, total, totals
 from tallydesk.functions.frames import side_by_side
 from tallydesk.operators.slicing import Controls, slice_mart
 from tallydesk.session import literal_rows
-from tallydesk.storage.scratch import checkpointed
+from tallydesk.storage.scratch import materialized
 from tallydesk.vocabulary import PRIORITY_CODES, SEVERITY_TIERS
 
 
@@ -91,12 +91,18 @@ def agent_ranking(agent_throughput: DataFrame) -> DataFrame:
     """All agents ranked by closures. Ties share a rank and leave a gap.
 
     Only the distinct totals are put in order, never the agents: k different totals add up to at least
-    k(k-1)/2, so even a trillion closures give fewer than 1.5 million of them.
+    k(k-1)/2, so even a trillion closures give fewer than 1.5 million of them. They are ordered in separate
+    bands by their number of bits, each band being headed by one row that counts the agents of all higher ones.
     """
-    agents = checkpointed(agent_totals(agent_throughput))
-    ahead = Window.orderBy(F.desc("total_resolved")).rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.coalesce(F.sum("count").over(ahead), F.lit(0)) + 1
-    ranks = agents.groupBy("total_resolved").count().select("total_resolved", rank.cast("int").alias("rank"))
+    agents = materialized(agent_totals(agent_throughput))
+    own_band = F.length(F.bin("total_resolved"))
+    ahead = Window.partitionBy("band").orderBy(F.desc_nulls_first("total_resolved"))
+    ranks = (
+        agents.withColumn("band", F.explode(F.sequence(F.lit(1), own_band)))
+        .groupBy("band", F.when(F.col("band") == own_band, F.col("total_resolved")).alias("total_resolved"))
+        .count()
+        .select("total_resolved", (F.sum("count").over(ahead) - F.col("count") + 1).cast("int").alias("rank"))
+    )
     return agents.join(ranks, "total_resolved").select(*agents.columns, "rank")
 
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tallydesk.functions import cells
+from tallydesk.vocabulary import PRIORITY_LABELS, SEVERITY_LABELS
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,10 @@ TICKET_COLUMNS = {
     "ticket_date": cells.month_day_year("date"),
     "issue_type": "issue_type",
     "request_category": "request_category",
-    "priority_level": cells.level_of("priority"),
-    "priority_label": cells.label_of("priority"),
-    "severity_level": cells.level_of("severity"),
-    "severity_label": cells.label_of("severity"),
+    "priority_level": cells.level_of("priority", PRIORITY_LABELS),
+    "priority_label": cells.label_of("priority", PRIORITY_LABELS),
+    "severity_level": cells.level_of("severity", SEVERITY_LABELS),
+    "severity_label": cells.label_of("severity", SEVERITY_LABELS),
     "satisfaction_rate": cells.within_digits("satisfaction_rate", 1),
     "resolution_days": cells.within_digits("resolution_time_days_", 4),
     "source_load_timestamp": "_synced_at",

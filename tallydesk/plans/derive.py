@@ -4,11 +4,13 @@ A single model is best computed from a tally by just its own keys. A build of al
 tallies between six tables instead.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydesk.functions.frames import evaluate_once
 from tallydesk.models import TABLES, VIEWS
 from tallydesk.operators import dimensions, marts, staging, throughput, weeks
 from tallydesk.operators.tallies import observed_values, roll_up, tally
@@ -68,7 +70,8 @@ class Desk:
         return dimensions.priority_dimension(observed_values(self.raw_tickets, *dimensions.PRIORITY_KEYS))
 
     def ticket_mix(self) -> DataFrame:
-        return marts.ticket_mix(self.tally(*marts.MIX_KEYS), self.severity_dimension(), self.priority_dimension())
+        counts = self._counted_once(SHARED_TALLIES["mix_tally"], "ticket_count")
+        return marts.ticket_mix(counts, dimensions.severity_dimension(counts), dimensions.priority_dimension(counts))
 
     def agent_throughput(self) -> DataFrame:
         weekly = throughput.weekly_closures(self.clean_tickets())
@@ -78,13 +81,15 @@ class Desk:
         return marts.resolution_time(self.tally(*marts.DURATION_KEYS))
 
     def sla_compliance(self) -> DataFrame:
-        return marts.sla_compliance(self.tally(*marts.SLA_KEYS), self.severity_dimension())
+        counts = self._counted_once((*marts.SLA_KEYS, "severity_label"), "resolved", "within_sla")
+        return marts.sla_compliance(counts, dimensions.severity_dimension(counts))
 
     def csat_by_category(self) -> DataFrame:
         return marts.csat_by_category(self.tally(*marts.CSAT_KEYS))
 
     def first_week_resolution(self) -> DataFrame:
-        return marts.first_week_resolution(self.tally(*marts.FIRST_WEEK_KEYS), self.severity_dimension())
+        counts = self._counted_once((*marts.FIRST_WEEK_KEYS, "severity_label"), "resolved", "within_7_days")
+        return marts.first_week_resolution(counts, dimensions.severity_dimension(counts))
 
     def model(self, name: str) -> DataFrame:
         """One of the eleven models by name."""
@@ -96,12 +101,23 @@ class Desk:
         """The staged tables and the calendar by name."""
         return {name: self.model(name) for name in VIEWS}
 
+    def shared_tally(self, name: str) -> DataFrame:
+        """One of the SHARED_TALLIES, computed now."""
+        keys = SHARED_TALLIES[name]
+        return materialized(roll_up(self.tally(*keys), *keys))
+
     def additive_tables(self) -> dict[str, DataFrame]:
         """Both dimensions and the four additive marts by name. Their shared tallies are computed now."""
-        counting = [partial(materialized, roll_up(self.tally(*keys), *keys)) for keys in SHARED_TALLIES.values()]
-        return additive_tables(*in_parallel(self.spark, counting))
+        return additive_tables(*in_parallel(self.spark, [partial(self.shared_tally, name) for name in SHARED_TALLIES]))
 
     def tables(self) -> dict[str, DataFrame]:
         """All dimensions and marts by name."""
         others = {"agent_throughput": self.agent_throughput(), "resolution_time": self.resolution_time()}
         return others | self.additive_tables()
+
+    def _counted_once(self, keys: Sequence[str], *measures: str) -> DataFrame:
+        """A tally that serves both a mart and its dimensions from one scan.
+
+        Spark reuses a shuffle only between identical plans, so the measures are pinned against being pruned.
+        """
+        return evaluate_once(self.tally(*keys).select(*keys, "sla_target_days", *measures), *measures)

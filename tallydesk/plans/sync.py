@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallydesk.functions.columns import total
 from tallydesk.functions.frames import stack
 from tallydesk.operators.changes import CHANGE_ORDER, apply_changes, last_changes, newer_than, weighted_rows
-from tallydesk.operators.key_lookup import rows_with_keys
+from tallydesk.operators.joins import rows_with_keys
 from tallydesk.operators.tallies import WEIGHT
 from tallydesk.session import in_parallel
 from tallydesk.sources.schemas import INT, LONG, Sheet, schema_of

@@ -12,7 +12,7 @@ from tallydesk.models import MARTS, TABLES
 from tallydesk.operators import marts
 from tallydesk.operators.changes import last_changes, weighted_rows
 from tallydesk.operators.dimensions import severity_dimension
-from tallydesk.operators.key_lookup import rows_with_keys
+from tallydesk.operators.joins import rows_with_keys
 from tallydesk.operators.tallies import add_up, roll_up, tally
 from tallydesk.quality.checks import check_numerator_bound
 from tallydesk.session import in_parallel

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydesk import vocabulary
 from tallydesk.functions.columns import first_match
-from tallydesk.operators.key_lookup import join_few
+from tallydesk.operators.joins import join_few
 from tallydesk.operators.staging import AGENT_COLUMNS, with_staged_tickets
 from tallydesk.quality import checks
 from tallydesk.sources.schemas import AGENTS, TICKETS

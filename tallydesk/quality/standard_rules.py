@@ -11,10 +11,6 @@ def _texts(values: Iterable) -> tuple[str, ...]:
     return tuple(str(value) for value in values)
 
 
-def _pairs(labels: dict[int, str]) -> tuple[str, ...]:
-    return tuple(f"{level}{vocabulary.LEVEL_SEPARATOR}{label}" for level, label in labels.items())
-
-
 def _displayed(labels: dict[int, str], spellings: dict[str, str]) -> tuple[str, ...]:
     return tuple(spellings.get(label, label) for label in labels.values())
 
@@ -71,13 +67,13 @@ _PARTICULAR = (
         "clean_tickets",
         "level_label_pairs",
         ("priority_level", "priority_label"),
-        _pairs(vocabulary.PRIORITY_LABELS),
+        vocabulary.standard_cells(vocabulary.PRIORITY_LABELS),
     ),
     (
         "clean_tickets",
         "level_label_pairs",
         ("severity_level", "severity_label"),
-        _pairs(vocabulary.SEVERITY_LABELS),
+        vocabulary.standard_cells(vocabulary.SEVERITY_LABELS),
     ),
     ("clean_agents", "unique", ("agent_id",), ()),
     ("clean_agents", "not_null", ("agent_id",), ()),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.analytics import agents, backlog, cubes, identity, satisfaction, sketches, sla, triage
 from tallydesk.functions.frames import stack
-from tallydesk.queries.inputs import TODAY, desk, staged_agents, staged_tickets, ticket_tally
+from tallydesk.queries.inputs import TODAY, staged_agents, staged_tickets, ticket_tally
 from tallydesk.sources.tables import load
 from tallydesk.storage.scratch import materialized
 
@@ -90,8 +90,7 @@ def resolution_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_backlog_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog of open tickets at the end of every week, per category, with arrivals and closures."""
-    models = desk(spark, data_dir)
-    return backlog.weekly_backlog(models.tally(*backlog.BACKLOG_KEYS), models.week_calendar())
+    return backlog.weekly_backlog(ticket_tally(spark, data_dir, backlog.BACKLOG_KEYS))
 
 
 def open_ticket_aging(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

@@ -9,6 +9,7 @@ from tallydesk import vocabulary
 from tallydesk.functions.frames import stack
 from tallydesk.models import MARTS, TABLES
 from tallydesk.operators import marts
+from tallydesk.operators.dimensions import severity_dimension
 from tallydesk.quality import audits, checks, freshness
 from tallydesk.queries.inputs import NOW, TODAY, desk, staged_agents, staged_tickets
 from tallydesk.sources.tables import load
@@ -68,8 +69,8 @@ def check_not_in_future(spark: SparkSession, data_dir: str, today: date = TODAY)
 
 def check_numerator_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SLA mart's rows that count more tickets within the SLA than staging has resolved."""
-    models = desk(spark, data_dir)
-    return audits.overcounted_sla_rows(models.sla_compliance(), models.tally(*marts.SLA_KEYS))
+    counts = desk(spark, data_dir).shared_tally("service_tally")
+    return audits.overcounted_sla_rows(marts.sla_compliance(counts, severity_dimension(counts)), counts)
 
 
 def check_level_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def materialized(frame: DataFrame) -> DataFrame:
     """Write `frame` as Parquet and read it back.
 
     Unlike after a checkpoint, Spark then knows its true size when it plans a join: it broadcasts the
-    frame if that is below the session's threshold, without shuffling the other side first.
+    frame if that is below the session's threshold, without shuffling the other side first. A checkpoint also
+    inherits its plan's size estimate, which grows without bound in a loop of joins.
     """
     location = scratch_folder(frame.sparkSession, "table")
     frame.write.parquet(location)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallydesk.analytics.transitions import ticket_transitions, ticket_versions
 from tallydesk.functions.frames import stack
 from tallydesk.operators.changes import CHANGE_ORDER
-from tallydesk.operators.key_lookup import rows_with_keys
+from tallydesk.operators.joins import rows_with_keys
 from tallydesk.operators.staging import with_staged_tickets
 from tallydesk.storage.keyed import UpsertTable
 from tallydesk.storage.store import Store, Transaction

@@ -1,5 +1,6 @@
 """The desk's business definitions: standard cell values, their display forms and the KPI thresholds."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 ISSUE_TYPES = ("IT Request", "IT Error")
@@ -37,3 +38,8 @@ class Thresholds:
 
 
 STANDARD_THRESHOLDS = Thresholds()
+
+
+def standard_cells(labels: Mapping[int, str]) -> tuple[str, ...]:
+    """How the sheet spells each level with its label."""
+    return tuple(f"{level}{LEVEL_SEPARATOR}{label}" for level, label in labels.items())

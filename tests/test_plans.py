@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallydesk.analytics.transitions import ticket_transitions, ticket_versions
+from tallydesk.operators import joins
 from tallydesk.operators.changes import last_changes
 from tallydesk.queries import all_queries, analyses, dashboard, learning, models, quality
 from tallydesk.session import session_settings
@@ -26,6 +27,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan_of(frame: DataFrame) -> str:
+    """The plan that adaptive execution ends up running."""
+    frame.collect()
+    return plan_of(frame).split("== Initial Plan ==")[0]
+
+
 def scanned_columns(frame: DataFrame) -> list[list[str]]:
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(frame))
     return sorted(re.findall(r"(\w+)#", columns) for columns in scans)
@@ -39,17 +46,36 @@ def test_no_query_pairs_all_rows_or_leaves_the_jvm(spark, worked_data, name):
 
 def test_marts_read_only_the_columns_that_they_need(spark, worked_data):
     assert scanned_columns(models.csat_by_category(spark, worked_data)) == [["request_category", "satisfaction_rate"]]
-    assert scanned_columns(models.sla_compliance(spark, worked_data)) == [
-        ["date", "issue_type", "request_category", "severity", "resolution_time_days_"],
-        ["severity"],
-    ]
+    for columns in scanned_columns(models.first_week_resolution(spark, worked_data)):
+        assert columns == ["date", "request_category", "severity", "resolution_time_days_"]
+
+
+@pytest.mark.parametrize("mart", [models.ticket_mix, models.sla_compliance, models.first_week_resolution])
+def test_a_mart_and_its_dimensions_share_one_scan(spark, worked_data, mart):
+    assert final_plan_of(mart(spark, worked_data)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("join", [joins.join_summary, joins.rows_with_keys, joins.rows_without_keys])
+def test_a_hot_key_is_split_even_when_it_meets_an_aggregate(spark, join):
+    rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) AS key", "uuid() AS payload")
+    summary = spark.range(2000).selectExpr("id % 1000 - 1 AS key").groupBy("key").count().where("count > 0")
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with session_settings(spark, small_limits):
+        assert "skew=true" not in final_plan_of(rows.join(summary, "key").selectExpr("max(payload)"))
+        assert "skew=true" in final_plan_of(join(rows, summary, "key").selectExpr("max(payload)"))
 
 
 def test_dates_are_parsed_once_and_only_after_counting(spark, worked_data):
     recent = models.sla_compliance(spark, worked_data).where("month_start > DATE '2016-01-01'")
     plan = recent._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("RLIKE") == 1
-    assert re.search(r"Aggregate \[date#.*RLIKE", plan)
+    parsing_steps = [step for step in plan.splitlines() if "RLIKE" in step]
+    assert parsing_steps
+    assert all("Aggregate [date#" in step and step.count("RLIKE") == 1 for step in parsing_steps)
 
 
 def test_a_null_check_reaches_the_scan(spark, worked_data):

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallydesk.operators import key_lookup
+from tallydesk.operators import joins
 from tallydesk.session import literal_rows, session_settings
 from tallydesk.storage import store as store_module
 from tallydesk.storage.keyed import CounterTable, UpsertTable
@@ -88,13 +88,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster)
 
 
-@pytest.mark.parametrize("words", [1, 16, key_lookup.FILTER_WORDS])
+@pytest.mark.parametrize("words", [1, 16, joins.FILTER_WORDS])
 def test_key_lookup_is_exact_however_crowded_its_filter_is(spark, monkeypatch, words):
-    monkeypatch.setattr(key_lookup, "FILTER_WORDS", words)
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
     rows = [(number, f"k{number % 700}") for number in range(1000)] + [(-1, None)]
     wanted = {f"k{number}" for number in range(0, 900, 3)}
     table = literal_rows(spark, rows, "number int, key string")
     keys = literal_rows(spark, [(key,) for key in [*wanted, "k0", None]], "key string")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_same_rows(key_lookup.rows_with_keys(table, keys, "key"), [r for r in rows if r[1] in wanted])
-        assert_same_rows(key_lookup.rows_without_keys(table, keys, "key"), [r for r in rows if r[1] not in wanted])
+        assert_same_rows(joins.rows_with_keys(table, keys, "key"), [r for r in rows if r[1] in wanted])
+        assert_same_rows(joins.rows_without_keys(table, keys, "key"), [r for r in rows if r[1] not in wanted])
