@@ -20,7 +20,7 @@ def month_day_year(cell: str) -> str:
     The pieces are put in ISO order and cast, which is faster than a date formatter and does not
     depend on the session's parser policy.
     """
-    iso = f"concat(right({cell}, 4), '-', replace(substring_index({cell}, '/', 2), '/', '-'))"
+    iso = f"concat(substring_index({cell}, '/', -1), '-', replace(substring_index({cell}, '/', 2), '/', '-'))"
     return f"CASE WHEN {cell} RLIKE r'{_MONTH_DAY_YEAR}' THEN try_cast({iso} AS DATE) END"
 
 

@@ -41,4 +41,5 @@ def evaluate_once(frame: DataFrame, *columns: str) -> DataFrame:
     cannot move one below a generator, and a generator of one row changes nothing else.
     """
     others = [f"`{name}`" for name in frame.columns if name not in columns]
-    return frame.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+    pinned = ", ".join(f"`{name}`" for name in columns)
+    return frame.selectExpr(*others, f"inline(array(struct({pinned})))")

@@ -48,11 +48,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
 
 def _probed(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """`rows` with `_passes`, which is false only if their key is certainly not among `keys`."""
-    digest = f"xxhash64({key})"
+    digest = f"xxhash64(`{key}`)"
     slot = {
         "_word": F.expr(f"pmod({digest}, {FILTER_WORDS})"),
         "_bits": F.expr(f"shiftleft(1L, int({digest} >>> 58)) | shiftleft(1L, int({digest} >>> 52) & 63)"),
     }
     words = keys.withColumns(slot).groupBy("_word").agg(F.bit_or("_bits").alias("_set_bits"))
-    passes = F.expr(f"{key} IS NOT NULL AND (_set_bits & _bits) <=> _bits")
+    passes = F.expr(f"`{key}` IS NOT NULL AND (_set_bits & _bits) <=> _bits")
     return rows.withColumns(slot).join(F.broadcast(words), "_word", "left").withColumn("_passes", passes)

@@ -16,7 +16,7 @@ from tallydesk.functions.frames import evaluate_once, stack
 from tallydesk.operators.staging import TICKET_COLUMNS
 from tallydesk.vocabulary import STANDARD_THRESHOLDS, Thresholds
 
-WEIGHT = "weight"
+WEIGHT = "_weight"
 
 # What one ticket adds to each measure.
 _MEASURES = {
@@ -50,7 +50,7 @@ _PARSED_KEYS = {
 def tally_staged(tickets: DataFrame, *keys: str, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
     """Count staged tickets by staged columns, `month_start` (of the opening) or `is_resolved`.
 
-    Each row counts once, or `weight` times if the tickets have such a column. The result also records the
+    Each row counts once, or `_weight` times if the tickets have such a column. The result also records the
     `sla_target_days` that it was counted against.
     """
     times = f" * {WEIGHT}" if WEIGHT in tickets.columns else ""

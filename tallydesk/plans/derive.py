@@ -40,7 +40,10 @@ def additive_tables(mix_tally: DataFrame, service_tally: DataFrame) -> dict[str,
 
 @dataclass(frozen=True)
 class Desk:
-    """The raw tickets and agents of a support desk. Each model is a method that returns a lazy DataFrame."""
+    """The raw tickets and agents of a support desk. Each model is a method that returns a lazy DataFrame.
+
+    `tallydesk.models` describes them.
+    """
 
     spark: SparkSession
     sources: RawSources

@@ -1,8 +1,9 @@
 """Keeping stored raw tables in step with their sheets.
 
-A run never rewrites the raw table. It appends those of its changes that are the newest of their id, and
-readers apply them to the stored rows; now and then they are folded in for good. Each run also stores exactly which
-rows left and entered the table, which serves as its audit trail and feeds the incremental marts.
+A run does not rewrite the raw table. It appends those of its changes that are the newest of their id, and
+readers apply them to the stored rows. Only when these pending changes have grown large are they folded in for
+good. Each run also stores exactly which rows left and entered the table, which serves as its audit trail and
+feeds the incremental marts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,23 +19,23 @@ from tallydesk.functions.frames import stack
 from tallydesk.operators.changes import CHANGE_ORDER, apply_changes, last_changes, newer_than, weighted_rows
 from tallydesk.operators.joins import rows_with_keys
 from tallydesk.operators.tallies import WEIGHT
-from tallydesk.session import in_parallel
+from tallydesk.session import estimated_bytes, in_parallel
 from tallydesk.sources.schemas import INT, LONG, Sheet, schema_of
 from tallydesk.storage.store import Snapshot, Store, Transaction
 from tallydesk.streaming.runner import start_stream
 
-# One week of loads at six-hour intervals.
-MAX_PENDING_RUNS = 28
+# Folding at a share of the table's size keeps its cost in proportion to the changes, however often a job runs.
+FOLD_AT_SHARE = 0.25
 
 _RUN_LOG = schema_of(run=LONG, rows_inserted=LONG, rows_replaced=LONG, rows_deleted=LONG)
 
 
 @dataclass(frozen=True)
 class SyncedTable:
-    """One sheet's raw table in a store. Changes are folded in after `max_pending_runs` runs."""
+    """One sheet's raw table in a store. Pending changes are folded in at `fold_at_share` of its size."""
 
     sheet: Sheet
-    max_pending_runs: int
+    fold_at_share: float
 
     def seed(self, transaction: Transaction, rows: DataFrame) -> None:
         """Start the table from the rows that were loaded before the change feed began."""
@@ -49,7 +50,7 @@ class SyncedTable:
         """Take in changes, and return the rows that left (weight -1) and entered (+1) as a result."""
         key = self.sheet.key
         changes = changes.select(*self.sheet.change_schema.names)
-        stored = [transaction.read(self.sheet.name), transaction.read(self._table("pending"))]
+        stored = self._rows_and_pending(transaction)
         # Once stored, the changes have a known size, from which the lookups choose their strategy.
         received, _ = in_parallel(
             transaction.spark,
@@ -63,7 +64,8 @@ class SyncedTable:
         displaced = apply_changes(*[rows_with_keys(table, effective, key) for table in stored], key)
         run = F.lit(transaction.version).cast("bigint")
         moved = transaction.append(self._table("history"), weighted_rows(displaced, effective).withColumn("run", run))
-        if len(transaction.parts(self._table("pending"))) >= self.max_pending_runs:
+        rows_size, pending_size = map(estimated_bytes, self._rows_and_pending(transaction))
+        if pending_size >= self.fold_at_share * rows_size:
             self.fold(transaction)
         return moved
 
@@ -91,7 +93,7 @@ class SyncedTable:
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The raw table as it stands."""
-        return apply_changes(snapshot.read(self.sheet.name), snapshot.read(self._table("pending")), self.sheet.key)
+        return apply_changes(*self._rows_and_pending(snapshot), self.sheet.key)
 
     def quarantined(self, snapshot: Snapshot) -> DataFrame:
         """The changes that could not be applied because they name no id, each once."""
@@ -101,6 +103,9 @@ class SyncedTable:
         """Per run, the numbers of rows that it inserted, replaced and deleted."""
         return snapshot.read(self._table("runs"))
 
+    def _rows_and_pending(self, snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
+        return snapshot.read(self.sheet.name), snapshot.read(self._table("pending"))
+
     def _known_changes(self, snapshot: Snapshot) -> DataFrame:
         tables = [table for table in map(self._table, ("pending", "positions")) if table in snapshot]
         return stack(snapshot.read(table).select(self.sheet.key, *CHANGE_ORDER) for table in tables)
@@ -117,10 +122,10 @@ class SheetSync:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, sheets: Sequence[Sheet], max_pending_runs: int = MAX_PENDING_RUNS
+        self, spark: SparkSession, location: str, sheets: Sequence[Sheet], fold_at_share: float = FOLD_AT_SHARE
     ):
         self.store = Store(spark, location)
-        self.tables = {sheet.name: SyncedTable(sheet, max_pending_runs) for sheet in sheets}
+        self.tables = {sheet.name: SyncedTable(sheet, fold_at_share) for sheet in sheets}
 
     @property
     def is_seeded(self) -> bool:
@@ -166,6 +171,8 @@ class SheetSync:
         self._merge(transaction, {name: batch.where(F.col("sheet") == name) for name in self.tables})
 
     def _merge(self, transaction: Transaction, changes: Mapping[str, DataFrame]) -> None:
+        if not self.is_seeded:
+            raise RuntimeError(f"{self.store.folder.location} must be seeded before it can take in changes")
         merges = [partial(table.merge, transaction, changes[name]) for name, table in self.tables.items()]
         moved = dict(zip(self.tables, in_parallel(self.store.spark, merges), strict=True))
         logs = [partial(table.log_run, transaction, moved[name]) for name, table in self.tables.items()]

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tallydesk.functions.columns import total, totals
 from tallydesk.functions.frames import join_null_safe, stack
 from tallydesk.models import MARTS, TABLES
-from tallydesk.operators import marts
 from tallydesk.operators.changes import last_changes, weighted_rows
 from tallydesk.operators.dimensions import severity_dimension
 from tallydesk.operators.joins import rows_with_keys
+from tallydesk.operators.marts import SLA_KEYS, sla_compliance
 from tallydesk.operators.tallies import add_up, roll_up, tally
 from tallydesk.quality.checks import check_numerator_bound
 from tallydesk.session import in_parallel
@@ -51,7 +51,7 @@ def reconcile(marts: Mapping[str, DataFrame], counts: DataFrame) -> DataFrame:
     )
 
 
-def overcounted_sla_rows(sla_compliance: DataFrame, counts: DataFrame) -> DataFrame:
+def overcounted_sla_rows(mart: DataFrame, counts: DataFrame) -> DataFrame:
     """The SLA mart's rows that claim more tickets within the SLA than were resolved at all.
 
     `counts` is a tally by SLA_KEYS, in which every ticket counts exactly once.
@@ -60,7 +60,7 @@ def overcounted_sla_rows(sla_compliance: DataFrame, counts: DataFrame) -> DataFr
     staged = counts.groupBy(*keys, F.col("severity_level").alias("severity_sort")).agg(
         F.sum("resolved").alias("staged_resolved")
     )
-    compared = join_null_safe(sla_compliance, staged, [*keys, "severity_sort"])
+    compared = join_null_safe(mart, staged, [*keys, "severity_sort"])
     violations = check_numerator_bound(compared, "tickets_within_sla", "staged_resolved")
     return violations.select(*SLA_ROW_KEY, "tickets_within_sla", "staged_resolved")
 
@@ -85,7 +85,7 @@ def sla_restatements(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
 
 def pending_restatements(raw_tickets: DataFrame, ticket_changes: DataFrame) -> DataFrame:
     """The `sla_restatements` that taking in the changes would cause. Unchanged tickets are counted only once."""
-    keys = (*marts.SLA_KEYS, "severity_label")
+    keys = (*SLA_KEYS, "severity_label")
 
     def counted(rows: DataFrame) -> DataFrame:
         return materialized(roll_up(tally(rows, *keys), *keys))
@@ -96,4 +96,4 @@ def pending_restatements(raw_tickets: DataFrame, ticket_changes: DataFrame) -> D
 
     old, difference = in_parallel(raw_tickets.sparkSession, [partial(counted, raw_tickets), corrections])
     new = add_up([old, difference], *keys)
-    return sla_restatements(*[marts.sla_compliance(counts, severity_dimension(counts)) for counts in (old, new)])
+    return sla_restatements(*[sla_compliance(counts, severity_dimension(counts)) for counts in (old, new)])

@@ -65,10 +65,15 @@ def task_count(spark: SparkSession) -> int:
     return min(cores, partitions) if runs_on_one_machine(spark) else max(cores, partitions)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the frame's size. For a stored table, this is the size of its files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_in_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's estimate of the frame's size is within the session's broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(frame) <= threshold
 
 
 @contextmanager

@@ -70,6 +70,14 @@ def test_a_hot_key_is_split_even_when_it_meets_an_aggregate(spark, join):
         assert "skew=true" in final_plan_of(join(rows, summary, "key").selectExpr("max(payload)"))
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_rows_are_sifted_before_they_are_shuffled_to_meet_a_few_keys(spark, worked_data, how):
+    tickets = load(spark, worked_data, "tickets")
+    few = load(spark, worked_data, "ticket_syncs").select("id_ticket", "change_id")
+    plan = plan_of(joins.join_few(tickets, few, "id_ticket", how))
+    assert plan.index("Exchange hashpartitioning(id_ticket") < plan.index("BroadcastHashJoin")
+
+
 def test_dates_are_parsed_once_and_only_after_counting(spark, worked_data):
     recent = models.sla_compliance(spark, worked_data).where("month_start > DATE '2016-01-01'")
     plan = recent._jdf.queryExecution().optimizedPlan().toString()

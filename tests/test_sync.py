@@ -1,5 +1,6 @@
 """Merging change feeds into raw tables, and the marts that are kept current from them."""
 
+import math
 from datetime import date
 
 import pytest
@@ -62,7 +63,7 @@ def test_each_run_records_what_it_did(spark, target):
 
 
 def test_a_late_older_change_never_revives_a_deleted_id(spark, target):
-    job = SheetSync(spark, target, [TICKETS])
+    job = SheetSync(spark, target, [TICKETS], fold_at_share=math.inf)
     job.seed(tickets=frame(spark, "tickets", [ticket("A"), ticket("B")]))
     job.apply(tickets=frame(spark, "ticket_syncs", [change(1, ticket("A"), day=5, deleted=True)]))
     job.fold()
@@ -76,12 +77,13 @@ def test_a_late_older_change_never_revives_a_deleted_id(spark, target):
 
 @pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
 def test_splitting_and_folding_do_not_change_the_result(spark, target, awkward_data, broadcast_threshold):
-    job = SheetSync(spark, target, [TICKETS], max_pending_runs=2)
+    job = SheetSync(spark, target, [TICKETS], fold_at_share=0.5)
     job.seed(tickets=load(spark, awkward_data, "tickets"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
         for changes in load(spark, awkward_data, "ticket_syncs").randomSplit([1.0] * 5, seed=3):
             job.apply(tickets=changes)
         assert_matches_sql(job.read("tickets"), "sync_tickets", awkward_data)
+    assert 1 < len(job.store.folder.names("tickets")) < 6, "some runs should fold, and some should not"
 
 
 @pytest.mark.parametrize("moment", MOMENTS)
