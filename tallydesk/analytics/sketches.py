@@ -1,5 +1,7 @@
 """Measures that cannot be summed, answered from small summaries that can be merged."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tallydesk.operators.tallies import roll_up
 SUMMARY_KEYS = ("request_category", "month_start", "resolution_days")
 
 _PERCENTILES = {"p50_days": 50, "p75_days": 75, "p95_days": 95}
+_SKETCHES_PER_MERGE = 1000
 
 
 def duration_summaries(counts: DataFrame, slices: int = 200) -> DataFrame:
@@ -84,10 +87,21 @@ def distinct_requesters(tickets: DataFrame, precision_bits: int = 14) -> DataFra
 def frequent_requesters(tickets: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The employee accounts that filed at least `min_share` of the tickets that name a requester.
 
-    The counts are exact. Partial aggregation already reduces a heavy account to one row per task, and is
-    faster than a frequent-items sketch, whose merge would also run in a single task.
+    One scan fills frequent-items sketches, so no requester is shuffled. An estimate is never too low, and too
+    high by less than a seventh of `min_share` of all tickets; an account just below the share may thus appear.
     """
-    named = tickets.where("employee_id IS NOT NULL")
-    counts = named.groupBy("employee_id").agg(F.count("*").alias("estimated_tickets"))
-    everyone = counts.agg(F.sum("estimated_tickets")).scalar()
-    return counts.where(F.col("estimated_tickets") / everyone >= min_share)
+    tracked = ceil(20 / min_share)
+    # The tasks' sketches are merged in two steps, so that no single task receives them all.
+    sketches = (
+        tickets.where("employee_id IS NOT NULL")
+        .groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(F.expr(f"approx_top_k_accumulate(employee_id, {tracked}) AS sketch"), F.count("*").alias("tickets"))
+    )
+    heaviest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {ceil(2 / min_share)})"
+    return (
+        sketches.groupBy(F.lit(True))
+        .agg(F.expr(f"{heaviest} AS heaviest"), *totals("tickets"))
+        .select("tickets", F.inline("heaviest").alias("employee_id", "estimated_tickets"))
+        .where(F.col("estimated_tickets") / F.col("tickets") >= min_share)
+        .drop("tickets")
+    )

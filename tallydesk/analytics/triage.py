@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.columns import first_match, percent, total, totals
+from tallydesk.functions.columns import percent, total, totals
 from tallydesk.storage.scratch import materialized
 from tallydesk.vocabulary import UNTRIAGED_LEVEL
 
 VOLUME_KEYS = ("month_start", "request_category", "priority_level", "severity_level")
 
-_FACTORS = ("employee_id", "agent_id", "issue_type", "request_category", "weekday")
+_PEOPLE = ("employee_id", "agent_id")
+_KINDS = ("issue_type", "request_category", "weekday")
 
 
 def untriaged_volume(counts: DataFrame) -> DataFrame:
@@ -28,23 +29,27 @@ def untriaged_lift(tickets: DataFrame, min_tickets: int = 30) -> DataFrame:
 
     The lift is the value's untriaged share over that of all tickets, so 2 means twice as often as usual.
     """
-    factor = first_match((F.grouping(name) == 0, name) for name in _FACTORS)
-    value = F.coalesce(*[F.col(name).cast("string") for name in _FACTORS])
-    # One scan gives every factor and, as the empty grouping set with a null factor, the overall share.
+    # Each grouping set multiplies the rows of the scan, so the three factors with few values share one.
     counts = materialized(
         tickets.withColumns({"weekday": F.weekday("ticket_date") + 1, "is_untriaged": _is_untriaged()})
-        .groupingSets([[], *[[name] for name in _FACTORS]], *_FACTORS)
+        .groupingSets([*[[name] for name in _PEOPLE], _KINDS], *_PEOPLE, *_KINDS)
         .agg(
-            factor.alias("factor"),
+            (F.grouping("weekday") == 0).alias("is_kind"),
             F.count("*").alias("ticket_count"),
             F.count_if("is_untriaged").alias("untriaged"),
         )
+        .where(F.col("is_kind") | (F.col("ticket_count") >= min_tickets))
+    )
+    usual_share = counts.where("is_kind").selectExpr("sum(untriaged) / sum(ticket_count)").scalar()
+    factors = [F.col(name).cast("string").alias(name) for name in (*_PEOPLE, *_KINDS)]
+    return (
+        counts.unpivot(["ticket_count", "untriaged"], factors, "factor", "factor_value")
+        .where("factor_value IS NOT NULL")
+        .groupBy("factor", "factor_value")
+        .agg(*totals("ticket_count", "untriaged"))
         .where(F.col("ticket_count") >= min_tickets)
-        .select("factor", value.alias("factor_value"), "ticket_count", "untriaged")
+        .withColumn("lift", F.try_divide(F.col("untriaged") / F.col("ticket_count"), usual_share))
     )
-    share = F.col("untriaged") / F.col("ticket_count")
-    usual_share = counts.where("factor IS NULL").agg(F.max(share)).scalar()
-    return counts.where("factor_value IS NOT NULL").withColumn("lift", F.try_divide(share, usual_share))
 
 
 def _is_unset(level: str) -> Column:

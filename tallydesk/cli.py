@@ -24,6 +24,7 @@ from tallydesk.session import create_session
 from tallydesk.sources.feeds import feed_stream
 from tallydesk.sources.schemas import AGENTS, TABLE_SCHEMAS, TICKETS, Sheet
 from tallydesk.sources.tables import RawSources, read_table, require_columns
+from tallydesk.storage.scratch import checkpointed
 from tallydesk.storage.store import Store
 from tallydesk.streaming import intake, kpis, tickets
 
@@ -92,21 +93,22 @@ def _build(spark: SparkSession, options: Namespace) -> None:
 
 def _validated_build(spark: SparkSession, options: Namespace) -> bool:
     """Build from sound rows only, and publish only if no rule fails."""
-    sources = RawSources(options.tickets, options.agents)
-    result = build_validated(sources, _warehouse(spark, options), _rules(spark, options), options.today)
+    sources, rules = RawSources(options.tickets, options.agents), _rules(spark, options)
+    result = build_validated(sources, _warehouse(spark, options), rules, options.today)
     result.outcomes.orderBy("source", "outcome").show(truncate=False)
-    return _shown(result.report)
+    return _shown(result.report, rules)
 
 
 def _test(spark: SparkSession, options: Namespace) -> bool:
     """Run the quality rules against the published models."""
-    return _shown(run_quality_rules(_published(spark, options), _rules(spark, options), options.today))
+    rules = _rules(spark, options)
+    return _shown(run_quality_rules(_published(spark, options), rules, options.today), rules)
 
 
 def _freshness(spark: SparkSession, options: Namespace) -> bool:
     """Tell whether the raw tables were loaded recently enough."""
     raw = {sheet.name: _raw_table(spark, options, sheet) for sheet in (TICKETS, AGENTS)}
-    freshness = source_freshness(raw, options.as_of).cache()
+    freshness = checkpointed(source_freshness(raw, options.as_of))
     freshness.show(truncate=False)
     return not any_source_in_error(freshness)
 
@@ -133,6 +135,7 @@ def _run(spark: SparkSession, options: Namespace) -> bool:
     databases = (options.staging_database, options.mart_database)
     job = ScheduledRun(spark, options.target, _rules(spark, options), *databases)
     totals = job.run(options.exports, options.today or date.today(), options.as_of)
+    job.stage_outcomes().show(truncate=False)
     totals.show(vertical=True)
     return totals.first().rules_failed == 0
 
@@ -236,8 +239,11 @@ def _published(spark: SparkSession, options: Namespace) -> Warehouse:
     return warehouse
 
 
-def _shown(report: QualityReport) -> bool:
+def _shown(report: QualityReport, rules: Sequence[Rule]) -> bool:
     """Print the rules that did not pass, and return whether the report as a whole did."""
-    findings = report.rows.where("status != 'pass'").orderBy("rule_id")
-    findings.show(findings.count(), truncate=False)
+    columns = {rule.rule_id: ", ".join(map(str, rule.column_names)) for rule in rules}
+    findings = sorted(report.rows.where("status != 'pass'").collect())
+    for rule_id, model, check_kind, failures, status in findings:
+        print(f"{status:7} rule {rule_id}: {check_kind} on {model} ({columns[rule_id]}), failures: {failures}")
+    print(f"{len(rules) - len(findings)} of {len(rules)} rules pass")
     return report.passed

@@ -1,5 +1,7 @@
 """Predictions for new tickets. They use only what is known when a ticket is opened.
 
+That rules out the agent, because the sheet keeps only the last one after any reassignment.
+
 Each `fit_` function takes the staged tickets to learn from, and its partner scores any staged tickets.
 """
 

@@ -1,6 +1,6 @@
 """Reading input tables.
 
-A location is either a Parquet file or folder (anything with a slash in it) or the name of a catalog table.
+A location is a Parquet file or folder if it has a slash or ends in .parquet, and else the name of a catalog table.
 """
 
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallydesk.sources.schemas import AGENTS, TABLE_SCHEMAS, TICKETS
+from tallydesk.storage.files import Folder
 
 
 class MissingColumnsError(ValueError):
@@ -22,10 +23,16 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return spark.table(location).selectExpr(*_casts(schema))
 
 
-def table_sql(location: str, schema: StructType) -> str:
+def table_sql(spark: SparkSession, location: str, schema: StructType) -> str:
     """The same rows as `read_table`, as a SELECT that a stored view can be built on."""
-    relation = "parquet.`{}`".format(location.replace("`", "``")) if _is_path(location) else location
-    return f"SELECT {', '.join(_casts(schema))} FROM {relation}"
+    if _is_path(location):
+        location = "parquet.`{}`".format(absolute(spark, location).replace("`", "``"))
+    return f"SELECT {', '.join(_casts(schema))} FROM {location}"
+
+
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location in a form that does not depend on the working directory."""
+    return Folder(spark, location).location if _is_path(location) else location
 
 
 def require_columns(spark: SparkSession, location: str, schema: StructType) -> None:
@@ -71,7 +78,7 @@ class RawSources:
 
 
 def _is_path(location: str) -> bool:
-    return "/" in location
+    return "/" in location or location.endswith(".parquet")
 
 
 def _casts(schema: StructType) -> list[str]:

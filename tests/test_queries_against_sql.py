@@ -1,16 +1,24 @@
 """Every query whose result SQL can state is held to that statement."""
 
+from functools import partial
+
 import pytest
 
 from tallydesk.queries import all_queries
 from tallydesk.queries.sql import has_sql
+from tallydesk.session import in_parallel
 from tests.compare import assert_matches_sql
 
 STATED = {name: query for name, query in all_queries().items() if has_sql(name)}
 
 
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(STATED[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_sql(spark, name, sample_data, awkward_data, empty_data):
+    def compare(data_dir: str) -> None:
+        try:
+            assert_matches_sql(STATED[name](spark.newSession(), data_dir), name, data_dir)
+        except Exception as error:
+            error.add_note(f"data folder: {data_dir}")
+            raise
+
+    in_parallel(spark, [partial(compare, data_dir) for data_dir in (sample_data, awkward_data, empty_data)])

@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tallydesk.analytics import sketches
 from tallydesk.analytics.identity import identity_clusters
-from tallydesk.analytics.sketches import SUMMARY_KEYS, duration_summaries
 from tallydesk.queries import analyses
 from tallydesk.queries.inputs import ticket_tally
 from tests.compare import assert_same_rows, expected_rows
@@ -53,7 +53,7 @@ def test_percentile_estimates_are_within_half_a_percent_of_rank(spark, request,
 
 
 def test_summaries_stay_small(spark, spread_data):
-    summaries = duration_summaries(ticket_tally(spark, spread_data, SUMMARY_KEYS))
+    summaries = sketches.duration_summaries(ticket_tally(spark, spread_data, sketches.SUMMARY_KEYS))
     sizes = [size for (size,) in summaries.select(F.size("summary")).collect()]
     assert len(sizes) == 4
     assert max(sizes) <= 200
@@ -80,13 +80,27 @@ def test_distinct_requesters_are_within_five_percent(spark, request, data):
 
 
 @pytest.mark.parametrize("data", DATA)
-def test_frequent_requesters(spark, request, data):
+def test_frequent_requesters_are_all_found_with_a_bounded_overcount(spark, request, data):
     data_dir = request.getfixturevalue(data)
     counts = Counter(row["employee_id"] for row in expected_rows("clean_tickets", data_dir))
     del counts[None]
     everyone = counts.total()
-    expected = [(employee, count) for employee, count in counts.items() if count * 500 >= everyone]
-    assert_same_rows(analyses.approx_frequent_requesters(spark, data_dir), expected)
+    found = analyses.approx_frequent_requesters(spark, data_dir).collect()
+    estimates = dict(found)
+    assert len(estimates) == len(found)
+    assert {employee for employee, count in counts.items() if count * 500 >= everyone} <= set(estimates)
+    for employee, estimate in estimates.items():
+        assert estimate * 500 >= everyone
+        assert 0 <= estimate - counts[employee] < everyone / 500 / 7
+
+
+def test_frequent_requesters_survive_merging_with_empty_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 3)
+    requesters = "CASE WHEN id >= 300000 THEN NULL WHEN id % 500 = 0 THEN -1 ELSE id END AS employee_id"
+    tickets = spark.range(600_000, numPartitions=16).selectExpr(requesters)
+    ((employee, estimate),) = sketches.frequent_requesters(tickets).collect()
+    assert employee == -1
+    assert 600 <= estimate < 600 * 8 / 7
 
 
 def test_identities_follow_long_chains_hubs_and_cycles(spark):
