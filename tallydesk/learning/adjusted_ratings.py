@@ -92,12 +92,12 @@ def _solve(equations: DataFrame, pairs: DataFrame, penalty: float, tolerance: fl
 
 def _with_guess_image(state: DataFrame, pairs: DataFrame, penalty: float) -> DataFrame:
     """`state` with `guess_image`, the matrix times `guess`. The matrix itself is never formed."""
-    requesters = (
+    requesters = materialized(
         pairs.join(state.select("agent_id", "guess"), "agent_id")
         .groupBy("employee_id")
         .agg(F.expr(f"sum(responses * guess) / (sum(responses) + {penalty}D) AS absorbed"))
     )
-    through_requesters = join_summary(pairs, requesters, "employee_id").selectExpr(
+    through_requesters = pairs.join(requesters, "employee_id").selectExpr(
         "agent_id", "-responses * absorbed AS guess_image"
     )
     own = state.withColumn("guess_image", F.expr(f"(responses + {penalty}D) * guess"))

@@ -1,12 +1,12 @@
 """Watching data as it comes in: row validation, and daily figures on the change feed.
 
-No row is dropped for being late. `every` is the trigger interval of `start_stream`.
+No row is dropped for being late.
 """
 
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,9 +14,9 @@ from tallydesk.functions.columns import totals
 from tallydesk.functions.frames import stack
 from tallydesk.operators.staging import clean_tickets, with_staged_tickets
 from tallydesk.quality.screening import with_failed_checks
-from tallydesk.storage.store import Store, Transaction
+from tallydesk.storage.store import Transaction
 from tallydesk.streaming.repeats import sightings
-from tallydesk.streaming.runner import start_stream
+from tallydesk.streaming.runner import LiveTable, start_stream
 
 # What the load monitor counts among the distinct changes of a day.
 _CHANGE_COUNTS = {
@@ -28,15 +28,12 @@ _CHANGE_COUNTS = {
 }
 
 
-class TicketValidator:
+class TicketValidator(LiveTable):
     """Stages tickets as they are loaded. Sound rows go on to one table, all others to a quarantine."""
 
     _SOUND = "staged_tickets"
     _FAULTY = "quarantined_tickets"
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.store = Store(spark, location)
-
     def start(self, raw_tickets: DataFrame, today: date | None = None, every: str | None = None) -> StreamingQuery:
         checked = with_failed_checks(clean_tickets(raw_tickets), today)
         return start_stream(checked, self.store, self._append, every=every)
@@ -56,14 +53,11 @@ class TicketValidator:
         transaction.append_routed(checked, route, dict.fromkeys([self._SOUND, self._FAULTY], checked.columns))
 
 
-class LoadMonitor:
+class LoadMonitor(LiveTable):
     """Per load day of the ticket feed: rows delivered, distinct changes, and the deletions and faults among them."""
 
     _DAYS = "load_days"
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.store = Store(spark, location)
-
     def start(self, ticket_changes: DataFrame, raw_agents: DataFrame, every: str | None = None) -> StreamingQuery:
         """`ticket_changes` is the stream; `raw_agents` is a static table."""
         changes = with_staged_tickets(ticket_changes).selectExpr(

@@ -1,7 +1,7 @@
 """KPI counts that stay live while tickets are loaded and changed.
 
 A sheet row may be loaded or edited years after the ticket was opened and must still be counted, so none of
-these streams has a watermark. In all of them, `every` is the trigger interval of `start_stream`.
+these streams has a watermark.
 """
 
 from collections.abc import Mapping
@@ -18,12 +18,12 @@ from tallydesk.plans.incremental import updated_tally
 from tallydesk.plans.sync import SheetSync
 from tallydesk.sources.schemas import TICKETS
 from tallydesk.storage.keyed import CounterTable, UpsertTable
-from tallydesk.storage.store import Store, Transaction
+from tallydesk.storage.store import Transaction
 from tallydesk.streaming.repeats import sightings
-from tallydesk.streaming.runner import start_stream
+from tallydesk.streaming.runner import LiveTable, start_stream
 
 
-class LiveSlaCounts:
+class LiveSlaCounts(LiveTable):
     """SLA and first-week counts per opening month, issue type, category and severity level.
 
     The stream's state is one row of counters per result row.
@@ -31,9 +31,6 @@ class LiveSlaCounts:
 
     _counts = UpsertTable("sla_counts", SLA_KEYS)
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.store = Store(spark, location)
-
     def start(self, raw_tickets: DataFrame, every: str | None = None) -> StreamingQuery:
         resolved = clean_tickets(raw_tickets).where("resolution_days IS NOT NULL")
         counts = tally_staged(resolved, *SLA_KEYS).selectExpr(
@@ -49,14 +46,11 @@ class LiveSlaCounts:
         return self._counts.read(self.store)
 
 
-class LiveAgentClosures:
+class LiveAgentClosures(LiveTable):
     """Distinct tickets closed per known agent and week. A ticket that is loaded again is not counted again."""
 
     _closures = CounterTable("agent_closures", ("agent_id", "agent_name", "week_start"))
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.store = Store(spark, location)
-
     def start(self, raw_tickets: DataFrame, raw_agents: DataFrame, every: str | None = None) -> StreamingQuery:
         """`raw_tickets` is the stream; `raw_agents` is a static table."""
         roster = agent_roster(clean_agents(raw_agents))

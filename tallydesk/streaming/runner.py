@@ -5,6 +5,7 @@ it changed, so a repeat is recognized and changes nothing.
 """
 
 import threading
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,20 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _starting = threading.Lock()
 
 
+class LiveTable(ABC):
+    """A result that a stream keeps up to date in the store at `location`.
+
+    Each has a `start` method, which takes its input streams and tables and the `every` of `start_stream`.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.store = Store(spark, location)
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last committed batch."""
+
+
 def start_stream(
     stream: DataFrame, store: Store, write_batch: BatchWriter, output_mode: str = "append", every: str | None = None
 ) -> StreamingQuery:

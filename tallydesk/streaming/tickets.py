@@ -1,6 +1,6 @@
 """Following individual tickets through the change feed.
 
-Changes may come late, out of order and more than once. `every` is the trigger interval of `start_stream`.
+Changes may come late, out of order and more than once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +13,12 @@ from tallydesk.operators.changes import CHANGE_ORDER
 from tallydesk.operators.joins import rows_with_keys
 from tallydesk.operators.staging import with_staged_tickets
 from tallydesk.storage.keyed import UpsertTable
-from tallydesk.storage.store import Store, Transaction
-from tallydesk.streaming.runner import start_stream
+from tallydesk.storage.store import Transaction
+from tallydesk.streaming.runner import LiveTable, start_stream
 from tallydesk.vocabulary import SLA_TARGET_DAYS
 
 
-class TransitionTracker:
+class TransitionTracker(LiveTable):
     """Each ticket's reassignments, escalations and reopenings.
 
     A late change can fall between any two versions, so all versions are kept. They go into a table rather
@@ -28,9 +28,6 @@ class TransitionTracker:
 
     _transitions = UpsertTable("transitions", ("ticket_id",))
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.store = Store(spark, location)
-
     def start(self, ticket_changes: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_stream(ticket_versions(ticket_changes), self.store, self._recount, every=every)
 
@@ -43,7 +40,7 @@ class TransitionTracker:
         self._transitions.update(transaction, ticket_transitions(histories))
 
 
-class BreachAlerts:
+class BreachAlerts(LiveTable):
     """One standing alert per ticket that is still open after its due date.
 
     Today is the day of the newest load seen, so an alert can arise from time passing alone. It is cleared
@@ -52,7 +49,7 @@ class BreachAlerts:
     """
 
     def __init__(self, spark: SparkSession, location: str, target_days: int = SLA_TARGET_DAYS):
-        self.store = Store(spark, location)
+        super().__init__(spark, location)
         self._target_days = target_days
 
     def start(self, ticket_changes: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -179,6 +179,10 @@ def test_a_failing_rule_leaves_the_published_models_as_they_were(open_warehouse,
     warehouse.register()
     assert total_tickets(warehouse) == warehouse.model("clean_tickets").count() == 8
     assert_same_rows(warehouse.store.read("quarantined_tickets").select("outcome"), [("null_id",)])
+    still_read = warehouse.model("clean_tickets").inputFiles()
+    unused = [folder.removeprefix("file:") for folder in warehouse.store.unused_folders()]
+    assert unused
+    assert not any(folder in file for folder in unused for file in still_read)
 
 
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])

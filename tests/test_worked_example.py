@@ -138,6 +138,11 @@ def test_monthly_trend_is_in_month_order_with_undated_tickets_last(spark, tmp_pa
     assert dashboard.sla_monthly(spark, data_dir).collect() == [(JANUARY, 40.0), (FEBRUARY, 100.0), (None, 100.0)]
 
 
+@pytest.mark.parametrize(("status", "shares"), [("open", [100.0]), ("all", [12.5, 12.5, 12.5, 25.0, 37.5])])
+def test_the_status_filter_comes_before_the_share(desk, status, shares):
+    assert sorted(row.pct_of_total for row in reports.mix_share(desk.ticket_mix(), status).collect()) == shares
+
+
 def test_thresholds_are_parameters(spark, worked_data):
     desk = Desk(spark, RawSources.in_folder(worked_data), Thresholds(4, 6, 5, 3))
     assert_same_rows(reports.sla_rate(desk.sla_compliance(), "sla_target_days"), [(4, 7, 5, 2, 500 / 7)])
