@@ -18,6 +18,11 @@ def side_by_side(frames: Iterable[DataFrame]) -> DataFrame:
     return stacked.selectExpr(*[f"max({name}) AS {name}" for name in stacked.columns])
 
 
+def blanked(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """`frame` with nothing but nulls in the given columns, which then take next to no space when stored."""
+    return frame.withColumns({name: F.lit(None).cast(frame.schema[name].dataType) for name in columns})
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null matches null. The key columns are those of `left`."""
     renamed = {key: f"right_{key}" for key in keys}

@@ -80,21 +80,18 @@ def mix_heatmap(ticket_mix: DataFrame) -> DataFrame:
     return layout.join(cells, ["status", "severity_tier"], "left").fillna(0)
 
 
-def agent_totals(agent_throughput: DataFrame) -> DataFrame:
-    """Each agent's closures over the whole period, and their mean per week, idle weeks included."""
-    return agent_throughput.groupBy("agent_id", "agent_name").agg(
-        F.sum("tickets_resolved").alias("total_resolved"), F.avg("tickets_resolved").alias("avg_per_week")
-    )
-
-
 def agent_ranking(agent_throughput: DataFrame) -> DataFrame:
-    """All agents ranked by closures. Ties share a rank and leave a gap.
+    """All agents ranked by closures, with their mean per week, idle weeks included. Ties share a rank and leave a gap.
 
     Only the distinct totals are put in order, never the agents: k different totals add up to at least
     k(k-1)/2, so even a trillion closures give fewer than 1.5 million of them. They are ordered in separate
     bands by their number of bits, each band being headed by one row that counts the agents of all higher ones.
     """
-    agents = materialized(agent_totals(agent_throughput))
+    agents = materialized(
+        agent_throughput.groupBy("agent_id", "agent_name").agg(
+            F.sum("tickets_resolved").alias("total_resolved"), F.avg("tickets_resolved").alias("avg_per_week")
+        )
+    )
     own_band = F.length(F.bin("total_resolved"))
     ahead = Window.partitionBy("band").orderBy(F.desc_nulls_first("total_resolved"))
     ranks = (
@@ -106,8 +103,8 @@ def agent_ranking(agent_throughput: DataFrame) -> DataFrame:
     return agents.join(ranks, "total_resolved").select(*agents.columns, "rank")
 
 
-def headline(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """The dashboard's headline figures in one row, from the six marts by name."""
+def headline(marts: Mapping[str, DataFrame], ranking: DataFrame) -> DataFrame:
+    """The dashboard's headline figures in one row, from the marts by name and the `agent_ranking`."""
     urgent = F.expr("severity_tier = 'Critical' AND priority_code = 'P1'")
     return side_by_side(
         [
@@ -116,7 +113,7 @@ def headline(marts: Mapping[str, DataFrame]) -> DataFrame:
                 total("ticket_count", ~F.col("is_resolved")).alias("open_tickets"),
                 total("ticket_count", urgent).alias("urgent_p1_tickets"),
             ),
-            agent_totals(marts["agent_throughput"]).agg(F.max("total_resolved").alias("top_agent_resolved")),
+            ranking.agg(F.max("total_resolved").alias("top_agent_resolved")),
             marts["resolution_time"].agg(F.max("median_resolution_days").alias("slowest_median_days")),
             sla_rate(marts["sla_compliance"]).select("sla_pct"),
             first_week_rate(marts["first_week_resolution"]).select("first_week_pct"),

@@ -24,9 +24,10 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
 
 def dashboard_data_sets(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The data set behind each dashboard view, and the headline, by the name it is stored under."""
+    ranking = reports.agent_ranking(marts["agent_throughput"])
     return {
         "dashboard_heatmap": reports.mix_heatmap(marts["ticket_mix"]),
-        "dashboard_ranking": reports.agent_ranking(marts["agent_throughput"]),
+        "dashboard_ranking": ranking,
         "dashboard_resolution_times": marts["resolution_time"],
         "dashboard_sla": _trends(reports.sla_rate, marts["sla_compliance"]),
         "dashboard_satisfaction": _labelled(
@@ -36,7 +37,7 @@ def dashboard_data_sets(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
             }
         ),
         "dashboard_first_week": _trends(reports.first_week_rate, marts["first_week_resolution"]),
-        HEADLINE: reports.headline(marts),
+        HEADLINE: reports.headline(marts, ranking),
     }
 
 

@@ -14,6 +14,7 @@ from tallydesk.functions.columns import totals
 from tallydesk.functions.frames import stack
 from tallydesk.operators import marts
 from tallydesk.operators.dimensions import SEVERITY_KEYS
+from tallydesk.operators.joins import join_few, rows_with_keys, rows_without_keys
 from tallydesk.operators.staging import clean_agents, with_staged_tickets
 from tallydesk.operators.tallies import add_up, tally
 from tallydesk.operators.throughput import CLOSURE_KEYS, agent_throughput, weekly_closures
@@ -34,6 +35,8 @@ class AdditiveMarts(SheetSync):
     The last two are stored by month, and a run rewrites only the months that its changes affect.
     """
 
+    needed_cells = TICKETS.cells.keys() - {"agent_id", "employee_id"}
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, [TICKETS])
 
@@ -83,6 +86,8 @@ class AdditiveMarts(SheetSync):
 class ResolutionTimeMart(SheetSync):
     """`resolution_time`. Percentiles cannot be added up, but the number of tickets per duration can."""
 
+    needed_cells = ("issue_type", "request_category", "resolution_time_days_")
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, [TICKETS])
 
@@ -95,45 +100,61 @@ class ResolutionTimeMart(SheetSync):
 class ThroughputMart(SheetSync):
     """`agent_throughput`, from the feeds of both sheets.
 
-    The mart is stored by year. Ticket changes rewrite only the years that they affect, while a change to an
-    agent reaches into all of them. Closures are also kept for agents who are not known yet, so that a late
-    entry in the agent sheet brings its past closures along.
+    The dense grid is about as long as the ticket table, so it is laid out anew only when the calendar changes,
+    which is about once a week. In between, a run stores just the corrections to single cells and the rows of
+    the agents who changed, and `read` applies them. Closures are also kept for agents who are not known yet, so
+    that a late entry in the agent sheet brings its past closures along.
     """
 
+    needed_cells = ("agent_id", "date", "resolution_time_days_", "email")
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, SHEETS)
 
+    def read(self, name: str) -> DataFrame:
+        if name != "agent_throughput":
+            return super().read(name)
+        stored = self.store.read
+        grid = rows_without_keys(stored("grid"), stored("changed_agents"), "agent_id").union(stored("grid_patch"))
+        cell = F.struct(*CLOSURE_KEYS).alias("cell")
+        corrections = stored("corrections").groupBy(cell).agg(F.sum("tickets_resolved").alias("correction"))
+        return join_few(grid.select("*", cell), corrections, "cell", "left").selectExpr(
+            "agent_id", "agent_name", "week_start", "tickets_resolved + coalesce(correction, 0) AS tickets_resolved"
+        )
+
     def derive(self, transaction: Transaction, moved: Mapping[str, DataFrame]) -> None:
         tickets = moved[TICKETS.name]
-        corrections = weekly_closures(with_staged_tickets(tickets)).where("tickets_resolved != 0")
         days = updated_tally(transaction, "calendar_tally", tickets, CALENDAR_KEYS)
-        corrections, days = in_parallel(
-            transaction.spark,
-            [
-                partial(transaction.append, "closure_corrections", corrections),
-                partial(transaction.replace, "calendar_tally", days),
-            ],
-        )
-        calendar, year = week_calendar(days), F.year("week_start")
-        affected = self._affected_weeks(calendar, corrections, moved[AGENTS.name])
-        years = [row[0] for row in affected.select(year).distinct().collect()]
-        weekly = (
-            transaction.read("closure_corrections")
-            .where(year.isin(years))
-            .groupBy(*CLOSURE_KEYS)
-            .agg(*totals("tickets_resolved"))
-        )
-        agents = clean_agents(self.tables[AGENTS.name].read(transaction))
-        mart = agent_throughput(weekly, agents, calendar.where(year.isin(years)))
-        transaction.replace_partitions("agent_throughput", mart, year, years)
-
-    def _affected_weeks(self, calendar: DataFrame, corrections: DataFrame, moved_agents: DataFrame) -> DataFrame:
-        if "calendar_tally" not in self.store:
-            return calendar
-        old_and_new = calendar.unionByName(week_calendar(self.store.read("calendar_tally")))
-        if not moved_agents.isEmpty():
-            return old_and_new
-        return stack([corrections, old_and_new.groupBy("week_start").count().where("count = 1")])
+        calendar = transaction.replace("week_calendar", week_calendar(transaction.replace("calendar_tally", days)))
+        span = calendar.selectExpr("concat_ws(' to ', min(week_start), max(week_start))").first()[0]
+        corrections = weekly_closures(with_staged_tickets(tickets))
+        if span == transaction.notes.get("calendar"):
+            self._patch_grid(transaction, corrections, moved[AGENTS.name])
+        else:
+            self._lay_out_grid(transaction, corrections)
+            transaction.notes["calendar"] = span
+
+    def _lay_out_grid(self, transaction: Transaction, corrections: DataFrame) -> None:
+        earlier = [transaction.read(table) for table in ("closures", "corrections") if table in transaction]
+        summed = stack([*earlier, corrections]).groupBy(*CLOSURE_KEYS).agg(*totals("tickets_resolved"))
+        closures = transaction.replace("closures", summed.where("tickets_resolved != 0"))
+        grid = agent_throughput(closures, self._agents(transaction), transaction.read("week_calendar"))
+        transaction.replace("grid", grid)
+        transaction.clear("grid_patch", grid.schema)
+        transaction.clear("corrections", corrections.schema)
+        transaction.clear("changed_agents", grid.select("agent_id").schema)
+
+    def _patch_grid(self, transaction: Transaction, corrections: DataFrame, moved_agents: DataFrame) -> None:
+        """Like the grid, the patch holds the closures as of the last layout, so corrections apply to both."""
+        transaction.append("corrections", corrections.where("tickets_resolved != 0"))
+        ids = transaction.read("changed_agents").union(moved_agents.select("agent_id")).distinct()
+        changed = transaction.replace("changed_agents", ids)
+        closures = rows_with_keys(transaction.read("closures"), changed, "agent_id")
+        agents = rows_with_keys(self._agents(transaction), changed, "agent_id")
+        transaction.replace("grid_patch", agent_throughput(closures, agents, transaction.read("week_calendar")))
+
+    def _agents(self, transaction: Transaction) -> DataFrame:
+        return clean_agents(self.tables[AGENTS.name].read(transaction))
 
 
 def updated_tally(transaction: Transaction, table: str, moved: DataFrame, keys: Sequence[str]) -> DataFrame:

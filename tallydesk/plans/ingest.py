@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallydesk.functions.columns import totals
-from tallydesk.functions.frames import stack
+from tallydesk.functions.frames import blanked, stack
 from tallydesk.session import literal_rows, session_settings, task_count
 from tallydesk.sources.exports import export_lines, export_stream
 from tallydesk.sources.schemas import AGENTS, SHEETS, TABLE_SCHEMAS, TICKETS, Sheet
@@ -74,10 +74,9 @@ class ExportIngest:
 
     def _lines(self, exports: DataFrame, sheet: Sheet) -> DataFrame:
         lines = export_lines(exports, sheet)
-        if not (self._drop_personal_data and sheet.personal_cells):
-            return lines
-        withheld = ("line", *sheet.personal_cells)
-        return lines.withColumns({name: F.lit(None).cast(lines.schema[name].dataType) for name in withheld})
+        if self._drop_personal_data and sheet.personal_cells:
+            return blanked(lines, ["line", *sheet.personal_cells])
+        return lines
 
     def _land(self, transaction: Transaction, lines: DataFrame) -> None:
         if _AUDIT in transaction:

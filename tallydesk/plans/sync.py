@@ -6,7 +6,7 @@ good. Each run also stores exactly which rows left and entered the table, which
 feeds the incremental marts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallydesk.functions.columns import total
-from tallydesk.functions.frames import stack
+from tallydesk.functions.frames import blanked, stack
 from tallydesk.operators.changes import CHANGE_ORDER, apply_changes, last_changes, newer_than, weighted_rows
 from tallydesk.operators.joins import rows_with_keys
 from tallydesk.operators.tallies import WEIGHT
@@ -118,9 +118,12 @@ class SheetSync:
     """A job that merges the change feeds of `sheets` into their raw tables, one atomic commit per run.
 
     DataFrames are passed by the name of their sheet, as in `job.seed(tickets=rows)`. Subclasses keep tables
-    that derive from the raw ones current within the same commit.
+    that derive from the raw ones current within the same commit. One that names its `needed_cells` stores only
+    those and the id, which makes every run's pass over the raw table cheaper.
     """
 
+    needed_cells: Collection[str] | None = None
+
     def __init__(
         self, spark: SparkSession, location: str, sheets: Sequence[Sheet], fold_at_share: float = FOLD_AT_SHARE
     ):
@@ -136,18 +139,18 @@ class SheetSync:
         if self.is_seeded:
             return
         with self.store.transaction() as transaction:
-            copies = [partial(table.seed, transaction, raw_tables[name]) for name, table in self.tables.items()]
+            copies = [partial(self.tables[name].seed, transaction, rows) for name, rows in self._needed(raw_tables)]
             in_parallel(self.store.spark, copies)
             self.derive(transaction, {name: transaction.read(name) for name in self.tables})
 
     def apply(self, **changes: DataFrame) -> None:
         """One run over static tables of changes. Changes that an earlier run took in have no further effect."""
         with self.store.transaction() as transaction:
-            self._merge(transaction, changes)
+            self._merge(transaction, dict(self._needed(changes)))
 
     def start(self, every: str | None = None, **change_streams: DataFrame) -> StreamingQuery:
         """Take in the changes that no earlier run has seen, and with `every` keep doing so."""
-        tagged = stack(change_streams[name].withColumn("sheet", F.lit(name)) for name in self.tables)
+        tagged = stack(rows.withColumn("sheet", F.lit(name)) for name, rows in self._needed(change_streams))
         return start_stream(tagged, self.store, self._merge_batch, every=every)
 
     def run(self, **change_streams: DataFrame) -> None:
@@ -167,6 +170,11 @@ class SheetSync:
     def derive(self, transaction: Transaction, moved: Mapping[str, DataFrame]) -> None:
         """Update derived tables from each sheet's weighted row changes; in the first run, from all rows."""
 
+    def _needed(self, inputs: Mapping[str, DataFrame]) -> Iterator[tuple[str, DataFrame]]:
+        for name, table in self.tables.items():
+            needed = {table.sheet.key, *(self.needed_cells or table.sheet.cells)}
+            yield name, blanked(inputs[name], [cell for cell in table.sheet.cells if cell not in needed])
+
     def _merge_batch(self, transaction: Transaction, batch: DataFrame) -> None:
         self._merge(transaction, {name: batch.where(F.col("sheet") == name) for name in self.tables})
 

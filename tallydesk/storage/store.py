@@ -79,9 +79,9 @@ class Transaction(Snapshot):
         writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
         return dict(zip(tables, in_parallel(self.spark, writes), strict=True))
 
-    def replace_partitions(self, table: str, rows: DataFrame, label: Column, stale: Sequence[str | int]) -> None:
+    def replace_partitions(self, table: str, rows: DataFrame, label: Column, stale: Sequence[str]) -> None:
         """Replace the `stale` partitions by `rows`, each of which has a stale `label`. Others keep their files."""
-        dropped = set(map(str, stale))
+        dropped = set(stale)
         parts = {name: folder for name, folder in self.parts(table).items() if name not in dropped}
         if stale:
             parts |= self._write_partitioned(table, rows.withColumn(_PART, label))

@@ -10,7 +10,7 @@ from tallydesk.plans.incremental import AdditiveMarts, ResolutionTimeMart, Throu
 from tallydesk.plans.sync import SheetSync
 from tallydesk.session import session_settings
 from tallydesk.sources.feeds import feed_stream
-from tallydesk.sources.schemas import AGENTS, TICKETS
+from tallydesk.sources.schemas import TICKETS
 from tallydesk.sources.tables import RawSources, load
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.desk_data import WORKED_AGENTS, WORKED_TICKETS, agent, change, deliver, frame, ticket
@@ -127,26 +127,30 @@ def test_additive_marts_rewrite_only_the_affected_months(spark, target, ticket_f
     assert_equal_to_a_rebuild(spark, job, *others)
 
 
-def test_throughput_follows_tickets_agents_and_the_calendar(spark, target, ticket_feed, tmp_path):
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_throughput_follows_tickets_agents_and_the_calendar(spark, target, broadcast_threshold):
     job = ThroughputMart(spark, target)
-    job.seed(tickets=frame(spark, "tickets", WORKED_TICKETS), agents=frame(spark, "agents", WORKED_AGENTS))
-
-    def years_rewritten_by(ticket_changes, agent_changes) -> set[str]:
-        before = job.store.parts("agent_throughput")
-        deliver(tmp_path / "agents", "agent_syncs", agent_changes)
-        agents = feed_stream(spark, str(tmp_path / "agents"), AGENTS.change_schema)
-        job.run(tickets=ticket_feed(*ticket_changes), agents=agents)
-        assert_equal_to_a_rebuild(spark, job, "agent_throughput")
-        return {year for year, _ in before.items() ^ job.store.parts("agent_throughput").items()}
-
-    assert years_rewritten_by([change(1, WORKED_TICKETS[3] | {"agent_id": 3})], []) == {"2016"}
-    far_ahead = ticket("Z", date="6/1/2018", agent_id=None)
-    assert years_rewritten_by([change(2, far_ahead)], []) == {"2016", "2017", "2018"}
+    agents = [*WORKED_AGENTS, agent(3, "listed.twice@example.com"), agent(None)]
+    job.seed(tickets=frame(spark, "tickets", WORKED_TICKETS), agents=frame(spark, "agents", agents))
+
+    def grid_is_rewritten_by(ticket_changes, agent_changes) -> bool:
+        before = job.store.location("grid")
+        changes = frame(spark, "ticket_syncs", ticket_changes), frame(spark, "agent_syncs", agent_changes)
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+            job.apply(tickets=changes[0], agents=changes[1])
+            assert_equal_to_a_rebuild(spark, job, "agent_throughput")
+        return job.store.location("grid") != before
+
+    assert not grid_is_rewritten_by([change(1, WORKED_TICKETS[3] | {"agent_id": 1})], [])
     roster = [
         change(1, agent(9, "late.entry@example.com")),
         change(2, agent(1, "ana.married@example.com")),
         change(3, agent(2), deleted=True),
     ]
-    assert years_rewritten_by([change(3, far_ahead, deleted=True)], roster) == {"2015", "2016", "2017", "2018"}
+    assert not grid_is_rewritten_by([change(2, WORKED_TICKETS[1] | {"agent_id": 3})], roster)
     late_entry = job.read("agent_throughput").where("agent_id = 9 AND tickets_resolved > 0")
     assert_same_rows(late_entry, [(9, "Late Entry", date(2016, 2, 1), 1)])
+
+    far_ahead = ticket("Z", date="6/1/2018", agent_id=None)
+    assert grid_is_rewritten_by([change(3, far_ahead)], [change(4, agent(2))])
+    assert grid_is_rewritten_by([change(4, far_ahead, deleted=True)], [])

@@ -130,7 +130,7 @@ def test_satisfaction_counts_open_tickets_but_not_unrated_ones(desk):
 
 def test_headline_rates_are_ratios_of_sums(desk):
     expected = (8, 1, 0, 3, 4.0, 400 / 7, 600 / 7, 24 / 7, 400 / 7)
-    assert_same_rows(reports.headline(desk.tables()), [expected])
+    assert_same_rows(reports.headline(desk.tables(), reports.agent_ranking(desk.agent_throughput())), [expected])
 
 
 def test_monthly_trend_is_in_month_order_with_undated_tickets_last(spark, tmp_path):
