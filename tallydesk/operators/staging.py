@@ -16,9 +16,11 @@ class ViewDefinition:
     steps: tuple[dict[str, str], ...]
 
     def apply(self, frame: DataFrame) -> DataFrame:
+        """The view's rows over `frame`."""
         return reduce(lambda rows, step: rows.selectExpr(*_select_list(step)), self.steps, frame)
 
     def as_sql(self, source_query: str) -> str:
+        """The view as one SELECT over the rows of `source_query`."""
         query = source_query
         for step in self.steps:
             query = f"SELECT {', '.join(_select_list(step))} FROM ({query})"

@@ -55,6 +55,7 @@ class Desk:
         return self.sources.read_tickets(self.spark)
 
     def tally(self, *keys: str) -> DataFrame:
+        """The tickets counted by `keys`, against this desk's thresholds."""
         return tally(self.raw_tickets, *keys, thresholds=self.thresholds)
 
     def clean_tickets(self) -> DataFrame:

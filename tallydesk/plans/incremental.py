@@ -112,6 +112,7 @@ class ThroughputMart(SheetSync):
         super().__init__(spark, location, SHEETS)
 
     def read(self, name: str) -> DataFrame:
+        """A table as it stands; `agent_throughput` is the grid with its patch and corrections applied."""
         if name != "agent_throughput":
             return super().read(name)
         stored = self.store.read

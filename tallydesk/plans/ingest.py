@@ -29,7 +29,10 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class ExportIngest:
-    """Lands each export of a drop folder exactly once, however often it is run, stopped or sent a file again.
+    """Lands each export of a drop folder exactly once, however often the job is run or stopped.
+
+    A file whose export id has already been landed is ignored, and so are for good the exports of other sheets
+    than `sheets`.
 
     With `drop_personal_data`, birth dates are stored as null. The text of rejected agent lines is then
     withheld as well, since a broken line may hold a birth date anywhere.
@@ -60,12 +63,15 @@ class ExportIngest:
                 self._land(transaction, stack(self._lines(nothing, sheet) for sheet in self._sheets))
 
     def landed(self, sheet: Sheet) -> DataFrame:
+        """The sheet's raw table."""
         return self.store.read(sheet.name)
 
     def rejected_lines(self) -> DataFrame:
+        """The quarantine of both sheets."""
         return self.store.read(_REJECTED)
 
     def landed_files(self) -> DataFrame:
+        """The audit row of every export."""
         return self.store.read(_AUDIT)
 
     def raw_sources(self) -> RawSources:

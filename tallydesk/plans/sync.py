@@ -132,6 +132,7 @@ class SheetSync:
 
     @property
     def is_seeded(self) -> bool:
+        """Whether the first run is done."""
         return self.store.version > 0
 
     def seed(self, **raw_tables: DataFrame) -> None:

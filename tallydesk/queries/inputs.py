@@ -24,26 +24,32 @@ FORECAST_START = date(2025, 9, 29)
 
 
 def desk(spark: SparkSession, data_dir: str) -> Desk:
+    """The models over the folder's raw tickets and agents."""
     return Desk(spark, RawSources.in_folder(data_dir))
 
 
 def staged_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's tickets, staged."""
     return clean_tickets(load(spark, data_dir, "tickets"))
 
 
 def staged_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's agents, staged."""
     return clean_agents(load(spark, data_dir, "agents"))
 
 
 def ticket_tally(spark: SparkSession, data_dir: str, keys: tuple[str, ...]) -> DataFrame:
+    """The folder's tickets, counted by `keys`."""
     return tally(load(spark, data_dir, "tickets"), *keys)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
+    """The assertions that the folder declares."""
     return read_rules(load(spark, data_dir, "quality_rules"))
 
 
 def archived_exports(spark: SparkSession, data_dir: str, sheets: Sequence[Sheet]) -> DataFrame:
+    """The folder's exports of the given sheets, one row per file."""
     return load(spark, data_dir, "sheet_exports").where(F.col("sheet").isin([sheet.name for sheet in sheets]))
 
 

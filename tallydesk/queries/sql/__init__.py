@@ -11,6 +11,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
 def has_sql(name: str) -> bool:
+    """Whether there is a statement for the result called `name`."""
     return name in _FILES
 
 

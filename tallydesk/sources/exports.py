@@ -30,12 +30,12 @@ _INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def unpack_exports(archive: DataFrame, folder: str) -> None:
-    """Restore archived exports (export_id, sheet, exported_at, csv_text) as files in a drop folder."""
+    """Restore archived exports (export_id, sheet, exported_at, csv_text) as files in a new drop folder."""
     made_at = F.regexp_replace(F.translate(F.col("exported_at").cast("string"), " ", "T"), "[-:]", "")
     name = F.concat(F.concat_ws("_", "sheet", "export_id", made_at), F.lit(".csv"))
     files = archive.select(name.alias("export"), "csv_text").repartition(task_count(archive.sparkSession), "export")
     # The writer adds a line end. Unlike LF, CRLF cannot fuse with a carriage return that ends the text.
-    files.write.mode("append").partitionBy("export").text(folder, lineSep="\r\n")
+    files.write.partitionBy("export").text(folder, lineSep="\r\n")
 
 
 def export_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -74,6 +74,12 @@ def export_lines(exports: DataFrame, sheet: Sheet) -> DataFrame:
         "array_size(cells) AS cell_count",
         *[f"nullif(get(cells, {index}), '') AS {name}" for index, name in enumerate(sheet.cells)],
     )
+    lands, is_rejected = (F.expr(f"line_number > 1 AND reason {test}") for test in ("IS NULL", "IS NOT NULL"))
+    kept = {name: F.when(lands, F.col(name)) for name in sheet.cells}
+    return _typed_with_reason(texts, sheet).withColumns({**kept, "line": F.when(is_rejected, F.col("line"))})
+
+
+def _typed_with_reason(texts: DataFrame, sheet: Sheet) -> DataFrame:
     numbers = {
         name: F.when(F.col(name).rlike(_INTEGER), F.col(name).try_cast(data_type))
         for name, data_type in sheet.cells.items()
@@ -85,10 +91,7 @@ def export_lines(exports: DataFrame, sheet: Sheet) -> DataFrame:
         (F.col("cell_count") > len(sheet.cells), "too many cells"),
         *[(F.isnotnull(name) & number.isNull(), f"bad number in {name}") for name, number in numbers.items()],
     ]
-    judged = texts.withColumns({**numbers, "reason": first_match(faults)}).drop("cell_count")
-    lands, is_rejected = (F.expr(f"line_number > 1 AND reason {test}") for test in ("IS NULL", "IS NOT NULL"))
-    kept = {name: F.when(lands, F.col(name)) for name in sheet.cells}
-    return judged.withColumns({**kept, "line": F.when(is_rejected, F.col("line"))})
+    return texts.withColumns({**numbers, "reason": first_match(faults)}).drop("cell_count")
 
 
 def _lines(text: str) -> Column:

@@ -63,6 +63,7 @@ class RawSources:
 
     @classmethod
     def in_folder(cls, data_dir: str) -> "RawSources":
+        """The raw tables of a data folder."""
         return cls(table_path(data_dir, TICKETS.name), table_path(data_dir, AGENTS.name))
 
     def verify(self, spark: SparkSession) -> None:
@@ -71,9 +72,11 @@ class RawSources:
         require_columns(spark, self.agents, AGENTS.raw_schema)
 
     def read_tickets(self, spark: SparkSession) -> DataFrame:
+        """The raw tickets, with their declared schema."""
         return read_table(spark, self.tickets, TICKETS.raw_schema)
 
     def read_agents(self, spark: SparkSession) -> DataFrame:
+        """The raw agents, with their declared schema."""
         return read_table(spark, self.agents, AGENTS.raw_schema)
 
 

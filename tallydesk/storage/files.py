@@ -19,6 +19,7 @@ class Folder:
         return f"{self.location}/{entry}"
 
     def exists(self, entry: str) -> bool:
+        """Whether there is such a file or subfolder."""
         return self._file_system.exists(self._path(entry))
 
     def make(self, entry: str = ".") -> None:
@@ -30,6 +31,7 @@ class Folder:
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path(entry))]
 
     def read_text(self, entry: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._path(entry))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -33,6 +33,7 @@ class KeyedTable(ABC):
             transaction.replace(self.name, self.read(transaction).withColumn(_VERSION, version))
 
     def read(self, snapshot: Snapshot) -> DataFrame:
+        """The table with all its updates applied."""
         return self._combine(snapshot.read(self.name))
 
     @abstractmethod

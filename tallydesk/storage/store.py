@@ -39,9 +39,11 @@ class Snapshot:
         return table in self._tables
 
     def read(self, table: str) -> DataFrame:
+        """The table's rows. They stay readable, unchanged, whatever is committed later."""
         return self._read_folders(self.schema(table), self.parts(table).values())
 
     def schema(self, table: str) -> StructType:
+        """The table's columns, known without opening any of its files."""
         if table not in self:
             raise KeyError(f"{self.folder.location} holds no table {table!r}")
         return StructType.fromJson(self._tables[table]["schema"])

@@ -35,13 +35,16 @@ class TicketValidator(LiveTable):
     _FAULTY = "quarantined_tickets"
 
     def start(self, raw_tickets: DataFrame, today: date | None = None, every: str | None = None) -> StreamingQuery:
+        """Validate the stream `raw_tickets`. Without `today`, each batch goes by its own date."""
         checked = with_failed_checks(clean_tickets(raw_tickets), today)
         return start_stream(checked, self.store, self._append, every=every)
 
     def sound(self) -> DataFrame:
+        """The staged rows that violate no check."""
         return self.store.read(self._SOUND)
 
     def quarantined(self) -> DataFrame:
+        """The other staged rows, with the names of their `failed_checks`."""
         return self.store.read(self._FAULTY)
 
     def read(self) -> DataFrame:

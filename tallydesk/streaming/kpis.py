@@ -32,6 +32,7 @@ class LiveSlaCounts(LiveTable):
     _counts = UpsertTable("sla_counts", SLA_KEYS)
 
     def start(self, raw_tickets: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Count every resolved row of the stream `raw_tickets`."""
         resolved = clean_tickets(raw_tickets).where("resolution_days IS NOT NULL")
         counts = tally_staged(resolved, *SLA_KEYS).selectExpr(
             *SLA_KEYS,
@@ -77,4 +78,5 @@ class LiveTicketMix(SheetSync):
         transaction.replace("mix_tally", updated_tally(transaction, "mix_tally", moved[TICKETS.name], MIX_KEYS))
 
     def counts(self) -> DataFrame:
+        """The number of current tickets in each cell that has any."""
         return self.read("mix_tally").select(*MIX_KEYS, "ticket_count")

@@ -29,6 +29,7 @@ class TransitionTracker(LiveTable):
     _transitions = UpsertTable("transitions", ("ticket_id",))
 
     def start(self, ticket_changes: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow the stream `ticket_changes`."""
         return start_stream(ticket_versions(ticket_changes), self.store, self._recount, every=every)
 
     def read(self) -> DataFrame:
@@ -53,6 +54,7 @@ class BreachAlerts(LiveTable):
         self._target_days = target_days
 
     def start(self, ticket_changes: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow the stream `ticket_changes`."""
         is_open = F.expr("NOT _deleted AND resolution_days IS NULL")
         due_date = F.when(is_open, F.date_add("ticket_date", self._target_days)).alias("due_date")
         # Changes without an id stay in as one group, since they too tell the time.
