@@ -23,7 +23,7 @@ from tallydesk.queries import all_queries
 from tallydesk.session import create_session
 from tallydesk.sources.feeds import feed_stream
 from tallydesk.sources.schemas import AGENTS, TABLE_SCHEMAS, TICKETS, Sheet
-from tallydesk.sources.tables import RawSources, read_table, require_columns
+from tallydesk.sources.tables import RawSources, read_table, read_verified
 from tallydesk.storage.scratch import checkpointed
 from tallydesk.storage.store import Store
 from tallydesk.streaming import intake, kpis, tickets
@@ -216,9 +216,7 @@ def _needed(options: Namespace, name: str) -> str:
 
 
 def _raw_table(spark: SparkSession, options: Namespace, sheet: Sheet) -> DataFrame:
-    location = _needed(options, sheet.name)
-    require_columns(spark, location, sheet.raw_schema)
-    return read_table(spark, location, sheet.raw_schema)
+    return read_verified(spark, _needed(options, sheet.name), sheet.raw_schema)
 
 
 def _rules(spark: SparkSession, options: Namespace) -> list[Rule]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.columns import all_of, lookup, percent, total, totals
 from tallydesk.functions.frames import join_null_safe, stack
+from tallydesk.storage.scratch import materialized
 
 _IS_RESOLVED = {"open": False, "resolved": True}
 _CHOICE_COLUMNS = ("is_resolved", "severity_tier", "request_category")
@@ -63,7 +64,7 @@ def figures_per_setting(settings: DataFrame, marts: Mapping[str, DataFrame]) ->
     """
     keys = ("mart", *_CHOICE_COLUMNS)
     # A series has one entry per month with tickets, which four-digit years bound.
-    series = (
+    series = materialized(
         stack(_cells(name, marts[name]) for name in SLICED_MARTS)
         .groupBy(*keys, "month_start")
         .agg(*totals("part", "whole"))

@@ -1,13 +1,24 @@
-"""The eleven models, computed straight from the raw tables."""
+"""The two raw tables, and the eleven models computed straight from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.plans.derive import Desk
 from tallydesk.queries.inputs import desk
-from tallydesk.sources.tables import RawSources
+from tallydesk.sources.schemas import AGENTS, TICKETS
+from tallydesk.sources.tables import RawSources, read_verified
 from tallydesk.vocabulary import SLA_TARGET_DAYS, Thresholds
 
 
+def scan_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw tickets as loaded, with their declared schema. Fails if a declared column is missing."""
+    return read_verified(spark, RawSources.in_folder(data_dir).tickets, TICKETS.raw_schema)
+
+
+def scan_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw agents as loaded, with their declared schema. Fails if a declared column is missing."""
+    return read_verified(spark, RawSources.in_folder(data_dir).agents, AGENTS.raw_schema)
+
+
 def clean_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tickets, renamed and typed, with the date parsed and priority and severity split."""
     return desk(spark, data_dir).clean_tickets()

@@ -35,13 +35,14 @@ def absolute(spark: SparkSession, location: str) -> str:
     return Folder(spark, location).location if _is_path(location) else location
 
 
-def require_columns(spark: SparkSession, location: str, schema: StructType) -> None:
-    """Raise unless the table holds every declared column. Parquet would read a missing one as null."""
+def read_verified(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """`read_table`, but only if the table holds every declared column. Parquet would read a missing one as null."""
     stored = spark.read.parquet(location) if _is_path(location) else spark.table(location)
     present = {name.lower() for name in stored.columns}
     missing = [name for name in schema.names if name not in present]
     if missing:
         raise MissingColumnsError(f"{location} lacks the columns {', '.join(missing)}")
+    return read_table(spark, location, schema)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -68,8 +69,8 @@ class RawSources:
 
     def verify(self, spark: SparkSession) -> None:
         """Raise MissingColumnsError if either table lacks a declared column."""
-        require_columns(spark, self.tickets, TICKETS.raw_schema)
-        require_columns(spark, self.agents, AGENTS.raw_schema)
+        read_verified(spark, self.tickets, TICKETS.raw_schema)
+        read_verified(spark, self.agents, AGENTS.raw_schema)
 
     def read_tickets(self, spark: SparkSession) -> DataFrame:
         """The raw tickets, with their declared schema."""
