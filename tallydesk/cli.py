@@ -69,10 +69,12 @@ _ARGUMENTS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "time at which freshness is judged; by default now"},
     "--every": {"help": "keep running, with a trigger interval such as '1 minute'"},
     "--drop-personal-data": {"action": "store_true", "help": "store no birth dates"},
+    "--fold": {"action": "store_true", "help": "finish by writing the raw table as plain Parquet, ready for a build"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
 }
 _DATABASES = ("--staging-database", "--mart-database")
+_SYNC_INPUTS = ("--tickets", "--agents", "--tickets-feed", "--agents-feed")
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -128,6 +130,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     job = ExportIngest(spark, options.target, drop_personal_data=options.drop_personal_data)
     job.run(options.exports, every=options.every)
     job.landed_files().groupBy("sheet").sum("lines_landed", "lines_rejected").show()
+    for name, location in vars(job.raw_sources()).items():
+        print(f"raw {name}: {location}")
 
 
 def _run(spark: SparkSession, options: Namespace) -> bool:
@@ -151,6 +155,10 @@ def _sync(spark: SparkSession, options: Namespace) -> None:
     if not job.is_seeded:
         job.seed(**{name: _raw_table(spark, options, sheet) for name, sheet in sheets.items()})
     job.start(options.every, **feeds).awaitTermination()
+    if options.fold:
+        job.fold()
+        for name in sheets:
+            print(f"raw {name}: {job.store.location(name)}")
     print(f"{options.target} is at version {job.store.version}")
 
 
@@ -179,7 +187,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "preview": (_preview, ("target", "table", *_DATABASES, "--rows")),
     "ingest": (_ingest, ("exports", "target", "--drop-personal-data", "--every")),
     "run": (_run, ("exports", "target", *_DATABASES, "--rules", "--today", "--as-of")),
-    "sync": (_sync, ("job", "target", "--tickets", "--agents", "--tickets-feed", "--agents-feed", "--every")),
+    "sync": (_sync, ("job", "target", *_SYNC_INPUTS, "--every", "--fold")),
     "watch": (_watch, ("monitor", "feed", "target", "--agents", "--every")),
     "unused": (_unused, ("target",)),
 }

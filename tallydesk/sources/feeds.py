@@ -13,6 +13,7 @@ from tallydesk.sources.tables import read_table
 from tallydesk.storage.files import Folder
 from tallydesk.storage.scratch import scratch_folder
 
+_FILES_PER_BATCH = 4
 _ROW_GROUP_BYTES = 4 * 2**20
 
 
@@ -45,19 +46,20 @@ class Replay:
         self._deliveries = deliveries
 
     def all_at_once(self) -> DataFrame:
-        """A stream that takes one batch per delivery. A table of enough files is read where it lies."""
+        """A stream that takes about one batch per delivery. A table of enough files is read where it lies."""
         location, files = self._location, self._files(self._location)
         # Columns that a table is partitioned by are not in its files, and would be missing from a feed.
         is_partitioned = any("=" in posixpath.basename(posixpath.dirname(file)) for file in files)
         if is_partitioned or len(files) < max(self._deliveries, 2):
             location = scratch_folder(self._spark, "replay")
-            files = self._copy_to(location)
-        return feed_stream(self._spark, location, self._schema, max(1, round(len(files) / self._deliveries)))
+            files = self._copy_to(location, self._deliveries * _FILES_PER_BATCH)
+        per_batch = ceil(len(files) / self._deliveries) if len(files) >= 2 * self._deliveries else 1
+        return feed_stream(self._spark, location, self._schema, per_batch)
 
     def one_by_one(self) -> Iterator[DataFrame]:
         """Hand over the next delivery at each step, and yield the stream that it has arrived in."""
         folder = Folder(self._spark, scratch_folder(self._spark, "replay"))
-        names = sorted(posixpath.basename(file) for file in self._copy_to(folder.locate("waiting")))
+        names = sorted(map(posixpath.basename, self._copy_to(folder.locate("waiting"), self._deliveries)))
         folder.make("feed")
         cuts = [ceil(len(names) * number / self._deliveries) for number in range(self._deliveries + 1)]
         for start, end in pairwise(cuts):
@@ -65,10 +67,10 @@ class Replay:
                 folder.move(f"waiting/{name}", f"feed/{name}")
             yield feed_stream(self._spark, folder.locate("feed"), self._schema)
 
-    def _copy_to(self, target: str) -> list[str]:
+    def _copy_to(self, target: str, min_files: int) -> list[str]:
         table = read_table(self._spark, self._location, self._schema)
         # Small row groups let many tasks share a delivery that is a single file.
-        layout = {"maxRecordsPerFile": ceil(table.count() / self._deliveries), "parquet.block.size": _ROW_GROUP_BYTES}
+        layout = {"maxRecordsPerFile": ceil(table.count() / min_files), "parquet.block.size": _ROW_GROUP_BYTES}
         table.write.options(**layout).parquet(target)
         return self._files(target)
 

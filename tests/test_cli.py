@@ -74,3 +74,11 @@ def test_feeds_are_synced_and_watched(spark, raw, tmp_path):
     assert ResolutionTimeMart(spark, mart).read("tickets").count() == 9
     assert main(["watch", "loads", feed, monitor, "--agents", raw.agents]) == 0
     assert_same_rows(LoadMonitor(spark, monitor).read().select("changes", "unknown_agents"), [(1, 1)])
+
+
+def test_a_folded_raw_table_is_plain_parquet(spark, raw, tmp_path, capsys):
+    deliver(tmp_path / "feed", "ticket_syncs", [change(1, ticket("A"), deleted=True)])
+    inputs = ["--tickets", raw.tickets, "--tickets-feed", str(tmp_path / "feed")]
+    assert main(["sync", "tickets", str(tmp_path / "synced"), *inputs, "--fold"]) == 0
+    location = capsys.readouterr().out.splitlines()[0].removeprefix("raw tickets: ")
+    assert_same_rows(spark.read.parquet(location).select("id_ticket"), [(name,) for name in "BCDEFGH"])
