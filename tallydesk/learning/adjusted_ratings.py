@@ -7,7 +7,7 @@ passes. Agents and requesters both grow with the desk, so every vector stays a D
 per pass leave the cluster.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.columns import totals
@@ -68,13 +68,9 @@ def _solve(equations: DataFrame, pairs: DataFrame, penalty: float, tolerance: fl
     for _ in range(max_passes):
         if state.where(F.abs("residual") > F.col("row_sum") * tolerance).isEmpty():
             return state
-        products = Observation()
-        state = materialized(
-            _with_guess_image(state.withColumn("guess", F.expr("residual / diagonal")), pairs, penalty).observe(
-                products, F.expr("sum(residual * guess) AS gamma"), F.expr("sum(guess_image * guess) AS delta")
-            )
-        )
-        gamma, delta = products.get["gamma"], products.get["delta"]
+        guessed = state.withColumn("guess", F.expr("residual / diagonal"))
+        state = materialized(_with_guess_image(guessed, pairs, penalty))
+        gamma, delta = state.selectExpr("sum(residual * guess)", "sum(guess_image * guess)").first()
         turn = gamma / last_gamma if last_gamma else 0.0
         step = gamma / (delta - turn * gamma / last_step if last_step else delta)
         direction, image = f"(guess + {turn}D * direction)", f"(guess_image + {turn}D * direction_image)"

@@ -87,6 +87,8 @@ class SyncedTable:
 
         The position of each id's last change is kept, so that an older change still cannot undo it.
         """
+        if not transaction.parts(self._table("pending")):
+            return
         rows, positions = self.read(transaction), last_changes(self._known_changes(transaction), self.sheet.key)
         transaction.replace_all({self.sheet.name: rows, self._table("positions"): positions})
         transaction.clear(self._table("pending"), self.sheet.change_schema)

@@ -39,12 +39,12 @@ def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ticket table after merging the sheet's later inserts, edits and deletions."""
-    return _synced(spark, data_dir, TICKETS).read(TICKETS.name)
+    return _merged_table(spark, data_dir, TICKETS)
 
 
 def sync_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw agent table after merging later hires, corrections and removals."""
-    return _synced(spark, data_dir, AGENTS).read(AGENTS.name)
+    return _merged_table(spark, data_dir, AGENTS)
 
 
 def ticket_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +131,13 @@ def _synced(spark: SparkSession, data_dir: str, sheet: Sheet) -> SheetSync:
     return job
 
 
+def _merged_table(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
+    """The synced raw table, stored with all changes folded in, as a build would read it."""
+    job = _synced(spark, data_dir, sheet)
+    job.fold()
+    return job.store.read(sheet.name)
+
+
 def _caught_up(job: SheetSync, data_dir: str, runs: int) -> SheetSync:
     """Seed the job with the raw tables, then hand it the recorded changes over `runs` runs."""
     spark = job.store.spark
