@@ -75,12 +75,14 @@ def test_a_late_version_is_counted_between_its_neighbours(spark, tmp_path):
     assert_same_rows(after_changes(job, tmp_path, between, first), [("A", 3, 2, 1, 1, True)])
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_serves_every_row_once_in_several_batches(spark, tmp_path, awkward_data, files):
-    tickets, location = load(spark, awkward_data, "tickets"), table_path(awkward_data, "tickets")
-    if files > 1:
-        location = str(tmp_path / "tickets")
-        tickets.repartition(files).write.parquet(location)
+@pytest.mark.parametrize("layout", ["one file", "six files", "partitioned"])
+def test_a_replay_serves_every_row_once_in_several_batches(spark, tmp_path, awkward_data, layout):
+    tickets = load(spark, awkward_data, "tickets")
+    location = table_path(awkward_data, "tickets") if layout == "one file" else str(tmp_path / "tickets")
+    if layout == "six files":
+        tickets.repartition(6).write.parquet(location)
+    elif layout == "partitioned":
+        tickets.write.partitionBy("satisfaction_rate").parquet(location)
     store = Store(spark, str(tmp_path / "store"))
     stream = Replay(spark, location, TICKETS.raw_schema, deliveries=3).all_at_once()
     start_stream(stream, store, lambda transaction, batch: transaction.append("seen", batch)).awaitTermination()

@@ -62,6 +62,11 @@ def test_each_run_records_what_it_did(spark, target):
     assert_same_rows(table.quarantined(job.store).select("change_id"), [(5,)])
 
 
+def test_changes_are_refused_before_the_first_run(spark, target):
+    with pytest.raises(RuntimeError, match="must be seeded"):
+        SheetSync(spark, target, [TICKETS]).apply(tickets=frame(spark, "ticket_syncs", []))
+
+
 def test_a_late_older_change_never_revives_a_deleted_id(spark, target):
     job = SheetSync(spark, target, [TICKETS], fold_at_share=math.inf)
     job.seed(tickets=frame(spark, "tickets", [ticket("A"), ticket("B")]))
