@@ -13,7 +13,7 @@ import numpy as np
 
 STRENGTHS = 2.0 ** (np.arange(-4, 49) / 2)
 
-_EXACT_CUSTOMERS = 256
+_EXACT_CUSTOMERS = 1024
 
 
 def discount_from(seen_once: int, seen_twice: int) -> float:
@@ -24,7 +24,7 @@ def discount_from(seen_once: int, seen_twice: int) -> float:
 def draw_tables(customers: np.ndarray, appeal: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
     """Draw each dish's number of tables, with a chance proportional to S(customers, tables) * appeal ** tables.
 
-    For a dish with hundreds of customers, the draw is from a binomial with the saddle-point mean and variance.
+    For a dish with thousands of customers, the draw is from a binomial with the saddle-point mean and variance.
     """
     tables = np.minimum(customers, 1)
     waiting = np.flatnonzero(customers > 1)
@@ -59,5 +59,5 @@ def _further_tables(others: np.ndarray, appeal: np.ndarray, discount: float, ran
         too_many = np.log(appeal * -np.expm1(-tilt)) + (1 - discount) * tilt > np.log(others)
         low, high = np.where(too_many, low, np.log(tilt)), np.where(too_many, np.log(tilt), high)
     mean = appeal / discount * -np.expm1(-discount * tilt)
-    trials = np.ceil(np.clip(mean**2 * (1 + (1 - discount) * np.expm1(tilt)) / others, mean, 1e6 * mean))
+    trials = np.clip(np.rint(mean**2 * (1 + (1 - discount) * np.expm1(tilt)) / others), np.ceil(mean), 2**53)
     return np.minimum(random.binomial(trials.astype(np.int64), mean / trials), others)
