@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallydesk.llm.inputs import documents
 from tallydesk.llm.near_duplicates import drop_near_duplicates
 from tallydesk.llm.packing import place_pieces
-from tallydesk.llm.passages import cut_repeated_passages
+from tallydesk.llm.passages import drop_repeated_passages
 from tallydesk.llm.personal_data import find_personal_data, redact
 from tallydesk.llm.queries import document_pieces, quality_classifier
 from tallydesk.llm.shuffles import stored
@@ -28,9 +28,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has too. A document that is left with an empty text goes."""
-    cut = _recounted(cut_repeated_passages(docs, report=False))
-    return cut.select(F.inline(F.filter(F.array(F.struct("*")), lambda row: ~row["text"].eqNullSafe(""))))
+    """Cut the passages that an earlier document has too. A document of which nothing is left goes."""
+    return _recounted(drop_repeated_passages(docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,9 +32,7 @@ _BLOCK_BYTES = 16 * 2**20
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
-def cut_repeated_passages(
-    docs: DataFrame, passage_words: int = 50, similarity: float = 0.8, bands: int = 2, report: bool = True
-) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, passage_words: int = 50, similarity: float = 0.8, bands: int = 3) -> DataFrame:
     """`docs` without the passages of `passage_words` or more words that a document with a smaller id has too.
 
     Words are compared regardless of white space and of the case of A-Z. Every exact repeat is cut. So is a passage that
@@ -42,18 +40,33 @@ def cut_repeated_passages(
     provided they share a signature, which more `bands` make likelier. Repeats within one document stay.
 
     Every row stays, if need be with an empty text. Null and short texts are unchanged, and a row with a null id takes
-    no part. Rows that repeat an id are not cut against each other. With `report`, two columns are added or replaced:
-    `cut_words`, and `cut_spans` in code points of the original text, ends exclusive. All others are kept.
+    no part. Rows that repeat an id are not cut against each other. Two columns are added or replaced: `cut_words`, and
+    `cut_spans` in code points of the original text, ends exclusive. All others are kept.
     """
+    joined, columns, cut = _with_cuts(docs, passage_words, similarity, bands)
+    columns |= {name: cut[name] for name in ("text", "cut_words", "cut_spans")}
+    return joined.select(*[column.alias(name) for name, column in columns.items()])
+
+
+def drop_repeated_passages(docs: DataFrame, passage_words: int = 50, similarity: float = 0.8, bands: int = 3) -> DataFrame:
+    """Like `cut_repeated_passages`, but with only the columns of `docs`, and without the rows that were cut whole."""
+    joined, columns, cut = _with_cuts(docs, passage_words, similarity, bands)
+    row = F.struct(*[column.alias(name) for name, column in (columns | {"text": cut["text"]}).items()])
+    # A filter would be moved below the projection, and cut every text a second time.
+    return joined.select(F.inline(F.when((cut["cut_words"] == 0) | (cut["text"] != ""), F.array(row))))
+
+
+def _with_cuts(
+    docs: DataFrame, passage_words: int, similarity: float, bands: int
+) -> tuple[DataFrame, dict[str, Column], Column]:
+    """`docs` joined to their repeats, its own columns by name, and the outcome of cutting each text."""
     if passage_words < SHINGLE_WORDS or bands < 1:
         raise ValueError(f"passages need at least {SHINGLE_WORDS} words, and signatures at least one band")
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "hash(text) AS version", "text")
     repeats = stored(_repeats(texts, passage_words, similarity, bands))
     same = (docs["doc_id"] == repeats["doc_id"]) & (F.hash(docs["text"]) == repeats["version"])
-    cut = _without(docs["text"], repeats["spans"])
-    changed = {name: cut[name] for name in (["text", "cut_words", "cut_spans"] if report else ["text"])}
-    columns = {name: docs[at] for at, name in enumerate(docs.columns)} | changed
-    return docs.join(repeats, same, "left").select(*[column.alias(name) for name, column in columns.items()])
+    columns = {name: docs["`{}`".format(name.replace("`", "``"))] for name in docs.columns}
+    return docs.join(repeats, same, "left"), columns, _without(docs["text"], repeats["spans"])
 
 
 def _repeats(texts: DataFrame, passage_words: int, similarity: float, bands: int) -> DataFrame:
