@@ -5,7 +5,7 @@ the few that matter. The result can be read by a person and runs as one column e
 """
 
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 _LEARNING_RATE = 0.3
 _LEAF_RIDGE = 1.0
+_LEAST_STRENGTH = 0.5
 _RULES_ADDED_PER_STEP = 20
 _TOLERANCE = 1e-4
 
@@ -59,9 +60,9 @@ class RuleEnsemble:
 
 
 def fit_rule_ensemble(
-    features: dict[str, np.ndarray], labels: np.ndarray, trees: int = 40, depth: int = 3, penalty: float = 0.03
+    features: dict[str, np.ndarray], labels: np.ndarray, trees: int = 40, depth: int = 3, penalty: float = 2.0
 ) -> RuleEnsemble:
-    """Fit labels of 0 and 1. The lasso's strength is `penalty` times the root of the number of rows.
+    """Fit labels of 0 and 1. The lasso's strength is `penalty` times the noise that the trees leave unexplained.
 
     Unless both labels occur there are no rules, and the chance is the smoothed share of ones: 0.5 without any rows.
     """
@@ -69,11 +70,12 @@ def fit_rule_ensemble(
     prior = float(np.log((ones + 0.5) / (len(labels) - ones + 0.5)))
     if ones in (0, len(labels)):
         return RuleEnsemble(prior, {})
-    proposed = sorted(set(_tree_paths(features, labels, prior, trees, depth)), key=lambda rule: (len(rule), rule))
+    paths, noise = _boost(features, labels, prior, trees, depth)
+    proposed = sorted(paths, key=lambda rule: (len(rule), rule))
     # Of the rules that pick the same rows, the shortest stands for all.
     rules = list({np.packbits(_holds(rule, features)).tobytes(): rule for rule in reversed(proposed)}.values())[::-1]
     design = np.array([np.ones(len(labels), bool), *(_holds(rule, features) for rule in rules)])
-    intercept, *weights = _lasso_logistic(design, labels, prior, penalty * np.sqrt(len(labels))).tolist()
+    intercept, *weights = _lasso_logistic(design, labels, prior, _LEAST_STRENGTH + penalty * noise).tolist()
     return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights, strict=True) if weight})
 
 
@@ -85,17 +87,17 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _tree_paths(
+def _boost(
     features: dict[str, np.ndarray], labels: np.ndarray, prior: float, trees: int, depth: int
-) -> Iterator[Rule]:
-    """Boost trees with Newton steps, each on a random half of the features, and yield the path to every node."""
+) -> tuple[set[Rule], float]:
+    """Boost trees, every other one on a random half of the features. Returns all their paths and the residual norm."""
     random = np.random.default_rng(0)
     orders = {name: np.argsort(values, kind="stable") for name, values in features.items()}
-    log_odds = np.full(len(labels), prior)
-    for _ in range(trees):
+    paths, log_odds = set(), np.full(len(labels), prior)
+    for tree in range(trees):
         chance = _chance(log_odds)
         slope, curvature = labels - chance, chance * (1 - chance)
-        offered = random.permutation(list(features))[: (len(features) + 1) // 2].tolist()
+        offered = random.permutation(list(features))[: (len(features) + 1) // 2 if tree % 2 else None].tolist()
         nodes = [((), np.ones(len(labels), bool))]
         while nodes:
             path, inside = nodes.pop()
@@ -105,8 +107,10 @@ def _tree_paths(
                 log_odds[inside] += _LEARNING_RATE * slope[inside].sum() / (curvature[inside].sum() + _LEAF_RIDGE)
                 continue
             for condition in (split, split._replace(above=False)):
-                yield tuple(sorted([*path, condition]))
+                tightest = {(bound.feature, bound.above): bound for bound in (*path, condition)}
+                paths.add(tuple(sorted(tightest.values())))
                 nodes.append(((*path, condition), inside & condition.holds(features)))
+    return paths, float(np.linalg.norm(labels - _chance(log_odds)))
 
 
 def _best_split(
