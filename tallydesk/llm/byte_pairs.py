@@ -8,11 +8,13 @@ Latin-1 character per byte.
 import base64
 import heapq
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -32,6 +34,7 @@ _MAPS, _SPARK_HASH_SEED = 2**15, 42
 # This is no byte, so nothing merges with it. One at either end of a word gives every part two neighbours.
 _EDGE = "Ā"
 _NO_MERGE = 2**31 - 1
+_LETTER_PLANES = 4
 
 
 class BytePairCodec:
@@ -56,16 +59,17 @@ class BytePairCodec:
         A null or empty text has no ids. Of equally ranked merges the leftmost goes first. Rows with null or repeated
         ids are kept, and other columns are ignored.
         """
-        ranks, pattern = self.ranks, self.split_pattern
+        ranks, split = self.ranks, _splitter(self.split_pattern)
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-        blocks = texts.mapInArrow(lambda batches: _blocks(batches, pattern, ranks), _BLOCKS)
+        blocks = texts.mapInArrow(lambda batches: _blocks(batches, split, ranks), _BLOCKS)
         encoded = bind(self._rank_maps(), lambda maps: F.transform("words", lambda word: _word_ids(word, maps)))
 
         def with_ids(doc: Column, word_ids: Column) -> Column:
             ids = F.flatten(F.transform(doc["words"], lambda number: word_ids[number]))
             return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
 
-        return blocks.select(F.inline(bind(encoded, lambda bound: F.transform("docs", lambda doc: with_ids(doc, bound)))))
+        rows = bind(encoded, lambda word_ids: F.transform("docs", lambda doc: with_ids(doc, word_ids)))
+        return blocks.select(F.inline(rows))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. Null and unknown ids stand for nothing; a null array gives null."""
@@ -137,12 +141,32 @@ def _word_ids(word: Column, maps: Column) -> Column:
     return bind(rank(word), lambda whole: F.when(whole.isNull(), bind(edged_word, merged)).otherwise(F.array(whole)))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct words, and each of its texts as positions in that list.
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Split texts as the library that defines the rank files does.
 
-    The split happens here because the JVM's tables of letters and digits are several Unicode versions behind.
+    Its tables of letters and digits are newer than the JVM's and may be older than those of `regex`. Characters that it
+    does not know yet are split like symbols.
     """
-    split = regex.compile(pattern).findall
+    letter, characters = r"[\p{L}\p{N}]+", "".join(map(chr, range(_LETTER_PLANES << 16)))
+    letters = "".join(regex.findall(letter, characters))
+    single_bytes = {bytes([value]): value for value in range(256)}
+    sieve = tiktoken.Encoding("letters", pat_str=letter, mergeable_ranks=single_bytes, special_tokens={})
+    too_new = set(letters) - set(sieve.decode(sieve.encode_ordinary(letters)))
+    as_symbols, find_all = dict.fromkeys(map(ord, too_new), "\ufffd"), regex.compile(pattern).findall
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or too_new.isdisjoint(text):
+            return find_all(text)
+        ends = accumulate(map(len, find_all(text.translate(as_symbols))), initial=0)
+        return [text[start:end] for start, end in pairwise(ends)]
+
+    return split
+
+
+def _blocks(
+    batches: Iterator[pa.RecordBatch], split: Callable[[str], list[str]], ranks: dict[bytes, int]
+) -> Iterator[pa.RecordBatch]:
+    """One row per block: its distinct words, and each of its texts as positions in that list."""
 
     def words_of(text: str) -> pa.Array:
         words = split(text)
