@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallydesk.llm.expressions import bind
-from tallydesk.llm.words import as_lists, in_slices
+from tallydesk.llm.words import as_lists, in_blocks
 
 # The split pattern that the common 50k rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -175,7 +175,7 @@ def _blocks(
             words = [piece for pieces in cut for piece in pieces]
         return pa.array(words, pa.binary())
 
-    for rows in in_slices(batches, _BLOCK_BYTES):
+    for rows in in_blocks(batches, _BLOCK_BYTES):
         texts = [words_of(text.as_py() or "") for text in rows["text"]]
         numbered = pa.concat_arrays(texts).dictionary_encode()
         words = [word.decode("latin-1") for word in numbered.dictionary.to_numpy(zero_copy_only=False)]

@@ -24,7 +24,7 @@ from tallydesk.functions.frames import stack
 from tallydesk.llm.parcels import at_each_address, from_each_row, in_order_sent, keep, parcel_schema, send, senders, unpack
 from tallydesk.llm.seating import STRENGTHS, discount_from, draw_tables, strength_fits
 from tallydesk.llm.shuffles import stored
-from tallydesk.llm.words import bounds_of, combine, in_slices, split_words
+from tallydesk.llm.words import bounds_of, combine, in_blocks, in_slices, split_words
 
 # The hash of the token that ends a text. It also is the context of a text's first word.
 _END = 0
@@ -64,7 +64,7 @@ def score_texts(
     burn_in: int = 2,
     samples: int = 3,
     seed: int = 0,
-    block_bytes: int = 16 * 2**20,
+    block_bytes: int = 18 * 2**20,
     tokens_per_shard: int = 2_000_000,
 ) -> DataFrame:
     """Learn from the rows where `train_on` is true, and score the whole text of every row.
@@ -109,7 +109,7 @@ def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     """One row per block: its distinct words, their training counts, and its tokens as positions in that list."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for address, rows in enumerate(in_slices(batches, block_bytes), TaskContext.get().partitionId() << 32):
+        for address, rows in enumerate(in_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
             parts = [split_words(part["text"]) for part in in_slices([rows])]
             lengths = np.concatenate([np.diff(bounds) for _, bounds in parts]) + 1
             ended = np.concatenate([np.insert(hashes, bounds[1:], _END) for hashes, bounds in parts])
@@ -132,9 +132,9 @@ def _count_words(blocks: DataFrame, shards: int) -> DataFrame:
         return send(words % shards, address, word=words, count=unpack(block, "count", np.int32))
 
     def add_up(address: int, asked: pa.Table) -> pa.Table:
-        words, which = np.unique(unpack(asked, "word", np.uint64), return_inverse=True)
+        words, which = _distinct_and_places(unpack(asked, "word", np.uint64))
         count = _sums(which, unpack(asked, "count", np.int32), len(words))
-        shard = keep(address, word=words, count=count, asker=senders(asked, "word"), asked=which.astype(np.int32))
+        shard = keep(address, word=words, count=count, asker=senders(asked, "word"), asked=which)
         return _with_totals(shard, [count.sum(), (count > 0).sum(), (count == 1).sum(), (count == 2).sum()])
 
     asked = from_each_row(ask, parcel_schema("word", "count"), blocks.select("address", "word", "count"))
@@ -176,7 +176,7 @@ def _count_pairs(blocks: DataFrame, shards: int) -> DataFrame:
 def _pairs(block: pa.Table | pa.RecordBatch, shards: int) -> tuple[np.ndarray, ...]:
     """A block's distinct pairs as context and follower, the pair of each token, and the shard of each pair."""
     words, tokens = unpack(block, "word", np.uint64), unpack(block, "tokens", np.int32)
-    pairs, which = np.unique(np.roll(tokens, 1).astype(np.int64) << 32 | tokens, return_inverse=True)
+    pairs, which = _distinct_and_places(np.roll(tokens, 1).astype(np.int64) << 32 | tokens)
     context, follower = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
     return context, follower, which, combine(words[context], words[follower]) % shards
 
@@ -190,7 +190,7 @@ def _sweeps(
     seating_schema = parcel_schema("tables", "word", "spared_as_context", "spared_as_follower")
     restaurant_schema = parcel_schema("tables", "root_customers", "root_tables") + ", totals array<long>"
     model = model._replace(root_tables=model.vocabulary)
-    seating = from_each_row(partial(_seat_by_power_law, model), seating_schema, menu)
+    seating = _stored(from_each_row(partial(_seat_by_power_law, model), seating_schema, menu))
     for sweep in range(burn_in + samples):
         reports = from_each_row(partial(_report, model), parcel_schema("word", "spared"), seating.drop("tables"))
         restaurants = _stored(at_each_address(partial(_tally, model), restaurant_schema, counts=counts, reports=reports))
@@ -306,6 +306,16 @@ def _score_block(model: _Model, _: int, block: pa.Table, words: pa.Table, pairs:
     )
 
 
+def _distinct_and_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values and each value's place among them, in half the memory of `np.unique`."""
+    order = np.argsort(values)
+    values = values[order]
+    is_new = np.r_[True, values[1:] != values[:-1]]
+    places = np.empty(len(values), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32)
+    return values[is_new], places - 1
+
+
 def _numbered_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     encoded = pa.array(values).dictionary_encode()
     return encoded.indices.to_numpy(), encoded.dictionary.to_numpy()

@@ -20,7 +20,16 @@ from tallydesk.functions.frames import stack
 from tallydesk.llm.compact_windows import signature_cells
 from tallydesk.llm.expressions import bind
 from tallydesk.llm.shuffles import salted_join, stored, with_group_summary, with_key_in
-from tallydesk.llm.words import SHINGLE_WORDS, as_lists, in_slices, ranges, run_hasher, split_words, word_edges
+from tallydesk.llm.words import (
+    SHINGLE_WORDS,
+    as_lists,
+    in_blocks,
+    in_slices,
+    ranges,
+    run_hasher,
+    split_words,
+    word_edges,
+)
 
 # `version` is a hash of the text, and tells rows apart that repeat an id.
 _DOCUMENT = ["doc_id", "version"]
@@ -109,7 +118,7 @@ def _shared_cells(texts: DataFrame, passage_words: int, bands: int) -> DataFrame
         )
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_slices(batches, _BLOCK_BYTES):
+        for block in in_blocks(batches, _BLOCK_BYTES):
             cells = pa.Table.from_batches([cells_of(rows) for rows in in_slices([block])])
             occurrence = pa.array(_occurrences(cells["signature"].to_numpy()))
             yield from cells.append_column("occurrence", occurrence).to_batches()

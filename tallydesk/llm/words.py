@@ -34,6 +34,19 @@ def in_slices(batches: Iterable[pa.RecordBatch], text_bytes: int = 2**20) -> Ite
             yield batch.slice(start, end - start)
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows gathered into blocks of about `text_bytes`, for work that gains from seeing many texts together."""
+    held, size = [], 0
+    for rows in in_slices(batches, max(text_bytes // 8, 1)):
+        held.append(rows)
+        size += rows.nbytes
+        if size >= text_bytes:
+            block, held, size = pa.concat_batches(held), [], 0
+            yield block
+    if held:
+        yield pa.concat_batches(held)
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text, none for a null."""
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
