@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -136,13 +137,20 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[bytes]]:
     """An encoder that remembers the ids of words, and starts afresh when they take too much memory."""
     known: dict[str, bytes] = {}
     held = 0
+    model, has_shortcut = tokenizer.model, _leaves_plain_words_alone(tokenizer)
 
     def learn(words: list[str]) -> int:
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * _ID.itemsize
-        known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist())), strict=True))
-        return len(ids) + sum(map(len, words)) + _ENTRY_OVERHEAD_BYTES * len(words)
+        plain, others = [], []
+        for word in words:
+            (plain if has_shortcut and word.isascii() and word.isalpha() and word.islower() else others).append(word)
+        encoding = tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+        ids, bounds = encoding.ids, np.searchsorted(encoding.word_ids, np.arange(len(others) + 1)).tolist()
+        for word in plain:
+            ids += [token.id for token in model.tokenize(word)]
+            bounds.append(len(ids))
+        data, size = np.array(ids, _ID).tobytes(), _ID.itemsize
+        known.update(zip(others + plain, (data[size * start : size * end] for start, end in pairwise(bounds))))
+        return len(data) + sum(map(len, words)) + _ENTRY_OVERHEAD_BYTES * len(words)
 
     def encode(texts: pa.Array) -> list[bytes]:
         nonlocal held
@@ -158,3 +166,11 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[bytes]]:
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
     return encode
+
+
+def _leaves_plain_words_alone(tokenizer: Tokenizer) -> bool:
+    """Whether a word of a-z reaches the model as it is. The steps before it take two thirds of the time."""
+    normal = tokenizer.normalizer.normalize_str(ascii_lowercase) if tokenizer.normalizer else ascii_lowercase
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
+    added = tokenizer.get_added_tokens_decoder().values()
+    return [part for part, _ in parts] == [ascii_lowercase] and all(token.special for token in added)
