@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallydesk.llm.shuffles import limit_arrow_batches
 from tallydesk.session import estimated_bytes
 from tallydesk.sources.tables import read_table, table_path
 
@@ -20,6 +21,7 @@ _ONE_ROW_GROUP_BYTES = 24 * 2**20
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables, with its declared columns."""
+    limit_arrow_batches(spark)
     return read_table(spark, table_path(data_dir, name), StructType.fromDDL(SCHEMAS[name]))
 
 

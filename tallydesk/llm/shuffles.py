@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.session import fits_in_broadcast, session_settings, task_count
@@ -12,6 +12,16 @@ from tallydesk.storage.scratch import scratch_folder
 BROADCAST_KEYS = 1_000_000
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, hand texts to Python 8 MB at a time.
+
+    A batch exists several times over outside the JVM's heap, which at Spark's default overruns a small executor.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
 
 
 def stored(frame: DataFrame, **write_options: str | int) -> DataFrame:
@@ -21,6 +31,7 @@ def stored(frame: DataFrame, **write_options: str | int) -> DataFrame:
     """
     spark = frame.sparkSession
     location = scratch_folder(spark, "corpus")
+    limit_arrow_batches(spark)
     with session_settings(spark, _RELEASE_SHUFFLES):
         frame.write.options(**write_options).parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
