@@ -59,5 +59,6 @@ def _further_tables(others: np.ndarray, appeal: np.ndarray, discount: float, ran
         too_many = np.log(appeal * -np.expm1(-tilt)) + (1 - discount) * tilt > np.log(others)
         low, high = np.where(too_many, low, np.log(tilt)), np.where(too_many, np.log(tilt), high)
     mean = appeal / discount * -np.expm1(-discount * tilt)
-    trials = np.clip(np.rint(mean**2 * (1 + (1 - discount) * np.expm1(tilt)) / others), np.ceil(mean), 2**53)
+    trials = np.rint(mean**2 * (1 + (1 - discount) * np.expm1(tilt)) / others)
+    trials = np.clip(trials, np.ceil(mean), np.ceil(1e6 * mean))
     return np.minimum(random.binomial(trials.astype(np.int64), mean / trials), others)
