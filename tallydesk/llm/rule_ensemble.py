@@ -75,7 +75,11 @@ def fit_rule_ensemble(
     # Of the rules that pick the same rows, the shortest stands for all.
     rules = list({np.packbits(_holds(rule, features)).tobytes(): rule for rule in reversed(proposed)}.values())[::-1]
     design = np.array([np.ones(len(labels), bool), *(_holds(rule, features) for rule in rules)])
-    intercept, *weights = _lasso_logistic(design, labels, prior, _LEAST_STRENGTH + penalty * noise).tolist()
+    fitted = _lasso_logistic(design, labels, prior, _LEAST_STRENGTH + penalty * noise)
+    # A second, weak lasso over the chosen rules undoes the shrinkage, which would blunt the chances.
+    chosen = np.r_[True, fitted[1:] != 0]
+    fitted[chosen] = _lasso_logistic(design[chosen], labels, prior, _LEAST_STRENGTH)
+    intercept, *weights = fitted.tolist()
     return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights, strict=True) if weight})
 
 
