@@ -185,52 +185,64 @@ def _sweeps(
     model: _Model, vocabulary: DataFrame, dishes: DataFrame, burn_in: int, samples: int
 ) -> Iterator[tuple[_Model, DataFrame, DataFrame]]:
     """The shared numbers, the dishes' tables and the restaurants after each sweep. The first seating is a guess."""
-    counts = vocabulary.select("address", "sender", "word", "count")
     menu = dishes.drop("asker", "asked", "totals")
-    seating_schema = parcel_schema("tables", "word", "spared_as_context", "spared_as_follower")
+    counts = _routes(model, vocabulary, menu)
+    seating_schema = parcel_schema("tables", "word_shard", "spared_as_context", "spared_as_follower")
     restaurant_schema = parcel_schema("tables", "root_customers", "root_tables") + ", totals array<long>"
     model = model._replace(root_tables=model.vocabulary)
     seating = _stored(from_each_row(partial(_seat_by_power_law, model), seating_schema, menu))
     for sweep in range(burn_in + samples):
-        reports = from_each_row(partial(_report, model), parcel_schema("word", "spared"), seating.drop("tables"))
+        reports = from_each_row(_report, parcel_schema("spared"), seating.drop("tables"))
         restaurants = _stored(at_each_address(partial(_tally, model), restaurant_schema, counts=counts, reports=reports))
         root_customers, root_tables, *fits = _totals(restaurants, 2 + len(STRENGTHS))
         strength = float(STRENGTHS[np.argmax(fits)]) if sweep <= burn_in else model.strength
         model = model._replace(sweep=sweep + 1, strength=strength, root_customers=root_customers, root_tables=root_tables)
         yield model, seating, restaurants
         if model.sweep < burn_in + samples:
-            offers = at_each_address(
-                partial(_offer, model),
-                parcel_schema("offer"),
-                counts=counts.drop("count"),
-                restaurants=restaurants,
-                reports=reports.drop("spared"),
-            )
+            offers = at_each_address(partial(_offer, model), parcel_schema("offer"), counts=counts, state=restaurants)
             seating = _stored(at_each_address(partial(_reseat, model), seating_schema, menu=menu, offers=offers))
 
 
+def _routes(model: _Model, vocabulary: DataFrame, menu: DataFrame) -> DataFrame:
+    """The word shards' counts, and which pair shard has dishes of which word. Sweeps then send no words at all."""
+
+    def ask(address: int, shard: pa.RecordBatch) -> pa.Table:
+        words = unpack(shard, "word", np.uint64)
+        return send(words % model.shards, address, word=words)
+
+    def note(address: int, shard: pa.Table, asked: pa.Table) -> pa.Table:
+        which = np.searchsorted(unpack(shard, "word", np.uint64), unpack(asked, "word", np.uint64))
+        return keep(address, count=unpack(shard, "count"), asker=senders(asked, "word"), asked=which.astype(np.int32))
+
+    asked = from_each_row(ask, parcel_schema("word"), menu.select("address", "word"))
+    shards = vocabulary.select("address", "sender", "word", "count")
+    return _stored(at_each_address(note, parcel_schema("count", "asker", "asked"), shard=shards, asked=asked))
+
+
 def _seat_by_power_law(model: _Model, address: int, menu: pa.RecordBatch) -> pa.Table:
-    return _seated(address, menu, np.rint(unpack(menu, "customers") ** model.discount).astype(np.int64))
+    return _seated(model, address, menu, np.rint(unpack(menu, "customers") ** model.discount).astype(np.int64))
 
 
 def _reseat(model: _Model, address: int, menu: pa.Table, offers: pa.Table) -> pa.Table:
     words = unpack(menu, "word", np.uint64)
     offer = in_order_sent(words % model.shards, unpack(offers, "offer", np.float32).reshape(-1, 2)).astype(float)
     appeal = offer[unpack(menu, "context", np.int32), 0] * offer[unpack(menu, "follower", np.int32), 1]
-    return _seated(address, menu, draw_tables(unpack(menu, "customers"), appeal, model.discount, model.random(1, address)))
+    tables = draw_tables(unpack(menu, "customers"), appeal, model.discount, model.random(1, address))
+    return _seated(model, address, menu, tables)
 
 
-def _seated(address: int, menu: pa.Table | pa.RecordBatch, tables: np.ndarray) -> pa.Table:
+def _seated(model: _Model, address: int, menu: pa.Table | pa.RecordBatch, tables: np.ndarray) -> pa.Table:
     """A pair shard's seating, with the tables that each word is spared because customers share them."""
     words, spared = unpack(menu, "word", np.uint64), unpack(menu, "customers") - tables
-    sums = {f"spared_as_{role}": _sums(unpack(menu, role, np.int32), spared, len(words)) for role in ("context", "follower")}
-    return keep(address, tables=tables, word=words, **sums)
+    sums = {
+        f"spared_as_{role}": _sums(unpack(menu, role, np.int32), spared, len(words)) for role in ("context", "follower")
+    }
+    return keep(address, tables=tables, word_shard=(words % model.shards).astype(np.int32), **sums)
 
 
-def _report(model: _Model, address: int, seating: pa.RecordBatch) -> pa.Table:
-    words = unpack(seating, "word", np.uint64)
+def _report(address: int, seating: pa.RecordBatch) -> pa.Table:
     spared = np.stack([unpack(seating, "spared_as_context"), unpack(seating, "spared_as_follower")], axis=1)
-    return send(words % model.shards, address, word=words, spared=spared)
+    return send(unpack(seating, "word_shard", np.int32), address, spared=spared)
 
 
 def _tally(model: _Model, address: int, counts: pa.Table, reports: pa.Table) -> pa.Table:
@@ -239,7 +251,7 @@ def _tally(model: _Model, address: int, counts: pa.Table, reports: pa.Table) ->
     Every token is the context of one other, so a word's count is also the number of customers in its restaurant.
     """
     count, spared = unpack(counts, "count"), unpack(reports, "spared").reshape(-1, 2)
-    which = np.searchsorted(unpack(counts, "word", np.uint64), unpack(reports, "word", np.uint64))
+    which = unpack(counts, "asked", np.int32)
     tables, root_customers = (count - _sums(which, column, len(count)) for column in spared.T)
     auxiliary = model.random(2).gamma(_ROOT_STRENGTH / model.root_discount + model.root_tables)
     appeal = np.full(len(count), model.root_discount * auxiliary / (model.vocabulary + 1))
@@ -248,13 +260,13 @@ def _tally(model: _Model, address: int, counts: pa.Table, reports: pa.Table) ->
     return _with_totals(shard, [root_customers.sum(), root_tables.sum(), *strength_fits(count, tables, model.discount)])
 
 
-def _offer(model: _Model, address: int, counts: pa.Table, restaurants: pa.Table, reports: pa.Table) -> pa.Table:
+def _offer(model: _Model, address: int, counts: pa.Table, state: pa.Table) -> pa.Table:
     """Draw each word's two factors in the appeal of a new table: as the restaurant, and as the dish."""
     random = model.random(4, address)
-    as_restaurant = model.discount * random.gamma(model.strength / model.discount + unpack(restaurants, "tables"))
-    as_dish = model.root_chance(random.gamma(_root_weights(model, restaurants)))
-    which = np.searchsorted(unpack(counts, "word", np.uint64), unpack(reports, "word", np.uint64))
-    return send(senders(reports, "word"), address, offer=np.stack([as_restaurant, as_dish], 1, dtype=np.float32)[which])
+    as_restaurant = model.discount * random.gamma(model.strength / model.discount + unpack(state, "tables"))
+    as_dish = model.root_chance(random.gamma(_root_weights(model, state)))
+    offers = np.maximum(np.stack([as_restaurant, as_dish], 1, dtype=np.float32), np.finfo(np.float32).tiny)
+    return send(unpack(counts, "asker"), address, offer=offers[unpack(counts, "asked", np.int32)])
 
 
 def _root_weights(model: _Model, restaurants: pa.Table) -> np.ndarray:

@@ -1,13 +1,15 @@
 """Shuffling numbers in bulk: all values that one task has for one address travel as a single row of binary columns.
 
-A row per value would be several times the size and cost. Each row has its `address` and its `sender`.
+A row per value would be several times the size and cost. Each row has its `address` and its `sender`, and each of
+its cells is compressed once, which serves the shuffle and stored tables alike.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +39,18 @@ def keep(address: int, **columns: np.ndarray) -> pa.Table:
 
 def unpack(parcels: pa.Table, column: str, dtype: type = np.int64) -> np.ndarray:
     """A column of several parcels, end to end."""
-    return np.concatenate([np.zeros(0, dtype), *(np.frombuffer(cell.as_buffer(), dtype) for cell in parcels[column])])
+    decompress, width = zstandard.ZstdDecompressor().decompress, _plane_count(dtype)
+    planes = [np.frombuffer(decompress(cell.as_buffer()), np.uint8).reshape(width, -1) for cell in parcels[column]]
+    values = np.empty((sum(part.shape[1] for part in planes), width), np.uint8)
+    for byte in range(width if planes else 0):
+        values[:, byte] = np.concatenate([part[byte] for part in planes])
+    return values.ravel().view(dtype)
 
 
 def senders(parcels: pa.Table, column: str, dtype: type = np.int64) -> np.ndarray:
     """The sender of each value that `unpack` gives, to which its answer is addressed."""
-    counts = pc.binary_length(parcels[column]).to_numpy() // np.dtype(dtype).itemsize
-    return np.repeat(parcels["sender"].to_numpy(), counts)
+    sizes = np.array([zstandard.frame_content_size(cell.as_buffer()) for cell in parcels[column]], np.int64)
+    return np.repeat(parcels["sender"].to_numpy(), sizes // np.dtype(dtype).itemsize)
 
 
 def in_order_sent(addresses: np.ndarray, answers: np.ndarray) -> np.ndarray:
@@ -82,5 +89,11 @@ def _by_address(addresses: np.ndarray) -> np.ndarray:
 
 
 def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = pa.array(bounds * values[:1].nbytes, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values.tobytes())])
+    compress, width = zstandard.ZstdCompressor(level=3).compress, _plane_count(values.dtype)
+    cells = (np.ravel(values[start:end]).view(np.uint8).reshape(-1, width) for start, end in pairwise(bounds))
+    return pa.array([compress(cell.T.tobytes()) for cell in cells], pa.binary())
+
+
+def _plane_count(dtype: type | np.dtype) -> int:
+    """Counts and positions are laid out byte by byte, as their upper bytes are mostly zero. Other values repeat whole."""
+    return np.dtype(dtype).itemsize if np.issubdtype(dtype, np.signedinteger) else 1

@@ -27,16 +27,17 @@ def draw_tables(customers: np.ndarray, appeal: np.ndarray, discount: float, rand
     For a dish with thousands of customers, the draw is from a binomial with the saddle-point mean and variance.
     """
     tables = np.minimum(customers, 1)
-    waiting = np.flatnonzero(customers > 1)
+    order = np.argsort(np.minimum(customers, _EXACT_CUSTOMERS + 1).astype(np.uint16), kind="stable")
+    bounds = np.searchsorted(np.minimum(customers[order], _EXACT_CUSTOMERS + 1), np.arange(_EXACT_CUSTOMERS + 2))
     log_stirling = np.zeros(1)
-    for count in range(2, min(customers.max(initial=0), _EXACT_CUSTOMERS) + 1):
+    for count in range(2, customers[order[: bounds[-1]]].max(initial=0) + 1):
         joining = log_stirling + np.log(count - 1 - discount * np.arange(1, count))
-        log_stirling = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, log_stirling))
-        due = customers[waiting] == count
-        dishes, waiting = waiting[due], waiting[~due]
-        log_chances = log_stirling + np.log(appeal[dishes, None]) * np.arange(count)
-        tables[dishes] += (log_chances + random.gumbel(size=log_chances.shape)).argmax(axis=1)
-    tables[waiting] += _further_tables(customers[waiting] - 1, appeal[waiting], discount, random)
+        log_stirling = np.concatenate([joining[:1], np.logaddexp(joining[1:], log_stirling[:-1]), [0]])
+        if len(dishes := order[bounds[count] : bounds[count + 1]]):
+            log_chances = log_stirling + np.log(appeal[dishes, None]) * np.arange(count)
+            tables[dishes] += (log_chances + random.gumbel(size=log_chances.shape)).argmax(axis=1)
+    large = order[bounds[-1] :]
+    tables[large] += _further_tables(customers[large] - 1, appeal[large], discount, random)
     return tables
 
 
