@@ -1,6 +1,7 @@
 """Telling prose from junk with a few weighted rules over text statistics. Scoring is one expression and no shuffle."""
 
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,20 +50,21 @@ def text_statistics(text: Column) -> Column:
     """A struct of measures that mean the same in any language that is written with spaces. All are 0 without text."""
     whole = F.coalesce(text, F.lit(""))
     parts = F.struct(
-        whole.alias("text"),
+        # Most characters are spaces or a-z. One quick pass removes them, and the costly classes see only the rest.
+        F.regexp_replace(whole, f"[ {ascii_lowercase}]+", "").alias("unusual"),
         F.length(whole).alias("length"),
         F.regexp_extract_all(whole, F.lit(r"\S+"), 0).alias("words"),
         F.array_remove(F.split(whole, "\n"), "").alias("lines"),
     )
-    return bind(parts, lambda bound: _measures(bound["text"], bound["length"], bound["words"], bound["lines"]))
+    return bind(parts, lambda bound: _measures(bound["unusual"], bound["length"], bound["words"], bound["lines"]))
 
 
-def _measures(text: Column, length: Column, words: Column, lines: Column) -> Column:
+def _measures(unusual: Column, length: Column, words: Column, lines: Column) -> Column:
     def share(part: Column, whole: Column) -> Column:
         return part / F.greatest(whole, F.lit(1))
 
     def characters(kind: str) -> Column:
-        return share(F.length(F.array_join(F.regexp_extract_all(text, F.lit(f"{kind}+"), 0), "")), length)
+        return share(F.length(F.array_join(F.regexp_extract_all(unusual, F.lit(f"{kind}+"), 0), "")), length)
 
     def repeats(items: Column) -> Column:
         return share(F.size(items) - F.size(F.array_distinct(items)), F.size(items))
