@@ -13,16 +13,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.frames import stack
 from tallydesk.llm.compact_windows import signature_cells
-from tallydesk.llm.expressions import bind
 from tallydesk.llm.shuffles import salted_join, stored, with_group_summary, with_key_in
 from tallydesk.llm.words import (
     SHINGLE_WORDS,
     as_lists,
+    bounds_of,
+    distinct,
     in_blocks,
     in_slices,
     ranges,
@@ -34,9 +35,10 @@ from tallydesk.llm.words import (
 # `version` is a hash of the text, and tells rows apart that repeat an id.
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "start", "end"]
-_CELLS = (
-    "doc_id long, version int, start int, end int, first_band boolean, signature long, digest long, occurrence int"
-)
+_CELLS = "doc_id long, version int, start int, end int, first_band boolean, signature long, digest long, occurrence int"
+_PIECES = "doc_id long, version int, start int, signature long, is_source boolean, shingles binary, runs array<long>"
+# A piece is compared with one other, and has under a hundred shingles. 32 bits tell that many apart.
+_SHINGLE = np.dtype(np.uint32)
 _BLOCK_BYTES = 16 * 2**20
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
@@ -92,8 +94,8 @@ def _repeats(texts: DataFrame, passage_words: int, similarity: float, bands: int
     matched = stored(later.select(*_PLACE, "first_band", signature, source))
 
     pieces = stored(_pieces(matched.where("source IS NOT NULL"), texts, passage_words))
-    found = [matched.where("source IS NULL"), _near_copies(pieces, passage_words, similarity), _equal_runs(pieces, passage_words)]
-    spans = stack(frame.select(*_PLACE) for frame in found)
+    near, equal = stored(_near_copies(pieces, passage_words, similarity)), _equal_runs(pieces, passage_words)
+    spans = stack(found.select(*_PLACE) for found in (matched.where("source IS NULL"), near, equal))
     return spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
@@ -123,9 +125,14 @@ def _shared_cells(texts: DataFrame, passage_words: int, bands: int) -> DataFrame
             occurrence = pa.array(_occurrences(cells["signature"].to_numpy()))
             yield from cells.append_column("occurrence", occurrence).to_batches()
 
-    detour = F.expr("if(occurrence > 1, occurrence, 0)")
-    met = texts.mapInArrow(sign, _CELLS).withColumn("met", F.count("*").over(Window.partitionBy("signature", detour)))
-    return met.where("occurrence > 0 OR met > 1").drop("occurrence", "met")
+    def drop_singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in batches:
+            # The ends of a batch may have their match in the next, and stay. Comparing sources sorts them out.
+            alike = np.r_[True, np.diff(cells["signature"]) == 0, True]
+            yield cells.filter(alike[:-1] | alike[1:] | (cells["occurrence"].to_numpy() > 0))
+
+    dealt = texts.mapInArrow(sign, _CELLS).repartition("signature", F.expr("if(occurrence > 1, occurrence, 0)"))
+    return dealt.sortWithinPartitions("signature").mapInArrow(drop_singles, _CELLS).drop("occurrence")
 
 
 def _occurrences(values: np.ndarray) -> np.ndarray:
@@ -155,42 +162,61 @@ def _pieces(differing: DataFrame, texts: DataFrame, passage_words: int) -> DataF
             start, end, first_band = (np.asarray(cells.field(name)) for name in ("start", "end", "first_band"))
             piece = {name: rows[name].take(owners) for name in _DOCUMENT}
             piece |= {name: cells.field(name) for name in ("start", "signature", "is_source")}
-            for name, width, wanted in (("shingles", SHINGLE_WORDS, True), ("runs", passage_words, first_band)):
-                counts = (end - start - width + 1) * wanted
-                starts = ranges(bounds[owners] + start, counts)
-                piece[name] = as_lists(hash_runs(starts, starts + width), counts)
+            counts = end - start - SHINGLE_WORDS + 1
+            starts = ranges(bounds[owners] + start, counts)
+            shingles = hash_runs(starts, starts + SHINGLE_WORDS).astype(_SHINGLE)
+            piece["shingles"] = [shingles[first:last].tobytes() for first, last in pairwise(bounds_of(counts))]
+            counts = (end - start - passage_words + 1) * first_band
+            starts = ranges(bounds[owners] + start, counts)
+            piece["runs"] = as_lists(hash_runs(starts, starts + passage_words), counts)
             yield pa.record_batch(piece)
 
     requests = differing.select(F.inline(F.array(request("", False), request("source.", True))))
     cell = F.struct(*requests.drop(*_DOCUMENT).columns)
     wanted = stored(requests.groupBy(*_DOCUMENT).agg(F.collect_set(cell).alias("cells")))
-    schema = "doc_id long, version int, start int, signature long, is_source boolean, shingles array<long>, runs array<long>"
-    return with_key_in(texts, wanted.select("doc_id")).distinct().join(wanted, _DOCUMENT).mapInArrow(fetch, schema)
+    return with_key_in(texts, wanted.select("doc_id")).distinct().join(wanted, _DOCUMENT).mapInArrow(fetch, _PIECES)
 
 
 def _near_copies(pieces: DataFrame, passage_words: int, similarity: float) -> DataFrame:
     """Each piece, from the first to the last shingle that its source has too, if that is long and similar enough."""
 
-    def overlap(own: Column, other: Column) -> Column:
-        def extent(common: Column) -> Column:
-            first, last = (F.array_position(own, F.try_element_at(common, F.lit(at))).cast("int") for at in (1, -1))
-            within = F.slice(own, first, last - first + 1)
-            return F.struct(F.size(common).alias("common"), (first - 1).alias("skipped"), within.alias("within"))
-
-        return bind(F.array_intersect(own, other), extent)
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            own, original = _by_row(rows["shingles"]), _by_row(rows["original"])
+            sides = _trimmed(own, original, len(rows)), _trimmed(original, own, len(rows))
+            (skipped, length, within), (_, _, other) = sides
+            union, total = (
+                np.bincount(shingles >> 32, minlength=len(rows))
+                for shingles in (distinct(np.r_[within, other]), np.r_[within, other])
+            )
+            start = rows["start"].to_numpy() + skipped.astype(np.int32)
+            end = start + length.astype(np.int32) + (SHINGLE_WORDS - 1)
+            spans = pa.record_batch([rows["doc_id"], rows["version"], start, end], _PLACE)
+            yield spans.filter((length > 0) & (end - start >= passage_words) & (total - union >= similarity * union))
 
     sources = pieces.where("is_source").selectExpr("signature", "doc_id AS source_id", "shingles AS original")
     later = pieces.where("NOT is_source").drop("runs")
     paired = salted_join(later, sources, "signature", ["doc_id"]).where("doc_id > source_id")
-    own, original = F.col("shingles"), F.col("original")
-    sides = F.struct(overlap(own, original).alias("own"), overlap(original, own).alias("source"))
-    measured = paired.select(*_DOCUMENT, "start", F.inline(F.array(sides))).selectExpr(
-        *_DOCUMENT,
-        "start + own.skipped AS start",
-        f"start + own.skipped + array_size(own.within) + {SHINGLE_WORDS - 1} AS end",
-        "own.common / array_size(array_union(own.within, source.within)) AS jaccard",
-    )
-    return measured.where((F.col("end") - F.col("start") >= passage_words) & (F.col("jaccard") >= similarity))
+    return paired.mapInArrow(verify, "doc_id long, version int, start int, end int")
+
+
+def _by_row(shingles: pa.Array) -> np.ndarray:
+    """The shingles of all rows end to end, each with its row in the upper 32 bits."""
+    cells = shingles.to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(len(cells)), [len(cell) // _SHINGLE.itemsize for cell in cells])
+    return rows << 32 | np.frombuffer(b"".join(cells), _SHINGLE)
+
+
+def _trimmed(own: np.ndarray, other: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row of `own` from its first to its last shingle in `other`: the offsets, lengths and distinct shingles."""
+    known = distinct(other)
+    shared = np.flatnonzero(known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own)
+    origins = np.searchsorted(own >> 32, np.arange(rows + 1))
+    first, beyond = origins[1:].copy(), origins[:-1].copy()
+    np.minimum.at(first, own[shared] >> 32, shared)
+    np.maximum.at(beyond, own[shared] >> 32, shared + 1)
+    lengths = np.maximum(beyond - first, 0)
+    return first - origins[:-1], lengths, distinct(own[ranges(first, lengths)])
 
 
 def _equal_runs(pieces: DataFrame, passage_words: int) -> DataFrame:
