@@ -72,7 +72,7 @@ class BytePairCodec:
         return blocks.select(F.inline(rows))
 
     def decode(self, ids: Column) -> Column:
-        """The bytes that an array of ids stands for. Null and unknown ids stand for nothing; a null array gives null."""
+        """The bytes of an array of ids. Null and unknown ids stand for nothing, and a null array gives null."""
         tokens = {rank: token for token, rank in self.ranks.items()}
         return concatenated(ids, [tokens.get(rank, b"") for rank in range(self.size)])
 

@@ -21,7 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.frames import stack
-from tallydesk.llm.parcels import at_each_address, from_each_row, in_order_sent, keep, parcel_schema, send, senders, unpack
+from tallydesk.llm.parcels import (
+    at_each_address,
+    from_each_row,
+    in_order_sent,
+    keep,
+    parcel_schema,
+    send,
+    senders,
+    unpack,
+)
 from tallydesk.llm.seating import STRENGTHS, discount_from, draw_tables, strength_fits
 from tallydesk.llm.shuffles import stored
 from tallydesk.llm.words import bounds_of, combine, in_blocks, in_slices, split_words
@@ -30,7 +39,8 @@ from tallydesk.llm.words import bounds_of, combine, in_blocks, in_slices, split_
 _END = 0
 _ROOT_STRENGTH = 1.0
 _SCORES = (
-    "doc_id long, trained_on boolean, n_tokens long, n_known long, train_tokens long, unigram_score double, score double"
+    "doc_id long, trained_on boolean, n_tokens long, n_known long, train_tokens long, "
+    "unigram_score double, score double"
 )
 
 
@@ -193,10 +203,13 @@ def _sweeps(
     seating = _stored(from_each_row(partial(_seat_by_power_law, model), seating_schema, menu))
     for sweep in range(burn_in + samples):
         reports = from_each_row(_report, parcel_schema("spared"), seating.drop("tables"))
-        restaurants = _stored(at_each_address(partial(_tally, model), restaurant_schema, counts=counts, reports=reports))
+        tallied = at_each_address(partial(_tally, model), restaurant_schema, counts=counts, reports=reports)
+        restaurants = _stored(tallied)
         root_customers, root_tables, *fits = _totals(restaurants, 2 + len(STRENGTHS))
         strength = float(STRENGTHS[np.argmax(fits)]) if sweep <= burn_in else model.strength
-        model = model._replace(sweep=sweep + 1, strength=strength, root_customers=root_customers, root_tables=root_tables)
+        model = model._replace(
+            sweep=sweep + 1, strength=strength, root_customers=root_customers, root_tables=root_tables
+        )
         yield model, seating, restaurants
         if model.sweep < burn_in + samples:
             offers = at_each_address(partial(_offer, model), parcel_schema("offer"), counts=counts, state=restaurants)

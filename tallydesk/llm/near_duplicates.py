@@ -197,7 +197,8 @@ def _pairs_beside_hubs(spokes: DataFrame, sets: DataFrame, threshold: Fraction)
     outside = entries.where("component_id != main_component").select(*key, F.struct("*").alias("stray"))
     met = entries.join(outside, key).where("component_id != stray.component_id")
     possible = met.where("excess + stray.excess <= least(cover, stray.cover)")
-    return possible.selectExpr("greatest(doc_id, stray.doc_id) AS doc_id", "least(doc_id, stray.doc_id) AS other").distinct()
+    ends = "greatest(doc_id, stray.doc_id) AS doc_id", "least(doc_id, stray.doc_id) AS other"
+    return possible.selectExpr(*ends).distinct()
 
 
 def _in_mixed_groups(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:

@@ -61,7 +61,7 @@ def in_order_sent(addresses: np.ndarray, answers: np.ndarray) -> np.ndarray:
 
 
 def at_each_address(function: Callable[..., pa.Table], schema: str, **inputs: DataFrame) -> DataFrame:
-    """Call `function(address, **parcels)` for every address, with each input's parcels in the order of their senders."""
+    """Call `function(address, **parcels)` for every address, with each input's parcels ordered by their senders."""
     names = list(inputs)
 
     def deliver(key: tuple, parcels: pa.Table) -> pa.Table:
@@ -95,5 +95,5 @@ def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _plane_count(dtype: type | np.dtype) -> int:
-    """Counts and positions are laid out byte by byte, as their upper bytes are mostly zero. Other values repeat whole."""
+    """Counts and positions are laid out byte by byte, as their upper bytes are mostly zero. Others repeat whole."""
     return np.dtype(dtype).itemsize if np.issubdtype(dtype, np.signedinteger) else 1

@@ -43,7 +43,9 @@ _BLOCK_BYTES = 16 * 2**20
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
-def cut_repeated_passages(docs: DataFrame, passage_words: int = 50, similarity: float = 0.8, bands: int = 3) -> DataFrame:
+def cut_repeated_passages(
+    docs: DataFrame, passage_words: int = 50, similarity: float = 0.8, bands: int = 3
+) -> DataFrame:
     """`docs` without the passages of `passage_words` or more words that a document with a smaller id has too.
 
     Words are compared regardless of white space and of the case of A-Z. Every exact repeat is cut. So is a passage that
@@ -59,7 +61,9 @@ def cut_repeated_passages(docs: DataFrame, passage_words: int = 50, similarity:
     return joined.select(*[column.alias(name) for name, column in columns.items()])
 
 
-def drop_repeated_passages(docs: DataFrame, passage_words: int = 50, similarity: float = 0.8, bands: int = 3) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, passage_words: int = 50, similarity: float = 0.8, bands: int = 3
+) -> DataFrame:
     """Like `cut_repeated_passages`, but with only the columns of `docs`, and without the rows that were cut whole."""
     joined, columns, cut = _with_cuts(docs, passage_words, similarity, bands)
     row = F.struct(*[column.alias(name) for name, column in (columns | {"text": cut["text"]}).items()])
@@ -221,7 +225,8 @@ def _trimmed(own: np.ndarray, other: np.ndarray, rows: int) -> tuple[np.ndarray,
 
 def _equal_runs(pieces: DataFrame, passage_words: int) -> DataFrame:
     runs = pieces.select(*_DOCUMENT, "start", F.posexplode("runs").alias("shift", "run"))
-    repeated = with_group_summary(runs, ["run"], ["doc_id"], "first < last", first=F.min("doc_id"), last=F.max("doc_id"))
+    holders = {"first": F.min("doc_id"), "last": F.max("doc_id")}
+    repeated = with_group_summary(runs, ["run"], ["doc_id"], "first < last", **holders)
     later = repeated.where("doc_id > first")
     return later.selectExpr(*_DOCUMENT, "start + shift AS start", f"start + shift + {passage_words} AS end")
 
@@ -236,7 +241,8 @@ def _without(text: Column, spans: Column) -> Column:
             rest, words[row], places[row] = _cut_text(texts[row].as_py().encode(), starts, ends)
             kept.append(rest)
         changed = pc.replace_with_mask(texts, touched, pa.array(kept, texts.type))
-        return pa.StructArray.from_arrays([changed, words, pa.array(places, _SPANS)], ["text", "cut_words", "cut_spans"])
+        fields = [changed, words, pa.array(places, _SPANS)]
+        return pa.StructArray.from_arrays(fields, ["text", "cut_words", "cut_spans"])
 
     return cut(text, spans)
 

@@ -87,7 +87,7 @@ def _mixes_letters_and_digits(match: Column) -> Column:
     return match.rlike("[A-Za-z]") & match.rlike("[0-9]")
 
 
-# Possessive quantifiers and look-behinds change no match. They keep the search linear, and its stack flat, on long runs.
+# Possessive quantifiers and look-behinds change no match. On long runs they keep the search linear and its stack flat.
 RECOGNIZERS = (
     Recognizer(
         "email",

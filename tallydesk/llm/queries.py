@@ -1,6 +1,6 @@
 """Ready-made corpus queries over a data folder, each a function `(spark, data_dir) -> DataFrame`.
 
-They cover whole tables and texts. Where an operator's output is bulky, they report digests by which runs can be compared.
+They cover whole tables and texts. In place of bulky outputs, they report digests by which runs can be compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,7 +62,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's emails, IP addresses, cards and phone numbers, counted and digested, and its spans of all kinds."""
+    """Each document's emails, IP addresses, cards and phones, counted and digested, and its spans of all kinds."""
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))

@@ -53,7 +53,7 @@ def strength_fits(customers: np.ndarray, tables: np.ndarray, discount: float) ->
 
 
 def _further_tables(others: np.ndarray, appeal: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """The tables besides the first customer's. The tilt at which they expect `others` customers is found by bisection."""
+    """The tables besides the first customer's. Bisection finds the tilt at which they expect `others` customers."""
     low, high = np.full(len(others), -40.0), np.full(len(others), 6.0)
     for _ in range(48):
         tilt = np.exp((low + high) / 2)

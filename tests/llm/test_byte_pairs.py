@@ -31,7 +31,7 @@ def assert_encodes_like_the_library(spark, codec: BytePairCodec, texts: list) ->
 def test_odd_and_very_long_texts(spark):
     chance = random.Random(0)
     code_points = [chr(code) for code in (*range(0x3100), *chance.sample(range(0xE000, 0x33000), 3000))]
-    mixed = ["".join(chance.choice(["a", " ", "1", "'s", "\n", character]) for _ in range(6)) for character in code_points]
+    mixed = ["".join(chance.choice(["a", " ", "1", "'s", "\n", point]) for _ in range(6)) for point in code_points]
     long_texts = [prose(100_000, 1), "a" * 20_001, " " * 5000 + "x", "語言模型" * 500, prose(400, 2).replace(" ", "")]
     codec = BytePairCodec.from_file(vocabulary_path(BYTE_PAIR_RANKS))
     assert_encodes_like_the_library(spark, codec, [*ODD_TEXTS, *mixed, *long_texts])
@@ -55,7 +55,8 @@ def test_an_empty_table_and_ids_that_stand_for_nothing(spark):
 
 
 def test_digests_of_the_sample_corpus(spark, data_root):
-    data_dir, library = str(data_root / "sf0.001"), library_for(BytePairCodec.from_file(vocabulary_path(BYTE_PAIR_RANKS)))
+    data_dir = str(data_root / "sf0.001")
+    library = library_for(BytePairCodec.from_file(vocabulary_path(BYTE_PAIR_RANKS)))
     expected = []
     for doc_id, text in load(spark, data_dir, "documents").select("doc_id", "text").collect():
         ids = np.array(library.encode_ordinary(text), "<u4")

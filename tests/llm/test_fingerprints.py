@@ -21,10 +21,12 @@ def sketched(spark, pairs, fraction=1 / 32):
 @pytest.mark.parametrize(("fraction", "tolerance"), [(1, 1e-12), (1 / 32, 0.1)])
 def test_a_paragraph_is_found_in_a_book(spark, fraction, tolerance):
     book, unrelated = prose(40_000, 1), prose(400, 2)
-    pairs = [(book[64_000:67_000], book), (book[:3000] + unrelated, book), (unrelated, book), (book, book[:3000].upper())]
+    pairs = [(part, book) for part in (book[64_000:67_000], book[:3000] + unrelated, unrelated)]
+    pairs.append((book, book[:3000].upper()))
     one, other = F.col("one"), F.col("other")
     found = sketched(spark, pairs, fraction).select(containment(one, other), resemblance(one, other), F.size(other))
-    for (contained, alike, size), (left, right) in zip(found.collect(), [map(shingles, pair) for pair in pairs], strict=True):
+    for (contained, alike, size), pair in zip(found.collect(), pairs, strict=True):
+        left, right = map(shingles, pair)
         assert contained == pytest.approx(len(left & right) / len(left), abs=tolerance)
         assert alike == pytest.approx(len(left & right) / len(left | right), abs=tolerance / 10)
         assert size == pytest.approx(fraction * len(right), rel=3 * tolerance)

@@ -68,9 +68,12 @@ def test_counts_are_exact_and_word_order_is_learned(spark):
     tokens = [(doc_id, doc_id is not None and doc_id >= 0, [*words_of(text), " "]) for doc_id, text in rows]
     counts = Counter(token for _, trained, text in tokens if trained for token in text)
     total = counts.total()
-    chance = {token: (counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1)) for *_, text in tokens for token in text}
+
+    def log_chance(token: str) -> float:
+        return math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1)))
+
     expected = [
-        (doc_id, trained, len(text), sum(token in counts for token in text), total, sum(math.log10(chance[t]) for t in text))
+        (doc_id, trained, len(text), sum(token in counts for token in text), total, sum(map(log_chance, text)))
         for doc_id, trained, text in tokens
     ]
     assert_same_rows([row[:6] for row in found], expected)

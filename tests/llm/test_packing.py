@@ -39,7 +39,7 @@ def test_the_tournament_tree_finds_the_first_bin_with_room(lengths):
 
 @pytest.mark.parametrize(("file_name", "word_by_word"), [(PACKING_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_every_id_lies_in_exactly_one_place(spark, file_name, word_by_word):
-    texts = [*ODD_TEXTS, " \u0301a\u2003b ", "a " * 63, "a " * 64, prose(20_000, 0), *(prose(at, at) for at in range(60))]
+    texts = [*ODD_TEXTS, " \u0301a\u2003b ", "a " * 63, "a " * 64, *(prose(at, at) for at in [*range(60), 20_000])]
     rows = [*enumerate(texts), *[(None, "no id"), (3, "x"), (3, "an id again")] * 2]
     pieces = cut_into_pieces(docs_frame(spark, rows), vocabulary_path(file_name), 2, 64, word_by_word)
     placed = stored(place_pieces(pieces, len(rows), capacity=64, documents_per_group=30))

@@ -57,7 +57,10 @@ def test_unseen_junk_is_dropped_and_odd_rows_are_scored(spark):
     assert "Python" not in plan_of(kept)
 
 
-@pytest.mark.parametrize(("rows", "marks", "score"), [([], [(1, 1)], 0.5), ([(1, "a")], [], 0.5), ([(1, "a")], [(1, 1)], 0.75), ([(1, "a")], [(1, 0), (1, 1)], 0.5)])
+@pytest.mark.parametrize(
+    ("rows", "marks", "score"),
+    [([], [(1, 1)], 0.5), ([(1, "a")], [], 0.5), ([(1, "a")], [(1, 1)], 0.75), ([(1, "a")], [(1, 0), (1, 1)], 0.5)],
+)
 def test_without_anything_to_tell_apart_the_score_is_the_smoothed_share(spark, rows, marks, score):
     classifier = fit_quality_classifier(docs_frame(spark, rows), labels_frame(spark, marks))
     assert spark.range(1).select(classifier.score(F.lit("any text"))).first()[0] == pytest.approx(score)

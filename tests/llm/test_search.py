@@ -24,7 +24,8 @@ def best_of_all_pairs(rows: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in vectors.items():
         products = {at: sum(map(math.prod, zip(query, vector, strict=False))) for at, vector in vectors.items()}
-        scores = sorted((-min(max(product, -(2**63)), 2**63 - 1), at) for at, product in products.items() if at != query_id)
+        del products[query_id]
+        scores = sorted((-min(max(product, -(2**63)), 2**63 - 1), at) for at, product in products.items())
         found += [(query_id, rank, at, -score) for rank, (score, at) in enumerate(scores[:k], 1)]
     return found
 
@@ -51,7 +52,8 @@ def test_fewer_candidates_than_asked_for(spark, count):
 
 def test_the_caps_hold_and_eliminate_most_of_clustered_data():
     chance = np.random.default_rng(1)
-    vectors = np.floor(chance.normal(size=(20, 32))[chance.integers(20, size=2000)] * 99 + chance.normal(size=(2000, 32)))
+    centres = chance.normal(size=(20, 32)) * 99
+    vectors = np.floor(centres[chance.integers(20, size=2000)] + chance.normal(size=(2000, 32)))
     table = np.linalg.norm(search._farthest_first(vectors, 32)[:, None] - vectors, axis=2)
     caps, scores = search._score_caps(table, table[:, 0]), vectors @ vectors[0]
     assert (caps >= scores).all()

@@ -30,7 +30,8 @@ RULES = [
 def verdict_by_trying_all(url: str | None) -> tuple:
     host, path = parts.groups() if (parts := re.search("://([^/?#]*)([^?#]*)", url or "")) else ("", "")
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
-    usable = [(name.lower(), start or "", verdict) for name, start, verdict in RULES if name and verdict in ("allow", "block")]
+    valid = [rule for rule in RULES if rule[0] and rule[2] in ("allow", "block")]
+    usable = [(name.lower(), start or "", verdict) for name, start, verdict in valid]
     fitting = [
         (len(name + start), verdict, len(name), name + start)
         for name, start, verdict in usable
