@@ -4,9 +4,12 @@ Marts hold counts and sums rather than rates, so that any filter or roll-up of t
 
 Dimensions are matched on the level alone. A level that appears with two labels therefore counts each of
 its tickets twice; the quality rules and the reconciliation audit report when that happens. Labels are free
-text and have no size bound, so Spark is left to broadcast a dimension once it has measured it.
+text and have no size bound, so Spark is left to broadcast a dimension once it has measured it. A tally is
+rolled up to its mart's own keys first, so the joins emit no more rows than there are labelled cells.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ _PERCENTILES = {"median_resolution_days": 0.5, "p75_resolution_days": 0.75, "p95
 
 def ticket_mix(counts: DataFrame, severity: DataFrame, priority: DataFrame) -> DataFrame:
     """All tickets by severity, priority and open or resolved status, from a tally by MIX_KEYS."""
-    labelled = _with_priority(_with_severity(counts, severity), priority)
+    labelled = _with_priority(_with_severity(_summed(counts, MIX_KEYS, "ticket_count"), severity), priority)
     grain = [*_SEVERITY.values(), *_PRIORITY.values(), "is_resolved"]
     return labelled.groupBy(*grain).agg(*totals("ticket_count"))
 
@@ -57,8 +60,9 @@ def sla_compliance(counts: DataFrame, severity: DataFrame) -> DataFrame:
 
     Open tickets are left out, however old they are.
     """
+    cells = _summed(counts, (*SLA_KEYS, "sla_target_days"), "resolved", "within_sla")
     return (
-        _with_severity(counts.where("resolved > 0"), severity)
+        _with_severity(cells.where("resolved > 0"), severity)
         .groupBy("month_start", "issue_type", "request_category", *_SEVERITY.values(), "sla_target_days")
         .agg(
             F.sum("resolved").alias("resolved_ticket_count"),
@@ -85,8 +89,9 @@ def csat_by_category(counts: DataFrame) -> DataFrame:
 
 def first_week_resolution(counts: DataFrame, severity: DataFrame) -> DataFrame:
     """Resolved tickets, and those that took a week at most, from a tally by FIRST_WEEK_KEYS."""
+    cells = _summed(counts, FIRST_WEEK_KEYS, "resolved", "within_7_days")
     return (
-        _with_severity(counts.where("resolved > 0"), severity)
+        _with_severity(cells.where("resolved > 0"), severity)
         .groupBy("month_start", "request_category", *_SEVERITY.values())
         .agg(
             F.sum("resolved").alias("total_resolved"),
@@ -95,6 +100,10 @@ def first_week_resolution(counts: DataFrame, severity: DataFrame) -> DataFrame:
     )
 
 
+def _summed(counts: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(*totals(*measures))
+
+
 def _with_severity(counts: DataFrame, severity: DataFrame) -> DataFrame:
     labels = severity.select(*_SEVERITY).toDF(*_SEVERITY.values())
     return counts.join(labels, F.expr("severity_level = severity_sort"), "left")
