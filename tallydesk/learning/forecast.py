@@ -18,19 +18,22 @@ from tallydesk.vocabulary import REQUEST_CATEGORIES
 FORECAST_KEYS = ("request_category", "ticket_date")
 
 _WEEKS_PER_YEAR = 52
-_TREND_WEEKS = 2 * _WEEKS_PER_YEAR
 
 # A week of the year needs about this many tickets before a deviation is more likely season than chance.
 _SEASON_PRIOR_TICKETS = 50
 
 
 def forecast_weekly_volume(
-    counts: DataFrame, first_week: date, weeks: int = 13, categories: Sequence[str] = REQUEST_CATEGORIES
+    counts: DataFrame,
+    first_week: date,
+    weeks: int = 13,
+    categories: Sequence[str] = REQUEST_CATEGORIES,
+    half_life_weeks: float = 26,
 ) -> DataFrame:
     """Forecast and actual arrivals per category for `weeks` weeks from Monday `first_week`.
 
-    Takes a tally by FORECAST_KEYS, and learns only from the weeks before `first_week`. A category without
-    history is forecast as 0.
+    Takes a tally by FORECAST_KEYS, and learns from all the weeks before `first_week`. In the trend, a week's
+    weight halves with every `half_life_weeks` of its age. A category without history is forecast as 0.
     """
     if first_week.weekday() != 0:
         raise ValueError(f"{first_week} is not a Monday")
@@ -48,7 +51,7 @@ def forecast_weekly_volume(
     )
     return (
         _with_season(horizon, seasons)
-        .join(_trends(_with_season(history, seasons)), "request_category", "left")
+        .join(_trends(_with_season(history, seasons), half_life_weeks), "request_category", "left")
         .join(arrivals, ["request_category", "week_start"], "left")
         .selectExpr(
             "request_category",
@@ -94,12 +97,17 @@ def _with_season(weeks: DataFrame, seasons: DataFrame) -> DataFrame:
     return numbered.join(seasons, "week_of_year", "left").fillna({"season": 1.0})
 
 
-def _trends(history: DataFrame) -> DataFrame:
-    """Per category, a line through the recent weeks less their season. Under a year of history gives no slope."""
-    level = F.col("tickets") / F.col("season")
-    slope = F.when(F.count("*") >= _WEEKS_PER_YEAR, F.regr_slope(level, "step")).otherwise(0.0)
-    return (
-        history.where(F.col("step") >= -_TREND_WEEKS)
-        .groupBy("request_category")
-        .agg(F.avg(level).alias("mean_level"), F.avg("step").alias("mean_step"), slope.alias("slope"))
+def _trends(history: DataFrame, half_life_weeks: float) -> DataFrame:
+    """Per category, a weighted line through all weeks less their season.
+
+    The slope is shrunk as if one half-life of level weeks had been seen too, which tames that of a short history.
+    """
+    level, step = F.col("tickets") / F.col("season"), F.col("step")
+    weight = F.pow(2, step / half_life_weeks)
+    mean_level, mean_step = (F.sum(weight * value) / F.sum(weight) for value in (level, step))
+    covariation = F.sum(weight * step * level) - F.sum(weight * step) * mean_level
+    variation = F.sum(weight * step * step) - F.sum(weight * step) * mean_step
+    slope = covariation / (variation + half_life_weeks**3 / 12)
+    return history.groupBy("request_category").agg(
+        mean_level.alias("mean_level"), mean_step.alias("mean_step"), slope.alias("slope")
     )

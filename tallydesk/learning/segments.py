@@ -4,7 +4,7 @@ The features cut the training tickets into ever finer segments: all of them, tho
 one category and issue type, and so on. An estimate starts from the overall statistic and moves toward that
 of each finer segment, the further the more tickets that segment holds. Large segments thus speak for
 themselves, with all interactions between features, while rare, unseen or null values fall back smoothly.
-Fitting is a single aggregation, and the fitted model is a small table.
+Fitting is a single aggregation, and the fitted model is a table with one row for every segment.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydesk.operators.joins import join_summary
+from tallydesk.storage.scratch import materialized
 from tallydesk.storage.store import Store
 
 _TABLE = "segments"
-_MIN_SEGMENT_TICKETS = 3
 
 
 @dataclass(frozen=True)
@@ -38,9 +39,7 @@ class SegmentModel:
             F.sum("ticket_count").alias("segment_tickets"),
             *[F.expr(f"double({aggregate}) AS segment_{name}") for name, aggregate in statistics.items()],
         )
-        # Text pasted into a cell makes a segment of its own, which would teach nothing but bloat the model.
-        recurring = segments.where(f"depth = 0 OR segment_tickets >= {_MIN_SEGMENT_TICKETS}")
-        return cls(recurring, list(features), list(statistics), prior_tickets)
+        return cls(segments, list(features), list(statistics), prior_tickets)
 
     def save(self, location: str) -> None:
         """Store the model as the newest version at `location`."""
@@ -56,17 +55,23 @@ class SegmentModel:
 
     def estimate(self, tickets: DataFrame) -> DataFrame:
         """`tickets` with one more column per statistic. A model that was fitted on nothing returns no rows."""
+        # The levels are resolved once for each kind of ticket, so the tickets themselves are joined only once.
+        kind = F.struct(*self.features).alias("_kind")
+        estimates = self._refine(tickets.select(*self.features).distinct()).select(kind, *self.statistics)
+        return join_summary(tickets.select("*", kind), materialized(estimates), "_kind").drop("_kind")
+
+    def _refine(self, kinds: DataFrame) -> DataFrame:
         fitted = [f"segment_{name}" for name in self.statistics]
         overall = self.segments.where("depth = 0").select(F.struct(*fitted)).scalar()
         scored = (
-            tickets.withColumn("overall", overall)
+            kinds.withColumn("overall", overall)
             .where("overall IS NOT NULL")
-            .selectExpr(*tickets.columns, *[f"overall.segment_{name} AS {name}" for name in self.statistics])
+            .selectExpr(*self.features, *[f"overall.segment_{name} AS {name}" for name in self.statistics])
         )
         trust = f"segment_tickets / (segment_tickets + {self.prior_tickets})"
         refined = [f"{name} + coalesce({trust} * (segment_{name} - {name}), 0) AS {name}" for name in self.statistics]
         for depth in range(1, len(self.features) + 1):
             keys = list(self.features[:depth])
             segments = self.segments.where(f"depth = {depth}").select(*keys, "segment_tickets", *fitted)
-            scored = scored.join(segments, keys, "left").selectExpr(*tickets.columns, *refined)
+            scored = scored.join(segments, keys, "left").selectExpr(*self.features, *refined)
         return scored

@@ -9,9 +9,12 @@ import numpy as np
 import pytest
 
 from tallydesk.learning.adjusted_ratings import adjusted_csat
+from tallydesk.learning.forecast import forecast_weekly_volume
+from tallydesk.learning.segments import SegmentModel
 from tallydesk.operators.staging import clean_tickets
 from tallydesk.queries import learning
 from tallydesk.queries.inputs import FORECAST_START, TRAINING_END
+from tallydesk.session import literal_rows
 from tallydesk.vocabulary import ISSUE_TYPES, RATINGS, REQUEST_CATEGORIES
 from tests.compare import assert_same_rows, expected_rows
 from tests.desk_data import LOADED, awkward_tables, frame, ticket, write_data_folder
@@ -199,3 +202,25 @@ def test_forecast_finds_trend_and_season_and_does_not_look_ahead(spark, tmp_path
     for step in range(13):
         assert weeks["Hardware", monday(step)] == (0, pytest.approx(volume(step), rel=0.07))
         assert weeks["System", monday(step)] == (500 if step == 0 else 0, 0.0)
+
+
+def test_every_week_of_history_counts_and_a_short_one_has_a_gentle_slope(spark):
+    def forecast(volumes: dict[int, int]) -> list[float]:
+        rows = [("System", FORECAST_START + timedelta(weeks=step), volume) for step, volume in volumes.items()]
+        counts = literal_rows(spark, rows, "request_category string, ticket_date date, ticket_count long")
+        weeks = forecast_weekly_volume(counts, FORECAST_START, weeks=2, categories=["System"])
+        return [row.forecast_tickets for row in sorted(weeks.collect())]
+
+    slopes = [np.diff(forecast({step: 100 + step for step in range(-weeks, 0)}))[0] for weeks in (1, 8, 51, 53)]
+    assert slopes[0] == 0 < slopes[1] < 0.1
+    assert slopes[2] == pytest.approx(slopes[3], abs=0.03) and slopes[2] > 0.7
+    level = dict.fromkeys(range(-300, 0), 100)
+    assert forecast(level)[0] == pytest.approx(100)
+    assert forecast(level | dict.fromkeys(range(-300, -200), 50))[0] > 100.5
+
+
+def test_a_segment_of_one_ticket_moves_the_estimate_a_little(spark):
+    counts = literal_rows(spark, [("common", 99, 0), ("rare", 1, 100)], "kind string, ticket_count long, days long")
+    model = SegmentModel.fit(counts, ["kind"], {"mean": "sum(days * ticket_count) / sum(ticket_count)"})
+    tickets = literal_rows(spark, [("rare",), ("unseen",), (None,)], "kind string")
+    assert_same_rows(model.estimate(tickets), [("rare", 10.0), ("unseen", 1.0), (None, 1.0)])
