@@ -69,10 +69,19 @@ def test_unfit_rules_are_invalid_and_stop_no_other(spark):
     assert_same_rows(report, [*invalid, (2**40, 1, "fail"), (-1, 1, "fail")])
 
 
-def test_too_many_rules_are_refused_rather_than_cut_off(spark, sample_data, monkeypatch):
-    monkeypatch.setattr(rule_engine, "MAX_RULES", 100)
-    with pytest.raises(ValueError, match="more than 100 rules"):
-        read_rules(load(spark, sample_data, "quality_rules"))
+def test_any_number_of_rules_is_evaluated_in_several_scans(spark, monkeypatch):
+    monkeypatch.setattr(rule_engine, "MARKS_PER_SCAN", 4)
+    model = literal_rows(spark, [(1, 1), (1, 2), (-3, None)], "n int, other int")
+    kinds = [("unique", []), ("relationship", ["m", "other"]), ("accepted_values", ["7"]), ("not_null", [])]
+    rules = [Rule(number, "m", kinds[number % 4][0], ["n"], kinds[number % 4][1]) for number in range(19)]
+    report = evaluate_rules(spark, {"m": model}, rules).select("rule_id", "failures")
+    assert_same_rows(report, [(number, [1, 1, 2, 0][number % 4]) for number in range(19)])
+
+
+def test_a_long_table_of_rules_is_read_whole(spark):
+    fields = "id AS rule_id", "'m' AS model", "'unique' AS check_kind", "array('n') AS column_names"
+    table = spark.range(12_000).selectExpr(*fields)
+    assert len(read_rules(table)) == 12_000
 
 
 def test_today_defaults_to_the_current_date(spark):
