@@ -6,11 +6,22 @@ A location is a Parquet file or folder if it has a slash or ends in .parquet, an
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tallydesk.sources.schemas import AGENTS, TABLE_SCHEMAS, TICKETS
+from tallydesk.functions.frames import stack
+from tallydesk.sources.schemas import AGENTS, INT, LONG, MOMENT, TABLE_SCHEMAS, TEXT, TICKETS
 from tallydesk.storage.files import Folder
 
+# For each type of the raw tables, two improbable values as SQL.
+_STAND_INS = {
+    TEXT: ("'\U0010fffd0'", "'\U0010fffd1'"),
+    INT: ("2147483646", "2147483645"),
+    LONG: ("9223372036854775806L", "9223372036854775805L"),
+    MOMENT: ("TIMESTAMP_NTZ '9999-12-31 23:59:58'", "TIMESTAMP_NTZ '9999-12-31 23:59:57'"),
+}
+_FILES_NAMED = 10
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that its declared schema requires."""
@@ -36,8 +47,10 @@ def absolute(spark: SparkSession, location: str) -> str:
 
 
 def read_verified(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """`read_table`, but only if the table holds every declared column. Parquet would read a missing one as null."""
+    """`read_table`, but only if every file holds every declared column. Parquet would read a missing one as null."""
     stored = spark.read.parquet(location) if _is_path(location) else spark.table(location)
+    if _is_path(location) and len(stored.inputFiles()) > 1:
+        _verify_files(spark, location, schema)
     present = {name.lower() for name in stored.columns}
     missing = [name for name in schema.names if name not in present]
     if missing:
@@ -81,6 +94,33 @@ class RawSources:
         return read_table(spark, self.agents, AGENTS.raw_schema)
 
 
+def _verify_files(spark: SparkSession, location: str, schema: StructType) -> None:
+    """Raise if any file lacks a column, which shows in its reading as whatever default that column is given."""
+    suspects = _showing_defaults(spark, location, schema, 0)
+    if suspects.agg(F.count("*")).first()[0] == 0:
+        return
+    lacking = suspects.intersect(_showing_defaults(spark, location, schema, 1))
+    files = lacking.groupBy("file").agg(F.sort_array(F.collect_list("column")))
+    named = [f"{file} lacks the columns {', '.join(names)}" for file, names in files.orderBy("file").take(_FILES_NAMED)]
+    if named:
+        raise MissingColumnsError(f"incomplete files in {location}: {files.count()}; {'; '.join(named)}")
+
+
+def _showing_defaults(spark: SparkSession, location: str, schema: StructType, choice: int) -> DataFrame:
+    """Each (file, column) that shows its stand-in. File statistics rule the others out, for all types but times."""
+
+    def search(fields: list[StructField]) -> DataFrame:
+        defaults = {field.name: _STAND_INS[field.dataType][choice] for field in fields}
+        filled = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": defaults[f.name]}) for f in fields]
+        rows = spark.read.schema(StructType(filled)).parquet(location)
+        shown = ", ".join(f"if({name} = {value}, '{name}', NULL)" for name, value in defaults.items())
+        showing = rows.where(" OR ".join(f"{name} = {value}" for name, value in defaults.items()))
+        return showing.selectExpr("_metadata.file_path AS file", f"explode(array({shown})) AS column").dropna()
+
+    groups = [[field for field in schema if (field.dataType == MOMENT) == is_time] for is_time in (False, True)]
+    return stack(search(fields) for fields in groups if fields)
+
+
 def _is_path(location: str) -> bool:
     return "/" in location or location.endswith(".parquet")
 
