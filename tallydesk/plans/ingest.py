@@ -1,29 +1,30 @@
 """Landing sheet exports as raw tables.
 
-The job keeps four tables in its store:
+The job keeps five tables in its store:
 
 - `tickets` and `agents`: one row per readable line, with its `export_id` and the export's time as load time;
 - `rejected_lines`: the quarantine, with each unreadable line, its place in its file and the reason;
-- `landed_files`: one audit row per export, with the numbers of lines landed and rejected.
+- `landed_files`: one audit row per export, with the numbers of lines landed and rejected;
+- `skipped_files`: every other file of the drop folder, with the reason why it was not landed.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallydesk.functions.columns import totals
+from tallydesk.functions.columns import first_match, totals
 from tallydesk.functions.frames import blanked, stack
 from tallydesk.session import literal_rows, session_settings, task_count
-from tallydesk.sources.exports import export_lines, export_stream
-from tallydesk.sources.schemas import AGENTS, SHEETS, TABLE_SCHEMAS, TICKETS, Sheet
+from tallydesk.sources.exports import export_lines, export_stream, with_export_name
+from tallydesk.sources.schemas import AGENTS, SHEETS, TICKETS, Sheet
 from tallydesk.sources.tables import RawSources
 from tallydesk.storage.store import Store, Transaction
-from tallydesk.streaming.runner import start_stream
+from tallydesk.streaming.runner import batch_files, start_stream
 
 _REJECTED = "rejected_lines"
-_HEADERS = "export_headers"
+_ACCEPTED, _SKIPPED = "accepted_files", "skipped_files"
 _AUDIT = "landed_files"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -31,8 +32,8 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 class ExportIngest:
     """Lands each export of a drop folder exactly once, however often the job is run or stopped.
 
-    A file whose export id has already been landed is ignored, and so are for good the exports of other sheets
-    than `sheets`.
+    Every file is accounted for, also one of zero bytes. It is skipped for good if it is not named like an export,
+    belongs to none of `sheets`, or repeats an export id. Of repeats that arrive together, the one made first lands.
 
     With `drop_personal_data`, birth dates are stored as null. The text of rejected agent lines is then
     withheld as well, since a broken line may hold a birth date anywhere.
@@ -49,7 +50,11 @@ class ExportIngest:
         """Land the new exports in `folder`, and with `every` keep watching it."""
         exports = export_stream(self.store.spark, folder, files_per_batch)
         lines = stack(self._lines(exports, sheet) for sheet in self._sheets)
-        return start_stream(lines, self.store, self._land, every=every)
+
+        def land(transaction: Transaction, batch: DataFrame) -> None:
+            self._land(transaction, with_export_name(batch_files(transaction)), batch)
+
+        return start_stream(lines, self.store, land, every=every)
 
     def run(self, folder: str, files_per_batch: int | None = None, every: str | None = None) -> None:
         """Start, and wait for the end. Afterwards all tables exist, even if no export has come yet."""
@@ -58,9 +63,9 @@ class ExportIngest:
         with session_settings(spark, {_LISTING_TASKS: str(task_count(spark))}):
             self.start(folder, files_per_batch, every).awaitTermination()
         if _AUDIT not in self.store:
-            nothing = literal_rows(spark, [], TABLE_SCHEMAS["sheet_exports"])
+            nothing = with_export_name(literal_rows(spark, [], "path string, csv_text string"))
             with self.store.transaction() as transaction:
-                self._land(transaction, stack(self._lines(nothing, sheet) for sheet in self._sheets))
+                self._land(transaction, nothing, stack(self._lines(nothing, sheet) for sheet in self._sheets))
 
     def landed(self, sheet: Sheet) -> DataFrame:
         """The sheet's raw table."""
@@ -74,6 +79,10 @@ class ExportIngest:
         """The audit row of every export."""
         return self.store.read(_AUDIT)
 
+    def skipped_files(self) -> DataFrame:
+        """The `path` of every file that was not landed, and the `reason`."""
+        return self.store.read(_SKIPPED)
+
     def raw_sources(self) -> RawSources:
         """Where a build finds the two raw tables as they are now."""
         return RawSources(self.store.location(TICKETS.name), self.store.location(AGENTS.name))
@@ -84,21 +93,33 @@ class ExportIngest:
             return blanked(lines, ["line", *sheet.personal_cells])
         return lines
 
-    def _land(self, transaction: Transaction, lines: DataFrame) -> None:
+    def _accept(self, transaction: Transaction, files: DataFrame) -> DataFrame:
+        """Record which of a batch's files are skipped, and return the others."""
+        export = ["sheet", "export_id"]
+        repeats = F.row_number().over(Window.partitionBy(*export).orderBy(F.asc_nulls_last("exported_at"), "path")) > 1
         if _AUDIT in transaction:
-            lines = lines.join(transaction.read(_AUDIT), ["sheet", "export_id"], "left_anti")
-        route = F.when(F.col("line_number") == 1, _HEADERS).when(F.isnotnull("reason"), _REJECTED)
+            files, repeats = files.join(transaction.read(_AUDIT), export, "left"), repeats | F.isnotnull("lines_landed")
+        reasons = [
+            (F.isnull("export_id") | F.isnull("exported_at"), "not named like an export"),
+            (~F.col("sheet").isin([sheet.name for sheet in self._sheets]), "not a sheet of this job"),
+            (repeats, "export already landed"),
+        ]
+        route = F.when(F.isnull("reason"), _ACCEPTED).otherwise(_SKIPPED)
+        tables = {_ACCEPTED: ["path", *export], _SKIPPED: ["path", "reason"]}
+        return transaction.append_routed(files.withColumn("reason", first_match(reasons)), route, tables)[_ACCEPTED]
+
+    def _land(self, transaction: Transaction, files: DataFrame, lines: DataFrame) -> None:
+        accepted = self._accept(transaction, files)
         added = transaction.append_routed(
-            lines,
-            route.otherwise(F.col("sheet")),
+            lines.join(accepted, "path", "left_semi").drop("path"),
+            F.when(F.isnotnull("reason"), _REJECTED).otherwise(F.col("sheet")),
             {
                 **{sheet.name: ["export_id", *sheet.raw_schema.names] for sheet in self._sheets},
                 _REJECTED: ["export_id", "sheet", "line_number", "line", "reason"],
-                _HEADERS: ["export_id", "sheet"],
             },
         )
         outcomes = [
-            added[_HEADERS],
+            accepted,
             added[_REJECTED].selectExpr("export_id", "sheet", "1 AS lines_rejected"),
             *[
                 added[sheet.name].selectExpr("export_id", f"'{sheet.name}' AS sheet", "1 AS lines_landed")

@@ -1,8 +1,8 @@
 """Sheet exports: CSV files that desks drop into a folder.
 
 An export is named `<sheet>_<export id>_<yyyyMMddTHHmmss[.ffffff]>.csv`, after the time at which it was made.
-The name may also be that of a folder with the one file in it, which is what Spark writes. Anything else in
-the drop folder is ignored.
+The name may also be that of a folder with the one file in it, which is what Spark writes. Names that start
+with a dot or an underscore mark files that are still being written, and are not seen.
 
 Spark's CSV reader is too lenient to account for every line: it repairs stray quotes, passes over lines of
 blanks, and takes the first line that is not blank for the header. Lines are therefore split here, still
@@ -39,33 +39,42 @@ def unpack_exports(archive: DataFrame, folder: str) -> None:
 
 
 def export_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """One row per arriving export: `sheet`, `export_id`, `exported_at` and the whole `csv_text`."""
+    """One row per arriving file that is not empty, with its whole `csv_text` and the columns of `with_export_name`."""
     files = folder_watcher(spark, "csv_text string", files_per_batch).text(folder, wholetext=True)
-    sheet, export_id, made_at = (F.regexp_extract("_metadata.file_path", _EXPORT_NAME, part) for part in (1, 2, 3))
-    return files.select(
-        sheet.alias("sheet"),
-        export_id.try_cast("bigint").alias("export_id"),
-        F.regexp_replace(made_at, _COMPACT_TIME, "$1-$2-$3 $4:$5:").try_cast("timestamp_ntz").alias("exported_at"),
-        "csv_text",
-    ).where("export_id IS NOT NULL AND exported_at IS NOT NULL")
+    return with_export_name(files.selectExpr("_metadata.file_path AS path", "csv_text"))
+
+
+def with_export_name(files: DataFrame) -> DataFrame:
+    """`files` with the `sheet`, `export_id` and `exported_at` that their `path` names, each null if it does not."""
+    sheet, export_id, made_at = (F.regexp_extract("path", _EXPORT_NAME, part) for part in (1, 2, 3))
+    return files.withColumns(
+        {
+            # Spark spells a path without a host in two ways.
+            "path": F.regexp_replace("path", "^([^/]+:)///", "$1/"),
+            "sheet": F.nullif(sheet, F.lit("")),
+            "export_id": export_id.try_cast("bigint"),
+            "exported_at": F.regexp_replace(made_at, _COMPACT_TIME, "$1-$2-$3 $4:$5:").try_cast("timestamp_ntz"),
+        }
+    )
 
 
 def export_lines(exports: DataFrame, sheet: Sheet) -> DataFrame:
-    """The lines of the sheet's exports: the header, which is line 1, and every later line that is not empty.
+    """The lines of the sheet's exports that are not empty and come after the header, which is line 1.
 
-    Each has its `line_number`, and the export's time as `_synced_at`. After the header, a line has either the
+    Each has its `path` and `line_number`, and the export's time as `_synced_at`. It has either the
     sheet's typed cells, or its text as `line` and the `reason` why it cannot be landed. Lines end at LF or CRLF
     even inside quotes, so one unclosed quote spoils one line rather than the rest of the file.
     """
     lines = (
         exports.where(F.col("sheet") == sheet.name)
-        .select("sheet", "export_id", "exported_at", F.posexplode(_lines("csv_text")).alias("index", "line"))
-        .where("index = 0 OR line != ''")
+        .select("path", "sheet", "export_id", "exported_at", F.posexplode(_lines("csv_text")).alias("index", "line"))
+        .where("index > 0 AND line != ''")
         # Evens out the parsing of large and small exports, and with it the size of the files written.
         .hint("rebalance")
     )
     split = evaluate_once(lines.withColumn("cells", _cells("line")), "cells")
     texts = split.selectExpr(
+        "path",
         "sheet",
         "export_id",
         "exported_at AS _synced_at",
@@ -74,9 +83,9 @@ def export_lines(exports: DataFrame, sheet: Sheet) -> DataFrame:
         "array_size(cells) AS cell_count",
         *[f"nullif(get(cells, {index}), '') AS {name}" for index, name in enumerate(sheet.cells)],
     )
-    lands, is_rejected = (F.expr(f"line_number > 1 AND reason {test}") for test in ("IS NULL", "IS NOT NULL"))
+    lands = F.isnull("reason")
     kept = {name: F.when(lands, F.col(name)) for name in sheet.cells}
-    return _typed_with_reason(texts, sheet).withColumns({**kept, "line": F.when(is_rejected, F.col("line"))})
+    return _typed_with_reason(texts, sheet).withColumns({**kept, "line": F.when(~lands, F.col("line"))})
 
 
 def _typed_with_reason(texts: DataFrame, sheet: Sheet) -> DataFrame:

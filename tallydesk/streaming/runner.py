@@ -1,9 +1,11 @@
 """Running a stream into a store, with every batch taking effect exactly once.
 
 Spark may deliver a batch again after a stop. The batch's number is committed together with the tables that
-it changed, so a repeat is recognized and changes nothing.
+it changed, so a repeat is recognized and changes nothing. Numbers mean something only within one checkpoint,
+so the id that Spark keeps there is committed too.
 """
 
+import json
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -16,12 +18,17 @@ from tallydesk.storage.store import Store, Transaction
 
 BatchWriter = Callable[[Transaction, DataFrame], None]
 
-_LAST_BATCH = "last_batch"
+_LAST_BATCH, _QUERY_ID = "last_batch", "query_id"
+_CHECKPOINT = "_checkpoint"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _starting = threading.Lock()
 
 
+class CheckpointMismatchError(RuntimeError):
+    """A store was written by a stream whose checkpoint is lost or replaced, so its progress is unknown."""
+
+
 class LiveTable(ABC):
     """A result that a stream keeps up to date in the store at `location`.
 
@@ -44,19 +51,38 @@ def start_stream(
     With an interval such as `every="1 minute"` the query runs until it is stopped. Without one it ends when
     it has caught up with the data that was there at its start.
     """
+    if _LAST_BATCH in store.notes and store.notes.get(_QUERY_ID, "") != _query_id(store):
+        raise CheckpointMismatchError(f"restore {store.folder.locate(_CHECKPOINT)}, or start again in a new store")
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         if number <= store.notes.get(_LAST_BATCH, -1):
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction(**{_LAST_BATCH: number}) as transaction:
+        with store.transaction(**{_LAST_BATCH: number, _QUERY_ID: _query_id(store)}) as transaction:
             write_batch(transaction, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(commit_batch)
     with _starting, session_settings(store.spark, _state_settings(store.spark)):
-        return writer.start(checkpointLocation=store.folder.locate("_checkpoint"))
+        return writer.start(checkpointLocation=store.folder.locate(_CHECKPOINT))
+
+
+def batch_files(transaction: Transaction) -> DataFrame:
+    """The `path` of every file in the batch that is being written, even of one without a byte and so without rows.
+
+    This is the listing that Spark logs for a stream over one folder. Every few batches it includes all earlier ones.
+    """
+    number = transaction.notes[_LAST_BATCH]
+    entry = f"{_CHECKPOINT}/sources/0/{number}"
+    log = transaction.folder.locate(entry if transaction.folder.exists(entry) else f"{entry}.compact")
+    listed = transaction.spark.read.schema("path string, batchId long").json(log)
+    return listed.where(f"batchId = {number}").select("path")
+
+
+def _query_id(store: Store) -> str | None:
+    metadata = f"{_CHECKPOINT}/metadata"
+    return json.loads(store.folder.read_text(metadata))["id"] if store.folder.exists(metadata) else None
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallydesk.plans.ingest import ExportIngest
+from tallydesk.session import session_settings
 from tallydesk.sources.schemas import AGENTS, TICKETS
 from tests.compare import assert_same_rows
 from tests.stops import MOMENTS, stopped
@@ -96,11 +97,34 @@ def test_a_rerun_lands_only_new_exports(ingest, drop):
     assert_same_rows(job.landed_files(), [(1, "agents", 1, 0), (2, "agents", 1, 0), (3, "agents", 0, 0)])
 
 
-def test_files_that_are_not_named_like_exports_are_ignored(ingest, drop):
-    (drop / "notes.txt").write_text("header\n9,x,,,")
-    drop_agents(drop, 1, HEADER, "9,x,,,", made_at="20261399T000000")
-    drop_agents(drop, 10**30, HEADER, "9,x,,,")
-    assert ingest().landed_files().isEmpty()
+def skipped_names(job: ExportIngest) -> list[tuple[str, str]]:
+    return [(path.split("/drop/")[1], reason) for path, reason in job.skipped_files().collect()]
+
+
+def test_every_file_is_landed_or_skipped_with_a_reason(ingest, drop):
+    misnamed = ["tickets.csv", "Agents_3_20260101T060000.csv", "agents_1_20261399T000000.csv"]
+    misnamed.append(f"agents_{10**30}_20260101T060000.csv")
+    for name in [*misnamed, "tickets_2_20260101T060000.csv"]:
+        (drop / name).write_text("header\n9,x,,,")
+    (drop / "empty.txt").touch()
+    drop_agents(drop, 1)
+    job = ingest(sheets=[AGENTS])
+    assert_same_rows(job.landed_files(), [(1, "agents", 0, 0)])
+    reasons = [(name, "not named like an export") for name in [*misnamed, "empty.txt"]]
+    assert_same_rows(skipped_names(job), [*reasons, ("tickets_2_20260101T060000.csv", "not a sheet of this job")])
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_an_export_that_is_delivered_again_lands_once(spark, tmp_path, drop, files_per_batch):
+    for folder in ("a copy", "b%20copy", "c"):
+        (drop / folder).mkdir()
+        drop_agents(drop / folder, 1, HEADER, "1,a.b@example.com,,,", "broken")
+    job = ExportIngest(spark, str(tmp_path / "raw"))
+    with session_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        job.run(str(drop), files_per_batch)
+    assert (job.landed(AGENTS).count(), job.rejected_lines().count()) == (1, 1)
+    assert_same_rows(job.landed_files(), [(1, "agents", 1, 1)])
+    assert [reason for _, reason in skipped_names(job)] == ["export already landed"] * 2
 
 
 @pytest.mark.parametrize("moment", MOMENTS)
