@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.columns import totals
+from tallydesk.functions.columns import lookup, totals
 from tallydesk.functions.frames import evaluate_once, stack
 from tallydesk.operators.staging import TICKET_COLUMNS
 from tallydesk.vocabulary import STANDARD_THRESHOLDS, Thresholds
@@ -22,7 +22,7 @@ WEIGHT = "_weight"
 _MEASURES = {
     "ticket_count": "1",
     "resolved": "if(resolution_days IS NOT NULL, 1, 0)",
-    "within_sla": "if(resolution_days <= {sla_target_days}, 1, 0)",
+    "within_sla": "if(resolution_days <= sla_target_days, 1, 0)",
     "within_7_days": "if(resolution_days <= {first_week_days}, 1, 0)",
     "responses": "if(satisfaction_rate IS NOT NULL, 1, 0)",
     "csat_points_sum": "coalesce(satisfaction_rate, 0)",
@@ -51,7 +51,7 @@ def tally_staged(tickets: DataFrame, *keys: str, thresholds: Thresholds = STANDA
     """Count staged tickets by staged columns, `month_start` (of the opening) or `is_resolved`.
 
     Each row counts once, or `_weight` times if the tickets have such a column. The result also records the
-    `sla_target_days` that it was counted against.
+    `sla_target_days` that it was counted against, and is split by them if they depend on the severity.
     """
     times = f" * {WEIGHT}" if WEIGHT in tickets.columns else ""
     measures = [
@@ -59,7 +59,11 @@ def tally_staged(tickets: DataFrame, *keys: str, thresholds: Thresholds = STANDA
         for name, amount in _MEASURES.items()
     ]
     groups = [F.expr(f"{_DERIVED_KEYS[key]} AS {key}") if key in _DERIVED_KEYS else key for key in keys]
-    return tickets.groupBy(*groups).agg(F.lit(thresholds.sla_target_days).alias("sla_target_days"), *measures)
+    usual = F.lit(thresholds.sla_target_days).alias("sla_target_days")
+    if not thresholds.sla_days_by_severity:
+        return tickets.withColumn("sla_target_days", usual).groupBy(*groups).agg(usual, *measures)
+    target = F.coalesce(lookup("severity_level", thresholds.sla_days_by_severity), usual)
+    return tickets.withColumn("sla_target_days", target).groupBy(*groups, "sla_target_days").agg(*measures)
 
 
 def tally(raw_tickets: DataFrame, *keys: str, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
@@ -68,7 +72,8 @@ def tally(raw_tickets: DataFrame, *keys: str, thresholds: Thresholds = STANDARD_
     Dates, priorities and severities repeat heavily, so rows are counted by their raw text, and only the
     distinct combinations are parsed. Several rows may then have the same keys; `roll_up` merges them.
     """
-    numbers = {name: F.expr(TICKET_COLUMNS[name]) for name in ("satisfaction_rate", "resolution_days")}
+    measured = ("satisfaction_rate", "resolution_days", "severity_level")
+    numbers = {name: F.expr(TICKET_COLUMNS[name]) for name in measured}
     counts = tally_staged(raw_tickets.withColumns(numbers), *_raw_keys(keys), thresholds=thresholds)
     return _parse_keys(counts, keys)
 

@@ -25,7 +25,6 @@ _ACCEPTED = {
     "priority_code": _texts(sorted(vocabulary.PRIORITY_CODES.values())),
     "priority_tier": _texts(vocabulary.PRIORITY_TIERS.values()),
     "is_resolved": ("true", "false"),
-    "sla_target_days": _texts([vocabulary.SLA_TARGET_DAYS]),
 }
 
 _PERCENTILES = ("median_resolution_days", "p75_resolution_days", "p95_resolution_days")
@@ -93,23 +92,25 @@ _PARTICULAR = (
 )
 
 
-def standard_rules() -> list[Rule]:
-    """The desk's 111 assertions. An unknown agent only warns; everything else fails."""
+def standard_rules(thresholds: vocabulary.Thresholds = vocabulary.STANDARD_THRESHOLDS) -> list[Rule]:
+    """The desk's 111 assertions, for models built against `thresholds`. An unknown agent only warns; all else fails."""
+    targets = sorted({thresholds.sla_target_days, *thresholds.sla_days_by_severity.values()})
+    declared = [*_PARTICULAR, *_conventional(_ACCEPTED | {"sla_target_days": _texts(targets)})]
     return [
         Rule(rule_id, model, kind, columns, arguments, warn_only=kind == "relationship")
-        for rule_id, (model, kind, columns, arguments) in enumerate([*_PARTICULAR, *_conventional()], start=1)
+        for rule_id, (model, kind, columns, arguments) in enumerate(declared, start=1)
     ]
 
 
-def _conventional() -> Iterator[tuple]:
+def _conventional(accepted: dict[str, tuple[str, ...]]) -> Iterator[tuple]:
     for name, table in TABLES.items():
         if table.control_column:
             yield name, "grain" if len(table.grain) > 1 else "unique", table.grain, ()
         for column in table.columns:
             if column not in _OPTIONAL.get(name, ()):
                 yield name, "not_null", (column,), ()
-            if column in _ACCEPTED:
-                yield name, "accepted_values", (column,), _ACCEPTED[column]
+            if column in accepted:
+                yield name, "accepted_values", (column,), accepted[column]
             if column in _NON_NEGATIVE:
                 yield name, "non_negative", (column,), ()
             if column in _DENOMINATORS:

@@ -1,7 +1,7 @@
 """The desk's business definitions: standard cell values, their display forms and the KPI thresholds."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 ISSUE_TYPES = ("IT Request", "IT Error")
 REQUEST_CATEGORIES = ("System", "Hardware", "Login Access", "Software")
@@ -29,12 +29,16 @@ FIRST_WEEK_DAYS = 7
 
 @dataclass(frozen=True)
 class Thresholds:
-    """Inclusive limits that sort tickets into the KPI counts. Days are calendar days."""
+    """Inclusive limits that sort tickets into the KPI counts. Days are calendar days.
+
+    `sla_days_by_severity` gives some severity levels a target of their own; all others have `sla_target_days`.
+    """
 
     sla_target_days: int = SLA_TARGET_DAYS
     first_week_days: int = FIRST_WEEK_DAYS
     promoter_min_rating: int = 4
     detractor_max_rating: int = 2
+    sla_days_by_severity: Mapping[int, int] = field(default_factory=dict, hash=False)
 
 
 STANDARD_THRESHOLDS = Thresholds()
