@@ -1,40 +1,30 @@
 """Joins for a very large side whose keys may be hot."""
 
-from typing import Literal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.frames import stack
 from tallydesk.session import fits_in_broadcast
 
-# 64-bit words in the filter. This is 32 MB of bits, and lets 2% of other rows pass at 20 million keys.
+# The most 64-bit words in the filter. They are broadcast as a hash table, which then takes about 160 MB. It lets 2% of
+# other rows pass at 20 million keys, and most of them beyond 200 million.
 FILTER_WORDS = 2**22
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs in `keys`."""
-    return join_few(rows, keys.select(key), key, "left_semi")
-
-
-def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` is null or does not occur in `keys`."""
-    return join_few(rows, keys.select(key), key, "left_anti")
+    """The rows whose `key` occurs in `keys`, in one scan of `rows` and without shuffling most of the others.
 
+    Keys below the session's broadcast threshold are simply broadcast by Spark. Beyond it, they are condensed into
+    a Bloom filter of bounded size, and only the rows that pass go through the exact join.
+    """
+    wanted = keys.select(key)
+    is_sifted = not fits_in_broadcast(wanted) and rows.schema[key].dataType == keys.schema[key].dataType
+    found = join_summary(_sifted(rows, wanted, key) if is_sifted else rows, wanted, key, "left_semi")
+    return found.select(*[f"`{name}`" for name in rows.columns])
 
-def join_few(rows: DataFrame, few: DataFrame, key: str, how: Literal["left", "left_semi", "left_anti"]) -> DataFrame:
-    """`rows.join(few, key, how)` when most rows have no match, without shuffling those rows.
 
-    A side below the session's broadcast threshold is simply broadcast by Spark. Beyond it, its keys are
-    condensed into a Bloom filter of fixed size, and only the rows that pass go through the exact join. The
-    more keys there are, the more rows pass by chance, but the result is always exact.
-    """
-    columns = [f"`{name}`" for name in rows.columns + (few.drop(key).columns if how == "left" else [])]
-    if fits_in_broadcast(few) or rows.schema[key].dataType != few.schema[key].dataType:
-        return rows.join(few, key, how).select(*columns)
-    probed = _probed(rows, few, key)
-    joined = join_summary(probed.where("_passes"), few, key, how)
-    return (joined if how == "left_semi" else stack([joined, probed.where("NOT _passes")])).select(*columns)
+def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is null or does not occur in `keys`, in one scan of `rows`."""
+    return join_summary(rows, keys.select(key), key, "left_anti").select(*[f"`{name}`" for name in rows.columns])
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -46,13 +36,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(summary if fits_in_broadcast(summary) else summary.hint("rebalance"), key, how)
 
 
-def _probed(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """`rows` with `_passes`, which is false only if their key is certainly not among `keys`."""
+def _sifted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """`rows` less most of those whose key is not among `keys`."""
     digest = f"xxhash64(`{key}`)"
     slot = {
         "_word": F.expr(f"pmod({digest}, {FILTER_WORDS})"),
         "_bits": F.expr(f"shiftleft(1L, int({digest} >>> 58)) | shiftleft(1L, int({digest} >>> 52) & 63)"),
     }
     words = keys.withColumns(slot).groupBy("_word").agg(F.bit_or("_bits").alias("_set_bits"))
-    passes = F.expr(f"`{key}` IS NOT NULL AND (_set_bits & _bits) <=> _bits")
-    return rows.withColumns(slot).join(F.broadcast(words), "_word", "left").withColumn("_passes", passes)
+    # Catalyst would move the exact join below an inner one, so this is an outer join with a null-safe test.
+    probed = rows.withColumns(slot).join(F.broadcast(words), "_word", "left")
+    return probed.where(f"`{key}` IS NOT NULL AND (_set_bits & _bits) <=> _bits")

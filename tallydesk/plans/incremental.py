@@ -4,46 +4,57 @@ Each job stores the tallies behind its marts. A run tallies only the rows that l
 tables, adds that to the stored tallies, and derives the marts from the sums.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.columns import totals
 from tallydesk.functions.frames import stack
 from tallydesk.operators import marts
 from tallydesk.operators.dimensions import SEVERITY_KEYS
-from tallydesk.operators.joins import join_few, rows_with_keys, rows_without_keys
+from tallydesk.operators.joins import join_summary, rows_with_keys
 from tallydesk.operators.staging import clean_agents, with_staged_tickets
 from tallydesk.operators.tallies import add_up, tally
 from tallydesk.operators.throughput import CLOSURE_KEYS, agent_throughput, weekly_closures
 from tallydesk.operators.weeks import CALENDAR_KEYS, week_calendar
 from tallydesk.plans.derive import SHARED_TALLIES, additive_tables
 from tallydesk.plans.sync import SheetSync
-from tallydesk.session import in_parallel, task_count
+from tallydesk.session import estimated_bytes, in_parallel, task_count
 from tallydesk.sources.schemas import AGENTS, SHEETS, TICKETS
 from tallydesk.storage.store import Transaction
+from tallydesk.vocabulary import STANDARD_THRESHOLDS, Thresholds
 
 _MONTHLY_MARTS = ("sla_compliance", "first_week_resolution")
 _MONTH_LABEL = "coalesce(string(month_start), 'undated')"
+_YEAR_LABEL = "string(year(week_start))"
+
+# The first and the last Monday of a calendar, in days since 1970; nothing if it is empty.
+Span = list[int]
 
 
 class AdditiveMarts(SheetSync):
     """Both dimensions, `ticket_mix`, `csat_by_category`, `sla_compliance` and `first_week_resolution`.
 
-    The last two are stored by month, and a run rewrites only the months that its changes affect.
+    The last two are stored by month, and a run rewrites only the months that its changes affect. The stored
+    counts hold only for the `thresholds` of the first run, so a store refuses any others.
     """
 
     needed_cells = TICKETS.cells.keys() - {"agent_id", "employee_id"}
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, [TICKETS])
+    def __init__(self, spark: SparkSession, location: str, thresholds: Thresholds = STANDARD_THRESHOLDS, **options):
+        super().__init__(spark, location, [TICKETS], **options)
+        self._thresholds, self._definition = thresholds, json.dumps(vars(thresholds), sort_keys=True)
+        if self.store.notes.get("thresholds", self._definition) != self._definition:
+            raise ValueError(f"{location} was counted against other thresholds: {self.store.notes['thresholds']}")
 
     def derive(self, transaction: Transaction, moved: Mapping[str, DataFrame]) -> None:
+        transaction.notes["thresholds"] = self._definition
         tallies = transaction.replace_all(
             {
-                name: updated_tally(transaction, name, moved[TICKETS.name], keys)
+                name: updated_tally(transaction, name, moved[TICKETS.name], keys, self._thresholds)
                 for name, keys in SHARED_TALLIES.items()
             }
         )
@@ -88,8 +99,8 @@ class ResolutionTimeMart(SheetSync):
 
     needed_cells = ("issue_type", "request_category", "resolution_time_days_")
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, [TICKETS])
+    def __init__(self, spark: SparkSession, location: str, **options):
+        super().__init__(spark, location, [TICKETS], **options)
 
     def derive(self, transaction: Transaction, moved: Mapping[str, DataFrame]) -> None:
         durations = updated_tally(transaction, "duration_tally", moved[TICKETS.name], marts.DURATION_KEYS)
@@ -100,65 +111,119 @@ class ResolutionTimeMart(SheetSync):
 class ThroughputMart(SheetSync):
     """`agent_throughput`, from the feeds of both sheets.
 
-    The dense grid is about as long as the ticket table, so it is laid out anew only when the calendar changes,
-    which is about once a week. In between, a run stores just the corrections to single cells and the rows of
-    the agents who changed, and `read` applies them. Closures are also kept for agents who are not known yet, so
-    that a late entry in the agent sheet brings its past closures along.
+    The dense grid is about as long as the ticket table, so a run only adds to it: the rows of new weeks, a patch with
+    the rows of the agents who changed, and corrections to single cells. `read` puts them together. Weeks that leave
+    the calendar are cut out of their years. Only when patch and corrections reach `lay_out_at_share` of the grid's size
+    is it laid out anew. Closures are also kept for agents who are not known yet, so that a late entry in the agent
+    sheet brings its past closures along.
     """
 
     needed_cells = ("agent_id", "date", "resolution_time_days_", "email")
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, SHEETS)
+    def __init__(self, spark: SparkSession, location: str, lay_out_at_share: float = 1.0, **options):
+        super().__init__(spark, location, SHEETS, **options)
+        self._lay_out_at_share = lay_out_at_share
 
     def read(self, name: str) -> DataFrame:
         """A table as it stands; `agent_throughput` is the grid with its patch and corrections applied."""
         if name != "agent_throughput":
             return super().read(name)
         stored = self.store.read
-        grid = rows_without_keys(stored("grid"), stored("changed_agents"), "agent_id").union(stored("grid_patch"))
+        changes = stored("changed_agents").groupBy("agent_id").agg(F.max("run").alias("changed_in"))
+        dated = join_summary(stored("grid").union(stored("grid_patch")), changes, "agent_id", "left")
         cell = F.struct(*CLOSURE_KEYS).alias("cell")
+        current = dated.where("run >= coalesce(changed_in, run)").select("*", cell)
         corrections = stored("corrections").groupBy(cell).agg(F.sum("tickets_resolved").alias("correction"))
-        return join_few(grid.select("*", cell), corrections, "cell", "left").selectExpr(
+        return join_summary(current, corrections, "cell", "left").selectExpr(
             "agent_id", "agent_name", "week_start", "tickets_resolved + coalesce(correction, 0) AS tickets_resolved"
         )
 
     def derive(self, transaction: Transaction, moved: Mapping[str, DataFrame]) -> None:
-        tickets = moved[TICKETS.name]
+        tickets, is_first = moved[TICKETS.name], "grid" not in transaction
+        counts = weekly_closures(with_staged_tickets(tickets)).where("tickets_resolved != 0")
+        span, _ = in_parallel(
+            transaction.spark,
+            [
+                partial(self._update_calendar, transaction, tickets),
+                partial(transaction.append, "closures" if is_first else "corrections", counts),
+            ],
+        )
+        if is_first:
+            self._lay_out(transaction)
+        elif self._is_cluttered(transaction):
+            summed = stack(map(transaction.read, ("closures", "corrections"))).groupBy(*CLOSURE_KEYS)
+            transaction.replace("closures", summed.agg(*totals("tickets_resolved")).where("tickets_resolved != 0"))
+            self._lay_out(transaction)
+        else:
+            self._extend(transaction, transaction.notes["calendar"], span, moved[AGENTS.name])
+        transaction.notes["calendar"] = span
+
+    def _update_calendar(self, transaction: Transaction, tickets: DataFrame) -> Span:
         days = updated_tally(transaction, "calendar_tally", tickets, CALENDAR_KEYS)
         calendar = transaction.replace("week_calendar", week_calendar(transaction.replace("calendar_tally", days)))
-        span = calendar.selectExpr("concat_ws(' to ', min(week_start), max(week_start))").first()[0]
-        corrections = weekly_closures(with_staged_tickets(tickets))
-        if span == transaction.notes.get("calendar"):
-            self._patch_grid(transaction, corrections, moved[AGENTS.name])
-        else:
-            self._lay_out_grid(transaction, corrections)
-            transaction.notes["calendar"] = span
-
-    def _lay_out_grid(self, transaction: Transaction, corrections: DataFrame) -> None:
-        earlier = [transaction.read(table) for table in ("closures", "corrections") if table in transaction]
-        summed = stack([*earlier, corrections]).groupBy(*CLOSURE_KEYS).agg(*totals("tickets_resolved"))
-        closures = transaction.replace("closures", summed.where("tickets_resolved != 0"))
-        grid = agent_throughput(closures, self._agents(transaction), transaction.read("week_calendar"))
-        transaction.replace("grid", grid)
-        transaction.clear("grid_patch", grid.schema)
-        transaction.clear("corrections", corrections.schema)
-        transaction.clear("changed_agents", grid.select("agent_id").schema)
-
-    def _patch_grid(self, transaction: Transaction, corrections: DataFrame, moved_agents: DataFrame) -> None:
-        """Like the grid, the patch holds the closures as of the last layout, so corrections apply to both."""
-        transaction.append("corrections", corrections.where("tickets_resolved != 0"))
-        ids = transaction.read("changed_agents").union(moved_agents.select("agent_id")).distinct()
-        changed = transaction.replace("changed_agents", ids)
-        closures = rows_with_keys(transaction.read("closures"), changed, "agent_id")
-        agents = rows_with_keys(self._agents(transaction), changed, "agent_id")
-        transaction.replace("grid_patch", agent_throughput(closures, agents, transaction.read("week_calendar")))
+        ends = calendar.selectExpr("unix_date(min(week_start))", "unix_date(max(week_start))").first()
+        return [day for day in ends if day is not None]
+
+    def _is_cluttered(self, transaction: Transaction) -> bool:
+        grid, *additions = (estimated_bytes(transaction.read(table)) for table in ("grid", "grid_patch", "corrections"))
+        return sum(additions) >= self._lay_out_at_share * grid
+
+    def _lay_out(self, transaction: Transaction) -> None:
+        grid = self._cells(transaction, transaction.read("closures"), self._agents(transaction), F.lit(True))
+        for table in ("grid", "grid_patch"):
+            transaction.clear(table, grid.schema)
+        transaction.append_partitions("grid", grid, F.expr(_YEAR_LABEL))
+        transaction.clear("corrections", transaction.schema("closures"))
+        transaction.clear("changed_agents", grid.select("agent_id", "run").schema)
+
+    def _extend(self, transaction: Transaction, before: Span, span: Span, moved_agents: DataFrame) -> None:
+        """Like the grid, all added rows hold the closures as of the last layout, so corrections apply to both."""
+        if not _covers(span, before):
+            self._cut_weeks(transaction, _is_within(span))
+        closures, agents, writes = transaction.read("closures"), self._agents(transaction), []
+        if not _covers(before, span):
+            new_weeks = self._cells(transaction, closures, agents, ~_is_within(before))
+            writes.append(partial(transaction.append_partitions, "grid", new_weeks, F.expr(_YEAR_LABEL)))
+        if len(moved_agents.inputFiles()):
+            changed = moved_agents.select("agent_id", "run").distinct()
+            theirs = [rows_with_keys(rows, moved_agents, "agent_id") for rows in (closures, agents)]
+            patch = self._cells(transaction, *theirs, _is_within(before))
+            writes.append(partial(transaction.append, "grid_patch", patch))
+            writes.append(partial(transaction.append, "changed_agents", changed))
+        in_parallel(transaction.spark, writes)
+
+    def _cut_weeks(self, transaction: Transaction, stays: Column) -> None:
+        # Four-digit years bound their number.
+        gone = self.store.read("week_calendar").where(~stays).selectExpr(_YEAR_LABEL).distinct()
+        years = [year for (year,) in gone.collect()]
+        transaction.replace_partitions("grid", transaction.read("grid", years).where(stays), F.expr(_YEAR_LABEL), years)
+        if transaction.parts("grid_patch"):
+            transaction.replace("grid_patch", transaction.read("grid_patch").where(stays))
+
+    def _cells(self, transaction: Transaction, closures: DataFrame, agents: DataFrame, weeks: Column) -> DataFrame:
+        """The dense rows of `agents` in those weeks of the calendar that meet a condition, marked with this run."""
+        cells = agent_throughput(closures.where(weeks), agents, transaction.read("week_calendar").where(weeks))
+        return cells.where(weeks).withColumn("run", F.lit(transaction.version).cast("bigint"))
 
     def _agents(self, transaction: Transaction) -> DataFrame:
         return clean_agents(self.tables[AGENTS.name].read(transaction))
 
 
-def updated_tally(transaction: Transaction, table: str, moved: DataFrame, keys: Sequence[str]) -> DataFrame:
+def updated_tally(
+    transaction: Transaction,
+    table: str,
+    moved: DataFrame,
+    keys: Sequence[str],
+    thresholds: Thresholds = STANDARD_THRESHOLDS,
+) -> DataFrame:
     """The stored tally, if there is one yet, plus that of the weighted raw tickets in `moved`."""
     earlier = [transaction.read(table)] if table in transaction else []
-    return add_up([*earlier, tally(moved, *keys)], *keys)
+    return add_up([*earlier, tally(moved, *keys, thresholds=thresholds)], *keys)
+
+
+def _covers(outer: Span, inner: Span) -> bool:
+    return not inner or (bool(outer) and outer[0] <= inner[0] and inner[1] <= outer[1])
+
+
+def _is_within(span: Span) -> Column:
+    return F.col("week_start").between(*[F.date_from_unix_date(F.lit(day)) for day in span]) if span else F.lit(False)

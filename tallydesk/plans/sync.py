@@ -1,8 +1,9 @@
 """Keeping stored raw tables in step with their sheets.
 
-A run does not rewrite the raw table. It appends those of its changes that are the newest of their id, and
-readers apply them to the stored rows. Only when these pending changes have grown large are they folded in for
-good. Each run also stores exactly which rows left and entered the table, which serves as its audit trail and
+The rows, their pending changes and the position of each id's last change are all partitioned by ranges of ids, and a
+run reads only the ranges that its changes touch. It appends those of its changes that are the newest of their id, and
+readers apply them to the stored rows. Only when the pending changes of these ranges have grown large are they folded
+in for good. Each run also stores exactly which rows left and entered the table, which serves as its audit trail and
 feeds the incremental marts.
 """
 
@@ -10,9 +11,10 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallydesk.functions.columns import total
 from tallydesk.functions.frames import blanked, stack
@@ -21,52 +23,52 @@ from tallydesk.operators.joins import rows_with_keys
 from tallydesk.operators.tallies import WEIGHT
 from tallydesk.session import estimated_bytes, in_parallel
 from tallydesk.sources.schemas import INT, LONG, Sheet, schema_of
+from tallydesk.storage.ranges import FIRST_RANGE, FOLDERS_PER_RANGE, KEYS_PER_RANGE, KeyRanges
 from tallydesk.storage.store import Snapshot, Store, Transaction
 from tallydesk.streaming.runner import start_stream
 
-# Folding at a share of the table's size keeps its cost in proportion to the changes, however often a job runs.
+# Folding at a share of the ranges' size keeps its cost in proportion to the changes, however often a job runs.
 FOLD_AT_SHARE = 0.25
 
+_WITHOUT_ID = "without-id"
 _RUN_LOG = schema_of(run=LONG, rows_inserted=LONG, rows_replaced=LONG, rows_deleted=LONG)
 
 
 @dataclass(frozen=True)
 class SyncedTable:
-    """One sheet's raw table in a store. Pending changes are folded in at `fold_at_share` of its size."""
+    """One sheet's raw table in a store. Pending changes are folded in at `fold_at_share` of their ranges' size."""
 
     sheet: Sheet
     fold_at_share: float
+    keys_per_range: int
 
     def seed(self, transaction: Transaction, rows: DataFrame) -> None:
         """Start the table from the rows that were loaded before the change feed began."""
-        changes = self.sheet.change_schema
-        transaction.replace(self.sheet.name, rows.select(*self.sheet.raw_schema.names))
+        changes, new = self.sheet.change_schema, self._ranges.starting_in(rows)
+        label = self._ranges.label(transaction, new)
+        self._replace_rows(transaction, rows.select(*self.sheet.raw_schema.names), label, [FIRST_RANGE], bool(new))
         transaction.clear(self._table("pending"), changes)
+        transaction.clear(self._table("positions"), StructType([changes[name] for name in self._position]))
         transaction.clear(self._table("quarantine"), changes)
         transaction.clear(self._table("history"), self.sheet.raw_schema.add(WEIGHT, INT).add("run", LONG))
         transaction.clear(self._table("runs"), _RUN_LOG)
 
     def merge(self, transaction: Transaction, changes: DataFrame) -> DataFrame:
-        """Take in changes, and return the rows that left (weight -1) and entered (+1) as a result."""
-        key = self.sheet.key
-        changes = changes.select(*self.sheet.change_schema.names)
-        stored = self._rows_and_pending(transaction)
-        # Once stored, the changes have a known size, from which the lookups choose their strategy.
-        received, _ = in_parallel(
-            transaction.spark,
-            [
-                partial(transaction.replace, self._table("received"), last_changes(changes, key)),
-                partial(transaction.append, self._table("quarantine"), changes.where(F.isnull(key))),
-            ],
-        )
-        newer = newer_than(received, self._known_changes(transaction), key)
-        effective = transaction.append(self._table("pending"), newer)
+        """Take in changes, and return the stored rows that left (weight -1) and entered (+1) as a result."""
+        key, label = self.sheet.key, self._ranges.label(transaction)
+        nothing = transaction.read(self._table("history"), [])
+        received, touched = self._receive(transaction, changes.select(*self.sheet.change_schema.names), label)
+        if not touched:
+            return nothing
+        stored = self._rows_and_pending(transaction, touched)
+        newer = newer_than(received, self._known_changes(transaction, touched), key)
+        effective, changed = transaction.append_partitions(self._table("pending"), newer, label, len(touched) > 1)
+        if not changed:
+            return nothing
         displaced = apply_changes(*[rows_with_keys(table, effective, key) for table in stored], key)
         run = F.lit(transaction.version).cast("bigint")
         moved = transaction.append(self._table("history"), weighted_rows(displaced, effective).withColumn("run", run))
-        rows_size, pending_size = map(estimated_bytes, self._rows_and_pending(transaction))
-        if pending_size >= self.fold_at_share * rows_size:
-            self.fold(transaction)
+        self.fold(transaction, self._due(transaction, changed))
         return moved
 
     def log_run(self, transaction: Transaction, moved: DataFrame) -> None:
@@ -82,16 +84,26 @@ class SyncedTable:
         )
         transaction.append(self._table("runs"), counts.toDF(*_RUN_LOG.names))
 
-    def fold(self, transaction: Transaction) -> None:
-        """Rewrite the raw table with all pending changes applied.
+    def fold(self, transaction: Transaction, ranges: Collection[str] | None = None) -> None:
+        """Rewrite `ranges`, by default all that have pending changes, with these applied. One that grew is split.
 
         The position of each id's last change is kept, so that an older change still cannot undo it.
         """
-        if not transaction.parts(self._table("pending")):
+        ranges = transaction.partitions(self._table("pending")) if ranges is None else ranges
+        if not ranges:
             return
-        rows, positions = self.read(transaction), last_changes(self._known_changes(transaction), self.sheet.key)
-        transaction.replace_all({self.sheet.name: rows, self._table("positions"): positions})
-        transaction.clear(self._table("pending"), self.sheet.change_schema)
+        rows, pending = self._rows_and_pending(transaction, ranges)
+        positions = last_changes(self._known_changes(transaction, ranges), self.sheet.key)
+        new = self._ranges.starting_in(pending)
+        layout = (self._ranges.label(transaction, new), ranges, len(new.union(ranges)) > 1)
+        in_parallel(
+            transaction.spark,
+            [
+                partial(self._replace_rows, transaction, apply_changes(rows, pending, self.sheet.key), *layout),
+                partial(transaction.replace_partitions, self._table("positions"), positions, *layout),
+            ],
+        )
+        transaction.drop_partitions(self._table("pending"), ranges)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The raw table as it stands."""
@@ -105,12 +117,47 @@ class SyncedTable:
         """Per run, the numbers of rows that it inserted, replaced and deleted."""
         return snapshot.read(self._table("runs"))
 
-    def _rows_and_pending(self, snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
-        return snapshot.read(self.sheet.name), snapshot.read(self._table("pending"))
+    @property
+    def _ranges(self) -> KeyRanges:
+        tables = (self.sheet.name, self._table("pending"), self._table("positions"))
+        return KeyRanges(self.sheet.key, tables, self.keys_per_range)
 
-    def _known_changes(self, snapshot: Snapshot) -> DataFrame:
-        tables = [table for table in map(self._table, ("pending", "positions")) if table in snapshot]
-        return stack(snapshot.read(table).select(self.sheet.key, *CHANGE_ORDER) for table in tables)
+    @property
+    def _position(self) -> tuple[str, ...]:
+        return self.sheet.key, *CHANGE_ORDER
+
+    def _receive(self, transaction: Transaction, changes: DataFrame, label: Column) -> tuple[DataFrame, set[str]]:
+        """Store each id's last change, which tells their size and their ranges, and quarantine those without an id."""
+        table, no_id = self._table("received"), F.isnull(self.sheet.key)
+        rows = last_changes(changes, self.sheet.key).union(changes.where(no_id))
+        route, gather = F.when(no_id, _WITHOUT_ID).otherwise(label), len(self._ranges.names(transaction)) > 1
+        transaction.clear(table, changes.schema)
+        written = transaction.append_partitions(table, rows, route, gather).partitions
+        if _WITHOUT_ID in written:
+            transaction.append(self._table("quarantine"), transaction.read(table, [_WITHOUT_ID]))
+        return transaction.read(table, written - {_WITHOUT_ID}), written - {_WITHOUT_ID}
+
+    def _due(self, snapshot: Snapshot, changed: set[str]) -> set[str]:
+        """The changed ranges that it is time to fold."""
+        rows_size, pending_size = map(estimated_bytes, self._rows_and_pending(snapshot, changed))
+        folders = snapshot.partitions(self._table("pending"))
+        crowded = {name for name in changed if folders[name] >= FOLDERS_PER_RANGE}
+        return changed if pending_size >= self.fold_at_share * rows_size else crowded
+
+    def _replace_rows(
+        self, transaction: Transaction, rows: DataFrame, label: Column, stale: Collection[str], gather: bool
+    ) -> None:
+        transaction.replace_partitions(self.sheet.name, rows, label, stale, gather)
+        if not transaction.parts(self.sheet.name):
+            # One empty file gives the table a location that other readers can use.
+            transaction.replace(self.sheet.name, transaction.read(self.sheet.name), FIRST_RANGE)
+
+    def _rows_and_pending(self, snapshot: Snapshot, ranges: Collection[str] | None = None) -> list[DataFrame]:
+        return [snapshot.read(table, ranges) for table in (self.sheet.name, self._table("pending"))]
+
+    def _known_changes(self, snapshot: Snapshot, ranges: Collection[str]) -> DataFrame:
+        tables = map(self._table, ("pending", "positions"))
+        return stack(snapshot.read(table, ranges).select(*self._position) for table in tables)
 
     def _table(self, role: str) -> str:
         return f"{self.sheet.name}_{role}"
@@ -121,16 +168,23 @@ class SheetSync:
 
     DataFrames are passed by the name of their sheet, as in `job.seed(tickets=rows)`. Subclasses keep tables
     that derive from the raw ones current within the same commit. One that names its `needed_cells` stores only
-    those and the id, which makes every run's pass over the raw table cheaper.
+    those and the id. With `drop_personal_data`, birth dates are stored as null in every table.
     """
 
     needed_cells: Collection[str] | None = None
 
     def __init__(
-        self, spark: SparkSession, location: str, sheets: Sequence[Sheet], fold_at_share: float = FOLD_AT_SHARE
+        self,
+        spark: SparkSession,
+        location: str,
+        sheets: Sequence[Sheet],
+        fold_at_share: float = FOLD_AT_SHARE,
+        keys_per_range: int = KEYS_PER_RANGE,
+        drop_personal_data: bool = False,
     ):
         self.store = Store(spark, location)
-        self.tables = {sheet.name: SyncedTable(sheet, fold_at_share) for sheet in sheets}
+        self.tables = {sheet.name: SyncedTable(sheet, fold_at_share, keys_per_range) for sheet in sheets}
+        self._drop_personal_data = drop_personal_data
 
     @property
     def is_seeded(self) -> bool:
@@ -176,6 +230,8 @@ class SheetSync:
     def _needed(self, inputs: Mapping[str, DataFrame]) -> Iterator[tuple[str, DataFrame]]:
         for name, table in self.tables.items():
             needed = {table.sheet.key, *(self.needed_cells or table.sheet.cells)}
+            if self._drop_personal_data:
+                needed -= set(table.sheet.personal_cells)
             yield name, blanked(inputs[name], [cell for cell in table.sheet.cells if cell not in needed])
 
     def _merge_batch(self, transaction: Transaction, batch: DataFrame) -> None:
@@ -187,4 +243,5 @@ class SheetSync:
         merges = [partial(table.merge, transaction, changes[name]) for name, table in self.tables.items()]
         moved = dict(zip(self.tables, in_parallel(self.store.spark, merges), strict=True))
         logs = [partial(table.log_run, transaction, moved[name]) for name, table in self.tables.items()]
-        in_parallel(self.store.spark, [partial(self.derive, transaction, moved), *logs])
+        has_moved = any(len(rows.inputFiles()) for rows in moved.values())
+        in_parallel(self.store.spark, [*logs, partial(self.derive, transaction, moved)] if has_moved else logs)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydesk import vocabulary
 from tallydesk.functions.columns import first_match
-from tallydesk.operators.joins import join_few
+from tallydesk.operators.joins import join_summary
 from tallydesk.operators.staging import AGENT_COLUMNS, with_staged_tickets
 from tallydesk.quality import checks
 from tallydesk.sources.schemas import AGENTS, TICKETS
@@ -66,7 +66,7 @@ def _screen(staged: DataFrame, key: str, faults: dict[str, Column]) -> DataFrame
     repeated = materialized(checks.check_unique(staged, key))
     all_faults = {"null_id": F.isnull(key), "repeated_id": F.isnotnull("n_records"), **faults}
     outcome = first_match((fault, name) for name, fault in all_faults.items()).otherwise(KEPT)
-    return join_few(staged, repeated, key, "left").select("raw_row.*", outcome.alias("outcome"))
+    return join_summary(staged, repeated, key, "left").select("raw_row.*", outcome.alias("outcome"))
 
 
 def _with_raw_row(raw: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ could see, and nothing is ever overwritten or deleted. A store has one writer at
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +27,13 @@ _PART = "part"
 _ROUTED = "routed"
 
 
+class Gain(NamedTuple):
+    """Appended rows as stored, and the partitions that they went to."""
+
+    rows: DataFrame
+    partitions: set[str]
+
+
 class Snapshot:
     """The tables of a store, and the job's notes on its progress, at one version."""
 
@@ -38,9 +47,11 @@ class Snapshot:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows. They stay readable, unchanged, whatever is committed later."""
-        return self._read_folders(self.schema(table), self.parts(table).values())
+    def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions. They stay readable, unchanged, whatever is committed later."""
+        wanted = set(self.partitions(table) if partitions is None else partitions)
+        folders = [folder for label, folder in self.parts(table).items() if _partition(label) in wanted]
+        return self._read_folders(self.schema(table), folders)
 
     def schema(self, table: str) -> StructType:
         """The table's columns, known without opening any of its files."""
@@ -49,9 +60,13 @@ class Snapshot:
         return StructType.fromJson(self._tables[table]["schema"])
 
     def parts(self, table: str) -> dict[str, str]:
-        """The table's folders, relative to the store, by a label; that of a partition is its value."""
+        """The table's folders, relative to the store, by a label that starts with their partition."""
         return dict(self._tables[table]["parts"]) if table in self else {}
 
+    def partitions(self, table: str) -> Counter[str]:
+        """The table's partitions, each with its number of folders."""
+        return Counter(map(_partition, self.parts(table)))
+
     def location(self, table: str) -> str:
         """A path, or a pattern of paths, at which Spark finds this version of the table as plain Parquet."""
         first, *others = self.parts(table).values()
@@ -71,9 +86,9 @@ class Transaction(Snapshot):
         super().__init__(base.spark, base.folder, base.version + 1, dict(base._tables), dict(base.notes))
         self._committed = base._tables
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition: str = "all") -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._define(table, rows.schema, {"all": self._write(table, rows)})
+        self._define(table, rows.schema, {partition: self._write(table, rows)})
         return self.read(table)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -81,13 +96,26 @@ class Transaction(Snapshot):
         writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
         return dict(zip(tables, in_parallel(self.spark, writes), strict=True))
 
-    def replace_partitions(self, table: str, rows: DataFrame, label: Column, stale: Sequence[str]) -> None:
-        """Replace the `stale` partitions by `rows`, each of which has a stale `label`. Others keep their files."""
-        dropped = set(stale)
-        parts = {name: folder for name, folder in self.parts(table).items() if name not in dropped}
-        if stale:
-            parts |= self._write_partitioned(table, rows.withColumn(_PART, label))
-        self._define(table, rows.schema, parts)
+    def replace_partitions(
+        self, table: str, rows: DataFrame, label: Column, stale: Collection[str], gather: bool = False
+    ) -> None:
+        """Replace the `stale` partitions by `rows`, whose `label` is stale or new. Others keep their files.
+
+        With `gather`, the rows are first shuffled by partition, so that not every task writes a file to each.
+        """
+        written = self._write_partitioned(table, rows.withColumn(_PART, label), gather) if stale else {}
+        self._define(table, rows.schema, self._parts_outside(table, stale) | written)
+
+    def drop_partitions(self, table: str, stale: Collection[str]) -> None:
+        """Take partitions out of the table."""
+        self._define(table, self.schema(table), self._parts_outside(table, stale))
+
+    def append_partitions(self, table: str, rows: DataFrame, label: Column, gather: bool = False) -> Gain:
+        """Add each row to the partition that `label` names. One that gains no rows gains no folder."""
+        written = self._write_partitioned(table, rows.withColumn(_PART, label), gather)
+        added = {f"{name}:{folder}": folder for name, folder in written.items()}
+        self._define(table, rows.schema, self.parts(table) | added)
+        return Gain(self._read_folders(rows.schema, written.values()), set(written))
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, and return them as stored."""
@@ -124,6 +152,10 @@ class Transaction(Snapshot):
             if table in self._committed:
                 self._tables[table] = self._committed[table]
 
+    def _parts_outside(self, table: str, partitions: Iterable[str]) -> dict[str, str]:
+        dropped = set(partitions)
+        return {label: folder for label, folder in self.parts(table).items() if _partition(label) not in dropped}
+
     def _attach(self, table: str, schema: StructType, folder: str, merges: int = 0) -> DataFrame:
         parts = self.parts(table) | {f"{merges}:{folder}": folder}
         alike = [label for label in parts if label.startswith(f"{merges}:")]
@@ -138,8 +170,8 @@ class Transaction(Snapshot):
         rows.write.parquet(self.folder.locate(folder), partitionBy=partition_columns or None)
         return folder
 
-    def _write_partitioned(self, parent: str, rows: DataFrame) -> dict[str, str]:
-        folder = self._write(parent, rows, _PART)
+    def _write_partitioned(self, parent: str, rows: DataFrame, gather: bool = False) -> dict[str, str]:
+        folder = self._write(parent, rows.hint("rebalance", _PART) if gather else rows, _PART)
         prefix = f"{_PART}="
         names = [name for name in self.folder.names(folder) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
@@ -184,6 +216,10 @@ class Store(Snapshot):
         ]
 
 
+def _partition(label: str) -> str:
+    return label.partition(":")[0]
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:08d}.json"
 

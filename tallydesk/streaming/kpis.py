@@ -71,8 +71,8 @@ class LiveAgentClosures(LiveTable):
 class LiveTicketMix(SheetSync):
     """The current tickets, and their counts by severity level, priority level and status."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, [TICKETS])
+    def __init__(self, spark: SparkSession, location: str, **options):
+        super().__init__(spark, location, [TICKETS], **options)
 
     def derive(self, transaction: Transaction, moved: Mapping[str, DataFrame]) -> None:
         transaction.replace("mix_tally", updated_tally(transaction, "mix_tally", moved[TICKETS.name], MIX_KEYS))

@@ -12,8 +12,10 @@ from tallydesk.session import session_settings
 from tallydesk.sources.feeds import feed_stream
 from tallydesk.sources.schemas import TICKETS
 from tallydesk.sources.tables import RawSources, load
+from tallydesk.vocabulary import Thresholds
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.desk_data import WORKED_AGENTS, WORKED_TICKETS, agent, change, deliver, frame, ticket
+from tests.spies import files_read
 from tests.stops import MOMENTS, stopped
 
 
@@ -82,7 +84,7 @@ def test_a_late_older_change_never_revives_a_deleted_id(spark, target):
 
 @pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
 def test_splitting_and_folding_do_not_change_the_result(spark, target, awkward_data, broadcast_threshold):
-    job = SheetSync(spark, target, [TICKETS], fold_at_share=0.5)
+    job = SheetSync(spark, target, [TICKETS], fold_at_share=1, keys_per_range=300)
     job.seed(tickets=load(spark, awkward_data, "tickets"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
         for changes in load(spark, awkward_data, "ticket_syncs").randomSplit([1.0] * 5, seed=3):
@@ -91,6 +93,37 @@ def test_splitting_and_folding_do_not_change_the_result(spark, target, awkward_d
     assert 1 < len(job.store.folder.names("tickets")) < 6, "some runs should fold, and some should not"
 
 
+def test_a_run_reads_and_folds_only_the_id_ranges_that_it_touches(spark, target):
+    job = SheetSync(spark, target, [TICKETS], fold_at_share=math.inf, keys_per_range=40)
+    ids = [f"T{number:04d}" for number in range(1000)]
+    job.seed(tickets=frame(spark, "tickets", map(ticket, [*ids[:800], None])))
+    seeded = job.store.partitions("tickets").keys()
+    job.apply(tickets=frame(spark, "ticket_syncs", [change(1, ticket(name)) for name in ids[400:]]))
+    job.fold()
+    assert job.store.partitions("tickets").keys() > seeded, "the range that took the new ids should be split"
+
+    def files() -> set[str]:
+        return {file for table in ("tickets", "tickets_positions") for file in job.store.read(table).inputFiles()}
+
+    before = files()
+    with files_read() as read:
+        job.apply(tickets=frame(spark, "ticket_syncs", [change(2, ticket("T0500"), deleted=True)]))
+        job.fold()
+    assert len(before) > 30 and len(read & before) == 2
+    assert before - files() == read & before
+    assert_same_rows(job.read("tickets").select("id_ticket"), [(name,) for name in [*ids, None] if name != "T0500"])
+
+
+def test_a_run_of_known_changes_leaves_all_tables_but_its_log_as_they_are(spark, target):
+    job, changes = ResolutionTimeMart(spark, target), frame(spark, "ticket_syncs", [change(1, ticket("A"))])
+    job.seed(tickets=frame(spark, "tickets", []))
+    job.apply(tickets=changes)
+    tables = ("tickets", "tickets_pending", "tickets_quarantine", "tickets_history", "resolution_time")
+    before = list(map(job.store.parts, tables))
+    job.apply(tickets=changes)
+    assert list(map(job.store.parts, tables)) == before
+
+
 @pytest.mark.parametrize("moment", MOMENTS)
 def test_a_stopped_run_loses_and_doubles_nothing(spark, target, ticket_feed, moment):
     raw = frame(spark, "tickets", WORKED_TICKETS)
@@ -132,30 +165,44 @@ def test_additive_marts_rewrite_only_the_affected_months(spark, target, ticket_f
     assert_equal_to_a_rebuild(spark, job, *others)
 
 
-@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
-def test_throughput_follows_tickets_agents_and_the_calendar(spark, target, broadcast_threshold):
-    job = ThroughputMart(spark, target)
+def test_additive_marts_follow_their_thresholds_and_refuse_others(spark, target):
+    thresholds = Thresholds(5, sla_days_by_severity={4: 0})
+    job = AdditiveMarts(spark, target, thresholds)
+    job.seed(tickets=frame(spark, "tickets", [ticket("A", resolution_time_days_=5), ticket("B")]))
+    job.apply(tickets=frame(spark, "ticket_syncs", [change(1, ticket("B", severity="4 - Urgent"))]))
+    counts = job.read("sla_compliance").select("severity", "sla_target_days", "tickets_within_sla")
+    assert_same_rows(counts, [("Normal", 5, 1), ("Urgent", 0, 0)])
+    assert AdditiveMarts(spark, target, thresholds).is_seeded
+    with pytest.raises(ValueError, match="other thresholds"):
+        AdditiveMarts(spark, target)
+
+
+@pytest.mark.parametrize(("broadcast_threshold", "lay_out_at_share"), [("10m", 0), ("-1", math.inf)])
+def test_throughput_follows_tickets_agents_and_the_calendar(spark, target, broadcast_threshold, lay_out_at_share):
+    job = ThroughputMart(spark, target, lay_out_at_share)
     agents = [*WORKED_AGENTS, agent(3, "listed.twice@example.com"), agent(None)]
     job.seed(tickets=frame(spark, "tickets", WORKED_TICKETS), agents=frame(spark, "agents", agents))
 
-    def grid_is_rewritten_by(ticket_changes, agent_changes) -> bool:
-        before = job.store.location("grid")
+    def apply(ticket_changes, agent_changes, rewritten_years=frozenset()) -> None:
+        before = job.store.parts("grid").keys()
         changes = frame(spark, "ticket_syncs", ticket_changes), frame(spark, "agent_syncs", agent_changes)
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
             job.apply(tickets=changes[0], agents=changes[1])
             assert_equal_to_a_rebuild(spark, job, "agent_throughput")
-        return job.store.location("grid") != before
+        gone = before - job.store.parts("grid").keys()
+        assert gone == {part for part in before if part[:4] in rewritten_years or not lay_out_at_share}
 
-    assert not grid_is_rewritten_by([change(1, WORKED_TICKETS[3] | {"agent_id": 1})], [])
+    apply([change(1, WORKED_TICKETS[3] | {"agent_id": 1})], [])
     roster = [
         change(1, agent(9, "late.entry@example.com")),
         change(2, agent(1, "ana.married@example.com")),
         change(3, agent(2), deleted=True),
     ]
-    assert not grid_is_rewritten_by([change(2, WORKED_TICKETS[1] | {"agent_id": 3})], roster)
+    apply([change(2, WORKED_TICKETS[1] | {"agent_id": 3})], roster)
     late_entry = job.read("agent_throughput").where("agent_id = 9 AND tickets_resolved > 0")
     assert_same_rows(late_entry, [(9, "Late Entry", date(2016, 2, 1), 1)])
 
-    far_ahead = ticket("Z", date="6/1/2018", agent_id=None)
-    assert grid_is_rewritten_by([change(3, far_ahead)], [change(4, agent(2))])
-    assert grid_is_rewritten_by([change(4, far_ahead, deleted=True)], [])
+    far_ahead, earlier = ticket("Z", date="6/1/2018", agent_id=None), ticket("Y", date="12/1/2015")
+    apply([change(3, far_ahead), change(4, earlier)], [change(4, agent(2)), change(5, agent(1))])
+    apply([], [change(6, agent(3))])
+    apply([change(5, far_ahead, deleted=True)], [], rewritten_years={"2016", "2017", "2018"})
