@@ -41,11 +41,14 @@ class KeyedTable(ABC):
         """One row per key, without the version."""
 
 
+@dataclass(frozen=True)
 class UpsertTable(KeyedTable):
-    """An update takes the place of the key's earlier row."""
+    """An update takes the place of the key's earlier row, or removes it if it does not meet `present_if`."""
+
+    present_if: str = "true"
 
     def _combine(self, updates: DataFrame) -> DataFrame:
-        return latest_per_key(updates, self.keys, [_VERSION]).drop(_VERSION)
+        return latest_per_key(updates, self.keys, [_VERSION]).where(self.present_if).drop(_VERSION)
 
 
 class CounterTable(KeyedTable):

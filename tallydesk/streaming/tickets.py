@@ -3,16 +3,19 @@
 Changes may come late, out of order and more than once.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallydesk.analytics.transitions import ticket_transitions, ticket_versions
-from tallydesk.functions.frames import stack
 from tallydesk.operators.changes import CHANGE_ORDER
-from tallydesk.operators.joins import rows_with_keys
+from tallydesk.operators.joins import rows_with_keys, rows_without_keys
 from tallydesk.operators.staging import with_staged_tickets
+from tallydesk.session import in_parallel
 from tallydesk.storage.keyed import UpsertTable
+from tallydesk.storage.ranges import FOLDERS_PER_RANGE, KEYS_PER_RANGE, KeyRanges
 from tallydesk.storage.store import Transaction
 from tallydesk.streaming.runner import LiveTable, start_stream
 from tallydesk.vocabulary import SLA_TARGET_DAYS
@@ -22,12 +25,16 @@ class TransitionTracker(LiveTable):
     """Each ticket's reassignments, escalations and reopenings.
 
     A late change can fall between any two versions, so all versions are kept. They go into a table rather
-    than the stream's state, where one id's history would be a single unbounded value. A batch recounts only
-    the tickets that it touches.
+    than the stream's state, where one id's history would be a single unbounded value. That table is partitioned
+    by ranges of ids. A batch reads only the ranges, and recounts only the tickets, that it touches.
     """
 
     _transitions = UpsertTable("transitions", ("ticket_id",))
 
+    def __init__(self, spark: SparkSession, location: str, keys_per_range: int = KEYS_PER_RANGE):
+        super().__init__(spark, location)
+        self._ranges = KeyRanges("ticket_id", ["versions"], keys_per_range)
+
     def start(self, ticket_changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream `ticket_changes`."""
         return start_stream(ticket_versions(ticket_changes), self.store, self._recount, every=every)
@@ -36,9 +43,21 @@ class TransitionTracker(LiveTable):
         return self._transitions.read(self.store)
 
     def _recount(self, transaction: Transaction, versions: DataFrame) -> None:
-        touched = transaction.append("versions", versions.distinct()).select("ticket_id").distinct()
-        histories = rows_with_keys(transaction.read("versions"), touched, "ticket_id")
-        self._transitions.update(transaction, ticket_transitions(histories))
+        known, label = self._ranges.names(transaction), self._ranges.label(transaction)
+        added, touched = transaction.append_partitions("versions", versions.distinct(), label, len(known) > 1)
+        ids = added.select("ticket_id").distinct()
+        counts = ticket_transitions(rows_with_keys(transaction.read("versions", touched), ids, "ticket_id"))
+        recount = partial(self._transitions.update, transaction, counts)
+        in_parallel(transaction.spark, [recount, partial(self._tidy, transaction, added, touched)])
+
+    def _tidy(self, transaction: Transaction, added: DataFrame, touched: set[str]) -> None:
+        """Rewrite the ranges in which a new one begins, and those with many small folders."""
+        new = self._ranges.starting_in(added) - touched
+        due = {max(name for name in touched if name < start) for start in new}
+        due |= {name for name, folders in transaction.partitions("versions").items() if folders >= FOLDERS_PER_RANGE}
+        if due:
+            label = self._ranges.label(transaction, new)
+            transaction.replace_partitions("versions", transaction.read("versions", due), label, due, gather=True)
 
 
 class BreachAlerts(LiveTable):
@@ -46,9 +65,13 @@ class BreachAlerts(LiveTable):
 
     Today is the day of the newest load seen, so an alert can arise from time passing alone. It is cleared
     when the ticket is closed, redated or deleted. The stream's state is each id's last change, and the
-    stored `watch_list` holds the tickets that are open and dated.
+    stored watch list holds the open tickets that are not due yet. A batch writes only the tickets that it
+    touches and, when the day changes, those that have fallen due. Days overdue are counted on reading.
     """
 
+    _alerts = UpsertTable("alerts", ("ticket_id",), present_if="due_date IS NOT NULL")
+    _watch_list = UpsertTable("watch_list", ("ticket_id",), present_if="due_date IS NOT NULL")
+
     def __init__(self, spark: SparkSession, location: str, target_days: int = SLA_TARGET_DAYS):
         super().__init__(spark, location)
         self._target_days = target_days
@@ -67,18 +90,21 @@ class BreachAlerts(LiveTable):
         return start_stream(states, self.store, self._update_alerts, "update", every)
 
     def read(self) -> DataFrame:
-        return self.store.read("alerts")
+        days_overdue = F.lit(self.store.notes.get("today")) - F.unix_date("due_date")
+        return self._alerts.read(self.store).withColumn("days_overdue", days_overdue)
 
     def _update_alerts(self, transaction: Transaction, states: DataFrame) -> None:
-        touched = transaction.replace("last_touched", states)
-        clocks = [touched.select("_synced_at")]
-        watched = [touched.where("ticket_id IS NOT NULL AND due_date IS NOT NULL").drop(*CHANGE_ORDER)]
-        if "watch_list" in transaction:
-            clocks.append(transaction.read("clock"))
-            watched.append(transaction.read("watch_list").join(touched, "ticket_id", "left_anti"))
-        stored = transaction.replace_all(
-            {"clock": stack(clocks).selectExpr("max(_synced_at) AS _synced_at"), "watch_list": stack(watched)}
-        )
-        today = stored["clock"].select(F.col("_synced_at").cast("date")).scalar()
-        overdue = stored["watch_list"].withColumn("days_overdue", F.datediff(today, "due_date"))
-        transaction.replace("alerts", overdue.where("days_overdue > 0"))
+        touched, before = transaction.replace("last_touched", states), transaction.notes.get("today")
+        today = touched.select(F.greatest(F.expr("unix_date(date(max(_synced_at)))"), F.lit(before))).first()[0]
+        is_overdue = F.unix_date("due_date") < F.lit(today)
+        changed = touched.where("ticket_id IS NOT NULL").drop(*CHANGE_ORDER)
+        if today != before and self._watch_list.name in transaction:
+            fallen_due = self._watch_list.read(transaction).where(is_overdue)
+            changed = changed.union(rows_without_keys(fallen_due, changed, "ticket_id"))
+        holds = {self._alerts: is_overdue, self._watch_list: ~is_overdue.eqNullSafe(True)}
+        updates = [
+            partial(table.update, transaction, changed.withColumn("due_date", F.when(belongs, F.col("due_date"))))
+            for table, belongs in holds.items()
+        ]
+        in_parallel(transaction.spark, updates)
+        transaction.notes["today"] = today

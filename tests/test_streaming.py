@@ -1,5 +1,6 @@
 """The live tables after every batch, and after a stop."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -10,10 +11,11 @@ from tallydesk.sources.tables import load, table_path
 from tallydesk.storage.store import Store
 from tallydesk.streaming.intake import LoadMonitor, TicketValidator
 from tallydesk.streaming.kpis import LiveAgentClosures, LiveSlaCounts
-from tallydesk.streaming.runner import start_stream
+from tallydesk.streaming.runner import CheckpointMismatchError, start_stream
 from tallydesk.streaming.tickets import BreachAlerts, TransitionTracker
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.desk_data import awkward_tables, change, deliver, ticket, write_data_folder
+from tests.spies import files_read
 from tests.stops import MOMENTS, stopped
 
 # Per result: the job, the table that it streams, and the static tables that it takes.
@@ -75,6 +77,39 @@ def test_a_late_version_is_counted_between_its_neighbours(spark, tmp_path):
     assert_same_rows(after_changes(job, tmp_path, between, first), [("A", 3, 2, 1, 1, True)])
 
 
+def test_a_batch_of_one_ticket_reads_one_range_of_versions(spark, tmp_path):
+    job = TransitionTracker(spark, str(tmp_path / "store"), keys_per_range=30)
+    after_changes(job, tmp_path, *[change(number, ticket(f"T{number:03d}")) for number in range(500)])
+    before = set(job.store.read("versions").inputFiles())
+    with files_read() as read:
+        transitions = after_changes(job, tmp_path, change(999, ticket("T250", agent_id=2)))
+    assert len(before) > 8 and len(read & before) == 1
+    assert transitions.count() == job.store.read("versions").count() - 1 == 500
+    assert_same_rows(transitions.where("versions > 1"), [("T250", 2, 1, 0, 0, True)])
+
+
+def test_a_batch_of_one_ticket_writes_only_it_and_the_alerts_that_fall_due(spark, tmp_path):
+    job = BreachAlerts(spark, str(tmp_path / "store"))
+    opened = {f"T{number}": "1/4/2016" for number in range(50)} | {"soon": "3/1/2016", "later": "3/20/2016"}
+    still_open = [ticket(name, date=day, resolution_time_days_=None) for name, day in opened.items()]
+    after_changes(job, tmp_path, *[change(1, row) for row in still_open])
+    for day, written, standing in ((1, 1, 49), (4, 2, 49)):
+        before = job.store.read("alerts")
+        assert after_changes(job, tmp_path, change(2, ticket(f"T{day}"), day)).count() == standing
+        assert set(job.store.read("alerts").inputFiles()) > set(before.inputFiles())
+        assert job.store.read("alerts").count() == before.count() + written
+
+
+def test_a_store_without_its_own_checkpoint_refuses_to_go_on(spark, tmp_path):
+    for name in ("store", "other"):
+        after_changes(TransitionTracker(spark, str(tmp_path / name)), tmp_path, change(1, ticket("A")))
+    shutil.copytree(tmp_path / "store", tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
+    for _ in ("a lost checkpoint", "that of another store"):
+        with pytest.raises(CheckpointMismatchError):
+            after_changes(TransitionTracker(spark, str(tmp_path / "copy")), tmp_path, change(2, ticket("B")))
+        shutil.copytree(tmp_path / "other/_checkpoint", tmp_path / "copy/_checkpoint", dirs_exist_ok=True)
+
+
 @pytest.mark.parametrize("layout", ["one file", "six files", "partitioned"])
 def test_a_replay_serves_every_row_once_in_several_batches(spark, tmp_path, awkward_data, layout):
     tickets = load(spark, awkward_data, "tickets")
