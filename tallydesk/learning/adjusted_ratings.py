@@ -3,21 +3,44 @@
 A rating is modelled as the overall mean, plus an effect of its agent, plus an effect of its requester, with
 a ridge penalty on all effects. Given the agents' effects, each requester's has a closed form. Substituting
 it leaves one linear equation per agent, and preconditioned conjugate gradients solve those in about ten
-passes. Agents and requesters both grow with the desk, so every vector stays a DataFrame; only two numbers
-per pass leave the cluster.
+passes. Agents and requesters both grow with the desk, so every vector stays a DataFrame; only three numbers
+per pass leave the cluster. The agent-requester pairs are stored in buckets, once by each side, so a pass moves
+only vectors and their partial sums.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.columns import totals
+from tallydesk.functions.columns import lookup, totals
 from tallydesk.functions.frames import stack
-from tallydesk.operators.joins import join_summary
 from tallydesk.operators.tallies import tally_staged
-from tallydesk.storage.scratch import materialized
+from tallydesk.session import in_parallel, task_count
+from tallydesk.storage.scratch import bucketed, materialized
 from tallydesk.vocabulary import RATINGS
 
 
+class PairsByKey:
+    """The pairs in buckets of one side. A key with more than a bucket's worth of them is split into several shares."""
+
+    def __init__(self, pairs: DataFrame, key: str, count: int):
+        per_bucket = count // task_count(pairs.sparkSession) + 1
+        # Fewer keys than there are buckets can each overfill one.
+        hot = pairs.groupBy(key).count().where(F.col("count") > per_bucket).collect()
+        shares = {value: held // per_bucket + 1 for value, held in hot}
+        self._key = key
+        self._shares = F.coalesce(lookup(key, shares), F.lit(1)) if shares else F.lit(1)
+        share = F.pmod(F.hash("agent_id", "employee_id"), self._shares)
+        self._pairs = bucketed(pairs.withColumn("share", share), key, "share")
+
+    def join(self, vector: DataFrame) -> DataFrame:
+        """The pairs with the values of a vector that has one row per key. Only the vector is shuffled."""
+        copies = vector.withColumn("share", F.explode(F.sequence(F.lit(0), self._shares - 1)))
+        return self._pairs.join(copies, [self._key, "share"])
+
+
 def adjusted_csat(
     tickets: DataFrame, penalty: float = 10.0, tolerance: float = 1e-9, max_passes: int = 500
 ) -> DataFrame:
@@ -32,12 +55,14 @@ def adjusted_csat(
     )
     pair = ("agent_id", "employee_id")
     pairs = materialized(tally_staged(rated, *pair).select(*pair, "responses", "csat_points_sum"))
-    mean = pairs.selectExpr("coalesce(sum(csat_points_sum) / sum(responses), 0)").first()[0]
-    solved = _solve(_equations(pairs, mean, penalty), pairs, penalty, tolerance, max_passes)
+    mean, count = pairs.selectExpr("coalesce(sum(csat_points_sum) / sum(responses), 0)", "count(*)").first()
+    by_agent, by_requester = in_parallel(pairs.sparkSession, [partial(PairsByKey, pairs, key, count) for key in pair])
+    multiply = partial(with_guess_image, by_agent=by_agent, by_requester=by_requester, penalty=penalty)
+    solved = _solve(_equations(pairs, by_requester, mean, penalty), multiply, tolerance, max_passes)
     return solved.select("agent_id", "responses", "csat_points_sum", (F.col("effect") + mean).alias("adjusted_csat"))
 
 
-def _equations(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
+def _equations(pairs: DataFrame, by_requester: PairsByKey, mean: float, penalty: float) -> DataFrame:
     """Each agent's equation: its right-hand side (`residual` while all effects are 0), diagonal and row sum."""
     surplus = F.col("csat_points_sum") - F.col("responses") * mean
     requesters = pairs.groupBy("employee_id").agg(
@@ -45,7 +70,7 @@ def _equations(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
     )
     influence = F.col("responses") / F.col("stiffness")
     return (
-        join_summary(pairs, requesters, "employee_id")
+        by_requester.join(requesters)
         .groupBy("agent_id")
         .agg(
             *totals("responses", "csat_points_sum"),
@@ -56,7 +81,9 @@ def _equations(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
     )
 
 
-def _solve(equations: DataFrame, pairs: DataFrame, penalty: float, tolerance: float, max_passes: int) -> DataFrame:
+def _solve(
+    equations: DataFrame, multiply: Callable[[DataFrame], DataFrame], tolerance: float, max_passes: int
+) -> DataFrame:
     """Conjugate gradients in the form of Chronopoulos and Gear (1989), which takes one reduction per pass.
 
     The matrix is diagonally dominant with no positive entry off the diagonal, so no effect is further from
@@ -66,11 +93,12 @@ def _solve(equations: DataFrame, pairs: DataFrame, penalty: float, tolerance: fl
     state = materialized(equations).withColumns({"effect": zero, "direction": zero, "direction_image": zero})
     last_gamma = last_step = None
     for _ in range(max_passes):
-        if state.where(F.abs("residual") > F.col("row_sum") * tolerance).isEmpty():
+        state = materialized(multiply(state.withColumn("guess", F.expr("residual / diagonal"))))
+        gamma, delta, error = state.selectExpr(
+            "sum(residual * guess)", "sum(guess_image * guess)", "coalesce(max(abs(residual) / row_sum), 0)"
+        ).first()
+        if error <= tolerance:
             return state
-        guessed = state.withColumn("guess", F.expr("residual / diagonal"))
-        state = materialized(_with_guess_image(guessed, pairs, penalty))
-        gamma, delta = state.selectExpr("sum(residual * guess)", "sum(guess_image * guess)").first()
         turn = gamma / last_gamma if last_gamma else 0.0
         step = gamma / (delta - turn * gamma / last_step if last_step else delta)
         direction, image = f"(guess + {turn}D * direction)", f"(guess_image + {turn}D * direction_image)"
@@ -86,15 +114,13 @@ def _solve(equations: DataFrame, pairs: DataFrame, penalty: float, tolerance: fl
     raise RuntimeError(f"the agent effects did not converge in {max_passes} passes")
 
 
-def _with_guess_image(state: DataFrame, pairs: DataFrame, penalty: float) -> DataFrame:
+def with_guess_image(state: DataFrame, by_agent: PairsByKey, by_requester: PairsByKey, penalty: float) -> DataFrame:
     """`state` with `guess_image`, the matrix times `guess`. The matrix itself is never formed."""
-    requesters = materialized(
-        pairs.join(state.select("agent_id", "guess"), "agent_id")
+    requesters = (
+        by_agent.join(state.select("agent_id", "guess"))
         .groupBy("employee_id")
         .agg(F.expr(f"sum(responses * guess) / (sum(responses) + {penalty}D) AS absorbed"))
     )
-    through_requesters = pairs.join(requesters, "employee_id").selectExpr(
-        "agent_id", "-responses * absorbed AS guess_image"
-    )
+    through_requesters = by_requester.join(requesters).selectExpr("agent_id", "-responses * absorbed AS guess_image")
     own = state.withColumn("guess_image", F.expr(f"(responses + {penalty}D) * guess"))
     return stack([own, through_requesters]).groupBy("agent_id").agg(*totals(*own.columns[1:]))

@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydesk.session import runs_on_one_machine
+from tallydesk.session import runs_on_one_machine, task_count
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -51,3 +51,17 @@ def materialized(frame: DataFrame) -> DataFrame:
     location = scratch_folder(frame.sparkSession, "table")
     frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
+def bucketed(frame: DataFrame, *keys: str) -> DataFrame:
+    """Like `materialized`, but in buckets of `keys`, so that no later join on them shuffles these rows.
+
+    Spark learns of buckets only through the catalog. The entry is dropped once it is resolved, which leaves the files.
+    """
+    spark, name = frame.sparkSession, f"tallydesk_scratch_{uuid4().hex}"
+    buckets = task_count(spark)
+    writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
