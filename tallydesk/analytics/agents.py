@@ -1,4 +1,4 @@
-"""Reports on agents. All take staged tickets and staged agents, and count only agents who are known.
+"""Reports on agents. All take staged tickets, and count only agents who are known.
 
 Tickets are always counted per agent before they meet the roster, so a shared queue account that holds a
 large part of them is as cheap to join as any other agent.
@@ -7,11 +7,15 @@ large part of them is as cheap to join as any other agent.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydesk.analytics.identity import identity_clusters
 from tallydesk.functions.columns import percent
 from tallydesk.functions.dates import closure_date, month_start
 from tallydesk.functions.frames import evaluate_once
+from tallydesk.operators.changes import CHANGE_ORDER
+from tallydesk.operators.staging import AGENT_COLUMNS
 from tallydesk.operators.tallies import tally_staged
 from tallydesk.operators.throughput import agent_roster, weekly_closures
+from tallydesk.storage.scratch import materialized
 from tallydesk.vocabulary import RATINGS, SLA_TARGET_DAYS
 
 
@@ -85,13 +89,21 @@ def scorecard(tickets: DataFrame, agents: DataFrame) -> DataFrame:
     return _with_figures(agent_roster(agents), tally_staged(tickets, "agent_id", "resolution_days"), "agent_id")
 
 
-def person_scorecard(tickets: DataFrame, agents: DataFrame, identities: DataFrame) -> DataFrame:
-    """The `scorecard` per person of `identity_clusters`, over the tickets of all that person's ids."""
+def person_scorecard(tickets: DataFrame, agent_rows: DataFrame) -> DataFrame:
+    """The `scorecard` per person of `identity_clusters`, over the tickets of all that person's ids.
+
+    `agent_rows` holds the raw agents and their changes, up to the same time as the tickets. A person is named from
+    their latest email address, and has no name only if they never had one.
+    """
+    identities = materialized(identity_clusters(agent_rows))
     by_person = tally_staged(tickets, "agent_id", "resolution_days").join(identities, "agent_id")
+    entry = F.struct(F.isnotnull("change_id"), *CHANGE_ORDER, "email")
+    addresses = agent_rows.where("contains(email, '@')").groupBy("agent_id").agg(F.max(entry).alias("latest"))
     people = (
-        identities.join(agent_roster(agents), "agent_id", "left")
+        identities.join(addresses, "agent_id", "left")
         .groupBy("person_id", "id_count")
-        .agg(F.min("agent_name").alias("agent_name"))
+        .agg(F.max("latest")["email"].alias("email"))
+        .selectExpr("person_id", "id_count", f"{AGENT_COLUMNS['full_name']} AS agent_name")
     )
     return _with_figures(people, by_person, "person_id")
 

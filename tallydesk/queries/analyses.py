@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.analytics import agents, backlog, cubes, identity, satisfaction, sketches, sla, triage
 from tallydesk.functions.frames import stack
+from tallydesk.operators.changes import apply_changes
+from tallydesk.operators.staging import clean_tickets
 from tallydesk.queries.inputs import TODAY, staged_agents, staged_tickets, ticket_tally
+from tallydesk.sources.schemas import TICKETS
 from tallydesk.sources.tables import load
 from tallydesk.storage.scratch import materialized
 
@@ -49,13 +52,13 @@ def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agent ids that belong to one person, linked through chains of shared emails."""
-    return identity.identity_clusters(stack(load(spark, data_dir, name) for name in ("agents", "agent_syncs")))
+    return identity.identity_clusters(_agent_rows(spark, data_dir))
 
 
 def person_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All KPIs side by side for each person, combined over the agent ids that the person has had."""
-    identities = agent_identity_clusters(spark, data_dir)
-    return agents.person_scorecard(staged_tickets(spark, data_dir), staged_agents(spark, data_dir), identities)
+    """All KPIs side by side for each person after all recorded changes, combined over the person's agent ids."""
+    current = apply_changes(load(spark, data_dir, "tickets"), load(spark, data_dir, "ticket_syncs"), TICKETS.key)
+    return agents.person_scorecard(clean_tickets(current), _agent_rows(spark, data_dir))
 
 
 def untriaged_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +120,7 @@ def approx_distinct_requesters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_requesters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few employee accounts that file a large share of all tickets."""
     return sketches.frequent_requesters(staged_tickets(spark, data_dir))
+
+
+def _agent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stack(load(spark, data_dir, name) for name in ("agents", "agent_syncs"))
