@@ -80,6 +80,13 @@ def mix_heatmap(ticket_mix: DataFrame) -> DataFrame:
     return layout.join(cells, ["status", "severity_tier"], "left").fillna(0)
 
 
+def mix_heatmap_shares(ticket_mix: DataFrame) -> DataFrame:
+    """`mix_heatmap` with each cell as a percentage of the cells of its status; null if those are all empty."""
+    codes = [code.lower() for code in PRIORITY_CODES.values()]
+    shown = F.sum(F.expr(" + ".join(codes))).over(Window.partitionBy("status"))
+    return mix_heatmap(ticket_mix).withColumns({code: percent(code, shown) for code in codes})
+
+
 def agent_ranking(agent_throughput: DataFrame) -> DataFrame:
     """All agents ranked by closures, with their mean per week, idle weeks included. Ties share a rank and leave a gap.
 

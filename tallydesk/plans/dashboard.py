@@ -23,11 +23,13 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
 
 
 def dashboard_data_sets(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The data set behind each dashboard view, and the headline, by the name it is stored under."""
+    """The data sets behind the dashboard views, and the headline, by the names they are stored under."""
     ranking = reports.agent_ranking(marts["agent_throughput"])
     return {
         "dashboard_heatmap": reports.mix_heatmap(marts["ticket_mix"]),
+        "dashboard_heatmap_shares": reports.mix_heatmap_shares(marts["ticket_mix"]),
         "dashboard_ranking": ranking,
+        "dashboard_agent_weeks": marts["agent_throughput"],
         "dashboard_resolution_times": marts["resolution_time"],
         "dashboard_sla": _trends(reports.sla_rate, marts["sla_compliance"]),
         "dashboard_satisfaction": _labelled(

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallydesk.models import TABLES, VIEWS
@@ -14,7 +15,7 @@ from tallydesk.plans.scheduled_run import ScheduledRun
 from tallydesk.plans.warehouse import Warehouse, publish_views
 from tallydesk.quality.rules import Rule
 from tallydesk.quality.standard_rules import standard_rules
-from tallydesk.queries import jobs
+from tallydesk.queries import all_queries, jobs
 from tallydesk.queries.inputs import TODAY
 from tallydesk.sources.tables import MissingColumnsError, RawSources, load
 from tallydesk.vocabulary import ISSUE_TYPES, PRIORITY_LABELS, REQUEST_CATEGORIES, SEVERITY_LABELS
@@ -86,6 +87,31 @@ def test_a_missing_column_stops_the_build(spark, open_warehouse, tmp_path, worke
     assert open_warehouse().store.version == 0
 
 
+@pytest.mark.parametrize("file_name", ["0-first.parquet", "z-last.parquet"])
+@pytest.mark.parametrize(
+    ("table", "columns"), [("tickets", ["resolution_time_days_"]), ("agents", ["_synced_at", "agent_id", "email"])]
+)
+def test_a_column_that_one_of_several_files_lacks_stops_scan_and_build(
+    spark, open_warehouse, tmp_path, file_name, table, columns
+):
+    for name, rows in (("tickets", WORKED_TICKETS), ("agents", WORKED_AGENTS)):
+        deliver(tmp_path / f"{name}.parquet", name, rows)
+    folder = tmp_path / f"{table}.parquet"
+    pq.write_table(pq.read_table(folder).drop_columns(columns), folder / file_name)
+    message = f"{file_name} lacks the columns {', '.join(columns)}$"
+    with pytest.raises(MissingColumnsError, match=message):
+        all_queries()[f"scan_{table}"](spark, str(tmp_path))
+    with pytest.raises(MissingColumnsError, match=message):
+        build_models(RawSources.in_folder(str(tmp_path)), open_warehouse())
+    assert open_warehouse().store.version == 0
+
+
+def test_columns_of_nulls_or_improbable_values_are_not_missing(spark, tmp_path):
+    for row in ({}, ticket(resolution_time_days_=2**31 - 2, agent_id=2**63 - 3)):
+        deliver(tmp_path / "tickets.parquet", "tickets", [row])
+    assert all_queries()["scan_tickets"](spark, str(tmp_path)).count() == 2
+
+
 @pytest.mark.parametrize("moment", MOMENTS)
 def test_a_stopped_build_leaves_the_earlier_one_until_it_is_restarted(open_warehouse, worked_data, tmp_path, moment):
     smaller = RawSources.in_folder(write_data_folder(tmp_path / "smaller", tickets=WORKED_TICKETS[:2]))
@@ -115,6 +141,14 @@ def test_the_dashboard_needs_only_the_marts_and_replaces_its_data_sets(spark, op
 
     stored = warehouse.store.read
     assert_matches_sql(stored("dashboard_heatmap"), "mix_heatmap", worked_data)
+    assert_same_rows(
+        stored("dashboard_heatmap_shares").where("severity_tier IN ('Low', 'Medium')").select("status", "p1", "p3"),
+        [
+            *[("all", 37.5, 0), ("open", 0, 0), ("resolved", 300 / 7, 0)],
+            *[("all", 0, 12.5), ("open", 0, 100), ("resolved", 0, 0)],
+        ],
+    )
+    assert_matches_sql(stored("dashboard_agent_weeks"), "agent_throughput", worked_data)
     assert_matches_sql(stored("dashboard_ranking"), "agent_ranking", worked_data)
     assert_matches_sql(stored("dashboard_resolution_times"), "resolution_time", worked_data)
     for data_set, breakout, query in (
