@@ -7,6 +7,7 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallydesk.models import TABLES
 from tallydesk.plans import incremental
@@ -27,6 +28,7 @@ from tallydesk.sources.tables import RawSources, read_table, read_verified
 from tallydesk.storage.scratch import checkpointed
 from tallydesk.storage.store import Store
 from tallydesk.streaming import intake, kpis, tickets
+from tallydesk.vocabulary import SLA_TARGET_DAYS, Thresholds
 
 _SYNC_JOBS = {
     "tickets": partial(SheetSync, sheets=[TICKETS]),
@@ -47,6 +49,11 @@ _MONITORS = {
     "loads": (intake.LoadMonitor, "ticket_syncs", True),
 }
 
+
+def _days_by_level(text: str) -> dict[int, int]:
+    return {int(level): int(days) for level, days in (entry.split("=") for entry in text.split(","))}
+
+
 _ARGUMENTS = {
     "query": {"choices": all_queries(), "metavar": "query", "help": "a name from the list command"},
     "data_dir": {"help": "folder that holds the input tables as <name>.parquet"},
@@ -67,6 +74,8 @@ _ARGUMENTS = {
     "--rules": {"help": "table of quality rules; by default the standard rules"},
     "--today": {"type": date.fromisoformat, "help": "YYYY-MM-DD; by default the current date"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time at which freshness is judged; by default now"},
+    "--sla-days": {"type": int, "default": SLA_TARGET_DAYS, "help": "most days that meet the SLA"},
+    "--sla-days-by-severity": {"type": _days_by_level, "default": {}, "help": "targets of some levels, as in 4=1,3=2"},
     "--every": {"help": "keep running, with a trigger interval such as '1 minute'"},
     "--drop-personal-data": {"action": "store_true", "help": "store no birth dates"},
     "--fold": {"action": "store_true", "help": "finish by writing the raw table as plain Parquet, ready for a build"},
@@ -74,6 +83,8 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
 }
 _DATABASES = ("--staging-database", "--mart-database")
+_TARGETS = ("--sla-days", "--sla-days-by-severity")
+_TESTING = (*_DATABASES, *_TARGETS, "--rules", "--today")
 _SYNC_INPUTS = ("--tickets", "--agents", "--tickets-feed", "--agents-feed")
 
 
@@ -89,14 +100,14 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 def _build(spark: SparkSession, options: Namespace) -> None:
     """Rebuild and publish all models."""
     warehouse = _warehouse(spark, options)
-    build_models(RawSources(options.tickets, options.agents), warehouse)
+    build_models(RawSources(options.tickets, options.agents), warehouse, _thresholds(options))
     warehouse.summary().show(truncate=False)
 
 
 def _validated_build(spark: SparkSession, options: Namespace) -> bool:
     """Build from sound rows only, and publish only if no rule fails."""
     sources, rules = RawSources(options.tickets, options.agents), _rules(spark, options)
-    result = build_validated(sources, _warehouse(spark, options), rules, options.today)
+    result = build_validated(sources, _warehouse(spark, options), rules, options.today, _thresholds(options))
     result.outcomes.orderBy("source", "outcome").show(truncate=False)
     return _shown(result.report, rules)
 
@@ -130,23 +141,27 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     job = ExportIngest(spark, options.target, drop_personal_data=options.drop_personal_data)
     job.run(options.exports, every=options.every)
     job.landed_files().groupBy("sheet").sum("lines_landed", "lines_rejected").show()
+    _show_skipped(job)
     for name, location in vars(job.raw_sources()).items():
         print(f"raw {name}: {location}")
 
 
 def _run(spark: SparkSession, options: Namespace) -> bool:
     """Land the exports, build and test the models, and refresh the dashboard."""
-    databases = (options.staging_database, options.mart_database)
-    job = ScheduledRun(spark, options.target, _rules(spark, options), *databases)
+    settings = (options.staging_database, options.mart_database, _thresholds(options), options.drop_personal_data)
+    job = ScheduledRun(spark, options.target, _rules(spark, options), *settings)
     totals = job.run(options.exports, options.today or date.today(), options.as_of)
     job.stage_outcomes().show(truncate=False)
+    _show_skipped(job.ingest)
+    job.freshness().show(truncate=False)
     totals.show(vertical=True)
-    return totals.first().rules_failed == 0
+    return totals.first().rules_failed == 0 and not any_source_in_error(job.freshness())
 
 
 def _sync(spark: SparkSession, options: Namespace) -> None:
     """Merge new changes into a raw table, and into the marts that the job keeps current."""
-    job = _SYNC_JOBS[options.job](spark, options.target)
+    targets = {"thresholds": _thresholds(options)} if _SYNC_JOBS[options.job] is incremental.AdditiveMarts else {}
+    job = _SYNC_JOBS[options.job](spark, options.target, drop_personal_data=options.drop_personal_data, **targets)
     sheets = {name: table.sheet for name, table in job.tables.items()}
     feeds = {
         name: feed_stream(spark, _needed(options, f"{name}_feed"), sheet.change_schema)
@@ -179,15 +194,15 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
 
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "query": (_query, ("query", "data_dir", "--output", "--rows")),
-    "build": (_build, ("tickets", "agents", "target", *_DATABASES)),
-    "validated-build": (_validated_build, ("tickets", "agents", "target", *_DATABASES, "--rules", "--today")),
-    "test": (_test, ("target", *_DATABASES, "--rules", "--today")),
+    "build": (_build, ("tickets", "agents", "target", *_DATABASES, *_TARGETS)),
+    "validated-build": (_validated_build, ("tickets", "agents", "target", *_TESTING)),
+    "test": (_test, ("target", *_TESTING)),
     "freshness": (_freshness, ("tickets", "agents", "--as-of")),
     "dashboard": (_dashboard, ("target", *_DATABASES)),
     "preview": (_preview, ("target", "table", *_DATABASES, "--rows")),
     "ingest": (_ingest, ("exports", "target", "--drop-personal-data", "--every")),
-    "run": (_run, ("exports", "target", *_DATABASES, "--rules", "--today", "--as-of")),
-    "sync": (_sync, ("job", "target", *_SYNC_INPUTS, "--every", "--fold")),
+    "run": (_run, ("exports", "target", *_TESTING, "--as-of", "--drop-personal-data")),
+    "sync": (_sync, ("job", "target", *_SYNC_INPUTS, *_TARGETS, "--drop-personal-data", "--every", "--fold")),
     "watch": (_watch, ("monitor", "feed", "target", "--agents", "--every")),
     "unused": (_unused, ("target",)),
 }
@@ -227,9 +242,18 @@ def _raw_table(spark: SparkSession, options: Namespace, sheet: Sheet) -> DataFra
     return read_verified(spark, _needed(options, sheet.name), sheet.raw_schema)
 
 
+def _thresholds(options: Namespace) -> Thresholds:
+    return Thresholds(options.sla_days, sla_days_by_severity=options.sla_days_by_severity)
+
+
+def _show_skipped(job: ExportIngest) -> None:
+    figures = F.count("*").alias("skipped_files"), F.min("path").alias("example")
+    job.skipped_files().groupBy("reason").agg(*figures).show(truncate=False)
+
+
 def _rules(spark: SparkSession, options: Namespace) -> list[Rule]:
     if options.rules is None:
-        return standard_rules()
+        return standard_rules(_thresholds(options))
     return read_rules(read_table(spark, options.rules, TABLE_SCHEMAS["quality_rules"]))
 
 

@@ -2,15 +2,17 @@
 
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallydesk.cli import main
 from tallydesk.plans.incremental import ResolutionTimeMart
 from tallydesk.queries import all_queries
+from tallydesk.sources.schemas import AGENTS
 from tallydesk.sources.tables import RawSources
 from tallydesk.streaming.intake import LoadMonitor
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.desk_data import change, deliver, ticket
+from tests.desk_data import agent, change, deliver, ticket
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -65,6 +67,36 @@ def test_exports_are_landed_and_run_through(databases, tmp_path, capsys):
     assert main(["run", str(drop), str(tmp_path / "run"), *databases]) == 1
 
 
+def test_a_sound_run_fails_only_once_its_sources_are_stale(spark, databases, tmp_path):
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    (drop / "tickets_1_20160301T000000.csv").write_text("header\nT,1,1,1/4/2016,IT Error,System,1 - Low,1 - Minor,4,2")
+    (drop / "agents_2_20160301T000000.csv").write_text("header\n1,made.up@example.com,1990,1,1")
+    run = ["run", str(drop), str(tmp_path / "run"), *databases, "--sla-days", "1", "--as-of"]
+    assert [main([*run, as_of]) for as_of in ("2016-03-04T00:00", "2016-03-04T00:01")] == [0, 1]
+    assert spark.table(f"{databases[-1]}.sla_compliance").first().tickets_breached_sla == 1
+
+
+def test_targets_by_severity_reach_the_published_mart(spark, raw, databases, tmp_path):
+    targets = ["--sla-days", "2", "--sla-days-by-severity", "3=4,4=7"]
+    assert main(["validated-build", raw.tickets, raw.agents, str(tmp_path), *databases, *targets]) == 0
+    mart = spark.table(f"{databases[-1]}.sla_compliance")
+    assert_same_rows(
+        mart.groupBy("severity", "sla_target_days").sum("tickets_within_sla", "tickets_breached_sla"),
+        [("Unclassified", 2, 1, 0), ("Normal", 2, 2, 1), ("Major", 4, 1, 1), ("Urgent", 7, 1, 0)],
+    )
+
+
+def test_birth_dates_can_be_kept_out_of_every_table_of_a_sync(raw, tmp_path):
+    deliver(tmp_path / "feed", "agent_syncs", [change(1, agent(1)), change(2, agent(7)), change(3, agent(None))])
+    inputs = ["--agents", raw.agents, "--agents-feed", str(tmp_path / "feed")]
+    assert main(["sync", "agents", str(tmp_path / "synced"), *inputs, "--drop-personal-data"]) == 0
+    files = (tmp_path / "synced").rglob("*.parquet")
+    stored = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    assert any(row.get("email") for row in stored)
+    assert not any(row.get(cell) for row in stored for cell in AGENTS.personal_cells)
+
+
 def test_feeds_are_synced_and_watched(spark, raw, tmp_path):
     feed, mart, monitor = (str(tmp_path / name) for name in ("feed", "mart", "monitor"))
     deliver(tmp_path / "feed", "ticket_syncs", [change(1, ticket("new", agent_id=77))])
