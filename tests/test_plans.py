@@ -1,19 +1,24 @@
 """Properties of the physical plans that decide whether a query survives a much larger input."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallydesk.analytics.transitions import ticket_transitions, ticket_versions
+from tallydesk.learning.adjusted_ratings import PairsByKey, with_guess_image
 from tallydesk.operators import joins
 from tallydesk.operators.changes import last_changes
-from tallydesk.queries import all_queries, analyses, dashboard, learning, models, quality
+from tallydesk.queries import all_queries, analyses, jobs, live, models, quality
+from tallydesk.queries.sql import has_sql
 from tallydesk.session import session_settings
 from tallydesk.sources.tables import load
-
-READ_ONLY_MODULES = {module.__name__ for module in (models, dashboard, quality, analyses, learning)}
-READ_ONLY = {name: query for name, query in all_queries().items() if query.__module__ in READ_ONLY_MODULES}
+from tallydesk.storage.scratch import materialized
+from tests.compare import assert_matches_sql
+from tests.desk_data import ticket, write_data_folder
+from tests.spies import frames_written
 
 
 @pytest.fixture(autouse=True)
@@ -38,10 +43,45 @@ def scanned_columns(frame: DataFrame) -> list[list[str]]:
     return sorted(re.findall(r"(\w+)#", columns) for columns in scans)
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_no_query_pairs_all_rows_or_leaves_the_jvm(spark, worked_data, name):
-    plan = plan_of(READ_ONLY[name](spark, worked_data))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+@pytest.mark.parametrize("name", all_queries())
+def test_every_query_job_and_stream_has_sound_plans_and_the_same_result(spark, awkward_data, name):
+    with frames_written() as written:
+        result = all_queries()[name](spark, awkward_data)
+    if has_sql(name):
+        assert_matches_sql(result, name, awkward_data)
+    for plan in map(plan_of, [*written, result]):
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+        assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+
+
+def join_rows(plan) -> list[int]:
+    """The rows that each join of an executed plan has emitted."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return join_rows(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+    below = [rows for at in range(plan.children().size()) for rows in join_rows(plan.children().apply(at))]
+    return [plan.metrics().apply("numOutputRows").value(), *below] if "Join" in name else below
+
+
+@pytest.mark.parametrize("mart", [models.ticket_mix, models.sla_compliance, models.first_week_resolution])
+def test_stray_labels_make_the_joins_emit_no_more_rows_than_the_mart_has(spark, tmp_path, mart):
+    strays = [ticket(**{cell: f"2 - Label {number}"}) for cell in ("severity", "priority") for number in range(400)]
+    result = mart(spark, write_data_folder(tmp_path, tickets=strays))
+    assert result.toArrow().num_rows == max(join_rows(result._jdf.queryExecution().executedPlan()))
+
+
+def test_a_solver_pass_shuffles_no_pairs_and_splits_hot_keys(spark):
+    columns = ("if(id % 3 = 0, 0, id % 50) AS agent_id", "if(id % 3 = 1, 0, id) AS employee_id", "1L AS responses")
+    pairs = materialized(spark.range(3000).selectExpr(*columns))
+    by_agent, by_requester = (PairsByKey(pairs, key, 3000) for key in ("agent_id", "employee_id"))
+    state = materialized(pairs.groupBy("agent_id").agg(F.count("*").alias("responses"), F.lit(1.0).alias("guess")))
+    steps = final_plan_of(with_guess_image(state, by_agent, by_requester, 10.0)).splitlines()
+    scans = [at for at, step in enumerate(steps) if "FileScan" in step and "employee_id#" in step]
+    assert len(scans) == 2
+    for at in scans:
+        assert "Join" in next(step for step in reversed(steps[:at]) if re.search("Join|Exchange", step))
+    hot = by_agent.join(state.select("agent_id")).select("agent_id", F.spark_partition_id()).collect()
+    assert len({task for agent_id, task in hot if agent_id == 0}) > 1
 
 
 def test_marts_read_only_the_columns_that_they_need(spark, worked_data):
@@ -70,14 +110,20 @@ def test_a_hot_key_is_split_even_when_it_meets_an_aggregate(spark, join):
         assert "skew=true" in final_plan_of(join(rows, summary, "key").selectExpr("max(payload)"))
 
 
-@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
-def test_rows_are_sifted_before_they_are_shuffled_to_meet_a_few_keys(spark, worked_data, how):
-    tickets = load(spark, worked_data, "tickets")
-    few = load(spark, worked_data, "ticket_syncs").select("id_ticket", "change_id")
-    plan = plan_of(joins.join_few(tickets, few, "id_ticket", how))
+def test_rows_are_sifted_before_they_are_shuffled_to_meet_a_few_keys(spark, worked_data):
+    tickets, few = (load(spark, worked_data, table) for table in ("tickets", "ticket_syncs"))
+    plan = plan_of(joins.rows_with_keys(tickets, few, "id_ticket"))
     assert plan.index("Exchange hashpartitioning(id_ticket") < plan.index("BroadcastHashJoin")
 
 
+@pytest.mark.parametrize(
+    "join", [joins.rows_with_keys, joins.rows_without_keys, partial(joins.join_summary, how="left")]
+)
+def test_the_large_side_of_a_lookup_is_scanned_once(spark, worked_data, join):
+    tickets, few = (load(spark, worked_data, table) for table in ("tickets", "ticket_syncs"))
+    assert scanned_columns(join(tickets, few.select("id_ticket"), "id_ticket")).count(tickets.columns) == 1
+
+
 def test_dates_are_parsed_once_and_only_after_counting(spark, worked_data):
     recent = models.sla_compliance(spark, worked_data).where("month_start > DATE '2016-01-01'")
     plan = recent._jdf.queryExecution().optimizedPlan().toString()

@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state is held to that statement."""
+"""Every query whose result SQL can state is held to that statement. The plan tests do so with broadcasts off."""
 
 from functools import partial
 
@@ -6,25 +6,19 @@ import pytest
 
 from tallydesk.queries import all_queries
 from tallydesk.queries.sql import has_sql
-from tallydesk.session import in_parallel, session_settings
+from tallydesk.session import in_parallel
 from tests.compare import assert_matches_sql
 
 STATED = {name: query for name, query in all_queries().items() if has_sql(name)}
 
-# When nothing may be broadcast, joins take the paths that they take on very large tables.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, name, sample_data, awkward_data, empty_data):
-    def compare(data_dir: str, settings: dict[str, str]) -> None:
-        session = spark.newSession()
+    def compare(data_dir: str) -> None:
         try:
-            with session_settings(session, settings):
-                assert_matches_sql(STATED[name](session, data_dir), name, data_dir)
+            assert_matches_sql(STATED[name](spark.newSession(), data_dir), name, data_dir)
         except Exception as error:
-            error.add_note(f"data folder: {data_dir}, settings: {settings}")
+            error.add_note(f"data folder: {data_dir}")
             raise
 
-    cases = [(sample_data, {}), (awkward_data, {}), (awkward_data, AS_IF_LARGE), (empty_data, {})]
-    in_parallel(spark, [partial(compare, *case) for case in cases])
+    in_parallel(spark, [partial(compare, data_dir) for data_dir in (sample_data, awkward_data, empty_data)])
