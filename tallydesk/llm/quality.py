@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.llm.expressions import bind
 from tallydesk.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
-from tallydesk.llm.shuffles import stored
+from tallydesk.llm.shuffles import drawn_by_hash, stored
 
 KEEP_FROM = 0.7
 
@@ -35,12 +35,11 @@ def fit_quality_classifier(docs: DataFrame, labels: DataFrame, max_examples: int
     Other labels and null ids are ignored. Repeated rows count once, and a document with both labels counts as one
     example of each. Without examples, every text scores 0.5. Other columns of either table are ignored.
     """
-    draw = F.xxhash64("doc_id")
     usable = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
-    drawn = usable.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(draw, "quality").limit(max_examples)
+    drawn = drawn_by_hash(usable.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id", max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     measured = stored(examples.select("doc_id", "quality", F.inline(F.array(text_statistics(F.col("text"))))))
-    sample = measured.distinct().orderBy(draw, *measured.columns).limit(max_examples).drop("doc_id").toArrow()
+    sample = measured.distinct().orderBy(*measured.columns).limit(max_examples).drop("doc_id").toArrow()
     features = {name: sample[name].to_numpy() for name in sample.column_names}
     marks = features.pop("quality")
     return QualityClassifier(fit_rule_ensemble(features, marks))

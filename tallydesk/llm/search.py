@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydesk.llm.shuffles import stored
+from tallydesk.llm.shuffles import drawn_by_hash, stored
 from tallydesk.llm.words import as_lists
 
 _LONG = np.iinfo(np.int64)
@@ -48,7 +48,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    drawn = _usable(candidates).orderBy(F.xxhash64("vec_id"), "vector").limit(sample).toArrow()
+    drawn = drawn_by_hash(_usable(candidates), "vec_id", sample).toArrow()
     chosen = _farthest_first(_matrix(drawn["vector"]).astype(float), pivots)
     asking, offered = (stored(_pivot_table(side, chosen)) for side in (queries, candidates))
     query_blocks, candidate_blocks = (max(1, -(-side.count() // block_rows)) for side in (asking, offered))

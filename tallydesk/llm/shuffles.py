@@ -37,6 +37,12 @@ def stored(frame: DataFrame, **write_options: str | int) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(location)
 
 
+def drawn_by_hash(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most `size` rows, the same in every run. They are thinned first, so only about twice as many are ranked."""
+    stride, draw = max(rows.count() // (2 * size), 1), F.xxhash64(key)
+    return rows.where(F.pmod(draw, F.lit(stride)) == 0).orderBy(draw, *rows.columns).limit(size)
+
+
 def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key occurs in `keys`, a cheap frame of one long column. Few keys are counted and broadcast."""
     return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, keys.columns, "left_semi")
