@@ -62,7 +62,9 @@ def cut_into_pieces(
                 copies[doc_id] += 1
             yield pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECES)
 
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, from_arrow_schema(_PIECES))
+    # In a fixed order, a task that is repeated after the loss of an executor numbers the copies alike.
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").sortWithinPartitions("doc_id", "text")
+    return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 def place_pieces(
@@ -75,18 +77,18 @@ def place_pieces(
     each wastes little more than part of its last sequence. Pieces of equal length go by doc_id and start. Sequence ids
     are unique but not consecutive. No pieces give no rows.
     """
-    order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("_draw", "ascending")]
+    order = [("length", "descending"), ("doc_id", "ascending"), ("copy", "ascending"), ("start", "ascending")]
 
     def place(group: pa.Table) -> pa.Table:
         ordered = group.sort_by(order)
         bins, offsets = first_fit(ordered["length"].to_pylist(), capacity)
         sequences = pa.array(np.array(bins) + (group["_group"][0].as_py() << 32))
-        placed = ordered.drop_columns(["_draw", "_group"]).append_column("sequence_id", sequences)
+        placed = ordered.drop_columns("_group").append_column("sequence_id", sequences)
         return placed.append_column("offset", pa.array(offsets, pa.int64()))
 
-    own = pieces.drop("sequence_id", "offset", "_draw", "_group")
+    own = pieces.drop("sequence_id", "offset", "_group")
     groups = max(1, -(-documents // documents_per_group))
-    drawn = own.withColumn("_draw", F.xxhash64(F.lit(seed), "*")).withColumn("_group", F.pmod("_draw", F.lit(groups)))
+    drawn = own.withColumn("_group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "copy", "start"), F.lit(groups)))
     schema = StructType([*own.schema]).add("sequence_id", "long").add("offset", "long")
     return drawn.groupBy("_group").applyInArrow(place, schema)
 

@@ -56,32 +56,30 @@ def cut_repeated_passages(
     no part. Rows that repeat an id are not cut against each other. Two columns are added or replaced: `cut_words`, and
     `cut_spans` in code points of the original text, ends exclusive. All others are kept.
     """
-    joined, columns, cut = _with_cuts(docs, passage_words, similarity, bands)
-    columns |= {name: cut[name] for name in ("text", "cut_words", "cut_spans")}
-    return joined.select(*[column.alias(name) for name, column in columns.items()])
+    row = F.col("row")
+    for name in ("text", "cut_words", "cut_spans"):
+        row = row.withField(name, F.col(f"cut.{name}"))
+    return _with_cuts(docs, passage_words, similarity, bands).select(row.alias("row")).select("row.*")
 
 
 def drop_repeated_passages(
     docs: DataFrame, passage_words: int = 50, similarity: float = 0.8, bands: int = 3
 ) -> DataFrame:
     """Like `cut_repeated_passages`, but with only the columns of `docs`, and without the rows that were cut whole."""
-    joined, columns, cut = _with_cuts(docs, passage_words, similarity, bands)
-    row = F.struct(*[column.alias(name) for name, column in (columns | {"text": cut["text"]}).items()])
+    row = F.col("row").withField("text", F.col("cut.text"))
     # A filter would be moved below the projection, and cut every text a second time.
-    return joined.select(F.inline(F.when((cut["cut_words"] == 0) | (cut["text"] != ""), F.array(row))))
+    rest = F.inline(F.when(F.expr("cut.cut_words = 0 OR cut.text != ''"), F.array(row)))
+    return _with_cuts(docs, passage_words, similarity, bands).select(rest)
 
 
-def _with_cuts(
-    docs: DataFrame, passage_words: int, similarity: float, bands: int
-) -> tuple[DataFrame, dict[str, Column], Column]:
-    """`docs` joined to their repeats, its own columns by name, and the outcome of cutting each text."""
+def _with_cuts(docs: DataFrame, passage_words: int, similarity: float, bands: int) -> DataFrame:
+    """Each `row` of `docs` as a struct, in which its column names clash with nothing, and the outcome of its `cut`."""
     if passage_words < SHINGLE_WORDS or bands < 1:
         raise ValueError(f"passages need at least {SHINGLE_WORDS} words, and signatures at least one band")
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "hash(text) AS version", "text")
     repeats = stored(_repeats(texts, passage_words, similarity, bands))
-    same = (docs["doc_id"] == repeats["doc_id"]) & (F.hash(docs["text"]) == repeats["version"])
-    columns = {name: docs["`{}`".format(name.replace("`", "``"))] for name in docs.columns}
-    return docs.join(repeats, same, "left"), columns, _without(docs["text"], repeats["spans"])
+    rows = docs.select("doc_id", F.hash("text").alias("version"), F.struct("*").alias("row"))
+    return rows.join(repeats, _DOCUMENT, "left").select("row", _without(F.col("row.text"), F.col("spans")).alias("cut"))
 
 
 def _repeats(texts: DataFrame, passage_words: int, similarity: float, bands: int) -> DataFrame:
@@ -135,13 +133,15 @@ def _shared_cells(texts: DataFrame, passage_words: int, bands: int) -> DataFrame
             alike = np.r_[True, np.diff(cells["signature"]) == 0, True]
             yield cells.filter(alike[:-1] | alike[1:] | (cells["occurrence"].to_numpy() > 0))
 
-    dealt = texts.mapInArrow(sign, _CELLS).repartition("signature", F.expr("if(occurrence > 1, occurrence, 0)"))
+    # In a fixed order, a task that is repeated after the loss of an executor sends each cell the same way again.
+    signed = texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(sign, _CELLS)
+    dealt = signed.repartition("signature", F.expr("if(occurrence > 1, occurrence, 0)"))
     return dealt.sortWithinPartitions("signature").mapInArrow(drop_singles, _CELLS).drop("occurrence")
 
 
 def _occurrences(values: np.ndarray) -> np.ndarray:
     """0 for a value that occurs once, and else 1, 2, 3 and so on for its occurrences."""
-    order = np.argsort(values)
+    order = np.argsort(values, kind="stable")
     _, counts = np.unique(values[order], return_counts=True)
     numbers = np.empty(len(values), np.int32)
     numbers[order] = ranges((counts > 1).astype(int), counts)
