@@ -18,8 +18,8 @@ from tallydesk.llm.shuffles import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the quality classifier to the folder's labels, and drop the documents that it rejects."""
-    return quality_classifier(docs, sf_dir).keep_good(docs)
+    """Fit the quality classifier to the folder's labelled documents, and drop those of `docs` that it rejects."""
+    return quality_classifier(spark, sf_dir).keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -48,9 +48,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, similarity: float = 0.8, miss_chance: float = 1e-6, small_bucket: int = 8
 ) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, with all their columns."""
-    _, components = _link(docs, similarity, miss_chance, small_bucket)
-    return docs.join(components, docs["doc_id"] == components["doc_id"], "left_anti")
+    """The rows that `near_duplicate_groups` keeps, with all their columns. Of rows equal in id and text, one stays."""
+    sketches, components = _link(docs, similarity, miss_chance, small_bucket)
+    has_repeats = not sketches.groupBy("doc_id", "digest").count().where("count > 1").isEmpty()
+    rows = docs.dropDuplicates(["doc_id", "text"]) if has_repeats else docs
+    return rows.join(components, rows["doc_id"] == components["doc_id"], "left_anti")
 
 
 def _link(docs: DataFrame, similarity: float, miss_chance: float, small_bucket: int) -> tuple[DataFrame, DataFrame]:

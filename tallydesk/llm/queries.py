@@ -37,9 +37,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being good. A quarter of the labels is held out, to measure the classifier by."""
-    docs = documents(spark, data_dir)
-    score = quality_classifier(docs, data_dir).score(F.col("text"))
-    scored = docs.select("doc_id", _held_out_label().alias("held_out"), score.alias("score"))
+    score = quality_classifier(spark, data_dir).score(F.col("text"))
+    scored = documents(spark, data_dir).select("doc_id", _held_out_label().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
 
 
@@ -112,9 +111,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
-    """A classifier fitted to `docs` by those labels of the data folder that are not held out."""
-    return fit_quality_classifier(docs, load(docs.sparkSession, data_dir, "labels").where(~_held_out_label()))
+def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    """A classifier fitted to the folder's documents, by those of its labels that are not held out."""
+    return fit_quality_classifier(documents(spark, data_dir), load(spark, data_dir, "labels").where(~_held_out_label()))
 
 
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

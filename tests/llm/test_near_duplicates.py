@@ -87,8 +87,8 @@ def test_odd_rows(spark):
 
 
 def test_dropping_keeps_the_least_id_with_all_its_columns(spark):
-    docs = docs_frame(spark, [(2, "a b c"), (1, "A B C"), (3, None), (4, None)])
-    assert_same_rows(drop_near_duplicates(docs), docs.where("doc_id != 2"))
+    docs = docs_frame(spark, [(2, "a b c"), (1, "A B C"), (1, "A B C"), (3, None), (4, None)])
+    assert_same_rows(drop_near_duplicates(docs), docs.where("doc_id != 2").distinct())
 
 
 def test_an_empty_table(spark):

@@ -30,7 +30,7 @@ def data_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     labels = literal_rows(spark, [(at, int(at % 3 > 0), 0) for at in range(120)], SCHEMAS["labels"])
     labels.write.parquet(f"{folder}/labels.parquet")
-    documents_frame(spark, []).write.parquet(f"{folder}/documents.parquet")
+    documents_frame(spark, TEXTS.items()).write.parquet(f"{folder}/documents.parquet")
     return str(folder)
 
 
@@ -54,12 +54,16 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, data_dir):
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_odd_rows_are_lost_only_to_the_classifier(spark, data_dir, name, stage):
+def test_odd_rows_go_only_where_a_stage_is_meant_to_drop_them(spark, data_dir, name, stage):
     rows = [*enumerate([*ODD_TEXTS, prose(50_000, 1)], 500), (None, "no id"), (600, "twice"), (600, "twice")]
     found = stage(spark, with_clashes(documents_frame(spark, rows)), data_dir)
     first_pieces = found.where("start = 0") if name == "packing" else found
-    assert len(first_pieces.collect()) == (0 if name == "quality_classifier" else len(rows))
+    ids = [row.doc_id for row in first_pieces.collect()]
+    assert 500 + len(ODD_TEXTS) in ids
+    assert name == "quality_classifier" or len(ids) == len(rows) - (name == "near_dedup")
 
 
-def test_an_empty_corpus_runs_through(spark, data_dir):
-    assert corpus_pipeline.run(spark, data_dir).isEmpty()
+def test_an_empty_corpus_runs_through(spark, tmp_path):
+    for name in ("documents", "labels"):
+        literal_rows(spark, [], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
