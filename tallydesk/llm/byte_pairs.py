@@ -1,39 +1,53 @@
-"""Byte-level BPE as higher-order functions over a literal rank map. Neither direction shuffles.
+"""Byte-level BPE as higher-order functions over a literal rank map.
 
-Texts are split into words and gathered into blocks, in which each distinct word is listed once. The merges are folded
-over those words only, and each text then picks up the ids of its words. In expressions, a word is a string with one
-Latin-1 character per byte.
+One scan splits the texts into words and stores them as blocks, in which each distinct word is listed once. The merges
+are folded over the distinct words of the corpus, and every block gets the ids of its own words back. Only words are
+shuffled: never a text, nor a row per occurrence.
 """
 
 import base64
 import heapq
 import json
+import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, pairwise
+from functools import partial
+from itertools import accumulate, count, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallydesk.llm.expressions import bind
-from tallydesk.llm.words import as_lists, in_blocks
+from tallydesk.llm.parcels import from_each_row, keep, parcel_schema, unpack
+from tallydesk.llm.shuffles import limit_arrow_batches, stored
+from tallydesk.llm.words import bounds_of, in_blocks
+from tallydesk.storage.scratch import bucketed
 
 # The split pattern that the common 50k rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_BLOCK_BYTES = 24 * 2**20
-_BLOCKS = "words array<string>, docs array<struct<doc_id: long, words: array<int>>>"
-# The fold takes quadratic time, so words beyond this many characters are cut into their tokens with a heap.
-_LONGEST_FOLDED = 128
-# Spark searches a map from its first entry on, so the ranks are dealt into this many small maps by Spark's own hash.
-_MAPS, _SPARK_HASH_SEED = 2**15, 42
-# This is no byte, so nothing merges with it. One at either end of a word gives every part two neighbours.
-_EDGE = "Ā"
-_NO_MERGE = 2**31 - 1
+_ASCII_SPLIT_PATTERN = r"""(?a)'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
+
+_BLOCK_BYTES, _TEXTS_PER_BATCH = 32 * 2**20, 500
+_BLOCKS = parcel_schema("letters", "word_lengths", "numbers", "text_lengths") + ", doc_id array<long>"
+_ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("id_bytes", pa.binary())])
+# A word is folded once for this many input partitions, which bounds the list of blocks that wait for it.
+_PARTITIONS_PER_FOLD = 1024
+# The fold takes quadratic time, so a word of more bytes than this is merged with a heap beforehand.
+_LONGEST_FOLDED = 256
+# Spark searches a map from its first entry on, so the ranks are dealt into this many small maps.
+_MAPS = 32749
+# The fold holds each part of a word as one long: the rank of merging it with the next part, its place, and its id.
+_ID_BITS, _RANK_SHIFT = 20, 42
+_ID, _NO_MERGE = 2**_ID_BITS - 1, 2**_ID_BITS << _RANK_SHIFT
+# This is no token, so nothing merges with it. One at either end of a word gives every part two neighbours.
+_EDGE = _ID
 _LETTER_PLANES = 4
 
 
@@ -41,11 +55,10 @@ class BytePairCodec:
     """Encodes and decodes by a vocabulary in which a token's id is also the rank of the merge that makes it."""
 
     def __init__(self, ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN):
-        if any(bytes([value]) not in ranks for value in range(256)):
-            raise ValueError("every single byte needs a rank")
+        if any(bytes([value]) not in ranks for value in range(256)) or max(ranks.values()) >= _EDGE:
+            raise ValueError(f"every single byte needs a rank, and all ranks must be below {_EDGE}")
         self.ranks = {token: rank for token, rank in ranks.items() if token}
         self.split_pattern = split_pattern
-        self.size = max(ranks.values()) + 1
 
     @classmethod
     def from_file(cls, path: str, split_pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
@@ -54,45 +67,52 @@ class BytePairCodec:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, split_pattern)
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Each row as doc_id and the `ids` of its whole text. There are no special tokens.
+        """Each row as doc_id, the `ids` of its whole text, and `id_bytes`: the same as little-endian 32-bit integers.
 
-        A null or empty text has no ids. Of equally ranked merges the leftmost goes first. Rows with null or repeated
-        ids are kept, and other columns are ignored.
+        There are no special tokens. A null or empty text has no ids. Of equally ranked merges the leftmost goes first.
+        Rows with null or repeated ids are kept, and other columns are ignored.
         """
-        ranks, split = self.ranks, _splitter(self.split_pattern)
+        limit_arrow_batches(docs.sparkSession)
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-        blocks = texts.mapInArrow(lambda batches: _blocks(batches, split, ranks), _BLOCKS)
-        encoded = bind(self._rank_maps(), lambda maps: F.transform("words", lambda word: _word_ids(word, maps)))
-
-        def with_ids(doc: Column, word_ids: Column) -> Column:
-            ids = F.flatten(F.transform(doc["words"], lambda number: word_ids[number]))
-            return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
-
-        rows = bind(encoded, lambda word_ids: F.transform("docs", lambda doc: with_ids(doc, word_ids)))
-        return blocks.select(F.inline(rows))
+        split = texts.mapInArrow(partial(_blocks, _splitter(self.split_pattern)), _BLOCKS)
+        blocks = bucketed(split, "address", gather=False)
+        asked = from_each_row(
+            partial(_distinct_words, self.ranks),
+            "address long, number int, word binary, settled array<int>",
+            blocks.select("address", "letters", "word_lengths"),
+        )
+        scoped = asked.withColumn("scope", F.expr(f"address div {_PARTITIONS_PER_FOLD << 32}"))
+        askers = F.collect_list(F.struct("address", "number")).alias("askers")
+        words = scoped.repartition("scope", "word").groupBy("scope", "word", "settled").agg(askers)
+        ids = F.coalesce("settled", self._merged(F.col("word"))).alias("word_ids")
+        answers = stored(words.select("askers", ids), compression="zstd").select(F.inline("askers"), "word_ids")
+        waiting = blocks.select("address", "doc_id", "numbers", "text_lengths").groupBy("address")
+        return waiting.cogroup(answers.groupBy("address")).applyInArrow(_assemble, from_arrow_schema(_ENCODED))
+
+    def _merged(self, word: Column) -> Column:
+        """The ids that the bytes of one short, non-empty word merge into."""
+        byte_ids = _literal([self.ranks[bytes([value])] for value in range(256)], "array<int>")
+        parts = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: byte_ids[F.ascii(byte)])
+        edged = F.flatten(F.array(F.lit([_EDGE]), parts, F.lit([_EDGE])))
+        return bind(self._rank_maps(), lambda maps: bind(edged, lambda bound: _word_ids(bound, maps)))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of an array of ids. Null and unknown ids stand for nothing, and a null array gives null."""
         tokens = {rank: token for token, rank in self.ranks.items()}
-        return concatenated(ids, [tokens.get(rank, b"") for rank in range(self.size)])
-
-    def serialize(self, ids: Column) -> Column:
-        """An array of this vocabulary's ids as little-endian unsigned 32-bit integers."""
-        return concatenated(ids, [rank.to_bytes(4, "little") for rank in range(self.size)])
+        pieces = [base64.b64encode(tokens.get(rank, b"")).decode() for rank in range(max(tokens) + 1)]
+        # As strings, the pieces are joined with one copy of each byte, and none is checked.
+        table = _literal(pieces, "array<binary>").cast("array<string>")
+        return F.array_join(F.transform(ids, lambda rank: F.get(table, rank)), "").cast("binary")
 
     def _rank_maps(self) -> Column:
-        maps: list[dict[str, int]] = [{} for _ in range(_MAPS)]
+        """From every pair of tokens that make another to the rank of that, shifted as in the fold's state."""
+        maps: list[dict[int, int]] = [{} for _ in range(_MAPS)]
         for token, rank in self.ranks.items():
-            key = token.decode("latin-1")
-            maps[xxh64_intdigest(key.encode(), _SPARK_HASH_SEED) % _MAPS][key] = rank
-        return _literal(maps, "array<map<string, int>>")
-
-
-def concatenated(numbers: Column, pieces: Sequence[bytes]) -> Column:
-    """The numbered pieces end to end. They are joined as strings, which copies each byte once and checks none."""
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
-    picked = F.transform(numbers, lambda number: F.get(table, number).cast("string"))
-    return F.array_join(picked, "").cast("binary")
+            for cut in range(1, len(token)):
+                if token[:cut] in self.ranks and token[cut:] in self.ranks:
+                    pair = self.ranks[token[:cut]] << _ID_BITS | self.ranks[token[cut:]]
+                    maps[pair % _MAPS][pair] = rank << _RANK_SHIFT
+        return _literal(maps, "array<map<string, long>>").cast("array<map<long, long>>")
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -101,44 +121,34 @@ def _literal(value: list, data_type: str) -> Column:
 
 
 def _word_ids(word: Column, maps: Column) -> Column:
-    """The ids of one word.
-
-    The fold's state has a long for each part of the word: the rank of merging it with the next part in the upper half,
-    and its offset in the lower. The least of them is thus the merge that is due.
-    """
-
-    def rank(piece: Column) -> Column:
-        return maps[F.xxhash64(piece).bitwiseAND(_MAPS - 1)][piece]
-
-    def merged(edged: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return rank(F.substring(edged, start + 1, end - start))
+    """Fold the merges over one word's parts. The least entry of the state is the merge that is due."""
 
-        def part(start: Column, end_of_next: Column) -> Column:
-            return F.shiftleft(F.coalesce(between(start, end_of_next), F.lit(_NO_MERGE)).cast("long"), 32) + start
+    def merge_rank(left: Column, right: Column) -> Column:
+        pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
+        return F.coalesce(bind(pair, lambda key: maps[key % _MAPS][key]), F.lit(_NO_MERGE))
 
-        def offset(parts: Column, at: Column) -> Column:
-            return parts[at].bitwiseAND(2**31 - 1).cast("int")
+    def entry(part: Column, at: Column) -> Column:
+        return merge_rank(part.cast("long"), F.get(word, at + 1)).bitwiseOR(F.shiftleft(at, _ID_BITS).bitwiseOR(part))
 
-        def merge_at(parts: Column, at: Column) -> Column:
-            before = part(offset(parts, at - 1), offset(parts, at + 2))
-            joined = part(offset(parts, at), offset(parts, at + 3))
-            return F.concat(F.slice(parts, 1, at - 1), F.array(before, joined), F.slice(parts, at + 3, F.size(parts)))
+    def merge(parts: Column, due: Column, at: Column) -> Column:
+        token, before, after = F.shiftright(due, _RANK_SHIFT), parts[at - 2], parts[at + 1]
+        changed = F.array(
+            merge_rank(before.bitwiseAND(_ID), token).bitwiseOR(before.bitwiseAND(2**_RANK_SHIFT - 1)),
+            merge_rank(token, after.bitwiseAND(_ID)).bitwiseOR(due.bitwiseAND(2**_RANK_SHIFT - 1 - _ID)) + token,
+        )
+        return F.flatten(F.array(F.slice(parts, 1, at - 2), changed, F.slice(parts, at + 2, _LONGEST_FOLDED)))
 
-        def merge_next(parts: Column, _: Column) -> Column:
-            # When no merge is left, the least entry is that of the leading edge.
-            due = (F.array_position(parts, F.array_min(parts)) - 1).cast("int")
-            return bind(due, lambda at: F.when(at > 0, merge_at(parts, at)).otherwise(parts))
+    def merge_next(parts: Column, _: Column) -> Column:
+        def if_any(due: Column) -> Column:
+            merged = bind(F.array_position(parts, due).cast("int"), lambda at: merge(parts, due, at))
+            return F.call_function("if", due < _NO_MERGE, merged, parts)
 
-        def ids(parts: Column) -> Column:
-            inner = F.sequence(F.lit(1), F.size(parts) - 3)
-            return F.transform(inner, lambda at: between(offset(parts, at), offset(parts, at + 1)))
+        return bind(F.array_min(parts), if_any)
 
-        single_bytes = F.transform(F.sequence(F.lit(0), F.length(edged)), lambda at: part(at, at + 2))
-        return F.aggregate(F.array_repeat(F.lit(0), F.length(edged) - 3), single_bytes, merge_next, ids)
+    def ids(parts: Column) -> Column:
+        return F.transform(F.slice(parts, 2, F.size(parts) - 2), lambda part: part.bitwiseAND(_ID).cast("int"))
 
-    edged_word = F.concat(F.lit(_EDGE), word, F.lit(_EDGE))
-    return bind(rank(word), lambda whole: F.when(whole.isNull(), bind(edged_word, merged)).otherwise(F.array(whole)))
+    return F.aggregate(F.slice(word, 4, _LONGEST_FOLDED), F.transform(word, entry), merge_next, ids)
 
 
 def _splitter(pattern: str) -> Callable[[str], list[str]]:
@@ -153,9 +163,12 @@ def _splitter(pattern: str) -> Callable[[str], list[str]]:
     sieve = tiktoken.Encoding("letters", pat_str=letter, mergeable_ranks=single_bytes, special_tokens={})
     too_new = set(letters) - set(sieve.decode(sieve.encode_ordinary(letters)))
     as_symbols, find_all = dict.fromkeys(map(ord, too_new), "\ufffd"), regex.compile(pattern).findall
+    find_all_in_ascii = re.compile(_ASCII_SPLIT_PATTERN).findall if pattern == SPLIT_PATTERN else find_all
 
     def split(text: str) -> list[str]:
-        if text.isascii() or too_new.isdisjoint(text):
+        if text.isascii():
+            return find_all_in_ascii(text)
+        if too_new.isdisjoint(text):
             return find_all(text)
         ends = accumulate(map(len, find_all(text.translate(as_symbols))), initial=0)
         return [text[start:end] for start, end in pairwise(ends)]
@@ -163,26 +176,55 @@ def _splitter(pattern: str) -> Callable[[str], list[str]]:
     return split
 
 
-def _blocks(
-    batches: Iterator[pa.RecordBatch], split: Callable[[str], list[str]], ranks: dict[bytes, int]
-) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct words, and each of its texts as positions in that list."""
-
-    def words_of(text: str) -> pa.Array:
-        words = split(text)
-        if max(map(len, words), default=0) > _LONGEST_FOLDED:
-            cut = (_tokens_of(word.encode(), ranks) if len(word) > _LONGEST_FOLDED else [word] for word in words)
-            words = [piece for pieces in cut for piece in pieces]
-        return pa.array(words, pa.binary())
-
-    for rows in in_blocks(batches, _BLOCK_BYTES):
-        texts = [words_of(text.as_py() or "") for text in rows["text"]]
-        numbered = pa.concat_arrays(texts).dictionary_encode()
-        words = [word.decode("latin-1") for word in numbered.dictionary.to_numpy(zero_copy_only=False)]
-        numbers = as_lists(numbered.indices.to_numpy(), [len(text) for text in texts])
-        docs = pa.StructArray.from_arrays([rows["doc_id"], numbers], ["doc_id", "words"])
-        columns = [pa.array([words], pa.list_(pa.string())), pa.ListArray.from_arrays([0, len(docs)], docs)]
-        yield pa.record_batch(columns, ["words", "docs"])
+def _blocks(split: Callable[[str], list[str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block: its distinct words, most frequent first, and its texts as `numbers` in that list."""
+    for address, rows in enumerate(in_blocks(batches, _BLOCK_BYTES), TaskContext.get().partitionId() << 32):
+        seen = defaultdict(count().__next__)
+        texts = [np.fromiter(map(seen.__getitem__, split(text.as_py() or "")), np.int32) for text in rows["text"]]
+        numbers = np.concatenate(texts)
+        order = np.argsort(-np.bincount(numbers))
+        words = [word.encode() for word in np.array(list(seen), object)[order]]
+        block = keep(
+            address,
+            letters=np.frombuffer(b"".join(words), np.uint8),
+            word_lengths=np.fromiter(map(len, words), np.int64),
+            numbers=np.argsort(order).astype(np.int32)[numbers],
+            text_lengths=np.fromiter(map(len, texts), np.int64),
+        )
+        yield from block.append_column("doc_id", pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"])).to_batches()
+
+
+def _distinct_words(ranks: dict[bytes, int], address: int, block: pa.RecordBatch) -> pa.Table:
+    """A block's words. One that is a token itself, or is very long, needs no fold and has its ids as `settled`."""
+    letters, bounds = unpack(block, "letters", np.uint8).tobytes(), bounds_of(unpack(block, "word_lengths"))
+    words = [letters[start:end] for start, end in pairwise(bounds.tolist())]
+    settled = [
+        [ranks[token] for token in _tokens_of(word, ranks)] if word in ranks or len(word) > _LONGEST_FOLDED else None
+        for word in words
+    ]
+    return pa.table(
+        {
+            "address": np.full(len(words), address),
+            "number": np.arange(len(words), dtype=np.int32),
+            "word": pa.array(words, pa.binary()),
+            "settled": pa.array(settled, pa.list_(pa.int32())),
+        }
+    )
+
+
+def _assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
+    """Each text of a block as the ids of its words, end to end."""
+    word_ids = answers.sort_by("number")["word_ids"].combine_chunks()
+    numbers, bounds = unpack(block, "numbers", np.int32), bounds_of(unpack(block, "text_lengths"))
+    doc_ids, batches = block["doc_id"][0].values, []
+    for first in range(0, len(doc_ids), _TEXTS_PER_BATCH):
+        ends = bounds[first : first + _TEXTS_PER_BATCH + 1]
+        picked = word_ids.take(numbers[ends[0] : ends[-1]])
+        ids, offsets = picked.flatten().to_numpy(), picked.offsets.to_numpy()[ends - ends[0]]
+        data = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids)])
+        columns = [doc_ids.slice(first, _TEXTS_PER_BATCH), pa.ListArray.from_arrays(offsets, ids), data]
+        batches.append(pa.record_batch(columns, schema=_ENCODED))
+    return pa.Table.from_batches(batches)
 
 
 def _tokens_of(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:

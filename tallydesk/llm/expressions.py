@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once per row, however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """`body(value)` with `value` computed once per row, however often `body` uses it. It is a fold over nothing."""
+    return F.aggregate(F.array(), value, lambda same, _: same, lambda bound: body(bound))
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -91,7 +91,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return codec.encode(documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(codec.serialize(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
 

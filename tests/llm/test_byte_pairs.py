@@ -24,7 +24,7 @@ def library_for(codec: BytePairCodec) -> tiktoken.Encoding:
 
 def assert_encodes_like_the_library(spark, codec: BytePairCodec, texts: list) -> None:
     rows, library = [*enumerate(texts), *[(None, "no id"), (0, "an id again")] * 2], library_for(codec)
-    found = codec.encode(docs_frame(spark, rows)).select("*", codec.decode(F.col("ids")).alias("decoded"))
+    found = codec.encode(docs_frame(spark, rows)).select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded"))
     assert_same_rows(found, [(at, library.encode_ordinary(text or ""), (text or "").encode()) for at, text in rows])
 
 
@@ -48,6 +48,7 @@ def test_ranks_in_any_order_with_ties_and_unreachable_tokens(spark):
 def test_an_empty_table_and_ids_that_stand_for_nothing(spark):
     codec = BytePairCodec(SINGLE_BYTES)
     assert codec.encode(docs_frame(spark, [])).isEmpty()
+    assert codec.encode(docs_frame(spark, [(1, None)])).collect() == [(1, [], b"")]
     ids = spark.sql("VALUES (array(195, NULL, -1, 999, 169, 255)), (NULL) AS given(ids)")
     assert_same_rows(ids.select(codec.decode(F.col("ids"))), [(b"\xc3\xa9\xff",), (None,)])
     with pytest.raises(ValueError, match="every single byte"):
