@@ -10,7 +10,7 @@ import heapq
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate, count, pairwise
 from pathlib import Path
