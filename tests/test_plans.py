@@ -11,7 +11,7 @@ from tallydesk.analytics.transitions import ticket_transitions, ticket_versions
 from tallydesk.learning.adjusted_ratings import PairsByKey, with_guess_image
 from tallydesk.operators import joins
 from tallydesk.operators.changes import last_changes
-from tallydesk.queries import all_queries, analyses, jobs, live, models, quality
+from tallydesk.queries import all_queries, analyses, models, quality
 from tallydesk.queries.sql import has_sql
 from tallydesk.session import session_settings
 from tallydesk.sources.tables import load
