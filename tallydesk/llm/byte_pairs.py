@@ -9,11 +9,13 @@ import base64
 import heapq
 import json
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import accumulate, count, pairwise
+from itertools import accumulate, chain, count, pairwise
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +27,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallydesk.llm.expressions import bind
-from tallydesk.llm.parcels import from_each_row, keep, parcel_schema, unpack
+from tallydesk.llm.parcels import at_each_address, from_each_row, keep, parcel_schema, send, senders, unpack
 from tallydesk.llm.shuffles import limit_arrow_batches, stored
-from tallydesk.llm.words import bounds_of, in_blocks
+from tallydesk.llm.words import as_lists, bounds_of, in_slices
 from tallydesk.storage.scratch import bucketed
 
 # The split pattern that the common 50k rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ASCII_SPLIT_PATTERN = r"""(?a)'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 
-_BLOCK_BYTES, _TEXTS_PER_BATCH = 32 * 2**20, 500
+_BLOCK_BYTES, _BLOCK_WORDS, _TEXTS_PER_BATCH = 18 * 2**20, 400_000, 500
 _BLOCKS = parcel_schema("letters", "word_lengths", "numbers", "text_lengths") + ", doc_id array<long>"
 _ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("id_bytes", pa.binary())])
-# A word is folded once for this many input partitions, which bounds the list of blocks that wait for it.
-_PARTITIONS_PER_FOLD = 1024
+_WORDS = "word binary, settled array<int>, blocks array<long>, numbers array<int>"
 # The fold takes quadratic time, so a word of more bytes than this is merged with a heap beforehand.
 _LONGEST_FOLDED = 256
 # Spark searches a map from its first entry on, so the ranks are dealt into this many small maps.
@@ -77,15 +78,14 @@ class BytePairCodec:
         split = texts.mapInArrow(partial(_blocks, _splitter(self.split_pattern)), _BLOCKS)
         blocks = bucketed(split, "address", gather=False)
         asked = from_each_row(
-            partial(_distinct_words, self.ranks),
-            "address long, number int, word binary, settled array<int>",
+            partial(_ask, blocks.count()),
+            parcel_schema("numbers", "letters", "word_lengths"),
             blocks.select("address", "letters", "word_lengths"),
         )
-        scoped = asked.withColumn("scope", F.expr(f"address div {_PARTITIONS_PER_FOLD << 32}"))
-        askers = F.collect_list(F.struct("address", "number")).alias("askers")
-        words = scoped.repartition("scope", "word").groupBy("scope", "word", "settled").agg(askers)
-        ids = F.coalesce("settled", self._merged(F.col("word"))).alias("word_ids")
-        answers = stored(words.select("askers", ids), compression="zstd").select(F.inline("askers"), "word_ids")
+        words = at_each_address(partial(_distinct_words, self.ranks), _WORDS, asked=asked)
+        ids = F.coalesce("settled", self._merged(F.col("word"))).alias("ids")
+        folded = stored(words.select("blocks", "numbers", ids), compression="zstd")
+        answers = folded.mapInArrow(_answer, parcel_schema("numbers", "ids", "id_counts"))
         waiting = blocks.select("address", "doc_id", "numbers", "text_lengths").groupBy("address")
         return waiting.cogroup(answers.groupBy("address")).applyInArrow(_assemble, from_arrow_schema(_ENCODED))
 
@@ -178,55 +178,84 @@ def _splitter(pattern: str) -> Callable[[str], list[str]]:
 
 def _blocks(split: Callable[[str], list[str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block: its distinct words, most frequent first, and its texts as `numbers` in that list."""
-    for address, rows in enumerate(in_blocks(batches, _BLOCK_BYTES), TaskContext.get().partitionId() << 32):
-        seen = defaultdict(count().__next__)
-        texts = [np.fromiter(map(seen.__getitem__, split(text.as_py() or "")), np.int32) for text in rows["text"]]
-        numbers = np.concatenate(texts)
-        order = np.argsort(-np.bincount(numbers))
-        words = [word.encode() for word in np.array(list(seen), object)[order]]
+    slices = in_slices(batches)
+    for address, first in enumerate(slices, TaskContext.get().partitionId() << 32):
+        seen, numbers, ends, doc_ids, size = defaultdict(count().__next__), array("i"), [0], [], 0
+        for rows in chain([first], slices):
+            for text in rows["text"].to_pylist():
+                numbers.extend(map(seen.__getitem__, split(text or "")))
+                ends.append(len(numbers))
+            doc_ids += rows["doc_id"].to_pylist()
+            if (size := size + rows.nbytes) >= _BLOCK_BYTES or len(seen) >= _BLOCK_WORDS:
+                break
+        uses = np.zeros(len(seen), np.int64)
+        np.add.at(uses, np.asarray(numbers), 1)
+        order = np.argsort(-uses, kind="stable")
+        words = np.array(list(seen), object)[order]
         block = keep(
             address,
-            letters=np.frombuffer(b"".join(words), np.uint8),
-            word_lengths=np.fromiter(map(len, words), np.int64),
-            numbers=np.argsort(order).astype(np.int32)[numbers],
-            text_lengths=np.fromiter(map(len, texts), np.int64),
+            letters=np.frombuffer("".join(words).encode(), np.uint8),
+            word_lengths=np.fromiter((len(word.encode()) for word in words), np.int64),
+            numbers=np.argsort(order).astype(np.int32)[np.asarray(numbers)],
+            text_lengths=np.diff(ends),
         )
-        yield from block.append_column("doc_id", pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"])).to_batches()
+        yield from block.append_column("doc_id", pa.array([doc_ids], pa.list_(pa.int64()))).to_batches()
 
 
-def _distinct_words(ranks: dict[bytes, int], address: int, block: pa.RecordBatch) -> pa.Table:
-    """A block's words. One that is a token itself, or is very long, needs no fold and has its ids as `settled`."""
-    letters, bounds = unpack(block, "letters", np.uint8).tobytes(), bounds_of(unpack(block, "word_lengths"))
-    words = [letters[start:end] for start, end in pairwise(bounds.tolist())]
+def _ask(shards: int, address: int, block: pa.RecordBatch) -> pa.Table:
+    """Send each of a block's words to the shard of its checksum."""
+    letters, lengths = unpack(block, "letters", np.uint8), unpack(block, "word_lengths")
+    checksums = np.fromiter((crc32(letters[start:end]) for start, end in pairwise(bounds_of(lengths))), np.int64)
+    numbers = np.arange(len(lengths), dtype=np.int32)
+    return send(checksums % shards, address, numbers=numbers, letters=as_lists(letters, lengths), word_lengths=lengths)
+
+
+def _distinct_words(ranks: dict[bytes, int], _: int, asked: pa.Table) -> pa.Table:
+    """A shard's words and who asked for them. One that is a token itself, or is very long, has its ids `settled`."""
+    bounds = bounds_of(unpack(asked, "word_lengths")).astype(np.int32)
+    words = _as_binary(unpack(asked, "letters", np.uint8), bounds).dictionary_encode()
+    order, askers = np.argsort(words.indices, kind="stable"), np.bincount(words.indices)
     settled = [
         [ranks[token] for token in _tokens_of(word, ranks)] if word in ranks or len(word) > _LONGEST_FOLDED else None
-        for word in words
+        for word in words.dictionary.to_numpy(zero_copy_only=False)
     ]
     return pa.table(
         {
-            "address": np.full(len(words), address),
-            "number": np.arange(len(words), dtype=np.int32),
-            "word": pa.array(words, pa.binary()),
+            "word": words.dictionary,
             "settled": pa.array(settled, pa.list_(pa.int32())),
+            "blocks": as_lists(senders(asked, "word_lengths")[order], askers),
+            "numbers": as_lists(unpack(asked, "numbers", np.int32)[order], askers),
         }
     )
 
 
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for words in batches:
+        blocks, numbers = (words[name].flatten().to_numpy() for name in ("blocks", "numbers"))
+        ids = words["ids"].take(words["blocks"].value_parent_indices())
+        yield from send(blocks, 0, numbers=numbers, ids=ids, id_counts=ids.value_lengths().to_numpy()).to_batches()
+
+
 def _assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
     """Each text of a block as the ids of its words, end to end."""
-    word_ids = answers.sort_by("number")["word_ids"].combine_chunks()
+    answered = as_lists(unpack(answers, "ids", np.int32), unpack(answers, "id_counts", np.int32))
+    word_ids = answered.take(np.argsort(unpack(answers, "numbers", np.int32)))
     numbers, bounds = unpack(block, "numbers", np.int32), bounds_of(unpack(block, "text_lengths"))
     doc_ids, batches = block["doc_id"][0].values, []
     for first in range(0, len(doc_ids), _TEXTS_PER_BATCH):
         ends = bounds[first : first + _TEXTS_PER_BATCH + 1]
         picked = word_ids.take(numbers[ends[0] : ends[-1]])
         ids, offsets = picked.flatten().to_numpy(), picked.offsets.to_numpy()[ends - ends[0]]
-        data = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids)])
-        columns = [doc_ids.slice(first, _TEXTS_PER_BATCH), pa.ListArray.from_arrays(offsets, ids), data]
-        batches.append(pa.record_batch(columns, schema=_ENCODED))
+        encoded = pa.ListArray.from_arrays(offsets, ids), _as_binary(ids, offsets)
+        batches.append(pa.record_batch([doc_ids.slice(first, _TEXTS_PER_BATCH), *encoded], schema=_ENCODED))
     return pa.Table.from_batches(batches)
 
 
+def _as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def _tokens_of(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """The same merges as the fold's, in n log n steps. `ends` and `starts` link the parts that are left."""
     if word in ranks:

@@ -21,13 +21,20 @@ def parcel_schema(*columns: str) -> str:
     return ", ".join(["address long", "sender long", *[f"{name} binary" for name in columns]])
 
 
-def send(addresses: np.ndarray, sender: int, **columns: np.ndarray) -> pa.Table:
-    """One parcel for each address that occurs, with its entries of every column in their order."""
+def send(addresses: np.ndarray, sender: int, **columns: np.ndarray | pa.ListArray) -> pa.Table:
+    """One parcel for each address that occurs, with its entries of every column in order. Lists go end to end."""
     order = _by_address(addresses)
     ordered = addresses[order].astype(np.int64)
     starts = np.flatnonzero(np.diff(ordered, prepend=-1))
     bounds = np.append(starts, len(order))
-    contents = {name: _binary(values[order], bounds) for name, values in columns.items()}
+
+    def packed(values: np.ndarray | pa.ListArray) -> pa.Array:
+        if isinstance(values, np.ndarray):
+            return _binary(values[order], bounds)
+        lists = values.take(order)
+        return _binary(lists.flatten().to_numpy(), lists.offsets.to_numpy()[bounds])
+
+    contents = {name: packed(values) for name, values in columns.items()}
     return pa.table({"address": ordered[starts], "sender": np.full(len(starts), sender), **contents})
 
 
