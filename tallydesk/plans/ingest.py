@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallydesk.functions.columns import first_match, totals
 from tallydesk.functions.frames import blanked, stack
 from tallydesk.session import literal_rows, session_settings, task_count
-from tallydesk.sources.exports import export_lines, export_stream, with_export_name
+from tallydesk.sources.exports import LINE_SCHEMA, export_lines, export_stream, numbered_lines, with_export_name
 from tallydesk.sources.schemas import AGENTS, SHEETS, TICKETS, Sheet
 from tallydesk.sources.tables import RawSources
 from tallydesk.storage.store import Store, Transaction
@@ -48,13 +48,11 @@ class ExportIngest:
 
     def start(self, folder: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
         """Land the new exports in `folder`, and with `every` keep watching it."""
-        exports = export_stream(self.store.spark, folder, files_per_batch)
-        lines = stack(self._lines(exports, sheet) for sheet in self._sheets)
 
         def land(transaction: Transaction, batch: DataFrame) -> None:
-            self._land(transaction, with_export_name(batch_files(transaction)), batch)
+            self._land(transaction, batch_files(transaction), batch)
 
-        return start_stream(lines, self.store, land, every=every)
+        return start_stream(export_stream(self.store.spark, folder, files_per_batch), self.store, land, every=every)
 
     def run(self, folder: str, files_per_batch: int | None = None, every: str | None = None) -> None:
         """Start, and wait for the end. Afterwards all tables exist, even if no export has come yet."""
@@ -63,9 +61,8 @@ class ExportIngest:
         with session_settings(spark, {_LISTING_TASKS: str(task_count(spark))}):
             self.start(folder, files_per_batch, every).awaitTermination()
         if _AUDIT not in self.store:
-            nothing = with_export_name(literal_rows(spark, [], "path string, csv_text string"))
             with self.store.transaction() as transaction:
-                self._land(transaction, nothing, stack(self._lines(nothing, sheet) for sheet in self._sheets))
+                self._land(transaction, literal_rows(spark, [], "path string"), literal_rows(spark, [], LINE_SCHEMA))
 
     def landed(self, sheet: Sheet) -> DataFrame:
         """The sheet's raw table."""
@@ -87,8 +84,8 @@ class ExportIngest:
         """Where a build finds the two raw tables as they are now."""
         return RawSources(self.store.location(TICKETS.name), self.store.location(AGENTS.name))
 
-    def _lines(self, exports: DataFrame, sheet: Sheet) -> DataFrame:
-        lines = export_lines(exports, sheet)
+    def _lines(self, numbered: DataFrame, sheet: Sheet) -> DataFrame:
+        lines = export_lines(numbered, sheet)
         if self._drop_personal_data and sheet.personal_cells:
             return blanked(lines, ["line", *sheet.personal_cells])
         return lines
@@ -105,13 +102,14 @@ class ExportIngest:
             (repeats, "export already landed"),
         ]
         route = F.when(F.isnull("reason"), _ACCEPTED).otherwise(_SKIPPED)
-        tables = {_ACCEPTED: ["path", *export], _SKIPPED: ["path", "reason"]}
+        tables = {_ACCEPTED: ["path", *export, "exported_at"], _SKIPPED: ["path", "reason"]}
         return transaction.append_routed(files.withColumn("reason", first_match(reasons)), route, tables)[_ACCEPTED]
 
-    def _land(self, transaction: Transaction, files: DataFrame, lines: DataFrame) -> None:
-        accepted = self._accept(transaction, files)
+    def _land(self, transaction: Transaction, files: DataFrame, batch: DataFrame) -> None:
+        accepted = self._accept(transaction, with_export_name(files))
+        numbered = numbered_lines(batch, accepted)
         added = transaction.append_routed(
-            lines.join(accepted, "path", "left_semi").drop("path"),
+            stack(self._lines(numbered, sheet) for sheet in self._sheets),
             F.when(F.isnotnull("reason"), _REJECTED).otherwise(F.col("sheet")),
             {
                 **{sheet.name: ["export_id", *sheet.raw_schema.names] for sheet in self._sheets},

@@ -9,7 +9,9 @@ blanks, and takes the first line that is not blank for the header. Lines are the
 entirely with built-in functions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from codecs import BOM_UTF8
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -19,6 +21,8 @@ from tallydesk.session import task_count
 from tallydesk.sources.feeds import folder_watcher
 from tallydesk.sources.schemas import Sheet
 
+LINE_SCHEMA = "file string, file_size long, split long, line string"
+
 _EXPORT_NAME = r"[/=]([a-z]+)_(-?[0-9]+)_([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?)\.csv(?:/[^/]+)?$"
 _COMPACT_TIME = "^(....)(..)(..)T(..)(..)"
 
@@ -39,9 +43,10 @@ def unpack_exports(archive: DataFrame, folder: str) -> None:
 
 
 def export_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """One row per arriving file that is not empty, with its whole `csv_text` and the columns of `with_export_name`."""
-    files = folder_watcher(spark, "csv_text string", files_per_batch).text(folder, wholetext=True)
-    return with_export_name(files.selectExpr("_metadata.file_path AS path", "csv_text"))
+    """One row per `line` of the arriving files, with its `file`, `file_size` and the `split` that it was read in."""
+    lines = folder_watcher(spark, "line string", files_per_batch).text(folder, lineSep="\n")
+    origin = "_metadata.file_path AS file", "_metadata.file_size", "_metadata.file_block_start AS split"
+    return lines.selectExpr(*origin, "line")
 
 
 def with_export_name(files: DataFrame) -> DataFrame:
@@ -49,8 +54,7 @@ def with_export_name(files: DataFrame) -> DataFrame:
     sheet, export_id, made_at = (F.regexp_extract("path", _EXPORT_NAME, part) for part in (1, 2, 3))
     return files.withColumns(
         {
-            # Spark spells a path without a host in two ways.
-            "path": F.regexp_replace("path", "^([^/]+:)///", "$1/"),
+            "path": _plain_path("path"),
             "sheet": F.nullif(sheet, F.lit("")),
             "export_id": export_id.try_cast("bigint"),
             "exported_at": F.regexp_replace(made_at, _COMPACT_TIME, "$1-$2-$3 $4:$5:").try_cast("timestamp_ntz"),
@@ -58,27 +62,45 @@ def with_export_name(files: DataFrame) -> DataFrame:
     )
 
 
-def export_lines(exports: DataFrame, sheet: Sheet) -> DataFrame:
-    """The lines of the sheet's exports that are not empty and come after the header, which is line 1.
+def numbered_lines(batch: DataFrame, exports: DataFrame) -> DataFrame:
+    """The lines of a batch of `export_stream` that belong to `exports`, with their columns and a `line_number` from 1.
 
-    Each has its `path` and `line_number`, and the export's time as `_synced_at`. It has either the
-    sheet's typed cells, or its text as `line` and the `reason` why it cannot be landed. Lines end at LF or CRLF
-    even inside quotes, so one unclosed quote spoils one line rather than the rest of the file.
+    Several tasks read a large file. Lines are numbered within each one's split, and the splits then placed in the file.
     """
-    lines = (
-        exports.where(F.col("sheet") == sheet.name)
-        .select("path", "sheet", "export_id", "exported_at", F.posexplode(_lines("csv_text")).alias("index", "line"))
-        .where("index > 0 AND line != ''")
-        # Evens out the parsing of large and small exports, and with it the size of the files written.
-        .hint("rebalance")
+    place = ["file", "file_size", "split"]
+    in_order = Window.partitionBy(*place).orderBy("row")
+    lines = batch.withColumn("row", F.monotonically_increasing_id()).withColumn("row", F.row_number().over(in_order))
+    sizes = lines.groupBy(*place).agg(F.max("row").alias("rows"), F.sum(F.octet_length("line") + 1).alias("bytes"))
+    splits = sizes.withColumn("path", _plain_path("file")).selectExpr(
+        *place,
+        "path",
+        "sum(rows) OVER (PARTITION BY path ORDER BY split) - rows AS rows_before",
+        "sum(rows) OVER (PARTITION BY path) AS last_line",
+        f"file_size - sum(bytes) OVER (PARTITION BY path) IN (0, {len(BOM_UTF8)}) AS ends_with_line_feed",
     )
+    # A carriage return belongs to the line end only if a line feed follows it.
+    ends_with_crlf = "endswith(line, '\\r') AND (rows_before + row < last_line OR ends_with_line_feed)"
+    return lines.join(splits.join(exports, "path"), place).selectExpr(
+        *exports.drop("path").columns,
+        "int(rows_before + row) AS line_number",
+        f"if({ends_with_crlf}, string(left(binary(line), octet_length(line) - 1)), line) AS line",
+    )
+
+
+def export_lines(numbered: DataFrame, sheet: Sheet) -> DataFrame:
+    """The sheet's `numbered_lines` that are not empty and come after the header, which is line 1.
+
+    Each has the export's time as `_synced_at`, and either the sheet's typed cells, or its text as `line` and the
+    `reason` why it cannot be landed. Lines end at LF or CRLF even inside quotes, so one unclosed quote spoils one
+    line rather than the rest of the file.
+    """
+    lines = numbered.where(F.col("sheet") == sheet.name).where("line_number > 1 AND line != ''")
     split = evaluate_once(lines.withColumn("cells", _cells("line")), "cells")
     texts = split.selectExpr(
-        "path",
         "sheet",
         "export_id",
         "exported_at AS _synced_at",
-        "index + 1 AS line_number",
+        "line_number",
         "line",
         "array_size(cells) AS cell_count",
         *[f"nullif(get(cells, {index}), '') AS {name}" for index, name in enumerate(sheet.cells)],
@@ -103,8 +125,9 @@ def _typed_with_reason(texts: DataFrame, sheet: Sheet) -> DataFrame:
     return texts.withColumns({**numbers, "reason": first_match(faults)}).drop("cell_count")
 
 
-def _lines(text: str) -> Column:
-    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+def _plain_path(path: str) -> Column:
+    """One of the two ways in which Spark spells a path without a host."""
+    return F.regexp_replace(path, "^([^/]+:)///", "$1/")
 
 
 def _cells(line: str) -> Column:

@@ -84,6 +84,18 @@ def test_very_long_lines_are_read_whole(ingest, drop):
     assert job.rejected_lines().first().reason == "too many cells"
 
 
+def test_a_file_that_many_tasks_read_is_numbered_as_one(spark, ingest, drop):
+    lines = [f"{number},x,,,\r" if number % 40 else "broken\r" for number in range(2, 201)]
+    drop_agents(drop, 1, f"\ufeff{HEADER}\r", *lines)
+    drop_agents(drop, 2, f"\ufeff{HEADER}\r", *lines, "")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        job = ingest()
+    assert_same_rows(job.landed_files(), [(1, "agents", 194, 5), (2, "agents", 194, 5)])
+    inner = [(export_id, number, "broken") for export_id in (1, 2) for number in (40, 80, 120, 160)]
+    rejected = job.rejected_lines().select("export_id", "line_number", "line")
+    assert_same_rows(rejected, [*inner, (1, 200, "broken\r"), (2, 200, "broken")])
+
+
 def test_a_rerun_lands_only_new_exports(ingest, drop):
     drop_agents(drop, 1, HEADER, "1,a.b@example.com,,,")
     version = ingest().store.version
