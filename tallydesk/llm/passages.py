@@ -187,16 +187,16 @@ def _near_copies(pieces: DataFrame, passage_words: int, similarity: float) -> Da
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             own, original = _by_row(rows["shingles"]), _by_row(rows["original"])
-            sides = _trimmed(own, original, len(rows)), _trimmed(original, own, len(rows))
-            (skipped, length, within), (_, _, other) = sides
-            union, total = (
-                np.bincount(shingles >> 32, minlength=len(rows))
-                for shingles in (distinct(np.r_[within, other]), np.r_[within, other])
-            )
+            skipped, length, within = _trimmed(own, original, len(rows))
+            _, source_length, in_source = _trimmed(original, own, len(rows))
+            both = np.r_[within, in_source]
+            union, total = (np.bincount(shingles >> 32, minlength=len(rows)) for shingles in (distinct(both), both))
+            # Sets alone would let a short phrase pass for the source of a long repetition of it.
+            is_similar = (total - union >= similarity * union) & (source_length >= similarity * length)
             start = rows["start"].to_numpy() + skipped.astype(np.int32)
             end = start + length.astype(np.int32) + (SHINGLE_WORDS - 1)
             spans = pa.record_batch([rows["doc_id"], rows["version"], start, end], _PLACE)
-            yield spans.filter((length > 0) & (end - start >= passage_words) & (total - union >= similarity * union))
+            yield spans.filter((length > 0) & (end - start >= passage_words) & is_similar)
 
     sources = pieces.where("is_source").selectExpr("signature", "doc_id AS source_id", "shingles AS original")
     later = pieces.where("NOT is_source").drop("runs")

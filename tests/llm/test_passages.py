@@ -70,6 +70,13 @@ def test_near_copies_are_cut_where_no_run_of_fifty_words_repeats(spark):
     assert set(cut) == {1} and len(cut) >= 19
 
 
+def test_a_short_phrase_is_no_source_for_a_long_repetition_of_it(spark):
+    phrases = [made_up_words(12, seed) for seed in range(20)]
+    earlier = [(at, " ".join(phrase * 2 + made_up_words(40, 100 + at))) for at, phrase in enumerate(phrases)]
+    later = [(100 + at, " ".join(phrase * 6)) for at, phrase in enumerate(phrases)]
+    assert not any(row.cut_words for row in cut_repeated_passages(docs_frame(spark, earlier + later)).collect())
+
+
 def test_odd_rows(spark):
     passage, own = (" ".join(made_up_words(60, seed)) for seed in (1, 2))
     long_text = " ".join(made_up_words(100_000, 3))
