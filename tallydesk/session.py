@@ -58,10 +58,14 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session's settings cut a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work that is much larger than its input, which Spark cannot foresee."""
-    cores = spark.sparkContext.defaultParallelism
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores, partitions = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
     return min(cores, partitions) if runs_on_one_machine(spark) else max(cores, partitions)
 
 

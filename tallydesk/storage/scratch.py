@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydesk.session import runs_on_one_machine, task_count
+from tallydesk.session import runs_on_one_machine, shuffle_partitions, task_count
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -60,7 +60,7 @@ def bucketed(frame: DataFrame, *keys: str, gather: bool = True) -> DataFrame:
     Spark learns of buckets only through the catalog. The entry is dropped once it is resolved, which leaves the files.
     """
     spark, name = frame.sparkSession, f"tallydesk_scratch_{uuid4().hex}"
-    buckets = task_count(spark)
+    buckets = task_count(spark) if gather else shuffle_partitions(spark)
     writer = (frame.repartition(buckets, *keys) if gather else frame).write.bucketBy(buckets, *keys)
     writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"))
     stored = spark.table(name)
