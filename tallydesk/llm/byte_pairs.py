@@ -21,13 +21,21 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallydesk.llm.expressions import bind
-from tallydesk.llm.parcels import at_each_address, from_each_row, keep, parcel_schema, send, senders, unpack
+from tallydesk.llm.parcels import (
+    at_each_address,
+    first_address,
+    from_each_row,
+    keep,
+    parcel_schema,
+    send,
+    senders,
+    unpack,
+)
 from tallydesk.llm.shuffles import limit_arrow_batches, stored
 from tallydesk.llm.words import as_lists, bounds_of, in_slices
 from tallydesk.storage.scratch import bucketed
@@ -179,7 +187,7 @@ def _splitter(pattern: str) -> Callable[[str], list[str]]:
 def _blocks(split: Callable[[str], list[str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block: its distinct words, most frequent first, and its texts as `numbers` in that list."""
     slices = in_slices(batches)
-    for address, first in enumerate(slices, TaskContext.get().partitionId() << 32):
+    for address, first in enumerate(slices, first_address()):
         seen, numbers, ends, doc_ids, size = defaultdict(count().__next__), array("i"), [0], [], 0
         for rows in chain([first], slices):
             for text in rows["text"].to_pylist():

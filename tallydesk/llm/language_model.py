@@ -16,13 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.frames import stack
 from tallydesk.llm.parcels import (
     at_each_address,
+    first_address,
     from_each_row,
     in_order_sent,
     keep,
@@ -119,7 +119,7 @@ def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     """One row per block: its distinct words, their training counts, and its tokens as positions in that list."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for address, rows in enumerate(in_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
+        for address, rows in enumerate(in_blocks(batches, block_bytes), first_address()):
             parts = [split_words(part["text"]) for part in in_slices([rows])]
             lengths = np.concatenate([np.diff(bounds) for _, bounds in parts]) + 1
             ended = np.concatenate([np.insert(hashes, bounds[1:], _END) for hashes, bounds in parts])

@@ -10,10 +10,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.frames import stack
+from tallydesk.session import shuffle_partitions
+
+_PER_PARTITION = 2**32
+# A prime, so that consecutive addresses reach every task whatever their number.
+_STRIDE = 1_000_003
 
 
 def parcel_schema(*columns: str) -> str:
@@ -21,6 +27,11 @@ def parcel_schema(*columns: str) -> str:
     return ", ".join(["address long", "sender long", *[f"{name} binary" for name in columns]])
 
 
+def first_address() -> int:
+    """The first of a run of addresses that only the calling task hands out."""
+    return TaskContext.get().partitionId() * _PER_PARTITION
+
+
 def send(addresses: np.ndarray, sender: int, **columns: np.ndarray | pa.ListArray) -> pa.Table:
     """One parcel for each address that occurs, with its entries of every column in order. Lists go end to end."""
     order = _by_address(addresses)
@@ -77,7 +88,11 @@ def at_each_address(function: Callable[..., pa.Table], schema: str, **inputs: Da
         return function(key[0].as_py(), **{name: parcels.take(order[source == at]) for at, name in enumerate(names)})
 
     together = stack(frame.withColumn("input", F.lit(at)) for at, frame in enumerate(inputs.values()))
-    return together.groupBy("address").applyInArrow(deliver, schema)
+    # An address is much work and little data. Dealt out in turn, they neither collide in a hash nor get coalesced.
+    tasks = shuffle_partitions(together.sparkSession)
+    turn = F.expr(f"int((address div {_PER_PARTITION} + address % {_PER_PARTITION} * {_STRIDE}) % {tasks})")
+    dealt = together.withColumn("task", turn).repartitionById(tasks, "task")
+    return dealt.groupBy("address", "task").applyInArrow(deliver, schema)
 
 
 def from_each_row(function: Callable[[int, pa.RecordBatch], pa.Table], schema: str, rows: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallydesk.llm import shuffles
 from tallydesk.llm.components import components_of
+from tallydesk.llm.parcels import at_each_address, from_each_row, parcel_schema, send, unpack
 from tallydesk.session import literal_rows, session_settings
 from tests.compare import assert_same_rows
 from tests.llm.corpus_data import plan_of
@@ -33,6 +36,21 @@ def test_keys_are_broadcast_only_up_to_their_bound(spark, monkeypatch):
             assert ("Broadcast" in plan_of(found)) == (keys == 3)
 
 
+def test_parcels_arrive_in_the_order_of_their_senders_after_one_even_shuffle(spark):
+    def post(address: int, _) -> pa.Table:
+        return send(np.arange(32) % 16, address, values=np.arange(32) + 100 * address)
+
+    def receive(address: int, mail: pa.Table) -> pa.Table:
+        return pa.table({"address": [address], "values": [unpack(mail, "values")]})
+
+    sent = from_each_row(post, parcel_schema("values"), spark.range(2, -1, -1).toDF("address"))
+    arrived = at_each_address(receive, "address long, values array<long>", mail=sent)
+    assert plan_of(arrived).count("Exchange") == 1
+    rows = sorted(arrived.select("*", F.spark_partition_id()).collect())
+    assert [row[:2] for row in rows] == [(at, [at + step for step in (0, 16, 100, 116, 200, 216)]) for at in range(16)]
+    assert sorted(row[2] for row in rows) == sorted([*range(8)] * 2)
+
+
 def test_a_long_chain_is_one_component_although_no_chunk_holds_it(spark):
     chain = random.Random(1).sample(range(-5, 55), 60)
     links = literal_rows(spark, [*zip(chain, chain[1:], strict=False), (101, 100), (7, 7)], "doc_id long, other long")
