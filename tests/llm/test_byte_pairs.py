@@ -13,7 +13,7 @@ from tallydesk.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec
 from tallydesk.llm.inputs import load, vocabulary_path
 from tallydesk.llm.queries import BYTE_PAIR_RANKS, token_digests
 from tests.compare import assert_same_rows
-from tests.llm.corpus_data import ODD_TEXTS, docs_frame, prose
+from tests.llm.corpus_data import ODD_TEXTS, docs_frame, made_up_words, prose
 
 SINGLE_BYTES = {bytes([value]): value for value in range(256)}
 
@@ -32,7 +32,8 @@ def test_odd_and_very_long_texts(spark):
     chance = random.Random(0)
     code_points = [chr(code) for code in (*range(0x3100), *chance.sample(range(0xE000, 0x33000), 3000))]
     mixed = ["".join(chance.choice(["a", " ", "1", "'s", "\n", point]) for _ in range(6)) for point in code_points]
-    long_texts = [prose(100_000, 1), "a" * 20_001, " " * 5000 + "x", "語言模型" * 500, prose(400, 2).replace(" ", "")]
+    long_texts = [prose(100_000, 1), "a" * 20_001, " " * 5000 + "x", "語言模型" * 500]
+    long_texts.append("".join(made_up_words(400, 2)))
     codec = BytePairCodec.from_file(vocabulary_path(BYTE_PAIR_RANKS))
     assert_encodes_like_the_library(spark, codec, [*ODD_TEXTS, *mixed, *long_texts])
 
