@@ -197,13 +197,27 @@ def _near_copies(pieces: DataFrame, passage_words: int, similarity: float) -> Da
             end = start + length.astype(np.int32) + (SHINGLE_WORDS - 1)
             spans = pa.record_batch([rows["doc_id"], rows["version"], start, end], _PLACE)
             yield spans.filter((length > 0) & (end - start >= passage_words) & is_similar)
+            yield _runs_of_source(rows, passage_words)
 
-    sources = pieces.where("is_source").selectExpr("signature", "doc_id AS source_id", "shingles AS original")
-    later = pieces.where("NOT is_source").drop("runs")
+    sources = pieces.where("is_source").selectExpr(
+        "signature", "doc_id AS source_id", "shingles AS original", "runs AS source_runs"
+    )
+    later = pieces.where("NOT is_source")
     paired = salted_join(later, sources, "signature", ["doc_id"]).where("doc_id > source_id")
     return paired.mapInArrow(verify, "doc_id long, version int, start int, end int")
 
 
+def _runs_of_source(rows: pa.RecordBatch, passage_words: int) -> pa.RecordBatch:
+    """The stretches of consecutive runs that each piece shares with its source, which thus need no further matching."""
+    owners, holders = (rows[name].value_parent_indices().to_numpy() for name in ("runs", "source_runs"))
+    shared = np.isin(rows["runs"].flatten().to_numpy() ^ owners, rows["source_runs"].flatten().to_numpy() ^ holders)
+    starts = ranges(rows["start"].to_numpy(), rows["runs"].value_lengths().to_numpy())[shared].astype(np.int32)
+    places = owners[shared] << 32 | starts
+    opens, closes = np.diff(places, prepend=-2) != 1, np.diff(places, append=-2) != 1
+    documents = [rows[name].take(owners[shared][opens]) for name in _DOCUMENT]
+    return pa.record_batch([*documents, starts[opens], starts[closes] + passage_words], _PLACE)
+
+
 def _by_row(shingles: pa.Array) -> np.ndarray:
     """The shingles of all rows end to end, each with its row in the upper 32 bits."""
     cells = shingles.to_numpy(zero_copy_only=False)
@@ -224,9 +238,9 @@ def _trimmed(own: np.ndarray, other: np.ndarray, rows: int) -> tuple[np.ndarray,
 
 
 def _equal_runs(pieces: DataFrame, passage_words: int) -> DataFrame:
-    runs = pieces.select(*_DOCUMENT, "start", F.posexplode("runs").alias("shift", "run"))
-    holders = {"first": F.min("doc_id"), "last": F.max("doc_id")}
-    repeated = with_group_summary(runs, ["run"], ["doc_id"], "first < last", **holders)
+    runs = pieces.select(*_DOCUMENT, "start", "is_source", F.posexplode("runs").alias("shift", "run"))
+    holders = {"first": F.min("doc_id"), "last": F.max("doc_id"), "settled": F.bool_or("is_source")}
+    repeated = with_group_summary(runs, ["run"], ["doc_id"], "first < last AND NOT settled", **holders)
     later = repeated.where("doc_id > first")
     return later.selectExpr(*_DOCUMENT, "start + shift AS start", f"start + shift + {passage_words} AS end")
 
