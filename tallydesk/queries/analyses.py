@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydesk.analytics import agents, backlog, cubes, identity, satisfaction, sketches, sla, triage
+from tallydesk.analytics import agents, backlog, cubes, identity, satisfaction, sketches, sla, spikes, triage
 from tallydesk.functions.frames import stack
 from tallydesk.operators.changes import apply_changes
 from tallydesk.operators.staging import clean_tickets
@@ -24,6 +24,14 @@ def sla_target_curve(spark: SparkSession, data_dir: str, longest_target_days: in
     return sla.sla_target_curve(ticket_tally(spark, data_dir, sla.CURVE_KEYS), longest_target_days)
 
 
+def volume_spikes(
+    spark: SparkSession, data_dir: str, today: date = TODAY, factor: float = 2, margin: int = 6
+) -> DataFrame:
+    """The days on which one kind of ticket surged, and how those tickets fared against the SLA."""
+    counts = ticket_tally(spark, data_dir, spikes.SPIKE_KEYS)
+    return spikes.volume_spikes(counts, staged_tickets(spark, data_dir), today, factor, margin)
+
+
 def sla_by_queue_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether tickets miss the SLA more often when their agent already holds many open ones."""
     return sla.sla_by_queue_length(staged_tickets(spark, data_dir))
