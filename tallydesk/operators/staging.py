@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tallydesk.functions import cells
-from tallydesk.vocabulary import PRIORITY_LABELS, SEVERITY_LABELS
+from tallydesk.sources.schemas import TICKETS
+from tallydesk.vocabulary import LEVEL_SEPARATOR, PRIORITY_LABELS, SEVERITY_LABELS
 
 
 @dataclass(frozen=True)
@@ -85,3 +86,17 @@ def with_staged_tickets(rows: DataFrame) -> DataFrame:
     """The columns of `clean_tickets`, followed by all other columns of the raw tickets or ticket changes."""
     others = [name for name in rows.columns if name not in TICKET_COLUMNS]
     return rows.selectExpr(*_select_list(TICKET_COLUMNS), *others)
+
+
+def as_raw_tickets(tickets: DataFrame) -> DataFrame:
+    """Staged tickets spelled as the sheet would, other columns included. A level or label on its own is lost."""
+    spelled = {
+        "id_ticket": "ticket_id",
+        "date": "concat(month(ticket_date), '/', day(ticket_date), '/', lpad(year(ticket_date), 4, '0'))",
+        "priority": f"concat(priority_level, '{LEVEL_SEPARATOR}', priority_label)",
+        "severity": f"concat(severity_level, '{LEVEL_SEPARATOR}', severity_label)",
+        "resolution_time_days_": "resolution_days",
+        "_synced_at": "source_load_timestamp",
+    }
+    raw = {name: spelled.get(name, name) for name in TICKETS.raw_schema.names}
+    return tickets.selectExpr(*_select_list(raw), *[name for name in tickets.columns if name not in TICKET_COLUMNS])
