@@ -31,6 +31,7 @@ from tallydesk.streaming.runner import start_stream
 FOLD_AT_SHARE = 0.25
 
 _WITHOUT_ID = "without-id"
+_DROPS_PERSONAL_DATA, _ERASED_IN, _ERASURES = "drops_personal_data", "erased_in", "erasures"
 _RUN_LOG = schema_of(run=LONG, rows_inserted=LONG, rows_replaced=LONG, rows_deleted=LONG)
 
 
@@ -105,6 +106,25 @@ class SyncedTable:
         )
         transaction.drop_partitions(self._table("pending"), ranges)
 
+    def erase_personal_cells(self, transaction: Transaction) -> list[str]:
+        """Rewrite every table that has the sheet's cells with nulls for the personal ones, and return their names."""
+        name, label = self.sheet.name, self._ranges.label(transaction)
+        pending, received, history, quarantine = map(self._table, ("pending", "received", "history", "quarantine"))
+        ranges = self._ranges.names(transaction)
+        layout = (label, ranges, len(ranges) > 1)
+
+        def erased(table: str) -> DataFrame:
+            return blanked(transaction.read(table), self.sheet.personal_cells)
+
+        rewrites = [
+            partial(self._replace_rows, transaction, erased(name), *layout),
+            partial(transaction.replace_partitions, pending, erased(pending), *layout),
+            partial(transaction.replace_all, {table: erased(table) for table in (history, quarantine)}),
+        ]
+        in_parallel(transaction.spark, rewrites)
+        transaction.clear(received, self.sheet.change_schema)
+        return [name, pending, received, history, quarantine]
+
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The raw table as it stands."""
         return apply_changes(*self._rows_and_pending(snapshot), self.sheet.key)
@@ -168,7 +188,8 @@ class SheetSync:
 
     DataFrames are passed by the name of their sheet, as in `job.seed(tickets=rows)`. Subclasses keep tables
     that derive from the raw ones current within the same commit. One that names its `needed_cells` stores only
-    those and the id. With `drop_personal_data`, birth dates are stored as null in every table.
+    those and the id. With `drop_personal_data`, birth dates are stored as null from then on, also by later jobs that
+    do not ask for it. `erase_personal_data` takes out those that are stored already.
     """
 
     needed_cells: Collection[str] | None = None
@@ -191,11 +212,16 @@ class SheetSync:
         """Whether the first run is done."""
         return self.store.version > 0
 
+    @property
+    def drops_personal_data(self) -> bool:
+        """Whether birth dates are kept out, at the wish of this job or of an earlier one."""
+        return self._drop_personal_data or self.store.notes.get(_DROPS_PERSONAL_DATA, False)
+
     def seed(self, **raw_tables: DataFrame) -> None:
         """The first run, which starts from the raw tables. Once it is done, calling it again does nothing."""
         if self.is_seeded:
             return
-        with self.store.transaction() as transaction:
+        with self.store.transaction(**{_DROPS_PERSONAL_DATA: self.drops_personal_data}) as transaction:
             copies = [partial(self.tables[name].seed, transaction, rows) for name, rows in self._needed(raw_tables)]
             in_parallel(self.store.spark, copies)
             self.derive(transaction, {name: transaction.read(name) for name in self.tables})
@@ -220,6 +246,29 @@ class SheetSync:
             for table in self.tables.values():
                 table.fold(transaction)
 
+    def erase_personal_data(self) -> list[str]:
+        """Take birth dates out of all tables in one commit, and keep them out of every later run.
+
+        The files of earlier versions are deleted if this job wrote them. Those of other runs are not the job's to
+        delete, and their folders are returned: the erasure is complete only once an operator has removed these.
+        Calling it again rewrites nothing, and returns the folders that are still there.
+        """
+        self._require_seeded()
+        personal = [table for table in self.tables.values() if table.sheet.personal_cells]
+        if not personal:
+            return []
+        if _ERASED_IN not in self.store.notes:
+            with self.store.transaction(**{_DROPS_PERSONAL_DATA: True}) as transaction:
+                names = [name for table in personal for name in table.erase_personal_cells(transaction)]
+                transaction.replace(_ERASURES, stack(self._size_of(name) for name in names if name in self.store))
+                transaction.notes[_ERASED_IN] = transaction.version
+        self.store.discard_own_unused_folders()
+        return self.store.unused_folders(up_to=self.store.notes[_ERASED_IN])
+
+    def erasures(self) -> DataFrame:
+        """Each table that the erasure went through, with all its rows at that time, whatever they held."""
+        return self.store.read(_ERASURES)
+
     def read(self, name: str) -> DataFrame:
         """A raw or derived table as it stands."""
         return self.tables[name].read(self.store) if name in self.tables else self.store.read(name)
@@ -227,10 +276,17 @@ class SheetSync:
     def derive(self, transaction: Transaction, moved: Mapping[str, DataFrame]) -> None:
         """Update derived tables from each sheet's weighted row changes; in the first run, from all rows."""
 
+    def _require_seeded(self) -> None:
+        if not self.is_seeded:
+            raise RuntimeError(f"{self.store.folder.location} must be seeded before it can take in changes")
+
+    def _size_of(self, table: str) -> DataFrame:
+        return self.store.read(table).select(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
+
     def _needed(self, inputs: Mapping[str, DataFrame]) -> Iterator[tuple[str, DataFrame]]:
         for name, table in self.tables.items():
             needed = {table.sheet.key, *(self.needed_cells or table.sheet.cells)}
-            if self._drop_personal_data:
+            if self.drops_personal_data:
                 needed -= set(table.sheet.personal_cells)
             yield name, blanked(inputs[name], [cell for cell in table.sheet.cells if cell not in needed])
 
@@ -238,8 +294,8 @@ class SheetSync:
         self._merge(transaction, {name: batch.where(F.col("sheet") == name) for name in self.tables})
 
     def _merge(self, transaction: Transaction, changes: Mapping[str, DataFrame]) -> None:
-        if not self.is_seeded:
-            raise RuntimeError(f"{self.store.folder.location} must be seeded before it can take in changes")
+        self._require_seeded()
+        transaction.notes[_DROPS_PERSONAL_DATA] = self.drops_personal_data
         merges = [partial(table.merge, transaction, changes[name]) for name, table in self.tables.items()]
         moved = dict(zip(self.tables, in_parallel(self.store.spark, merges), strict=True))
         logs = [partial(table.log_run, transaction, moved[name]) for name, table in self.tables.items()]

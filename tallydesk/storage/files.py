@@ -55,5 +55,10 @@ class Folder:
         if not self._file_system.rename(self._path(entry), self._path(target)):
             raise OSError(f"cannot rename {self.locate(entry)} to {self.locate(target)}")
 
+    def remove(self, entry: str) -> None:
+        """Delete a subfolder with all that it holds, if it exists."""
+        if not self._file_system.delete(self._path(entry), True) and self.exists(entry):
+            raise OSError(f"cannot remove {self.locate(entry)}")
+
     def _path(self, entry: str):
         return self._path_class(self.locate(entry))

@@ -2,7 +2,8 @@
 
 Every write goes to a new folder. A numbered JSON commit, created last, says which folders make up each
 table and how far the job has come. A job that stops half-way therefore leaves no trace that a reader
-could see, and nothing is ever overwritten or deleted. A store has one writer at a time.
+could see. Nothing is ever overwritten, and a job can delete only what it wrote itself since it opened the store.
+A store has one writer at a time.
 """
 
 import json
@@ -48,7 +49,7 @@ class Snapshot:
         return table in self._tables
 
     def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some partitions. They stay readable, unchanged, whatever is committed later."""
+        """The table's rows, or those of some partitions. Later commits do not change what the result reads."""
         wanted = set(self.partitions(table) if partitions is None else partitions)
         folders = [folder for label, folder in self.parts(table).items() if _partition(label) in wanted]
         return self._read_folders(self.schema(table), folders)
@@ -82,9 +83,10 @@ class Snapshot:
 class Transaction(Snapshot):
     """The next version of a store while it is being written. Threads may write different tables."""
 
-    def __init__(self, base: Snapshot):
+    def __init__(self, base: Snapshot, own_folders: set[str]):
         super().__init__(base.spark, base.folder, base.version + 1, dict(base._tables), dict(base.notes))
         self._committed = base._tables
+        self._own_folders = own_folders
 
     def replace(self, table: str, rows: DataFrame, partition: str = "all") -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -167,6 +169,7 @@ class Transaction(Snapshot):
 
     def _write(self, parent: str, rows: DataFrame, *partition_columns: str) -> str:
         folder = f"{parent}/{self.version:08d}-{uuid4().hex[:12]}"
+        self._own_folders.add(folder)
         rows.write.parquet(self.folder.locate(folder), partitionBy=partition_columns or None)
         return folder
 
@@ -188,11 +191,12 @@ class Store(Snapshot):
         version = _newest_version(folder)
         state = json.loads(folder.read_text(_commit_file(version))) if version else {}
         super().__init__(spark, folder, version, state.get("tables", {}), state.get("notes", {}))
+        self._own_folders: set[str] = set()
 
     @contextmanager
     def transaction(self, **notes) -> Iterator[Transaction]:
         """Commit all that the block writes, together with `notes`, if the block ends without an error."""
-        pending = Transaction(self)
+        pending = Transaction(self, self._own_folders)
         pending.notes.update(notes)
         yield pending
         state = {"tables": pending._tables, "notes": pending.notes}
@@ -204,17 +208,29 @@ class Store(Snapshot):
         with self.transaction(**notes):
             pass
 
-    def unused_folders(self) -> list[str]:
-        """The folders of earlier versions and stopped runs, which an operator may remove when nobody reads them."""
-        used = {"/".join(part.split("/")[:2]) for table in self._tables for part in self.parts(table).values()}
+    def unused_folders(self, up_to: int | None = None) -> list[str]:
+        """The folders of earlier versions and stopped runs, which an operator may remove when nobody reads them.
+
+        With `up_to`, only those that were written for that version or an earlier one.
+        """
+        used, beyond = self._used_folders(), f"{(self.version if up_to is None else up_to) + 1:08d}"
         parents = [parent for parent in (*self._tables, _ROUTED) if self.folder.exists(parent)]
         return [
             self.folder.locate(f"{parent}/{name}")
             for parent in parents
             for name in sorted(self.folder.names(parent))
-            if f"{parent}/{name}" not in used and name < f"{self.version + 1:08d}"
+            if f"{parent}/{name}" not in used and name < beyond
         ]
 
+    def discard_own_unused_folders(self) -> None:
+        """Delete those unused folders that this very object wrote. Reading the earlier versions then fails."""
+        for folder in self._own_folders - self._used_folders():
+            self.folder.remove(folder)
+            self._own_folders.remove(folder)
+
+    def _used_folders(self) -> set[str]:
+        return {"/".join(part.split("/")[:2]) for table in self._tables for part in self.parts(table).values()}
+
 
 def _partition(label: str) -> str:
     return label.partition(":")[0]
