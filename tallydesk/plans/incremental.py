@@ -4,7 +4,6 @@ Each job stores the tallies behind its marts. A run tallies only the rows that l
 tables, adds that to the stored tallies, and derives the marts from the sums.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -30,6 +29,7 @@ from tallydesk.vocabulary import STANDARD_THRESHOLDS, Thresholds
 _MONTHLY_MARTS = ("sla_compliance", "first_week_resolution")
 _MONTH_LABEL = "coalesce(string(month_start), 'undated')"
 _YEAR_LABEL = "string(year(week_start))"
+_THRESHOLDS = "thresholds"
 
 # The first and the last Monday of a calendar, in days since 1970; nothing if it is empty.
 Span = list[int]
@@ -38,23 +38,43 @@ Span = list[int]
 class AdditiveMarts(SheetSync):
     """Both dimensions, `ticket_mix`, `csat_by_category`, `sla_compliance` and `first_week_resolution`.
 
-    The last two are stored by month, and a run rewrites only the months that its changes affect. The stored
-    counts hold only for the `thresholds` of the first run, so a store refuses any others.
+    The last two are stored by month, and a run rewrites only the months that its changes affect. The first run
+    records its `thresholds`, by default the standard ones, and later runs keep to those in force. The stored counts
+    hold for no others, so a store refuses them except through `switch_to`.
     """
 
     needed_cells = TICKETS.cells.keys() - {"agent_id", "employee_id"}
 
-    def __init__(self, spark: SparkSession, location: str, thresholds: Thresholds = STANDARD_THRESHOLDS, **options):
+    def __init__(self, spark: SparkSession, location: str, thresholds: Thresholds | None = None, **options):
         super().__init__(spark, location, [TICKETS], **options)
-        self._thresholds, self._definition = thresholds, json.dumps(vars(thresholds), sort_keys=True)
-        if self.store.notes.get("thresholds", self._definition) != self._definition:
-            raise ValueError(f"{location} was counted against other thresholds: {self.store.notes['thresholds']}")
+        self._initial = (thresholds or STANDARD_THRESHOLDS).to_json()
+        if thresholds not in (None, self.thresholds):
+            raise ValueError(f"{location} was counted against other thresholds: {self.thresholds}")
+
+    @property
+    def thresholds(self) -> Thresholds:
+        """The thresholds in force."""
+        return Thresholds.from_json(self.store.notes.get(_THRESHOLDS, self._initial))
+
+    def switch_to(self, thresholds: Thresholds) -> None:
+        """Put other thresholds, such as an SLA policy, into force for all months, past ones included.
+
+        The current tickets are counted again. The restated marts and the thresholds are committed together, so
+        readers never see a mix of two policies. Switching to those in force does nothing.
+        """
+        self._require_seeded()
+        if thresholds.to_json() == self.thresholds.to_json():
+            return
+        with self.store.transaction(**{_THRESHOLDS: thresholds.to_json()}) as transaction:
+            for name in SHARED_TALLIES:
+                transaction.clear(name, transaction.schema(name))
+            self.derive(transaction, {TICKETS.name: self.read(TICKETS.name)})
 
     def derive(self, transaction: Transaction, moved: Mapping[str, DataFrame]) -> None:
-        transaction.notes["thresholds"] = self._definition
+        thresholds = Thresholds.from_json(transaction.notes.setdefault(_THRESHOLDS, self._initial))
         tallies = transaction.replace_all(
             {
-                name: updated_tally(transaction, name, moved[TICKETS.name], keys, self._thresholds)
+                name: updated_tally(transaction, name, moved[TICKETS.name], keys, thresholds)
                 for name, keys in SHARED_TALLIES.items()
             }
         )
@@ -77,7 +97,7 @@ class AdditiveMarts(SheetSync):
         in_parallel(transaction.spark, [partial(rewrite, name) for name in monthly])
 
     def _affected_rows(self, transaction: Transaction) -> DataFrame:
-        """The tally rows whose resolved counts changed, and those of a level that gained or lost a label."""
+        """The tally rows whose resolved counts or target changed, and those of a level that gained or lost a label."""
         new = transaction.read("service_tally")
         if "service_tally" not in self.store:
             return new
@@ -86,7 +106,7 @@ class AdditiveMarts(SheetSync):
             rows.withColumn("sign", F.lit(sign)) for rows, sign in ((new, 1), (self.store.read("service_tally"), -1))
         )
         recounted = (
-            signed.groupBy(*marts.SLA_KEYS)
+            signed.groupBy(*marts.SLA_KEYS, "sla_target_days")
             .agg(*[F.expr(f"sum(sign * {count}) AS {count}") for count in counts])
             .where(" OR ".join(f"{count} != 0" for count in counts))
         )

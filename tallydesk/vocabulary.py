@@ -1,5 +1,6 @@
 """The desk's business definitions: standard cell values, their display forms and the KPI thresholds."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -32,6 +33,7 @@ class Thresholds:
     """Inclusive limits that sort tickets into the KPI counts. Days are calendar days.
 
     `sla_days_by_severity` gives some severity levels a target of their own; all others have `sla_target_days`.
+    `sla_policy` names the policy that these targets come from, if any.
     """
 
     sla_target_days: int = SLA_TARGET_DAYS
@@ -39,6 +41,18 @@ class Thresholds:
     promoter_min_rating: int = 4
     detractor_max_rating: int = 2
     sla_days_by_severity: Mapping[int, int] = field(default_factory=dict, hash=False)
+    sla_policy: str | None = field(default=None, compare=False)
+
+    def to_json(self) -> str:
+        """The form in which a job records the thresholds that are in force."""
+        return json.dumps(vars(self) | {"sla_days_by_severity": dict(self.sla_days_by_severity)}, sort_keys=True)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Thresholds":
+        """The reverse of `to_json`."""
+        values = json.loads(text)
+        targets = {int(level): days for level, days in values.pop("sla_days_by_severity").items()}
+        return cls(**values, sla_days_by_severity=targets)
 
 
 STANDARD_THRESHOLDS = Thresholds()
