@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydesk.functions.columns import percent, total, totals
-from tallydesk.functions.frames import side_by_side
+from tallydesk.functions.frames import join_null_safe, side_by_side
 from tallydesk.operators.slicing import Controls, slice_mart
 from tallydesk.session import literal_rows
 from tallydesk.storage.scratch import materialized
@@ -73,7 +73,7 @@ def mix_heatmap(ticket_mix: DataFrame) -> DataFrame:
     )
     codes = sorted(PRIORITY_CODES.values())
     cells = (
-        ticket_mix.withColumn("status", F.explode(F.array(F.lit("all"), _status())))
+        _by_status_filter(ticket_mix)
         .groupBy("status", "severity_tier")
         .agg(*[total("ticket_count", F.col("priority_code") == code).alias(code.lower()) for code in codes])
     )
@@ -81,10 +81,15 @@ def mix_heatmap(ticket_mix: DataFrame) -> DataFrame:
 
 
 def mix_heatmap_shares(ticket_mix: DataFrame) -> DataFrame:
-    """`mix_heatmap` with each cell as a percentage of the cells of its status; null if those are all empty."""
-    codes = [code.lower() for code in PRIORITY_CODES.values()]
-    shown = F.sum(F.expr(" + ".join(codes))).over(Window.partitionBy("status"))
-    return mix_heatmap(ticket_mix).withColumns({code: percent(code, shown) for code in codes})
+    """Each cell of `mix_heatmap` as a row, with its share of all tickets of its status; null if there are none.
+
+    Tickets without a tier or a P-code are in no cell, so the shares may add up to less than 100.
+    """
+    codes = [F.col(code.lower()).alias(code) for code in PRIORITY_CODES.values()]
+    cells = mix_heatmap(ticket_mix).unpivot(["status", "severity_tier"], codes, "priority_code", "ticket_count")
+    selected = _by_status_filter(ticket_mix).groupBy("status").agg(F.sum("ticket_count").alias("selected"))
+    share = percent("ticket_count", "selected").alias("pct_of_total")
+    return cells.join(selected, "status", "left").select(*cells.columns, share)
 
 
 def agent_ranking(agent_throughput: DataFrame) -> DataFrame:
@@ -110,6 +115,13 @@ def agent_ranking(agent_throughput: DataFrame) -> DataFrame:
     return agents.join(ranks, "total_resolved").select(*agents.columns, "rank")
 
 
+def agent_weeks(agent_throughput: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Every agent's closures in every week, idle ones included, beside their rank and mean in the `agent_ranking`."""
+    agent = ["agent_id", "agent_name"]
+    weeks = agent_throughput.groupBy(*agent, "week_start").agg(F.sum("tickets_resolved").alias("ticket_count"))
+    return join_null_safe(weeks, ranking, agent).select(*weeks.columns, "rank", "avg_per_week")
+
+
 def headline(marts: Mapping[str, DataFrame], ranking: DataFrame) -> DataFrame:
     """The dashboard's headline figures in one row, from the marts by name and the `agent_ranking`."""
     urgent = F.expr("severity_tier = 'Critical' AND priority_code = 'P1'")
@@ -133,5 +145,9 @@ def _status() -> Column:
     return F.when(F.col("is_resolved"), "resolved").otherwise("open")
 
 
+def _by_status_filter(ticket_mix: DataFrame) -> DataFrame:
+    return ticket_mix.withColumn("status", F.explode(F.array(F.lit("all"), _status())))
+
+
 def _share_of(mix_rows: DataFrame) -> Column:
     return percent("ticket_count", mix_rows.agg(F.sum("ticket_count")).scalar()).alias("pct_of_total")

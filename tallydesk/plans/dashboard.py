@@ -11,6 +11,9 @@ from tallydesk.operators import reports
 from tallydesk.plans.warehouse import Warehouse
 
 HEADLINE = "dashboard_headline"
+WORKLOAD_MARTS = ("ticket_mix", "agent_throughput")
+
+_HEATMAP_SHARES, _AGENT_WEEKS = "dashboard_heatmap_shares", "dashboard_agent_weeks"
 
 # The monthly trends can be shown as they are or split by one column.
 _BREAKOUTS = {"overall": (), "category": ("request_category",), "severity": ("severity_tier",)}
@@ -22,14 +25,23 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
         return transaction.replace_all(dashboard_data_sets(warehouse.models(MARTS)))[HEADLINE]
 
 
+def refresh_workload_charts(warehouse: Warehouse) -> DataFrame:
+    """Replace only the heatmap shares and the agents' weekly series, and return both, told apart by `chart`."""
+    marts = warehouse.models(WORKLOAD_MARTS)
+    with warehouse.store.transaction() as transaction:
+        stored = transaction.replace_all(_workload_charts(marts, reports.agent_ranking(marts["agent_throughput"])))
+    charts = _labelled({"heatmap": stored[_HEATMAP_SHARES], "agent_weeks": stored[_AGENT_WEEKS]}, "chart")
+    keys = ("chart", "status", "severity_tier", "priority_code", "agent_id", "agent_name", "week_start")
+    return charts.select(*keys, "ticket_count", "pct_of_total", "rank", "avg_per_week")
+
+
 def dashboard_data_sets(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The data sets behind the dashboard views, and the headline, by the names they are stored under."""
     ranking = reports.agent_ranking(marts["agent_throughput"])
     return {
         "dashboard_heatmap": reports.mix_heatmap(marts["ticket_mix"]),
-        "dashboard_heatmap_shares": reports.mix_heatmap_shares(marts["ticket_mix"]),
         "dashboard_ranking": ranking,
-        "dashboard_agent_weeks": marts["agent_throughput"],
+        **_workload_charts(marts, ranking),
         "dashboard_resolution_times": marts["resolution_time"],
         "dashboard_sla": _trends(reports.sla_rate, marts["sla_compliance"]),
         "dashboard_satisfaction": _labelled(
@@ -43,9 +55,16 @@ def dashboard_data_sets(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def _workload_charts(marts: Mapping[str, DataFrame], ranking: DataFrame) -> dict[str, DataFrame]:
+    return {
+        _HEATMAP_SHARES: reports.mix_heatmap_shares(marts["ticket_mix"]),
+        _AGENT_WEEKS: reports.agent_weeks(marts["agent_throughput"], ranking),
+    }
+
+
 def _trends(rate: Callable[..., DataFrame], mart: DataFrame) -> DataFrame:
     return _labelled({breakout: rate(mart, "month_start", *columns) for breakout, columns in _BREAKOUTS.items()})
 
 
-def _labelled(breakouts: Mapping[str, DataFrame]) -> DataFrame:
-    return stack(rows.select(F.lit(name).alias("breakout"), "*") for name, rows in breakouts.items())
+def _labelled(parts: Mapping[str, DataFrame], column: str = "breakout") -> DataFrame:
+    return stack(rows.select(F.lit(name).alias(column), "*") for name, rows in parts.items())

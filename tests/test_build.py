@@ -141,14 +141,17 @@ def test_the_dashboard_needs_only_the_marts_and_replaces_its_data_sets(spark, op
 
     stored = warehouse.store.read
     assert_matches_sql(stored("dashboard_heatmap"), "mix_heatmap", worked_data)
+    shares = stored("dashboard_heatmap_shares").where("severity_tier IN ('Low', 'Medium')")
+    matrix = shares.groupBy("status", "severity_tier").pivot("priority_code", ["P1", "P3"]).sum("pct_of_total")
     assert_same_rows(
-        stored("dashboard_heatmap_shares").where("severity_tier IN ('Low', 'Medium')").select("status", "p1", "p3"),
+        matrix.drop("severity_tier"),
         [
             *[("all", 37.5, 0), ("open", 0, 0), ("resolved", 300 / 7, 0)],
             *[("all", 0, 12.5), ("open", 0, 100), ("resolved", 0, 0)],
         ],
     )
-    assert_matches_sql(stored("dashboard_agent_weeks"), "agent_throughput", worked_data)
+    weeks = stored("dashboard_agent_weeks").withColumnRenamed("ticket_count", "tickets_resolved")
+    assert_matches_sql(weeks.drop("rank", "avg_per_week"), "agent_throughput", worked_data)
     assert_matches_sql(stored("dashboard_ranking"), "agent_ranking", worked_data)
     assert_matches_sql(stored("dashboard_resolution_times"), "resolution_time", worked_data)
     for data_set, breakout, query in (
