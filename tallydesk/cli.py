@@ -1,4 +1,4 @@
-"""The command line. A command exits with status 1 if a rule fails or a source is too stale."""
+"""The command line. A command exits with status 1 if a rule fails, a source is stale or an erasure is unfinished."""
 
 import inspect
 from argparse import ArgumentParser, Namespace
@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.models import TABLES
+from tallydesk.operators.repair import MAX_EDITS
 from tallydesk.plans import incremental
+from tallydesk.plans.backfill import KpiBackfill
 from tallydesk.plans.build import QualityReport, build_models, build_validated, run_quality_rules
 from tallydesk.plans.dashboard import refresh_dashboard
+from tallydesk.plans.history import TicketHistory
 from tallydesk.plans.ingest import ExportIngest
+from tallydesk.plans.repair import TicketRepair
 from tallydesk.plans.scheduled_run import ScheduledRun
 from tallydesk.plans.sync import SheetSync
 from tallydesk.plans.warehouse import Warehouse
@@ -23,12 +27,13 @@ from tallydesk.quality.standard_rules import standard_rules
 from tallydesk.queries import all_queries
 from tallydesk.session import create_session
 from tallydesk.sources.feeds import feed_stream
+from tallydesk.sources.policies import read_policy
 from tallydesk.sources.schemas import AGENTS, TABLE_SCHEMAS, TICKETS, Sheet
 from tallydesk.sources.tables import RawSources, read_table, read_verified
 from tallydesk.storage.scratch import checkpointed
 from tallydesk.storage.store import Store
 from tallydesk.streaming import intake, kpis, tickets
-from tallydesk.vocabulary import SLA_TARGET_DAYS, Thresholds
+from tallydesk.vocabulary import SLA_TARGET_DAYS, STANDARD_THRESHOLDS, Thresholds
 
 _SYNC_JOBS = {
     "tickets": partial(SheetSync, sheets=[TICKETS]),
@@ -59,6 +64,8 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder that holds the input tables as <name>.parquet"},
     "tickets": {"help": "raw ticket table: a Parquet path or a catalog name"},
     "agents": {"help": "raw agent table: a Parquet path or a catalog name"},
+    "changes": {"help": "table of all ticket changes: a Parquet path or a catalog name"},
+    "moment": {"type": datetime.fromisoformat, "help": "a load time, such as 2026-02-01T06:00"},
     "exports": {"help": "folder into which sheet exports are dropped"},
     "feed": {"help": "folder into which Parquet files are delivered"},
     "target": {"help": "folder in which the job keeps its tables and its progress"},
@@ -74,8 +81,13 @@ _ARGUMENTS = {
     "--rules": {"help": "table of quality rules; by default the standard rules"},
     "--today": {"type": date.fromisoformat, "help": "YYYY-MM-DD; by default the current date"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time at which freshness is judged; by default now"},
-    "--sla-days": {"type": int, "default": SLA_TARGET_DAYS, "help": "most days that meet the SLA"},
+    "--sla-days": {"type": int, "help": f"most days that meet the SLA; by default {SLA_TARGET_DAYS}"},
     "--sla-days-by-severity": {"type": _days_by_level, "default": {}, "help": "targets of some levels, as in 4=1,3=2"},
+    "--sla-policy": {"help": "name of the policy in --sla-targets that gives each severity its target"},
+    "--sla-targets": {"help": "table of SLA policies: a Parquet path or a catalog name"},
+    "--max-edits": {"type": int, "default": MAX_EDITS, "help": "most typing errors that are corrected in a value"},
+    "--first-day": {"type": date.fromisoformat, "default": date.min, "help": "first snapshot to replace"},
+    "--last-day": {"type": date.fromisoformat, "default": date.max, "help": "last snapshot to replace"},
     "--every": {"help": "keep running, with a trigger interval such as '1 minute'"},
     "--drop-personal-data": {"action": "store_true", "help": "store no birth dates"},
     "--fold": {"action": "store_true", "help": "finish by writing the raw table as plain Parquet, ready for a build"},
@@ -83,31 +95,27 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
 }
 _DATABASES = ("--staging-database", "--mart-database")
-_TARGETS = ("--sla-days", "--sla-days-by-severity")
+_TARGETS = ("--sla-days", "--sla-days-by-severity", "--sla-policy", "--sla-targets")
 _TESTING = (*_DATABASES, *_TARGETS, "--rules", "--today")
 _SYNC_INPUTS = ("--tickets", "--agents", "--tickets-feed", "--agents-feed")
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    result = all_queries()[options.query](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=40)
+    _deliver(all_queries()[options.query](spark, options.data_dir), options)
 
 
 def _build(spark: SparkSession, options: Namespace) -> None:
     """Rebuild and publish all models."""
     warehouse = _warehouse(spark, options)
-    build_models(RawSources(options.tickets, options.agents), warehouse, _thresholds(options))
+    build_models(RawSources(options.tickets, options.agents), warehouse, _thresholds(spark, options))
     warehouse.summary().show(truncate=False)
 
 
 def _validated_build(spark: SparkSession, options: Namespace) -> bool:
     """Build from sound rows only, and publish only if no rule fails."""
     sources, rules = RawSources(options.tickets, options.agents), _rules(spark, options)
-    result = build_validated(sources, _warehouse(spark, options), rules, options.today, _thresholds(options))
+    result = build_validated(sources, _warehouse(spark, options), rules, options.today, _thresholds(spark, options))
     result.outcomes.orderBy("source", "outcome").show(truncate=False)
     return _shown(result.report, rules)
 
@@ -148,8 +156,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _run(spark: SparkSession, options: Namespace) -> bool:
     """Land the exports, build and test the models, and refresh the dashboard."""
-    settings = (options.staging_database, options.mart_database, _thresholds(options), options.drop_personal_data)
-    job = ScheduledRun(spark, options.target, _rules(spark, options), *settings)
+    settings = (options.staging_database, options.mart_database, _thresholds(spark, options))
+    job = ScheduledRun(spark, options.target, _rules(spark, options), *settings, options.drop_personal_data)
     totals = job.run(options.exports, options.today or date.today(), options.as_of)
     job.stage_outcomes().show(truncate=False)
     _show_skipped(job.ingest)
@@ -160,8 +168,9 @@ def _run(spark: SparkSession, options: Namespace) -> bool:
 
 def _sync(spark: SparkSession, options: Namespace) -> None:
     """Merge new changes into a raw table, and into the marts that the job keeps current."""
-    targets = {"thresholds": _thresholds(options)} if _SYNC_JOBS[options.job] is incremental.AdditiveMarts else {}
-    job = _SYNC_JOBS[options.job](spark, options.target, drop_personal_data=options.drop_personal_data, **targets)
+    kind = _SYNC_JOBS[options.job]
+    targets = {"thresholds": _given_thresholds(spark, options)} if kind is incremental.AdditiveMarts else {}
+    job = kind(spark, options.target, drop_personal_data=options.drop_personal_data, **targets)
     sheets = {name: table.sheet for name, table in job.tables.items()}
     feeds = {
         name: feed_stream(spark, _needed(options, f"{name}_feed"), sheet.change_schema)
@@ -177,6 +186,55 @@ def _sync(spark: SparkSession, options: Namespace) -> None:
     print(f"{options.target} is at version {job.store.version}")
 
 
+def _switch_policy(spark: SparkSession, options: Namespace) -> None:
+    """Restate the synced additive marts under other SLA targets, which later runs then keep to."""
+    thresholds = _given_thresholds(spark, options)
+    if thresholds is None:
+        raise SystemExit(f"tallydesk {options.command}: this job needs --sla-policy or other targets")
+    job = incremental.AdditiveMarts(spark, options.target)
+    job.switch_to(thresholds)
+    print(f"in force: {job.thresholds}")
+
+
+def _erase(spark: SparkSession, options: Namespace) -> bool:
+    """Take birth dates out of a synced agent table for good, and list the old folders that must still be removed."""
+    job = SheetSync(spark, options.target, [AGENTS])
+    leftovers = job.erase_personal_data()
+    job.erasures().show(truncate=False)
+    for folder in leftovers:
+        print(f"remove: {folder}")
+    return not leftovers
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Correct mistyped tickets and merge repeated entries, into a raw table that a build can read."""
+    job = TicketRepair(spark, options.target, options.max_edits)
+    job.run(_raw_table(spark, options, TICKETS))
+    job.corrections().orderBy(F.desc("row_count")).show(options.rows, truncate=40)
+    print(f"raw tickets: {job.location()}")
+
+
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Add new changes to the history of every ticket."""
+    job = TicketHistory(spark, options.target)
+    if not job.is_seeded:
+        job.seed(_raw_table(spark, options, TICKETS))
+    job.start(feed_stream(spark, options.feed, TICKETS.change_schema), options.every).awaitTermination()
+    print(f"{options.target} is at version {job.store.version}")
+
+
+def _as_of(spark: SparkSession, options: Namespace) -> None:
+    """Look up in a ticket history how the tickets stood at a past load."""
+    _deliver(TicketHistory(spark, options.target).as_of(options.moment), options)
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """Store the monthly KPIs as they stood after each day's loads."""
+    job, changes = KpiBackfill(spark, options.target), read_verified(spark, options.changes, TICKETS.change_schema)
+    job.run(_raw_table(spark, options, TICKETS), changes, options.first_day, options.last_day)
+    print(f"{options.target} is at version {job.store.version}")
+
+
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Keep a live table up to date from a feed of tickets or of ticket changes."""
     monitor, table, needs_agents = _MONITORS[options.monitor]
@@ -203,6 +261,12 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "ingest": (_ingest, ("exports", "target", "--drop-personal-data", "--every")),
     "run": (_run, ("exports", "target", *_TESTING, "--as-of", "--drop-personal-data")),
     "sync": (_sync, ("job", "target", *_SYNC_INPUTS, *_TARGETS, "--drop-personal-data", "--every", "--fold")),
+    "switch-policy": (_switch_policy, ("target", *_TARGETS)),
+    "erase-birth-dates": (_erase, ("target",)),
+    "repair": (_repair, ("tickets", "target", "--max-edits", "--rows")),
+    "history": (_history, ("feed", "target", "--tickets", "--every")),
+    "as-of": (_as_of, ("target", "moment", "--output", "--rows")),
+    "backfill": (_backfill, ("tickets", "changes", "target", "--first-day", "--last-day")),
     "watch": (_watch, ("monitor", "feed", "target", "--agents", "--every")),
     "unused": (_unused, ("target",)),
 }
@@ -242,8 +306,30 @@ def _raw_table(spark: SparkSession, options: Namespace, sheet: Sheet) -> DataFra
     return read_verified(spark, _needed(options, sheet.name), sheet.raw_schema)
 
 
-def _thresholds(options: Namespace) -> Thresholds:
-    return Thresholds(options.sla_days, sla_days_by_severity=options.sla_days_by_severity)
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=40)
+
+
+def _thresholds(spark: SparkSession, options: Namespace) -> Thresholds:
+    return _given_thresholds(spark, options) or STANDARD_THRESHOLDS
+
+
+def _given_thresholds(spark: SparkSession, options: Namespace) -> Thresholds | None:
+    """The thresholds that the options ask for; none if they say nothing about targets."""
+    days, by_severity, policy = options.sla_days, options.sla_days_by_severity, options.sla_policy
+    plain = Thresholds(SLA_TARGET_DAYS if days is None else days, sla_days_by_severity=by_severity)
+    if policy is None:
+        return plain if days is not None or by_severity else None
+    if by_severity:
+        raise SystemExit(f"tallydesk {options.command}: give either --sla-policy or --sla-days-by-severity")
+    targets = read_table(spark, _needed(options, "sla_targets"), TABLE_SCHEMAS["sla_targets"])
+    thresholds = read_policy(targets, policy, plain)
+    if not thresholds.sla_days_by_severity:
+        raise SystemExit(f"tallydesk {options.command}: {options.sla_targets} has no targets for {policy!r}")
+    return thresholds
 
 
 def _show_skipped(job: ExportIngest) -> None:
@@ -253,7 +339,7 @@ def _show_skipped(job: ExportIngest) -> None:
 
 def _rules(spark: SparkSession, options: Namespace) -> list[Rule]:
     if options.rules is None:
-        return standard_rules(_thresholds(options))
+        return standard_rules(_thresholds(spark, options))
     return read_rules(read_table(spark, options.rules, TABLE_SCHEMAS["quality_rules"]))
 
 

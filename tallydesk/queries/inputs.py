@@ -21,6 +21,7 @@ TODAY = date(2026, 1, 1)
 NOW = datetime(2026, 1, 1, 12)
 TRAINING_END = date(2025, 1, 1)
 FORECAST_START = date(2025, 9, 29)
+ERASURE_TIME = datetime(2026, 2, 1)
 
 
 def desk(spark: SparkSession, data_dir: str) -> Desk:

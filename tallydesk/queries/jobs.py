@@ -1,20 +1,27 @@
 """The batch jobs, run from start to end in a new scratch folder."""
 
-from datetime import date
+from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydesk.functions.dates import zoneless
 from tallydesk.functions.frames import stack
 from tallydesk.models import VIEWS
+from tallydesk.operators.repair import MAX_EDITS
+from tallydesk.operators.staging import AGENT_COLUMNS
 from tallydesk.plans import build, incremental, warehouse
-from tallydesk.plans.dashboard import refresh_dashboard
+from tallydesk.plans.backfill import KpiBackfill
+from tallydesk.plans.dashboard import WORKLOAD_MARTS, refresh_dashboard, refresh_workload_charts
+from tallydesk.plans.history import TicketHistory
 from tallydesk.plans.ingest import ExportIngest
+from tallydesk.plans.repair import TicketRepair
 from tallydesk.plans.scheduled_run import ScheduledRun
 from tallydesk.plans.sync import SheetSync
 from tallydesk.quality.profiling import profile_columns
-from tallydesk.queries.inputs import NOW, TODAY, desk, export_folder, quality_rules, replay
+from tallydesk.queries.inputs import ERASURE_TIME, NOW, TODAY, desk, export_folder, quality_rules, replay
+from tallydesk.sources.policies import read_policy
 from tallydesk.sources.schemas import AGENTS, SHEETS, TICKETS, Sheet
 from tallydesk.sources.tables import RawSources, load
 from tallydesk.storage.scratch import scratch_folder
@@ -53,12 +60,59 @@ def ticket_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.tables[TICKETS.name].run_log(job.store).drop("run")
 
 
+def birth_date_purge(spark: SparkSession, data_dir: str, erased_at: datetime = ERASURE_TIME) -> DataFrame:
+    """Erase birth dates from a synced agent table and keep them out of later changes; returns it and its quarantine."""
+    job = SheetSync(spark, scratch_folder(spark, "sync"), [AGENTS])
+    changes, is_earlier = load(spark, data_dir, "agent_syncs"), F.col("_synced_at") < zoneless(erased_at)
+    job.seed(agents=load(spark, data_dir, "agents"))
+    job.apply(agents=changes.where(is_earlier))
+    job.erase_personal_data()
+    job.apply(agents=changes.where(~is_earlier))
+    job.fold()
+    tables = {"agents": job.store.read(AGENTS.name), "quarantine": job.tables[AGENTS.name].quarantined(job.store)}
+    return stack(rows.withColumn("stored_in", F.lit(name)) for name, rows in tables.items()).selectExpr(
+        "stored_in", "change_id", "agent_id", "email", f"{AGENT_COLUMNS['full_name']} AS full_name", "_synced_at"
+    )
+
+
+def ticket_history(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Every version of every ticket with the period in which it held, kept over several runs of changes."""
+    job = TicketHistory(spark, scratch_folder(spark, "history"))
+    job.seed(load(spark, data_dir, "tickets"))
+    for changes in replay(spark, data_dir, "ticket_syncs", runs).one_by_one():
+        job.start(changes).awaitTermination()
+    return job.read()
+
+
+def kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly KPIs as they stood after each day's loads, to show how long a month's figures keep moving."""
+    job = KpiBackfill(spark, scratch_folder(spark, "snapshots"))
+    job.run(load(spark, data_dir, "tickets"), load(spark, data_dir, "ticket_syncs"))
+    return job.read()
+
+
+def repair_tickets(spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS) -> DataFrame:
+    """The tickets with mistyped values corrected and repeated entries merged."""
+    job = TicketRepair(spark, scratch_folder(spark, "repair"), max_edits)
+    job.run(load(spark, data_dir, "tickets"))
+    return job.tickets()
+
+
 def incremental_build(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Keep the dimensions and additive marts current over several runs of changes; returns the SLA mart."""
     job = incremental.AdditiveMarts(spark, scratch_folder(spark, "additive-marts"))
     return _caught_up(job, data_dir, runs).read("sla_compliance")
 
 
+def sla_policy_rollout(spark: SparkSession, data_dir: str, policy: str = "tiered") -> DataFrame:
+    """Publish the SLA mart under the flat target, restate it under a policy, and keep it current under that."""
+    job = incremental.AdditiveMarts(spark, scratch_folder(spark, "additive-marts"))
+    job.seed(tickets=load(spark, data_dir, "tickets"))
+    job.switch_to(read_policy(load(spark, data_dir, "sla_targets"), policy))
+    job.apply(tickets=load(spark, data_dir, "ticket_syncs"))
+    return job.read("sla_compliance")
+
+
 def incremental_agent_throughput(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Keep the throughput mart current over several runs of ticket and agent changes."""
     job = incremental.ThroughputMart(spark, scratch_folder(spark, "throughput"))
@@ -106,6 +160,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(_built(spark, data_dir))
 
 
+def workload_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the two workload marts, and from them the heatmap shares and every ranked agent's weekly series."""
+    target, models = _new_warehouse(spark), desk(spark, data_dir)
+    target.publish({mart: models.model(mart) for mart in WORKLOAD_MARTS})
+    return refresh_workload_charts(target)
+
+
 def validated_build(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Build from sound rows only, publish if the assertions hold, and count the rows by outcome."""
     rules = quality_rules(spark, data_dir)

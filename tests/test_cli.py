@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallydesk.cli import main
-from tallydesk.plans.incremental import ResolutionTimeMart
+from tallydesk.plans.backfill import KpiBackfill
+from tallydesk.plans.incremental import AdditiveMarts, ResolutionTimeMart
 from tallydesk.queries import all_queries
 from tallydesk.sources.schemas import AGENTS
 from tallydesk.sources.tables import RawSources
@@ -114,3 +115,53 @@ def test_a_folded_raw_table_is_plain_parquet(spark, raw, tmp_path, capsys):
     assert main(["sync", "tickets", str(tmp_path / "synced"), *inputs, "--fold"]) == 0
     location = capsys.readouterr().out.splitlines()[0].removeprefix("raw tickets: ")
     assert_same_rows(spark.read.parquet(location).select("id_ticket"), [(name,) for name in "BCDEFGH"])
+
+
+@pytest.fixture
+def policy(tmp_path) -> list[str]:
+    deliver(tmp_path / "targets", "sla_targets", [{"policy": "tiered", "severity_level": 4, "target_days": 7}])
+    return ["--sla-targets", str(tmp_path / "targets"), "--sla-policy", "tiered"]
+
+
+def test_a_named_policy_reaches_the_mart_and_its_assertions(spark, raw, databases, policy, tmp_path):
+    build = ["validated-build", raw.tickets, raw.agents, str(tmp_path / "warehouse"), *databases]
+    with pytest.raises(SystemExit, match="no targets for 'Tiered'"):
+        main([*build, *policy[:-1], "Tiered"])
+    assert main([*build, *policy]) == 0
+    assert_same_rows(spark.table(f"{databases[-1]}.sla_compliance").select("sla_target_days").distinct(), [(3,), (7,)])
+
+
+def test_a_sync_keeps_to_the_policy_that_was_switched_on(spark, raw, policy, tmp_path):
+    target = str(tmp_path / "marts")
+    AdditiveMarts(spark, target).seed(tickets=raw.read_tickets(spark))
+    assert main(["switch-policy", target, *policy]) == 0
+    deliver(tmp_path / "feed", "ticket_syncs", [change(1, ticket(severity="4 - Urgent", resolution_time_days_=6))])
+    assert main(["sync", "additive-marts", target, "--tickets-feed", str(tmp_path / "feed")]) == 0
+    urgent = AdditiveMarts(spark, target).read("sla_compliance").where("severity_sort = 4")
+    assert_same_rows(urgent.select("sla_target_days", "tickets_within_sla"), [(7, 1), (7, 1)])
+
+
+def test_a_build_reads_the_repaired_tickets(spark, raw, databases, tmp_path, capsys):
+    deliver(tmp_path / "typed", "tickets", [ticket("A"), ticket("A"), ticket("B", severity="2 - Normol")])
+    assert main(["repair", str(tmp_path / "typed"), str(tmp_path / "repaired")]) == 0
+    repaired = capsys.readouterr().out.splitlines()[-1].removeprefix("raw tickets: ")
+    assert main(["build", repaired, raw.agents, str(tmp_path / "warehouse"), *databases]) == 0
+    assert_same_rows(spark.table(f"{databases[-1]}.ticket_mix").select("severity", "ticket_count"), [("Normal", 2)])
+
+
+def test_past_states_are_kept_and_looked_up(spark, raw, tmp_path):
+    feed, history, found, snapshots = (str(tmp_path / name) for name in ("feed", "history", "found", "snapshots"))
+    deliver(tmp_path / "feed", "ticket_syncs", [change(1, ticket("A"), 1, deleted=True), change(2, ticket("new"), 2)])
+    assert main(["history", feed, history, "--tickets", raw.tickets]) == 0
+    assert main(["as-of", history, "2016-03-02T12:00", "--output", found]) == 0
+    assert_same_rows(spark.read.parquet(found).select("ticket_id"), [(name,) for name in "BCDEFGH"])
+    assert main(["backfill", raw.tickets, feed, snapshots, "--last-day", "2016-03-02"]) == 0
+    assert_same_rows(KpiBackfill(spark, snapshots).read().groupBy().sum("ticket_count"), [(7,)])
+
+
+def test_an_erasure_fails_while_old_folders_are_left(raw, tmp_path, capsys):
+    deliver(tmp_path / "feed", "agent_syncs", [change(1, agent(7))])
+    inputs = ["--agents", raw.agents, "--agents-feed", str(tmp_path / "feed")]
+    assert main(["sync", "agents", str(tmp_path / "synced"), *inputs]) == 0
+    assert main(["erase-birth-dates", str(tmp_path / "synced")]) == 1
+    assert "/synced/agents/00000001-" in capsys.readouterr().out
