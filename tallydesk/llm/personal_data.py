@@ -17,6 +17,8 @@ LEAST_SCORE = 0.5
 _CONTEXT_CHARACTERS = 40
 _SUPPORT, _DOUBT = 0.35, 0.15
 _DOUBTING_WORDS = "build|invoice|isbn|order|release|serial|sku|tracking|version"
+_CARD_WORDS = "amex|card|credit|debit|mastercard|visa"
+_PHONE_WORDS = "call|fax|mobile|phone|tel"
 _SPANS = "array<struct<start: int, priority: int, end: int, kind: string, score: double>>"
 
 
@@ -26,6 +28,7 @@ class Recognizer:
 
     The leftmost, non-overlapping matches of `pattern` that are `valid` start at `score`. `context` lists the words
     that support them. `cue` is a cheap pattern that occurs in every match, and spares most texts the search.
+    The spans of a `fallback` count only where no other span covers them.
     """
 
     kind: str
@@ -34,6 +37,7 @@ class Recognizer:
     score: float
     context: str
     valid: Callable[[Column], Column] = F.isnotnull
+    fallback: bool = False
 
 
 def passes_luhn(number: Column) -> Column:
@@ -97,8 +101,8 @@ RECOGNIZERS = (
         context="contact|e-?mail|mailto|write",
     ),
     Recognizer("ip", "[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.7, "address|client|host|ip|server", _is_ip),
-    Recognizer("card", "[0-9]", "[0-9](?:[ -]?[0-9])++", 0.8, "amex|card|credit|debit|mastercard|visa", _is_card),
-    Recognizer("phone", "[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, "call|fax|mobile|phone|tel", _is_phone),
+    Recognizer("card", "[0-9]", "[0-9](?:[ -]?[0-9])++", 0.8, _CARD_WORDS, _is_card),
+    Recognizer("phone", "[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, _PHONE_WORDS, _is_phone),
     Recognizer(
         "iban",
         cue="[0-9]",
@@ -116,7 +120,7 @@ RECOGNIZERS = (
         cue="[0-9]",
         pattern=r"(?<![0-9+(])(?<![0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
         score=0.3,
-        context="call|fax|mobile|phone|tel",
+        context=_PHONE_WORDS,
     ),
     Recognizer(
         "secret",
@@ -126,6 +130,24 @@ RECOGNIZERS = (
         context="apikey|bearer|key|password|secret|token",
         valid=_mixes_letters_and_digits,
     ),
+    # Beside another number, such as an expiry date, a card or phone is matched together with it and fails as a whole.
+    Recognizer(
+        "embedded_card",
+        cue="[0-9]",
+        pattern="(?<![0-9])[0-9]{4}(?:[0-9]{10,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])",
+        score=0.6,
+        context=_CARD_WORDS,
+        valid=passes_luhn,
+        fallback=True,
+    ),
+    Recognizer(
+        "embedded_phone",
+        cue="[0-9]",
+        pattern=r"\+[0-9](?:[ ().-]{0,2}[0-9]){9,14}?(?![0-9])",
+        score=0.6,
+        context=_PHONE_WORDS,
+        fallback=True,
+    ),
 )
 
 
@@ -142,7 +164,9 @@ def find_personal_data(
     for priority, recognizer in enumerate(recognizers):
         by_cue.setdefault(recognizer.cue, []).append(_spans(text, recognizer, priority))
     found = [F.when(text.rlike(cue), F.concat(*spans)).otherwise(_no_spans()) for cue, spans in by_cue.items()]
-    return F.sort_array(F.filter(F.concat(_no_spans(), *found), lambda span: span["score"] >= least_score))
+    likely = F.sort_array(F.filter(F.concat(_no_spans(), *found), lambda span: span["score"] >= least_score))
+    fallbacks = [priority for priority, recognizer in enumerate(recognizers) if recognizer.fallback]
+    return bind(likely, lambda spans: _without_covered(spans, fallbacks))
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -175,6 +199,18 @@ def _no_spans() -> Column:
     return F.array().cast(_SPANS)
 
 
+def _without_covered(spans: Column, priorities: Sequence[int]) -> Column:
+    """Sorted spans, less those of the given priorities that lie within an earlier one."""
+
+    def uncovered(covered_to: Column) -> Column:
+        def stays(span: Column, at: Column) -> Column:
+            return (at == 0) | ~span["priority"].isin(priorities) | (span["end"] > F.get(covered_to, at - 1))
+
+        return F.filter(spans, stays)
+
+    return F.when(F.size(spans) > 1, bind(running(spans["end"], F.greatest), uncovered)).otherwise(spans)
+
+
 def _spans(text: Column, recognizer: Recognizer, priority: int) -> Column:
     """A span for each match, with a null score if it is not valid.
 
