@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.llm.inputs import documents
 from tallydesk.llm.near_duplicates import drop_near_duplicates
-from tallydesk.llm.packing import place_pieces
+from tallydesk.llm.packing import estimated_pieces, place_pieces
 from tallydesk.llm.passages import drop_repeated_passages
 from tallydesk.llm.personal_data import find_personal_data, redact
 from tallydesk.llm.queries import document_pieces, quality_classifier
@@ -40,7 +40,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids, its sequence of 4096 tokens and its offset there."""
-    return place_pieces(document_pieces(docs), docs.count()).drop("copy")
+    return place_pieces(document_pieces(docs), estimated_pieces(docs)).drop("copy")
 
 
 STAGES = [

@@ -24,6 +24,7 @@ from tallydesk.llm.words import in_slices
 CAPACITY = 4096
 
 _ID = np.dtype("<u4")
+_USUAL_TOKEN_BYTES = 4
 _REMEMBERED_BYTES = 96 * 2**20
 _ENTRY_OVERHEAD_BYTES = 150
 _PIECES = pa.schema(
@@ -67,15 +68,22 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
+def estimated_pieces(docs: DataFrame, capacity: int = CAPACITY) -> int:
+    """About how many pieces `cut_into_pieces` will give, from the sizes of the texts. A null text makes one."""
+    further = F.expr(f"coalesce(octet_length(text), 0) div {capacity * _USUAL_TOKEN_BYTES}")
+    return docs.agg(F.sum(further + 1)).first()[0] or 0
+
+
 def place_pieces(
-    pieces: DataFrame, documents: int, capacity: int = CAPACITY, documents_per_group: int = 4096, seed: int = 0
+    pieces: DataFrame, estimate: int, capacity: int = CAPACITY, pieces_per_group: int = 4096, seed: int = 0
 ) -> DataFrame:
     """`pieces` with the `sequence_id` and `offset` at which each lies, in place of any columns of these names.
 
-    The pieces are dealt into random groups, sized by the number of `documents`, and each group is packed on its own by
-    first-fit decreasing. Random groups have the mix of lengths that the corpus has, whatever its order or sources, so
-    each wastes little more than part of its last sequence. Pieces of equal length go by doc_id and start. Sequence ids
-    are unique but not consecutive. No pieces give no rows.
+    The pieces are dealt into random groups, and each group is packed on its own by first-fit decreasing. Their number
+    follows the `estimated_pieces`, so a group fits in a task however long the texts are. Random groups have the mix of
+    lengths that the corpus has, whatever its order or sources, so each wastes little more than part of its last
+    sequence. Pieces of equal length go by doc_id and start. Sequence ids are unique but not consecutive. No pieces
+    give no rows.
     """
     order = [("length", "descending"), ("doc_id", "ascending"), ("copy", "ascending"), ("start", "ascending")]
 
@@ -87,7 +95,7 @@ def place_pieces(
         return placed.append_column("offset", pa.array(offsets, pa.int64()))
 
     own = pieces.drop("sequence_id", "offset", "_group")
-    groups = max(1, -(-documents // documents_per_group))
+    groups = max(1, -(-estimate // pieces_per_group))
     drawn = own.withColumn("_group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "copy", "start"), F.lit(groups)))
     schema = StructType([*own.schema]).add("sequence_id", "long").add("offset", "long")
     return drawn.groupBy("_group").applyInArrow(place, schema)

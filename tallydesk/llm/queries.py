@@ -10,7 +10,7 @@ from tallydesk.llm.byte_pairs import BytePairCodec
 from tallydesk.llm.inputs import documents, load, vocabulary_path
 from tallydesk.llm.language_model import score_texts
 from tallydesk.llm.near_duplicates import near_duplicate_groups
-from tallydesk.llm.packing import cut_into_pieces, place_pieces
+from tallydesk.llm.packing import cut_into_pieces, estimated_pieces, place_pieces
 from tallydesk.llm.passages import cut_repeated_passages
 from tallydesk.llm.personal_data import find_personal_data
 from tallydesk.llm.quality import KEEP_FROM, QualityClassifier, fit_quality_classifier
@@ -56,7 +56,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Where each piece of each document lies among sequences of 4096 tokens, with a checksum of its ids."""
     docs = documents(spark, data_dir)
     pieces = document_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    placed = place_pieces(pieces, docs.count())
+    placed = place_pieces(pieces, estimated_pieces(docs))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

@@ -1,7 +1,7 @@
 """Packing, by restoring every document's ids from the sequences."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallydesk.llm.inputs import load, vocabulary_path
-from tallydesk.llm.packing import assemble_sequences, cut_into_pieces, first_fit, place_pieces
+from tallydesk.llm.packing import assemble_sequences, cut_into_pieces, estimated_pieces, first_fit, place_pieces
 from tallydesk.llm.queries import PACKING_TOKENIZER, document_pieces, packed_pieces
 from tallydesk.llm.shuffles import stored
 from tests.llm.corpus_data import ODD_TEXTS, docs_frame, prose
@@ -42,7 +42,7 @@ def test_every_id_lies_in_exactly_one_place(spark, file_name, word_by_word):
     texts = [*ODD_TEXTS, " \u0301a\u2003b ", "a " * 63, "a " * 64, *(prose(at, at) for at in [*range(60), 20_000])]
     rows = [*enumerate(texts), *[(None, "no id"), (3, "x"), (3, "an id again")] * 2]
     pieces = cut_into_pieces(docs_frame(spark, rows), vocabulary_path(file_name), 2, 64, word_by_word)
-    placed = stored(place_pieces(pieces, len(rows), capacity=64, documents_per_group=30))
+    placed = stored(place_pieces(pieces, len(rows), capacity=64, pieces_per_group=30))
     sequences = {row.sequence_id: row for row in assemble_sequences(placed, pad_id=7, capacity=64).collect()}
 
     restored, used = [], defaultdict(int)
@@ -66,5 +66,14 @@ def test_the_sample_corpus_is_packed_with_little_padding(spark, data_root):
     assert len({row.sequence_id for row in found}) <= sum(row.length for row in found) // 4096 + 2
 
 
+def test_a_few_very_long_texts_are_spread_over_many_groups(spark):
+    docs = docs_frame(spark, [(1, "word " * 20_000), (2, "more " * 20_000), (3, None)])
+    pieces = cut_into_pieces(docs, vocabulary_path(PACKING_TOKENIZER), 2, 64, word_by_word=True)
+    placed = place_pieces(pieces, estimated_pieces(docs, 64), capacity=64, pieces_per_group=50).collect()
+    sizes = Counter(piece.sequence_id >> 32 for piece in placed)
+    assert len(placed) == 2 * 313 + 1 and max(sizes.values()) < 100
+
+
 def test_an_empty_table(spark):
+    assert estimated_pieces(docs_frame(spark, [])) == 0
     assert assemble_sequences(place_pieces(document_pieces(docs_frame(spark, [])), 0)).isEmpty()
