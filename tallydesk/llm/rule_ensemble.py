@@ -4,6 +4,7 @@ Boosted trees only propose rules: every path from a root to a node is one. A las
 the few that matter. The result can be read by a person and runs as one column expression.
 """
 
+import json
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -53,6 +54,18 @@ class RuleEnsemble:
         log_odds = F.aggregate(F.array(F.lit(self.intercept), *terms), F.lit(0.0), lambda total, term: total + term)
         return 1 / (1 + F.exp(-log_odds))
 
+    def to_json(self) -> str:
+        """The model as text, so that one fit can be reviewed, kept, and applied to later corpora."""
+        rules = [{"if": rule, "add": weight} for rule, weight in self.weights.items()]
+        return json.dumps({"intercept": self.intercept, "rules": rules})
+
+    @classmethod
+    def from_json(cls, text: str) -> "RuleEnsemble":
+        """The very model that `to_json` wrote."""
+        saved = json.loads(text)
+        weights = {tuple(map(Condition._make, rule["if"])): rule["add"] for rule in saved["rules"]}
+        return cls(saved["intercept"], weights)
+
     def __str__(self) -> str:
         strongest = sorted(self.weights.items(), key=lambda item: -abs(item[1]))
         lines = [f"{weight:+.3f} if {' and '.join(map(str, rule))}" for rule, weight in strongest]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallydesk.llm.inputs import load
 from tallydesk.llm.quality import fit_quality_classifier, text_statistics
 from tallydesk.llm.queries import quality_scores
-from tallydesk.llm.rule_ensemble import fit_rule_ensemble
+from tallydesk.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from tallydesk.session import literal_rows
 from tests.llm.corpus_data import ODD_TEXTS, docs_frame, junk, plan_of, prose, with_clashes
 
@@ -26,6 +26,8 @@ def test_a_noisy_conjunction_is_learned_with_few_rules(spark):
     model = fit_rule_ensemble({name: values[:2000] for name, values in features.items()}, labels[:2000])
     assert 0 < len(model.weights) < 15
     assert " if a > 0.4" in str(model).replace("0.399", "0.4")
+    restored = RuleEnsemble.from_json(model.to_json())
+    assert restored == model and str(restored) == str(model)
 
     unseen = literal_rows(spark, zip(*features.values(), strict=True), "a double, b double, c double, d double")
     scores = np.array(unseen.select(model.probability(F.struct("*"))).collect()).ravel()
