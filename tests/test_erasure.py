@@ -28,8 +28,8 @@ def synced(spark, open_sync) -> SheetSync:
 
 
 def files_with_birth_dates(folder: Path) -> set[Path]:
-    tables = {file: pq.ParquetFile(file).read().to_pylist() for file in folder.rglob("*.parquet")}
-    return {file for file, rows in tables.items() if any(row.get(cell) for row in rows for cell in AGENTS.personal_cells)}
+    rows = [(file, row) for file in folder.rglob("*.parquet") for row in pq.ParquetFile(file).read().to_pylist()]
+    return {file for file, row in rows if any(map(row.get, AGENTS.personal_cells))}
 
 
 def test_no_file_holds_a_birth_date_after_the_erasure_or_a_later_run(spark, tmp_path, synced, open_sync):

@@ -73,7 +73,8 @@ def test_a_stopped_run_neither_loses_nor_doubles_a_version(spark, history, take_
     with stopped(moment):
         take_in([change(1, ticket())])
     history().seed(frame(spark, "tickets", [ticket("ignored")]))
-    assert_same_rows(take_in([]).read().select(*PERIOD), [("T", None, at(0), at(1), "edit"), ("T", 1, at(1), None, None)])
+    periods = take_in([]).read().select(*PERIOD)
+    assert_same_rows(periods, [("T", None, at(0), at(1), "edit"), ("T", 1, at(1), None, None)])
 
 
 def test_a_run_rewrites_only_the_range_of_the_changed_id(spark, history, take_in):

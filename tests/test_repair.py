@@ -49,4 +49,5 @@ def test_repeated_entries_are_merged_and_accounted_for(spark, tmp_path):
         job.merged_away().select("ticket_id", "agent_id", "row_count"),
         [("A", 9, 2), ("A", None, 1), ("A", 2, 1), ("B", 1, 1)],
     )
-    assert_same_rows(job.corrections(), [("issue_type", "it request", "IT Request", 2), ("severity_level", "9", "2", 2)])
+    corrected = [("issue_type", "it request", "IT Request", 2), ("severity_level", "9", "2", 2)]
+    assert_same_rows(job.corrections(), corrected)

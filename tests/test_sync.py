@@ -173,8 +173,9 @@ def test_additive_marts_follow_their_thresholds_and_refuse_others(spark, target)
     counts = job.read("sla_compliance").select("severity", "sla_target_days", "tickets_within_sla")
     assert_same_rows(counts, [("Normal", 5, 1), ("Urgent", 0, 0)])
     assert AdditiveMarts(spark, target, thresholds).is_seeded
+    assert AdditiveMarts(spark, target).thresholds == thresholds
     with pytest.raises(ValueError, match="other thresholds"):
-        AdditiveMarts(spark, target)
+        AdditiveMarts(spark, target, Thresholds())
 
 
 @pytest.mark.parametrize(("broadcast_threshold", "lay_out_at_share"), [("10m", 0), ("-1", math.inf)])
