@@ -7,6 +7,7 @@ earlier that is; the result is the same either way.
 """
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,10 @@ from tallydesk.llm.shuffles import drawn_by_hash, stored
 from tallydesk.llm.words import as_lists
 
 _LONG = np.iinfo(np.int64)
-# Far above the relative rounding error of a distance, so that no cap is ever too low.
-_SLACK = 1e-11
+# Well above the relative rounding error of a distance in single precision, so that no cap is ever too low.
+_SLACK = 1e-6
+# Number types from the fastest on, each with half the size up to which it holds every integer.
+_EXACT_TYPES = ((np.float32, 2**23), (np.float64, 2**52), (np.int64, 2**62), (object, np.inf))
 
 
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -100,27 +103,28 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     found = [np.zeros((0, 3), np.int64)]
     if len(queries) and len(candidates):
         ids, vectors = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"])
-        table = np.ascontiguousarray(_matrix(candidates["distances"]).T)
+        table = np.ascontiguousarray(_matrix(candidates["distances"]).T, np.float32)
         asked = _matrix(queries["vector"], vectors.shape[1])[:, : vectors.shape[1]]
-        longest = table[0].max()
+        longest, vectors_as = float(table[0].max()), cache(vectors.astype)
         for query_id, query, distances in zip(
             queries["vec_id"].to_numpy(), asked, _matrix(queries["distances"]), strict=True
         ):
             caps = _score_caps(table, distances)
             order = np.argsort(-caps)
-            exact = query.astype(object) if distances[0] * longest > _LONG.max / 2 else query
-            best, scores = _score_in_order(exact, vectors, ids, caps, order[ids[order] != query_id], k)
+            # No partial sum of an inner product exceeds the product of the two lengths.
+            exact = next(kind for kind, limit in _EXACT_TYPES if distances[0] * longest <= limit)
+            waiting = order[ids[order] != query_id]
+            best, scores = _score_in_order(query.astype(exact), vectors_as(exact), ids, caps, waiting, k)
             found.append(np.stack([np.full(len(best), query_id), best, scores], axis=1))
     return pa.table(list(np.concatenate(found).T), ["query_id", "vec_id", "score"])
 
 
 def _score_caps(table: np.ndarray, distances: np.ndarray) -> np.ndarray:
     """The highest score that each candidate can have, from its and the query's distances to the pivots."""
-    gap = np.zeros(table.shape[1])
-    for to_candidates, to_query in zip(table, distances, strict=True):
-        np.maximum(gap, np.abs(to_candidates - to_query), out=gap)
+    gaps = table - distances.astype(table.dtype)[:, None]
+    gap, lengths = np.abs(gaps, out=gaps).max(axis=0).astype(float), table[0].astype(float)
     gap = np.maximum(gap - _SLACK * (gap + 2 * distances.max()), 0)
-    return np.maximum(((distances[0] ** 2 + table[0] ** 2) * (1 + _SLACK) - gap**2) / 2, _LONG.min)
+    return np.maximum(((distances[0] ** 2 + lengths**2) * (1 + _SLACK) - gap**2) / 2, _LONG.min)
 
 
 def _score_in_order(
@@ -133,7 +137,7 @@ def _score_in_order(
         if caps[waiting[0]] < needed:
             break
         turn, waiting, step = waiting[:step], waiting[step:], 4 * step
-        products = np.clip(vectors[turn] @ query, _LONG.min, _LONG.max).astype(np.int64)
+        products = np.clip(vectors.take(turn, axis=0) @ query, _LONG.min, _LONG.max).astype(np.int64)
         good = products >= needed
         best, scores = np.concatenate([best, ids[turn[good]]]), np.concatenate([scores, products[good]])
         top = np.lexsort((best, ~scores))[:k]

@@ -43,6 +43,14 @@ def test_clusters_ties_and_odd_vectors(spark, block_rows):
     assert_same_rows(found, best_of_all_pairs(rows, 5))
 
 
+@pytest.mark.parametrize("size", [1_400, 4_200, 3e7, 1e8])
+def test_scores_that_differ_by_one_stay_apart_at_any_size(spark, size):
+    crowd = (size + np.random.default_rng(2).integers(3, size=(40, 4))) / 256
+    rows = list(enumerate(crowd.tolist()))
+    vectors = vectors_frame(spark, rows)
+    assert_same_rows(top_inner_products(vectors, vectors, 5), best_of_all_pairs(rows, 5))
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_candidates_than_asked_for(spark, count):
     rows = [(at, [-1.0, at / 2]) for at in range(count)]
