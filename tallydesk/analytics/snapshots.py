@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallydesk.functions.columns import totals
 from tallydesk.functions.frames import latest_per_key, stack
 from tallydesk.operators.changes import CHANGE_ORDER
-from tallydesk.operators.joins import join_summary, rows_with_keys
+from tallydesk.operators.joins import join_summary
 from tallydesk.operators.tallies import WEIGHT, tally
 from tallydesk.session import literal_rows
 from tallydesk.sources.schemas import TICKETS
@@ -59,8 +59,8 @@ def _moves(raw_tickets: DataFrame, changes: DataFrame, first: date, last: date)
     # One change per id and day is left, so even a much-edited id makes a small window.
     replaced_on = F.lead(AS_OF).over(Window.partitionBy(key).orderBy(AS_OF))
     closing = latest_per_key(dated, [key, AS_OF], CHANGE_ORDER).withColumn("replaced_on", replaced_on)
+    first_changes = dated.groupBy(key).agg(F.min(AS_OF).alias("replaced_on"))
+    originals = join_summary(raw_tickets, first_changes, key, "left").withColumn(AS_OF, F.lit(first))
+    versions = stack([originals, closing.where("NOT _deleted")])
     both_ends = f"stack(2, {AS_OF}, 1, replaced_on, -1) AS ({AS_OF}, {WEIGHT})"
-    versions = closing.where("NOT _deleted").selectExpr(*TICKETS.cells, both_ends).where(F.isnotnull(AS_OF))
-    first_changes = dated.groupBy(key).agg(F.min(AS_OF).alias(AS_OF), F.lit(-1).alias(WEIGHT))
-    displaced = join_summary(rows_with_keys(raw_tickets, first_changes, key), first_changes, key)
-    return stack([raw_tickets.withColumns({AS_OF: F.lit(first), WEIGHT: F.lit(1)}), displaced, versions])
+    return versions.selectExpr(*TICKETS.cells, both_ends).where(F.isnotnull(AS_OF))
