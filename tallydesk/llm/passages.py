@@ -2,9 +2,9 @@
 
 1. Compact windows group each text's subsequences into cells that share a signature (`compact_windows`).
 2. Cells meet by signature, and each is compared with one source, the first cell that has it. No other pairs are formed.
-3. A cell with the digest of its source is a copy. For the rest the words are fetched, and a near copy is verified on
-   its shingles.
-4. Those cells might instead repeat each other. Their runs of words are therefore matched exactly as well.
+3. A cell with the digest of its source is a copy. The rest have their runs of words matched exactly, with the source
+   and with each other.
+4. The text of each cell is aligned with that of its source, and whole passages are verified (`alignment`).
 """
 
 from collections.abc import Iterator
@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.frames import stack
+from tallydesk.llm.alignment import shingled, similar_passages
 from tallydesk.llm.compact_windows import signature_cells
 from tallydesk.llm.shuffles import salted_join, stored, with_group_summary, with_key_in
 from tallydesk.llm.words import (
     SHINGLE_WORDS,
     as_lists,
-    bounds_of,
-    distinct,
     in_blocks,
     in_slices,
     ranges,
@@ -35,10 +34,10 @@ from tallydesk.llm.words import (
 # `version` is a hash of the text, and tells rows apart that repeat an id.
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "start", "end"]
+_PAIR = [*_DOCUMENT, "source_id", "source_version"]
 _CELLS = "doc_id long, version int, start int, end int, first_band boolean, signature long, digest long, occurrence int"
-_PIECES = "doc_id long, version int, start int, signature long, is_source boolean, shingles binary, runs array<long>"
-# A piece is compared with one other, and has under a hundred shingles. 32 bits tell that many apart.
-_SHINGLE = np.dtype(np.uint32)
+_PIECES = "doc_id long, version int, start int, signature long, is_source boolean, runs array<long>"
+_PLACES = "doc_id long, version int, start int, end int"
 _BLOCK_BYTES = 16 * 2**20
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
@@ -90,14 +89,21 @@ def _repeats(texts: DataFrame, passage_words: int, similarity: float, bands: int
         shared, ["signature"], ["doc_id"], "source.doc_id < last_id", source=first, last_id=F.max("doc_id")
     )
     copied = F.expr("digest = source.digest")
-    source = F.when(~copied, F.col("source").dropFields("digest")).alias("source")
-    signature = F.when(~copied, F.col("signature")).alias("signature")
+    source = F.when(~copied & F.col("first_band"), F.col("source").dropFields("digest")).alias("source")
+    signature = F.when(~copied & F.col("first_band"), F.col("signature")).alias("signature")
     later = compared.where(~copied | F.expr("doc_id > source.doc_id"))
-    matched = stored(later.select(*_PLACE, "first_band", signature, source))
+    partner = F.col("source.doc_id").alias("source_id"), F.col("source.version").alias("source_version")
+    matched = stored(later.select(*_PLACE, copied.alias("copied"), signature, source, *partner))
 
+    # Each band covers every run of words, so the first is enough to find the exact repeats.
     pieces = stored(_pieces(matched.where("source IS NOT NULL"), texts, passage_words))
-    near, equal = stored(_near_copies(pieces, passage_words, similarity)), _equal_runs(pieces, passage_words)
-    spans = stack(found.select(*_PLACE) for found in (matched.where("source IS NULL"), near, equal))
+    exact = [matched.where("copied"), _runs_of_sources(pieces, passage_words), _equal_runs(pieces, passage_words)]
+    near = _near_copies(matched, texts, passage_words, similarity)
+    return _spans([*exact, near])
+
+
+def _spans(found: list[DataFrame]) -> DataFrame:
+    spans = stack(places.select(*_PLACE) for places in found)
     return spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
@@ -149,28 +155,21 @@ def _occurrences(values: np.ndarray) -> np.ndarray:
 
 
 def _pieces(differing: DataFrame, texts: DataFrame, passage_words: int) -> DataFrame:
-    """The cells that differ from their source, and those sources, with their `shingles` and the hashes of their `runs`.
-
-    Each band covers every run of words, so runs are listed for the first only.
-    """
+    """The cells that differ from their source, and those sources, with the hashes of their `runs`."""
 
     def request(place: str, is_source: bool) -> Column:
         fields = [F.col(place + name).alias(name) for name in _PLACE]
-        return F.struct(*fields, "signature", "first_band", F.lit(is_source).alias("is_source"))
+        return F.struct(*fields, "signature", F.lit(is_source).alias("is_source"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches):
             hashes, bounds = split_words(rows["text"])
             hash_runs, cells = run_hasher(hashes), rows["cells"].flatten()
             owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["cells"]).to_numpy())
-            start, end, first_band = (np.asarray(cells.field(name)) for name in ("start", "end", "first_band"))
+            start, end = (np.asarray(cells.field(name)) for name in ("start", "end"))
             piece = {name: rows[name].take(owners) for name in _DOCUMENT}
             piece |= {name: cells.field(name) for name in ("start", "signature", "is_source")}
-            counts = end - start - SHINGLE_WORDS + 1
-            starts = ranges(bounds[owners] + start, counts)
-            shingles = hash_runs(starts, starts + SHINGLE_WORDS).astype(_SHINGLE)
-            piece["shingles"] = [shingles[first:last].tobytes() for first, last in pairwise(bounds_of(counts))]
-            counts = (end - start - passage_words + 1) * first_band
+            counts = end - start - passage_words + 1
             starts = ranges(bounds[owners] + start, counts)
             piece["runs"] = as_lists(hash_runs(starts, starts + passage_words), counts)
             yield pa.record_batch(piece)
@@ -178,33 +177,42 @@ def _pieces(differing: DataFrame, texts: DataFrame, passage_words: int) -> DataF
     requests = differing.select(F.inline(F.array(request("", False), request("source.", True))))
     cell = F.struct(*requests.drop(*_DOCUMENT).columns)
     wanted = stored(requests.groupBy(*_DOCUMENT).agg(F.collect_set(cell).alias("cells")))
-    return with_key_in(texts, wanted.select("doc_id")).distinct().join(wanted, _DOCUMENT).mapInArrow(fetch, _PIECES)
+    return _texts_of(wanted, texts).join(wanted, _DOCUMENT).mapInArrow(fetch, _PIECES)
+
+
+def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts with an id that occurs in `rows`, each version once."""
+    return with_key_in(texts, rows.select("doc_id").distinct()).dropDuplicates(_DOCUMENT)
 
 
-def _near_copies(pieces: DataFrame, passage_words: int, similarity: float) -> DataFrame:
-    """Each piece, from the first to the last shingle that its source has too, if that is long and similar enough."""
+def _near_copies(candidates: DataFrame, texts: DataFrame, passage_words: int, similarity: float) -> DataFrame:
+    """The passages of each candidate that are long enough, and similar enough to one of its source. They are stored."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            own, original = _by_row(rows["shingles"]), _by_row(rows["original"])
-            skipped, length, within = _trimmed(own, original, len(rows))
-            _, source_length, in_source = _trimmed(original, own, len(rows))
-            both = np.r_[within, in_source]
-            union, total = (np.bincount(shingles >> 32, minlength=len(rows)) for shingles in (distinct(both), both))
-            # Sets alone would let a short phrase pass for the source of a long repetition of it.
-            is_similar = (total - union >= similarity * union) & (source_length >= similarity * length)
-            start = rows["start"].to_numpy() + skipped.astype(np.int32)
-            end = start + length.astype(np.int32) + (SHINGLE_WORDS - 1)
-            spans = pa.record_batch([rows["doc_id"], rows["version"], start, end], _PLACE)
-            yield spans.filter((length > 0) & (end - start >= passage_words) & is_similar)
-            yield _runs_of_source(rows, passage_words)
-
-    sources = pieces.where("is_source").selectExpr(
-        "signature", "doc_id AS source_id", "shingles AS original", "runs AS source_runs"
+            # The join brings the rows of a source together, so it is shingled once for all of them.
+            is_new = np.r_[True, (np.diff(rows["source_id"]) != 0) | (np.diff(rows["source_version"]) != 0)]
+            originals, found = shingled(rows["original"].filter(is_new)), []
+            for row, own in enumerate(shingled(rows["text"])):
+                if is_new[row]:
+                    original = next(originals)
+                found += [(row, *span) for span in similar_passages(own, original, passage_words, similarity)]
+            owners, starts, ends = np.array(found, np.int32).reshape(-1, 3).T
+            yield pa.record_batch([*(rows[name].take(owners) for name in _DOCUMENT), starts, ends], _PLACE)
+
+    pairs = stored(candidates.where("doc_id > source_id").select(*_PAIR).distinct())
+    sources = _texts_of(pairs.selectExpr("source_id AS doc_id"), texts).selectExpr(
+        "doc_id AS source_id", "version AS original_version", "text AS original"
     )
-    later = pieces.where("NOT is_source")
-    paired = salted_join(later, sources, "signature", ["doc_id"]).where("doc_id > source_id")
-    return paired.mapInArrow(verify, "doc_id long, version int, start int, end int")
+    later = pairs.join(_texts_of(pairs, texts), _DOCUMENT)
+    paired = salted_join(later, sources, "source_id", ["doc_id"]).where("source_version = original_version")
+    return stored(paired.mapInArrow(verify, _PLACES))
+
+
+def _runs_of_sources(pieces: DataFrame, passage_words: int) -> DataFrame:
+    sources = pieces.where("is_source").selectExpr("signature", "doc_id AS source_id", "runs AS source_runs")
+    paired = salted_join(pieces.where("NOT is_source"), sources, "signature", ["doc_id"]).where("doc_id > source_id")
+    return paired.mapInArrow(lambda batches: (_runs_of_source(rows, passage_words) for rows in batches), _PLACES)
 
 
 def _runs_of_source(rows: pa.RecordBatch, passage_words: int) -> pa.RecordBatch:
@@ -218,25 +226,6 @@ def _runs_of_source(rows: pa.RecordBatch, passage_words: int) -> pa.RecordBatch:
     return pa.record_batch([*documents, starts[opens], starts[closes] + passage_words], _PLACE)
 
 
-def _by_row(shingles: pa.Array) -> np.ndarray:
-    """The shingles of all rows end to end, each with its row in the upper 32 bits."""
-    cells = shingles.to_numpy(zero_copy_only=False)
-    rows = np.repeat(np.arange(len(cells)), [len(cell) // _SHINGLE.itemsize for cell in cells])
-    return rows << 32 | np.frombuffer(b"".join(cells), _SHINGLE)
-
-
-def _trimmed(own: np.ndarray, other: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row of `own` from its first to its last shingle in `other`: the offsets, lengths and distinct shingles."""
-    known = distinct(other)
-    shared = np.flatnonzero(known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own)
-    origins = np.searchsorted(own >> 32, np.arange(rows + 1))
-    first, beyond = origins[1:].copy(), origins[:-1].copy()
-    np.minimum.at(first, own[shared] >> 32, shared)
-    np.maximum.at(beyond, own[shared] >> 32, shared + 1)
-    lengths = np.maximum(beyond - first, 0)
-    return first - origins[:-1], lengths, distinct(own[ranges(first, lengths)])
-
-
 def _equal_runs(pieces: DataFrame, passage_words: int) -> DataFrame:
     runs = pieces.select(*_DOCUMENT, "start", "is_source", F.posexplode("runs").alias("shift", "run"))
     holders = {"first": F.min("doc_id"), "last": F.max("doc_id"), "settled": F.bool_or("is_source")}

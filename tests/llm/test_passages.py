@@ -2,10 +2,13 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallydesk.llm.alignment import shingled, similar_passages
 from tallydesk.llm.compact_windows import compact_windows
 from tallydesk.llm.passages import cut_repeated_passages
 from tallydesk.session import session_settings
@@ -28,6 +31,29 @@ def cut_positions(text: str, spans: list) -> set[int]:
     return {at for at, word in words if any(start <= word.start() < end for start, end in spans)}
 
 
+def similar_words(later: list[str], earlier: list[str], width: int, similarity: float) -> set[int]:
+    """The positions in a passage of `later` that starts and ends like one of `earlier`, and is similar to it."""
+    own, other = ([tuple(words[at : at + 5]) for at in range(len(words) - 4)] for words in (later, earlier))
+    matches = [(at, to) for at, shingle in enumerate(own) for to, match in enumerate(other) if shingle == match]
+    found = set()
+    for (start, other_start), (last, other_last) in product(matches, repeat=2):
+        if last + 5 - start >= width and other_last + 1 - other_start >= similarity * (last + 1 - start):
+            one, two = set(own[start : last + 1]), set(other[other_start : other_last + 1])
+            if len(one & two) / len(one | two) >= similarity:
+                found.update(range(start, last + 5))
+    return found
+
+
+def embedded(doc_id: int, passage: list[str]) -> tuple[int, str]:
+    """A row with the passage between two made-up stretches of 30 words that no other row has."""
+    return doc_id, " ".join(made_up_words(30, 50_000 + doc_id) + passage + made_up_words(30, 90_000 + doc_id))
+
+
+def cuts_of(spark, rows: list[tuple]) -> dict[int, set[int]]:
+    found, texts = cut_repeated_passages(docs_frame(spark, rows)).collect(), dict(rows)
+    return {row.doc_id: cut_positions(texts[row.doc_id], row.cut_spans) for row in found if row.cut_words}
+
+
 @pytest.mark.parametrize("values", [3, 2**31])
 def test_compact_windows_give_every_subsequence_its_min_hash(values):
     hashes = np.random.default_rng(0).integers(values, size=400, dtype=np.uint64) << 32
@@ -70,6 +96,45 @@ def test_near_copies_are_cut_where_no_run_of_fifty_words_repeats(spark):
     assert set(cut) == {1} and len(cut) >= 19
 
 
+@pytest.mark.parametrize(("length", "removed", "added"), [(100, 5, 5), (80, 3, 3), (90, 0, 9), (100, 10, 0)])
+def test_a_passage_is_judged_as_a_whole(spark, length, removed, added):
+    rows, middle = [], (length - removed) // 2
+    for number in range(20):
+        words = made_up_words(length, number)
+        for kind, extra in enumerate([None, added, added + 14]):
+            doc_id = 100 * kind + number
+            edit = made_up_words(extra, 1000 + doc_id) if kind else words[middle : middle + removed]
+            rows.append(embedded(doc_id, words[:middle] + edit + words[middle + removed :]))
+    assert not any(repeated_words(rows, 50).values())
+    cuts = cuts_of(spark, rows)
+    assert len(cuts) >= 19 and {doc_id // 100 for doc_id in cuts} == {1}
+    assert all(cut == set(range(30, 30 + length - removed + added)) for cut in cuts.values())
+
+
+def test_an_exact_repeat_is_extended_across_an_edit(spark):
+    words = made_up_words(300, 0)
+    rows = [embedded(1, words), embedded(2, words[:280] + made_up_words(12, 1) + words[292:])]
+    assert cuts_of(spark, rows) == {2: set(range(30, 330))}
+
+
+def test_alignment_equals_a_search_of_all_pairs_of_passages():
+    chance, with_cuts = random.Random(3), 0
+    for seed in range(150):
+        stock = made_up_words(chance.choice([12, 25, 60]), seed)
+        earlier = [word for word in stock * 5 for _ in range(chance.choice([1, 1, 12]) if seed % 2 else 1)][:45]
+        later = list(earlier)
+        for _ in range(chance.randrange(4)):
+            at = chance.randrange(len(later))
+            later[at : at + chance.randrange(4)] = chance.choices(stock, k=chance.randrange(4))
+        if seed % 3 == 0:
+            at = chance.randrange(len(later))
+            later[at:at] = [later[at]] * chance.randrange(30)
+        spans = similar_passages(*shingled(pa.array([" ".join(later), " ".join(earlier)])), 25, 0.6)
+        assert {at for span in spans for at in range(*span)} == similar_words(later, earlier, 25, 0.6)
+        with_cuts += bool(spans)
+    assert 50 < with_cuts < 150
+
+
 def test_a_short_phrase_is_no_source_for_a_long_repetition_of_it(spark):
     phrases = [made_up_words(12, seed) for seed in range(20)]
     earlier = [(at, " ".join(phrase * 2 + made_up_words(40, 100 + at))) for at, phrase in enumerate(phrases)]
