@@ -17,6 +17,7 @@ from tallydesk.llm.words import SHINGLE_WORDS, bounds_of, distinct, in_slices, r
 # Keeps rounding from rejecting a passage that lies just on the threshold.
 _SLACK = 1e-6
 _CACHED_DEBUTS = 2**19
+_SCREENED_AT_ONCE = 2**16
 
 
 class Shingled(NamedTuple):
@@ -106,6 +107,93 @@ def similar_passages(own: Shingled, other: Shingled, passage_words: int, similar
     return found
 
 
+def open_ends(
+    text: Shingled, holders: np.ndarray, uncut: np.ndarray, passage_words: int, similarity: float
+) -> np.ndarray:
+    """Marks shingles such that an earlier text without any of them cannot have one of the `uncut` words cut.
+
+    `holders` counts the texts that have each shingle, and is 0 if no earlier one does. A near copy consists mostly of
+    held shingles, and its source has both its ends. Of every such passage with an uncut word, the rarer end is marked.
+    """
+    held, width = np.flatnonzero(holders), passage_words - SHINGLE_WORDS + 1
+    gain = (1 - similarity) * bounds_of(holders > 0) - similarity * _strangers(text, holders > 0)
+    levels = np.log2(holders[held]).astype(int)
+    before, after = gain[held] - _SLACK, gain[held + 1]
+    uncut = np.concatenate([[-1], uncut, [len(holders) + SHINGLE_WORDS]])
+    next_uncut, last_uncut = uncut[uncut.searchsorted(held)], uncut[uncut.searchsorted(held + SHINGLE_WORDS) - 1]
+    ends_from = held.searchsorted(np.maximum(held + width - 1, next_uncut - SHINGLE_WORDS + 1))
+    starts_until = held.searchsorted(np.minimum(held - width + 1, last_uncut), "right")
+    marked = np.zeros(len(holders), bool)
+    for level in distinct(levels):
+        highest = np.maximum.accumulate(np.append(np.where(levels >= level, after, -np.inf), -np.inf)[::-1])[::-1]
+        lowest = np.minimum.accumulate(np.append(np.inf, np.where(levels > level, before, np.inf)))
+        marked[held[(levels == level) & ((highest[ends_from] >= before) | (lowest[starts_until] <= after))]] = True
+    return marked
+
+
+class Sources:
+    """Many texts, screened together so that a later one is aligned only with those that might have more of it cut."""
+
+    def __init__(self, texts: pa.Array, passage_words: int, similarity: float):
+        self._texts, self._passage_words, self._similarity = list(shingled(texts)), passage_words, similarity
+        entries = []
+        for number, text in enumerate(self._texts):
+            singles = _strangers(text, np.zeros(len(text.kinds), bool))
+            firsts, lasts = text.places[text.bounds[:-1]], text.places[text.bounds[1:] - 1]
+            entries.append(np.stack([text.values, np.full(len(firsts), number), singles[lasts], singles[firsts + 1]]))
+        index = np.concatenate(entries, axis=1)
+        # From one shingle to another, a source has at least `until - since` distinct shingles.
+        self._values, self._owners, self._since, self._until = index.take(np.argsort(index[0]), axis=1)
+
+    def further_passages(self, own: Shingled, is_cut: np.ndarray, count: int) -> Iterator[tuple[int, int]]:
+        """The spans by which the first `count` sources add to `is_cut`, in which they are marked."""
+        firsts, beyond = (self._values.searchsorted(own.values, side) for side in ("left", "right"))
+        entries, kinds = ranges(firsts, beyond - firsts), np.repeat(np.arange(len(firsts)), beyond - firsts)
+        owners = self._owners[entries]
+        order = np.flatnonzero(owners < count)
+        order = order[np.argsort(owners[order].astype(np.min_scalar_type(count)), kind="stable")]
+        step = _SCREENED_AT_ONCE // len(own.kinds) + 1
+        for chunk in np.split(order, owners[order].searchsorted(np.arange(step, count, step))):
+            if len(chunk):
+                yield from self._screened(own, is_cut, entries[chunk], kinds[chunk])
+
+    def _screened(
+        self, own: Shingled, is_cut: np.ndarray, entries: np.ndarray, kinds: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        is_new, is_held = np.diff(self._owners[entries], prepend=-1) != 0, np.zeros(len(own.values), bool)
+        is_held[kinds] = True
+        sources, rows, held = self._owners[entries[is_new]], is_new.cumsum() - 1, np.flatnonzero(is_held[own.kinds])
+        matches = np.full((len(sources), len(own.values)), -1)
+        matches[rows, kinds] = entries
+        matches = matches.take(own.kinds[held], axis=1)
+        is_shared, is_single = matches >= 0, (np.diff(own.bounds) == 1)[own.kinds[held]]
+        shared = is_shared.cumsum(axis=1)
+        strangers = (~is_shared & is_single).cumsum(axis=1) + _strangers(own, is_held[own.kinds])[held]
+
+        # The source's passage has no fewer shingles than are shared, nor than its own places show.
+        before = shared - 1 - self._similarity * (strangers + np.stack([shared - 1, self._since[matches]]))
+        after = shared - self._similarity * (strangers + np.stack([shared, self._until[matches]]))
+        before = np.where(is_shared, before - _SLACK, np.inf)
+        highest = np.maximum.accumulate(np.where(is_shared, after, -np.inf)[..., ::-1], axis=2)[..., ::-1]
+
+        def hopeful(among: np.ndarray) -> np.ndarray:
+            uncut = np.append(np.flatnonzero(~is_cut), len(is_cut))
+            last_words = np.maximum(held + self._passage_words - 1, uncut[uncut.searchsorted(held)])
+            ends = held.searchsorted(last_words - SHINGLE_WORDS + 1)
+            ends = ends[ends < len(held)]
+            return among[(highest[:, among].take(ends, axis=2) >= before[:, among, : len(ends)]).all(0).any(1)]
+
+        left = hopeful(np.argsort(-shared[:, -1]))
+        while len(left):
+            source, left = self._texts[sources[left[0]]], left[1:]
+            spans = similar_passages(own, source, self._passage_words, self._similarity)
+            if added := [(start, end) for start, end in spans if not is_cut[start:end].all()]:
+                for start, end in added:
+                    is_cut[start:end] = True
+                left = hopeful(left)
+                yield from added
+
+
 class _Debuts(NamedTuple):
     """The first occurrences of shingles from some place on, and the numbers of those `common` to both texts."""
 

@@ -1,13 +1,15 @@
 """Cutting passages that repeat across documents, so that only the first occurrence of each stays.
 
 1. Compact windows group each text's subsequences into cells that share a signature (`compact_windows`).
-2. Cells meet by signature, and each is compared with one source, the first cell that has it. No other pairs are formed.
+2. Cells meet by signature, and each is compared with one source, the first cell that has it.
 3. A cell with the digest of its source is a copy. The rest have their runs of words matched exactly, with the source
    and with each other.
 4. The text of each cell is aligned with that of its source, and whole passages are verified (`alignment`).
+5. The other holders of a signature are aligned with each other too: all of them if they are few, and in a crowd all
+   pairs whose shared shingles leave a chance of cutting more.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -17,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.frames import stack
-from tallydesk.llm.alignment import shingled, similar_passages
+from tallydesk.llm.alignment import Shingled, Sources, open_ends, shingled, similar_passages
 from tallydesk.llm.compact_windows import signature_cells
 from tallydesk.llm.shuffles import salted_join, stored, with_group_summary, with_key_in
 from tallydesk.llm.words import (
     SHINGLE_WORDS,
     as_lists,
+    distinct,
     in_blocks,
     in_slices,
     ranges,
@@ -30,15 +33,19 @@ from tallydesk.llm.words import (
     split_words,
     word_edges,
 )
+from tallydesk.session import task_count
 
 # `version` is a hash of the text, and tells rows apart that repeat an id.
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "start", "end"]
 _PAIR = [*_DOCUMENT, "source_id", "source_version"]
-_CELLS = "doc_id long, version int, start int, end int, first_band boolean, signature long, digest long, occurrence int"
+_CELLS = "doc_id long, version int, start int, end int, first_band boolean, signature long, digest long"
 _PIECES = "doc_id long, version int, start int, signature long, is_source boolean, runs array<long>"
 _PLACES = "doc_id long, version int, start int, end int"
+# Up to this many cells of a signature are simply paired. More are a crowd, whose pairs are filtered first.
+_FEW_CELLS = 8
 _BLOCK_BYTES = 16 * 2**20
+_TILE_BYTES = 2**20
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -76,30 +83,148 @@ def _with_cuts(docs: DataFrame, passage_words: int, similarity: float, bands: in
     if passage_words < SHINGLE_WORDS or bands < 1:
         raise ValueError(f"passages need at least {SHINGLE_WORDS} words, and signatures at least one band")
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "hash(text) AS version", "text")
-    repeats = stored(_repeats(texts, passage_words, similarity, bands))
+    repeats = _repeats(texts, passage_words, similarity, bands)
     rows = docs.select("doc_id", F.hash("text").alias("version"), F.struct("*").alias("row"))
     return rows.join(repeats, _DOCUMENT, "left").select("row", _without(F.col("row.text"), F.col("spans")).alias("cut"))
 
 
 def _repeats(texts: DataFrame, passage_words: int, similarity: float, bands: int) -> DataFrame:
-    """For each document with repeats, their overlapping `spans` of words. There are at most a few for every word."""
+    """A stored table that has, for each document with repeats, their overlapping `spans` of words."""
     shared = stored(_shared_cells(texts, passage_words, bands))
     first = F.min(F.struct(*_PLACE, "digest"))
-    compared = with_group_summary(
-        shared, ["signature"], ["doc_id"], "source.doc_id < last_id", source=first, last_id=F.max("doc_id")
-    )
-    copied = F.expr("digest = source.digest")
-    source = F.when(~copied & F.col("first_band"), F.col("source").dropFields("digest")).alias("source")
-    signature = F.when(~copied & F.col("first_band"), F.col("signature")).alias("signature")
-    later = compared.where(~copied | F.expr("doc_id > source.doc_id"))
-    partner = F.col("source.doc_id").alias("source_id"), F.col("source.version").alias("source_version")
-    matched = stored(later.select(*_PLACE, copied.alias("copied"), signature, source, *partner))
-
+    summary = {"source": first, "last_id": F.max("doc_id"), "cells": F.count("*")}
+    compared = with_group_summary(shared, ["signature"], ["doc_id"], "source.doc_id < last_id", **summary)
+    later = compared.where("digest != source.digest OR doc_id > source.doc_id OR version != source.version")
     # Each band covers every run of words, so the first is enough to find the exact repeats.
+    has_runs = F.expr("digest != source.digest AND first_band")
+    matched = stored(
+        later.select(
+            *_PLACE,
+            "cells",
+            F.expr("digest = source.digest AND doc_id > source.doc_id").alias("copied"),
+            F.when(has_runs, F.col("source").dropFields("digest")).alias("source"),
+            F.when(has_runs | F.expr("cells > 2"), F.col("signature")).alias("signature"),
+            F.col("source.doc_id").alias("source_id"),
+            F.col("source.version").alias("source_version"),
+        )
+    )
     pieces = stored(_pieces(matched.where("source IS NOT NULL"), texts, passage_words))
     exact = [matched.where("copied"), _runs_of_sources(pieces, passage_words), _equal_runs(pieces, passage_words)]
-    near = _near_copies(matched, texts, passage_words, similarity)
-    return _spans([*exact, near])
+
+    others = matched.where("cells > 2 AND (doc_id > source_id OR version != source_version)")
+    few = others.where(f"cells <= {_FEW_CELLS}").select("signature", *_DOCUMENT)
+    fellows = few.toDF("signature", "source_id", "source_version")
+    pairs = stack([matched.select(*_PAIR), few.join(fellows, "signature").select(*_PAIR)])
+    found = stored(_spans([*exact, _near_copies(pairs, texts, passage_words, similarity)]))
+    return _with_crowds(found, others.where(f"cells > {_FEW_CELLS}"), texts, passage_words, similarity)
+
+
+def _with_crowds(
+    found: DataFrame, crowded: DataFrame, texts: DataFrame, passage_words: int, similarity: float
+) -> DataFrame:
+    """The spans `found`, and all that aligning each `crowded` text with every earlier one would add.
+
+    The texts that have a shingle are its `circle`. A text meets only the circles of its open ends, and it has none if
+    it merely holds a short common line, or if all that it shares is cut already.
+    """
+    if crowded.isEmpty():
+        return found
+    texts = stored(_texts_of(crowded, texts))
+    summary = {"first": F.min("doc_id"), "holders": F.count("*"), "circle": F.bit_xor(F.xxhash64(*_DOCUMENT))}
+    held = with_group_summary(stored(_shared_shingles(texts)), ["shingle"], ["doc_id"], "holders > 1", **summary)
+    earlier = F.collect_list(F.when(F.expr("doc_id > first"), F.struct("shingle", "holders", "circle", "first")))
+    sharing = stored(held.groupBy(*_DOCUMENT).agg(earlier.alias("earlier"), F.collect_set("circle").alias("circles")))
+
+    def open_circles(among: DataFrame, cut: DataFrame) -> DataFrame:
+        described = among.join(sharing.drop("circles"), _DOCUMENT).join(cut, _DOCUMENT, "left")
+        return stored(_open_circles(described, passage_words, similarity))
+
+    ends = open_circles(texts, found)
+    if ends.isEmpty():
+        return found
+    # The first open text of a circle settles all near copies of itself, which then need not meet each other.
+    elected = with_group_summary(ends, ["circle"], ["doc_id"], first=F.min(F.struct(*_DOCUMENT)))
+    pairs = elected.selectExpr(*_DOCUMENT, "first.doc_id AS source_id", "first.version AS source_version")
+    found = _added(found, _near_copies(pairs, texts, passage_words, similarity))
+    ends = open_circles(_texts_of(ends, texts), found)
+    if ends.isEmpty():
+        return found
+    members = sharing.select(*_DOCUMENT, F.explode("circles").alias("circle"))
+    tiles = _tiles(ends, members, texts).join(texts, _DOCUMENT).join(found, _DOCUMENT, "left")
+    return _added(found, _near_copies_in_tiles(tiles, passage_words, similarity))
+
+
+def _added(found: DataFrame, places: DataFrame) -> DataFrame:
+    return stored(_spans([found.select(*_DOCUMENT, F.inline("spans")), places]))
+
+
+def _open_circles(described: DataFrame, passage_words: int, similarity: float) -> DataFrame:
+    """For each text, the circles in which a source of further cuts would have to be. Its `home` is their least id."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_slices(batches):
+            wanted, homes = [], []
+            for text, earlier, spans in zip(shingled(rows["text"]), rows["earlier"], rows["spans"], strict=True):
+                shingles, *facts = map(np.asarray, earlier.values.flatten())
+                by_value = np.zeros((len(facts), len(text.values)), np.int64)
+                by_value[:, text.values.searchsorted(shingles)] = facts
+                holders, circles, firsts = by_value[:, text.kinds]
+                marked = open_ends(text, holders, np.flatnonzero(~_is_cut(text, spans)), passage_words, similarity)
+                wanted.append(distinct(circles[marked]))
+                homes.append(np.sort(firsts[marked])[:1].repeat(len(wanted[-1])))
+            yield _per_document(rows, "circle", wanted).append_column("home", pa.array(np.concatenate(homes)))
+
+    return described.mapInArrow(search, "doc_id long, version int, circle long, home long")
+
+
+def _tiles(ends: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each open text of a home shares one `tile` with each member of its circles. Tiles do not grow with the crowd."""
+    sources = members.join(ends.select("home", "circle").distinct(), "circle").withColumn("is_open", F.lit(False))
+    later = ends.withColumn("is_open", F.lit(True))
+    sides = stack(side.select("home", *_DOCUMENT, "is_open") for side in (sources, later))
+    sized = stored(sides.distinct().join(texts.select(*_DOCUMENT, F.octet_length("text").alias("bytes")), _DOCUMENT))
+    counts = {
+        "height": F.expr(f"ceil(sum(if(is_open, bytes, 0)) / {_TILE_BYTES})"),
+        "width": F.expr(f"ceil(sum(if(is_open, 0, bytes)) / {_TILE_BYTES})"),
+    }
+    row, column = "pmod(xxhash64(doc_id), height)", "pmod(xxhash64(doc_id), width)"
+    across = f"sequence({row} * width, ({row} + 1) * width - 1)"
+    down = f"sequence({column}, height * width - 1, width)"
+    grid = with_group_summary(sized, ["home"], ["doc_id"], **counts)
+    return grid.selectExpr("home", *_DOCUMENT, "is_open", f"explode(if(is_open, {across}, {down})) AS tile")
+
+
+def _near_copies_in_tiles(tiles: DataFrame, passage_words: int, similarity: float) -> DataFrame:
+    def verify(tile: pa.Table) -> pa.Table:
+        later, earlier = (tile.filter(pc.field("is_open") == side).sort_by("doc_id") for side in (True, False))
+        sources, found = Sources(earlier["text"].combine_chunks(), passage_words, similarity), []
+        counts = np.searchsorted(earlier["doc_id"], later["doc_id"])
+        for row, own in enumerate(shingled(later["text"].combine_chunks())):
+            spans = sources.further_passages(own, _is_cut(own, later["spans"][row]), counts[row])
+            found += [(row, *span) for span in spans]
+        return _placed(later, found)
+
+    dealt = tiles.repartition(task_count(tiles.sparkSession), "home", "tile")
+    return dealt.groupBy("home", "tile").applyInArrow(verify, _PLACES)
+
+
+def _placed(rows: pa.Table | pa.RecordBatch, found: list[tuple[int, int, int]]) -> pa.Table:
+    owners, starts, ends = np.array(found, np.int32).reshape(-1, 3).T
+    return pa.table([*(rows[name].take(owners) for name in _DOCUMENT), starts, ends], _PLACE)
+
+
+def _is_cut(text: Shingled, spans: pa.ListScalar) -> np.ndarray:
+    """Whether each word of the text lies in one of the spans."""
+    words = len(text.shingles) + SHINGLE_WORDS - 1
+    if not spans.is_valid:
+        return np.zeros(words, bool)
+    starts, ends = (np.bincount(edges, minlength=words + 1) for edges in spans.values.flatten())
+    return np.cumsum(starts - ends)[:-1] > 0
+
+
+def _per_document(rows: pa.RecordBatch, name: str, values: list[np.ndarray]) -> pa.RecordBatch:
+    owners = np.repeat(np.arange(len(rows)), [len(own) for own in values])
+    return pa.record_batch({**{key: rows[key].take(owners) for key in _DOCUMENT}, name: np.concatenate(values)})
 
 
 def _spans(found: list[DataFrame]) -> DataFrame:
@@ -108,11 +233,7 @@ def _spans(found: list[DataFrame]) -> DataFrame:
 
 
 def _shared_cells(texts: DataFrame, passage_words: int, bands: int) -> DataFrame:
-    """The cells whose signature occurs more than once, found in the only shuffle that covers the whole corpus.
-
-    A signature that repeats within a block of texts is known to be shared. Only its first occurrence there goes on to
-    meet the rest of the corpus, so a passage that is everywhere sends one row per block to its task.
-    """
+    """The cells whose signature occurs more than once, found in the only shuffle that covers the whole corpus."""
 
     def cells_of(rows: pa.RecordBatch) -> pa.RecordBatch:
         cells = signature_cells(split_words(rows["text"]), passage_words, bands)
@@ -127,22 +248,45 @@ def _shared_cells(texts: DataFrame, passage_words: int, bands: int) -> DataFrame
             }
         )
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, _BLOCK_BYTES):
-            cells = pa.Table.from_batches([cells_of(rows) for rows in in_slices([block])])
-            occurrence = pa.array(_occurrences(cells["signature"].to_numpy()))
-            yield from cells.append_column("occurrence", occurrence).to_batches()
+    return _without_singles(texts, cells_of, _CELLS, "signature")
+
+
+def _shared_shingles(texts: DataFrame) -> DataFrame:
+    def shingles_of(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return _per_document(rows, "shingle", [text.values for text in shingled(rows["text"])])
+
+    return _without_singles(texts, shingles_of, "doc_id long, version int, shingle long", "shingle", _BLOCK_BYTES // 4)
+
+
+def _without_singles(
+    texts: DataFrame,
+    parts_of: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    key: str,
+    block_bytes: int = _BLOCK_BYTES,
+) -> DataFrame:
+    """The parts of the texts, less nearly all whose `key` occurs only once.
+
+    A key that repeats within a block of texts is known to be shared. Only its first occurrence there goes on to meet
+    the rest of the corpus, so a passage that is everywhere sends one row per block to its task.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, block_bytes):
+            parts = pa.Table.from_batches([parts_of(rows) for rows in in_slices([block])])
+            occurrence = pa.array(_occurrences(parts[key].to_numpy()))
+            yield from parts.append_column("occurrence", occurrence).to_batches()
 
     def drop_singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells in batches:
-            # The ends of a batch may have their match in the next, and stay. Comparing sources sorts them out.
-            alike = np.r_[True, np.diff(cells["signature"]) == 0, True]
-            yield cells.filter(alike[:-1] | alike[1:] | (cells["occurrence"].to_numpy() > 0))
+        for parts in batches:
+            # The ends of a batch may have their match in the next, and stay. Grouping by key sorts them out.
+            alike = np.r_[True, np.diff(parts[key]) == 0, True]
+            yield parts.filter(alike[:-1] | alike[1:] | (parts["occurrence"].to_numpy() > 0))
 
-    # In a fixed order, a task that is repeated after the loss of an executor sends each cell the same way again.
-    signed = texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(sign, _CELLS)
-    dealt = signed.repartition("signature", F.expr("if(occurrence > 1, occurrence, 0)"))
-    return dealt.sortWithinPartitions("signature").mapInArrow(drop_singles, _CELLS).drop("occurrence")
+    # In a fixed order, a task that is repeated after the loss of an executor sends each part the same way again.
+    numbered = texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(number, f"{schema}, occurrence int")
+    dealt = numbered.repartition(key, F.expr("if(occurrence > 1, occurrence, 0)"))
+    return dealt.sortWithinPartitions(key).mapInArrow(drop_singles, numbered.schema).drop("occurrence")
 
 
 def _occurrences(values: np.ndarray) -> np.ndarray:
@@ -197,8 +341,7 @@ def _near_copies(candidates: DataFrame, texts: DataFrame, passage_words: int, si
                 if is_new[row]:
                     original = next(originals)
                 found += [(row, *span) for span in similar_passages(own, original, passage_words, similarity)]
-            owners, starts, ends = np.array(found, np.int32).reshape(-1, 3).T
-            yield pa.record_batch([*(rows[name].take(owners) for name in _DOCUMENT), starts, ends], _PLACE)
+            yield from _placed(rows, found).to_batches()
 
     pairs = stored(candidates.where("doc_id > source_id").select(*_PAIR).distinct())
     sources = _texts_of(pairs.selectExpr("source_id AS doc_id"), texts).selectExpr(

@@ -2,13 +2,13 @@
 
 import random
 import re
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallydesk.llm.alignment import shingled, similar_passages
+from tallydesk.llm.alignment import Sources, open_ends, shingled, similar_passages
 from tallydesk.llm.compact_windows import compact_windows
 from tallydesk.llm.passages import cut_repeated_passages
 from tallydesk.session import session_settings
@@ -135,6 +135,60 @@ def test_alignment_equals_a_search_of_all_pairs_of_passages():
     assert 50 < with_cuts < 150
 
 
+@pytest.mark.parametrize("quotes", [1, 2, 12])
+def test_earlier_partial_holders_hide_no_near_copy(spark, quotes):
+    pairs, partial = [], []
+    for number in range(40):
+        words = made_up_words(50, number)
+        pairs += [embedded(1000 + number, words), embedded(2000 + number, [*words[:25], "changed", *words[26:]])]
+        partial += [embedded(20 * number + at, words[1:] if at % 2 else words[:49]) for at in range(quotes)]
+    alone, behind = cuts_of(spark, pairs), cuts_of(spark, partial + pairs)
+    assert len(alone) >= 35 and alone.items() <= behind.items()
+    assert all(doc_id >= 2000 and cut == set(range(30, 80)) for doc_id, cut in behind.items())
+
+
+def test_a_crowd_of_edited_templates_is_cut_as_if_all_pairs_were_aligned(spark, monkeypatch):
+    monkeypatch.setattr("tallydesk.llm.passages._TILE_BYTES", 20_000)
+    chance, versions = random.Random(7), [made_up_words(70, 0)]
+    for number in range(120):
+        words = list(chance.choice(versions[:25]))
+        for _ in range(chance.randint(1, 3)):
+            words[chance.choice([2, 9, 16, 53, 60, 67])] = f"edit{number % 30}"
+        versions.append(words)
+    rows = [embedded(doc_id, words) for doc_id, words in enumerate(versions)]
+    texts, expected = list(shingled(pa.array([text for _, text in rows]))), {}
+    for earlier, later in combinations(range(len(rows)), 2):
+        for span in similar_passages(texts[later], texts[earlier], 50, 0.8):
+            expected.setdefault(later, set()).update(range(*span))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert cuts_of(spark, rows) == expected
+    assert {len(cut) == 70 for cut in expected.values()} == {True, False}
+
+
+@pytest.mark.parametrize("period", [7, 20, 60])
+def test_screening_sources_loses_no_cut(period):
+    chance, stock, versions = random.Random(period), made_up_words(period, 0), []
+    for _ in range(40):
+        words = (stock * 9)[:60]
+        for _ in range(5):
+            at = chance.randrange(len(words))
+            words[at : at + chance.randrange(3)] = [chance.choice(stock)] * chance.choice([0, 1, 1, 8])
+        versions.append(" ".join(words))
+    texts, sources = list(shingled(pa.array(versions))), Sources(pa.array(versions), 25, 0.7)
+    for number, text in enumerate(texts):
+        spans = [span for source in texts[:number] for span in similar_passages(text, source, 25, 0.7)]
+        screened = sources.further_passages(text, np.zeros(len(text.shingles) + 4, bool), number)
+        assert {at for span in screened for at in range(*span)} == {at for span in spans for at in range(*span)}
+
+
+def test_a_short_common_line_or_a_finished_cut_leaves_no_open_end():
+    (text,), words = shingled(pa.array([" ".join(made_up_words(200, 0))])), np.arange(200)
+    line, passage = (np.where((words[:196] >= 20) & (words[:196] < end), 5000, 0) for end in (65, 66))
+    assert not open_ends(text, line, words, 50, 0.8).any()
+    assert np.flatnonzero(open_ends(text, passage, words, 50, 0.8)).tolist() == [20]
+    assert not open_ends(text, passage, np.r_[words[:20], words[70:]], 50, 0.8).any()
+
+
 def test_a_short_phrase_is_no_source_for_a_long_repetition_of_it(spark):
     phrases = [made_up_words(12, seed) for seed in range(20)]
     earlier = [(at, " ".join(phrase * 2 + made_up_words(40, 100 + at))) for at, phrase in enumerate(phrases)]
