@@ -131,6 +131,31 @@ def open_ends(
     return marked
 
 
+def rare_witnesses(
+    text: Shingled, holders: np.ndarray, uncut: np.ndarray, passage_words: int, similarity: float
+) -> np.ndarray:
+    """Marks shingles such that every passage which can have one of the `uncut` words cut contains one of them.
+
+    Both ends of a near copy may be common phrases, but its source has most of what lies between them too. So the
+    rarest shingles are marked, and taken for missing, until too few are left to make a near copy.
+    """
+    left, width = holders > 0, passage_words - SHINGLE_WORDS + 1
+    places, uncut = np.arange(len(holders)), np.append(uncut, len(holders) + SHINGLE_WORDS)
+    least_lasts = np.maximum(places + width - 1, uncut[uncut.searchsorted(places)] - SHINGLE_WORDS + 1)
+    while len(inside := np.flatnonzero(left & _in_passages(text, left, least_lasts, similarity))):
+        counts = np.sort(holders[inside])
+        enough = counts[int((len(counts) - 1) * (1 - similarity))]
+        left[inside[holders[inside] <= min(enough, 2 * counts[0])]] = False
+    return (holders > 0) & ~left
+
+
+def source_stretches(text: Shingled, is_shared: np.ndarray, passage_words: int, similarity: float) -> np.ndarray:
+    """The starts and ends of the stretches of shingles outside which `text` has no source of a near copy."""
+    width = int(similarity * (passage_words - SHINGLE_WORDS + 1))
+    inside = _in_passages(text, is_shared, np.arange(len(is_shared)) + max(width - 1, 0), similarity)
+    return np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
+
+
 class Sources:
     """Many texts, screened together so that a later one is aligned only with those that might have more of it cut."""
 
@@ -266,6 +291,17 @@ def _equal_stretches(
     return starts, lasts, other_starts, other_lasts
 
 
+def _in_passages(text: Shingled, is_shared: np.ndarray, least_lasts: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether each place lies in a mostly shared passage that reaches from a place `i` to `least_lasts[i]` or on."""
+    shared = np.flatnonzero(is_shared)
+    gain = (1 - similarity) * bounds_of(is_shared) - similarity * _strangers(text, is_shared)
+    highest = np.maximum.accumulate(gain[shared + 1][::-1])
+    lasts = shared[len(shared) - 1 - highest.searchsorted(gain[shared] - _SLACK)]
+    reach = np.full(len(is_shared), -1)
+    reach[shared] = np.where(lasts >= least_lasts[shared], lasts, -1)
+    return np.maximum.accumulate(reach) >= np.arange(len(reach))
+
+
 def _strangers(text: Shingled, is_shared: np.ndarray) -> np.ndarray:
     """A running count of unshared shingles. Those that repeat are left out, as a set would count them only once."""
     return bounds_of(~is_shared & (np.diff(text.bounds) == 1)[text.kinds])

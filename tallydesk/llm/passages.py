@@ -9,7 +9,7 @@
    pairs whose shared shingles leave a chance of cutting more.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -17,9 +17,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallydesk.functions.frames import stack
-from tallydesk.llm.alignment import Shingled, Sources, open_ends, shingled, similar_passages
+from tallydesk.llm.alignment import (
+    Shingled,
+    Sources,
+    open_ends,
+    rare_witnesses,
+    shingled,
+    similar_passages,
+    source_stretches,
+)
 from tallydesk.llm.compact_windows import signature_cells
 from tallydesk.llm.shuffles import salted_join, stored, with_group_summary, with_key_in
 from tallydesk.llm.words import (
@@ -33,12 +42,16 @@ from tallydesk.llm.words import (
     split_words,
     word_edges,
 )
+from tallydesk.operators.joins import join_summary
 from tallydesk.session import task_count
 
 # `version` is a hash of the text, and tells rows apart that repeat an id.
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "start", "end"]
 _PAIR = [*_DOCUMENT, "source_id", "source_version"]
+# The `part` of an excerpt is the word at which it starts.
+_PART = [*_DOCUMENT, "part"]
+_OPEN_TEXT = -1
 _CELLS = "doc_id long, version int, start int, end int, first_band boolean, signature long, digest long"
 _PIECES = "doc_id long, version int, start int, signature long, is_source boolean, runs array<long>"
 _PLACES = "doc_id long, version int, start int, end int"
@@ -47,6 +60,9 @@ _FEW_CELLS = 8
 _BLOCK_BYTES = 16 * 2**20
 _TILE_BYTES = 2**20
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+_EXCERPTS = pa.schema(
+    {"doc_id": "int64", "version": "int32", "part": "int32", "homes": pa.list_(pa.int64()), "text": "string"}
+)
 
 
 def cut_repeated_passages(
@@ -124,79 +140,121 @@ def _with_crowds(
 ) -> DataFrame:
     """The spans `found`, and all that aligning each `crowded` text with every earlier one would add.
 
-    The texts that have a shingle are its `circle`. A text meets only the circles of its open ends, and it has none if
-    it merely holds a short common line, or if all that it shares is cut already.
+    The texts that have a shingle are its `circle`. A text meets only the circles that a source of further cuts would
+    have to be in, and there are none if it merely holds a short common line, or if all that it shares is cut already.
     """
     if crowded.isEmpty():
         return found
-    texts = stored(_texts_of(crowded, texts))
+    # Later copies of a text are cut whole by now, and are the source of nothing that the first is not.
+    copies = with_key_in(texts, crowded.select("doc_id").distinct())
+    texts = stored(copies.groupBy("version", "text").agg(F.min("doc_id").alias("doc_id")))
     summary = {"first": F.min("doc_id"), "holders": F.count("*"), "circle": F.bit_xor(F.xxhash64(*_DOCUMENT))}
     held = with_group_summary(stored(_shared_shingles(texts)), ["shingle"], ["doc_id"], "holders > 1", **summary)
-    earlier = F.collect_list(F.when(F.expr("doc_id > first"), F.struct("shingle", "holders", "circle", "first")))
-    sharing = stored(held.groupBy(*_DOCUMENT).agg(earlier.alias("earlier"), F.collect_set("circle").alias("circles")))
+    shared = F.collect_list(F.struct("shingle", "holders", "circle", "first"))
+    sharing = stored(held.groupBy(*_DOCUMENT).agg(shared.alias("shared")).join(texts, _DOCUMENT))
 
     def open_circles(among: DataFrame, cut: DataFrame) -> DataFrame:
-        described = among.join(sharing.drop("circles"), _DOCUMENT).join(cut, _DOCUMENT, "left")
-        return stored(_open_circles(described, passage_words, similarity))
+        return stored(_open_circles(among.join(cut, _DOCUMENT, "left"), passage_words, similarity))
 
-    ends = open_circles(texts, found)
+    ends = open_circles(sharing, found)
     if ends.isEmpty():
         return found
-    # The first open text of a circle settles all near copies of itself, which then need not meet each other.
-    elected = with_group_summary(ends, ["circle"], ["doc_id"], first=F.min(F.struct(*_DOCUMENT)))
+    # The first open text of a home settles all near copies of itself, which then need not meet each other.
+    homes = ends.select(*_DOCUMENT, "home").distinct()
+    elected = with_group_summary(homes, ["home"], ["doc_id"], first=F.min(F.struct(*_DOCUMENT)))
     pairs = elected.selectExpr(*_DOCUMENT, "first.doc_id AS source_id", "first.version AS source_version")
     found = _added(found, _near_copies(pairs, texts, passage_words, similarity))
-    ends = open_circles(_texts_of(ends, texts), found)
+    ends = open_circles(with_key_in(sharing, ends.select("doc_id").distinct()), found)
     if ends.isEmpty():
         return found
-    members = sharing.select(*_DOCUMENT, F.explode("circles").alias("circle"))
-    tiles = _tiles(ends, members, texts).join(texts, _DOCUMENT).join(found, _DOCUMENT, "left")
-    return _added(found, _near_copies_in_tiles(tiles, passage_words, similarity))
+    parts = stored(_parts_to_align(ends, sharing, found, passage_words, similarity))
+    return _added(found, _near_copies_in_tiles(_tiles(parts).join(parts, _PART), passage_words, similarity))
 
 
 def _added(found: DataFrame, places: DataFrame) -> DataFrame:
     return stored(_spans([found.select(*_DOCUMENT, F.inline("spans")), places]))
 
 
+def _facts(text: Shingled, shared: pa.ListScalar) -> np.ndarray:
+    """The number of holders, the circle and its least id for each shingle; zeros for one that no other text has."""
+    shingles, *facts = map(np.asarray, shared.values.flatten())
+    by_value = np.zeros((len(facts), len(text.values)), np.int64)
+    by_value[:, text.values.searchsorted(shingles)] = facts
+    return by_value[:, text.kinds]
+
+
 def _open_circles(described: DataFrame, passage_words: int, similarity: float) -> DataFrame:
-    """For each text, the circles in which a source of further cuts would have to be. Its `home` is their least id."""
+    """For each text, circles of which a source of further cuts would have to be in one. Its least id is its `home`."""
+
+    def smallest(doc_id: int, text: Shingled, shared: pa.ListScalar, spans: pa.ListScalar) -> tuple[np.ndarray, ...]:
+        holders, circles, firsts = _facts(text, shared)
+        state = (text, holders * (firsts < doc_id), np.flatnonzero(~_is_cut(text, spans)), passage_words, similarity)
+        places = np.flatnonzero(rare_witnesses(*state))
+        if len(places):
+            choices = (places, np.flatnonzero(open_ends(*state)))
+            once = [marked[np.unique(circles[marked], return_index=True)[1]] for marked in choices]
+            places = min(once, key=lambda marked: holders[marked].sum())
+        return circles[places], firsts[places]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches):
-            wanted, homes = [], []
-            for text, earlier, spans in zip(shingled(rows["text"]), rows["earlier"], rows["spans"], strict=True):
-                shingles, *facts = map(np.asarray, earlier.values.flatten())
-                by_value = np.zeros((len(facts), len(text.values)), np.int64)
-                by_value[:, text.values.searchsorted(shingles)] = facts
-                holders, circles, firsts = by_value[:, text.kinds]
-                marked = open_ends(text, holders, np.flatnonzero(~_is_cut(text, spans)), passage_words, similarity)
-                wanted.append(distinct(circles[marked]))
-                homes.append(np.sort(firsts[marked])[:1].repeat(len(wanted[-1])))
-            yield _per_document(rows, "circle", wanted).append_column("home", pa.array(np.concatenate(homes)))
+            chosen = map(smallest, rows["doc_id"].to_pylist(), shingled(rows["text"]), rows["shared"], rows["spans"])
+            circles, homes = zip(*chosen, strict=True)
+            yield _per_document(rows, "circle", circles).append_column("home", pa.array(np.concatenate(homes)))
 
     return described.mapInArrow(search, "doc_id long, version int, circle long, home long")
 
 
-def _tiles(ends: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each open text of a home shares one `tile` with each member of its circles. Tiles do not grow with the crowd."""
-    sources = members.join(ends.select("home", "circle").distinct(), "circle").withColumn("is_open", F.lit(False))
-    later = ends.withColumn("is_open", F.lit(True))
-    sides = stack(side.select("home", *_DOCUMENT, "is_open") for side in (sources, later))
-    sized = stored(sides.distinct().join(texts.select(*_DOCUMENT, F.octet_length("text").alias("bytes")), _DOCUMENT))
+def _parts_to_align(
+    ends: DataFrame, sharing: DataFrame, found: DataFrame, passage_words: int, similarity: float
+) -> DataFrame:
+    """The open texts with their `spans`, and the excerpts that may be their sources, each once with all its `homes`."""
+
+    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_slices(batches):
+            kept = []
+            for row, text in enumerate(shingled(rows["text"])):
+                holders, circles, firsts = _facts(text, rows["shared"][row])
+                is_wanted = np.isin(circles, rows["wanted"][row].values)
+                data, owner = rows["text"][row].as_py().encode(), [rows[name][row].as_py() for name in _DOCUMENT]
+                word_starts, word_ends = word_edges(data)
+                for start, end in source_stretches(text, holders > 0, passage_words, similarity):
+                    if len(homes := distinct(firsts[start:end][is_wanted[start:end]])):
+                        excerpt = data[word_starts[start] : word_ends[end + SHINGLE_WORDS - 2]]
+                        kept.append((*owner, start, homes, excerpt.decode()))
+            if kept:
+                yield pa.record_batch(list(zip(*kept, strict=True)), schema=_EXCERPTS)
+
+    members = sharing.select(*_DOCUMENT, F.explode(F.array_distinct("shared.circle")).alias("circle"))
+    last_open = ends.groupBy("circle").agg(F.max("doc_id").alias("last_open"))
+    earlier = join_summary(members, last_open, "circle").where("doc_id < last_open")
+    wanted = earlier.groupBy(*_DOCUMENT).agg(F.collect_list("circle").alias("wanted"))
+    sources = sharing.join(wanted, _DOCUMENT).mapInArrow(excerpts, from_arrow_schema(_EXCERPTS))
+    once = sources.groupBy("text").agg(F.min(F.struct(*_PART, "homes")).alias("first")).select("first.*", "text")
+    homes = ends.groupBy(*_DOCUMENT).agg(F.collect_set("home").alias("homes"), F.lit(_OPEN_TEXT).alias("part"))
+    return stack([once, homes.join(sharing.drop("shared"), _DOCUMENT).join(found, _DOCUMENT, "left")])
+
+
+def _tiles(parts: DataFrame) -> DataFrame:
+    """Each open text of a home shares one `tile` with each of its excerpts. Tiles do not grow with the crowd."""
+    facts = (f"part = {_OPEN_TEXT} AS is_open", "octet_length(text) AS bytes", "explode(homes) AS home")
     counts = {
         "height": F.expr(f"ceil(sum(if(is_open, bytes, 0)) / {_TILE_BYTES})"),
         "width": F.expr(f"ceil(sum(if(is_open, 0, bytes)) / {_TILE_BYTES})"),
     }
-    row, column = "pmod(xxhash64(doc_id), height)", "pmod(xxhash64(doc_id), width)"
+    row, column = "pmod(xxhash64(doc_id), height)", "pmod(xxhash64(doc_id, part), width)"
     across = f"sequence({row} * width, ({row} + 1) * width - 1)"
     down = f"sequence({column}, height * width - 1, width)"
-    grid = with_group_summary(sized, ["home"], ["doc_id"], **counts)
-    return grid.selectExpr("home", *_DOCUMENT, "is_open", f"explode(if(is_open, {across}, {down})) AS tile")
+    sized = stored(parts.selectExpr(*_PART, *facts))
+    grid = with_group_summary(sized, ["home"], ["doc_id"], "height > 0 AND width > 0", **counts)
+    return grid.selectExpr("home", *_PART, "is_open", f"explode(if(is_open, {across}, {down})) AS tile")
 
 
 def _near_copies_in_tiles(tiles: DataFrame, passage_words: int, similarity: float) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         later, earlier = (tile.filter(pc.field("is_open") == side).sort_by("doc_id") for side in (True, False))
+        if not len(later) or not len(earlier):
+            return _placed(later, [])
         sources, found = Sources(earlier["text"].combine_chunks(), passage_words, similarity), []
         counts = np.searchsorted(earlier["doc_id"], later["doc_id"])
         for row, own in enumerate(shingled(later["text"].combine_chunks())):
@@ -204,7 +262,7 @@ def _near_copies_in_tiles(tiles: DataFrame, passage_words: int, similarity: floa
             found += [(row, *span) for span in spans]
         return _placed(later, found)
 
-    dealt = tiles.repartition(task_count(tiles.sparkSession), "home", "tile")
+    dealt = tiles.drop("homes").repartition(task_count(tiles.sparkSession), "home", "tile")
     return dealt.groupBy("home", "tile").applyInArrow(verify, _PLACES)
 
 
@@ -222,7 +280,7 @@ def _is_cut(text: Shingled, spans: pa.ListScalar) -> np.ndarray:
     return np.cumsum(starts - ends)[:-1] > 0
 
 
-def _per_document(rows: pa.RecordBatch, name: str, values: list[np.ndarray]) -> pa.RecordBatch:
+def _per_document(rows: pa.RecordBatch, name: str, values: Sequence[np.ndarray]) -> pa.RecordBatch:
     owners = np.repeat(np.arange(len(rows)), [len(own) for own in values])
     return pa.record_batch({**{key: rows[key].take(owners) for key in _DOCUMENT}, name: np.concatenate(values)})
 
@@ -349,7 +407,8 @@ def _near_copies(candidates: DataFrame, texts: DataFrame, passage_words: int, si
     )
     later = pairs.join(_texts_of(pairs, texts), _DOCUMENT)
     paired = salted_join(later, sources, "source_id", ["doc_id"]).where("source_version = original_version")
-    return stored(paired.mapInArrow(verify, _PLACES))
+    # A whole copy is an exact repeat, and needs no alignment.
+    return stored(paired.where("text != original").mapInArrow(verify, _PLACES))
 
 
 def _runs_of_sources(pieces: DataFrame, passage_words: int) -> DataFrame:

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallydesk.llm.alignment import Sources, open_ends, shingled, similar_passages
+from tallydesk.llm import passages
+from tallydesk.llm.alignment import Sources, open_ends, rare_witnesses, shingled, similar_passages, source_stretches
 from tallydesk.llm.compact_windows import compact_windows
 from tallydesk.llm.passages import cut_repeated_passages
 from tallydesk.session import session_settings
@@ -189,6 +190,51 @@ def test_a_short_common_line_or_a_finished_cut_leaves_no_open_end():
     assert not open_ends(text, passage, np.r_[words[:20], words[70:]], 50, 0.8).any()
 
 
+@pytest.mark.parametrize("period", [7, 20, 60])
+def test_excerpts_with_a_rare_witness_lose_no_cut(period):
+    chance, stock, versions = random.Random(period), made_up_words(period, 0), []
+    for doc_id in range(30):
+        words = (stock * 9)[:60]
+        for _ in range(4):
+            at = chance.randrange(len(words))
+            words[at : at + chance.randrange(3)] = [chance.choice(stock)] * chance.choice([0, 1, 1, 8])
+        versions.append(embedded(doc_id, words)[1])
+    texts, excerpts = list(shingled(pa.array(versions))), []
+    holders = [sum(np.isin(text.shingles, other.values) for other in texts) for text in texts]
+
+    def cut_by(text, sources) -> set[int]:
+        return {at for source in sources for span in similar_passages(text, source, 25, 0.7) for at in range(*span)}
+
+    for number, text in enumerate(texts):
+        uncut = {chance.randrange(30, 90) for _ in range(3)}
+        marked = rare_witnesses(text, holders[number] * (holders[number] > 1), np.array(sorted(uncut)), 25, 0.7)
+        met = [excerpt for excerpt in excerpts if np.isin(text.shingles[marked], excerpt.values).any()]
+        assert cut_by(text, met) & uncut == cut_by(text, texts[:number]) & uncut
+        for start, end in source_stretches(text, holders[number] > 1, 25, 0.7):
+            excerpts += shingled(pa.array([" ".join(versions[number].split()[start : end + 4])]))
+
+
+def rows_with_two_notices() -> list[tuple]:
+    """Made-up notices in pairs that no earlier text has, and long texts that quote a few words of each notice."""
+    notices, footer = [made_up_words(60, seed) for seed in range(6)], made_up_words(60, 99)
+    quotes = [word for notice in notices for word in [*notice[:5], *notice[-5:]]]
+    rows = [embedded(at, quotes + made_up_words(2000, 200 + at) + footer) for at in range(12)]
+    return rows + [embedded(100 + at, one + two) for at, (one, two) in enumerate(product(notices, repeat=2))]
+
+
+def test_long_texts_that_share_only_short_phrases_are_not_copied_into_tiles(spark, monkeypatch):
+    copied, align, rows = [], passages._near_copies_in_tiles, rows_with_two_notices()
+
+    def noted(tiles, *settings):
+        copied.extend(len(row.text) for row in tiles.collect())
+        return align(tiles, *settings)
+
+    monkeypatch.setattr(passages, "_near_copies_in_tiles", noted)
+    cuts = cuts_of(spark, rows)
+    assert all(words <= cuts.get(doc_id, set()) for doc_id, words in repeated_words(rows, 50).items())
+    assert 0 < max(copied) < len(rows[0][1]) / 5
+
+
 def test_a_short_phrase_is_no_source_for_a_long_repetition_of_it(spark):
     phrases = [made_up_words(12, seed) for seed in range(20)]
     earlier = [(at, " ".join(phrase * 2 + made_up_words(40, 100 + at))) for at, phrase in enumerate(phrases)]
