@@ -119,7 +119,8 @@ def agent_weeks(agent_throughput: DataFrame, ranking: DataFrame) -> DataFrame:
     """Every agent's closures in every week, idle ones included, beside their rank and mean in the `agent_ranking`."""
     agent = ["agent_id", "agent_name"]
     weeks = agent_throughput.groupBy(*agent, "week_start").agg(F.sum("tickets_resolved").alias("ticket_count"))
-    return join_null_safe(weeks, ranking, agent).select(*weeks.columns, "rank", "avg_per_week")
+    # The weeks compress so well that Spark would take millions of them for a small table, and broadcast it.
+    return join_null_safe(weeks, ranking.hint("shuffle_hash"), agent).select(*weeks.columns, "rank", "avg_per_week")
 
 
 def headline(marts: Mapping[str, DataFrame], ranking: DataFrame) -> DataFrame:
