@@ -18,6 +18,8 @@ _CELLS = [name for name in TICKET_COLUMNS if name != "source_load_timestamp"]
 ENTRY_COLUMNS = (*_CELLS, "change_id", "valid_from", "_deleted")
 
 _POSITION = ("valid_from", "change_id", "_deleted")
+# An id with more changes than this is busy, and its changes are linked by several tasks.
+_BUSY_CHANGES = 2**16
 # Ever longer stretches of an id's changes: a part of one load, one day, and all time.
 _STRETCHES = (("valid_from", "shiftright(change_id, 16)"), ("date(valid_from)",), ())
 
@@ -41,7 +43,11 @@ def with_periods(entries: DataFrame) -> DataFrame:
     changes = entries.where("change_id IS NOT NULL")
     first = changes.groupBy("ticket_id").agg(F.min(F.struct(*_POSITION)).alias("next"))
     originals = join_summary(entries.where("change_id IS NULL"), first, "ticket_id", "left")
-    return stack([originals, _with_next(changes.distinct())]).selectExpr(
+    busy = F.broadcast(changes.groupBy("ticket_id").count().where(F.col("count") > _BUSY_CHANGES))
+    calm = changes.join(busy, "ticket_id", "left_anti").repartition("ticket_id").distinct()
+    following = F.lead(F.struct(*_POSITION)).over(Window.partitionBy("ticket_id").orderBy(*_POSITION))
+    linked = [calm.withColumn("next", following), _with_next(changes.join(busy, "ticket_id", "left_semi").distinct())]
+    return stack([originals, *linked]).selectExpr(
         *ENTRY_COLUMNS,
         "if(next IS NOT NULL, greatest(next.valid_from, valid_from), NULL) AS valid_to",
         "CASE next._deleted WHEN true THEN 'deletion' WHEN false THEN 'edit' END AS ended_by",

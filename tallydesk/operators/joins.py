@@ -17,8 +17,8 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     a Bloom filter of bounded size, and only the rows that pass go through the exact join.
     """
     wanted = keys.select(key)
-    is_sifted = not fits_in_broadcast(wanted) and rows.schema[key].dataType == keys.schema[key].dataType
-    found = join_summary(_sifted(rows, wanted, key) if is_sifted else rows, wanted, key, "left_semi")
+    candidates = _sifted(rows, wanted, key)[0] if _takes_filter(rows, wanted, key) else rows
+    found = join_summary(candidates, wanted, key, "left_semi")
     return found.select(*[f"`{name}`" for name in rows.columns])
 
 
@@ -27,6 +27,18 @@ def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return join_summary(rows, keys.select(key), key, "left_anti").select(*[f"`{name}`" for name in rows.columns])
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may occur in `keys`, and those whose key does not. Each takes one scan of `rows`.
+
+    Few other keys get into the first part, and all rows of a key lie in the same one. If both sides have keys of one
+    type, no row is shuffled.
+    """
+    wanted = keys.select(key)
+    if _takes_filter(rows, wanted, key):
+        return _sifted(rows, wanted, key)
+    return rows_with_keys(rows, wanted, key), rows_without_keys(rows, wanted, key)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """`rows.join(summary, key, how)` when `summary` was aggregated by the key, and a key may be hot in `rows`.
 
@@ -36,8 +48,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(summary if fits_in_broadcast(summary) else summary.hint("rebalance"), key, how)
 
 
-def _sifted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """`rows` less most of those whose key is not among `keys`."""
+def _takes_filter(rows: DataFrame, keys: DataFrame, key: str) -> bool:
+    return not fits_in_broadcast(keys) and rows.schema[key].dataType == keys.schema[key].dataType
+
+
+def _sifted(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """`rows` less most of those whose key is not among `keys`, and the rows taken out."""
     digest = f"xxhash64(`{key}`)"
     slot = {
         "_word": F.expr(f"pmod({digest}, {FILTER_WORDS})"),
@@ -46,4 +62,6 @@ def _sifted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     words = keys.withColumns(slot).groupBy("_word").agg(F.bit_or("_bits").alias("_set_bits"))
     # Catalyst would move the exact join below an inner one, so this is an outer join with a null-safe test.
     probed = rows.withColumns(slot).join(F.broadcast(words), "_word", "left")
-    return probed.where(f"`{key}` IS NOT NULL AND (_set_bits & _bits) <=> _bits")
+    passes = F.expr(f"`{key}` IS NOT NULL AND (_set_bits & _bits) <=> _bits")
+    columns = [f"`{name}`" for name in rows.columns]
+    return probed.where(passes).select(*columns), probed.where(~passes).select(*columns)

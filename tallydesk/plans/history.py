@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallydesk.functions.frames import stack
 from tallydesk.operators.history import ENTRY_COLUMNS, change_entries, first_versions, valid_at, with_periods
-from tallydesk.operators.joins import rows_with_keys, rows_without_keys
-from tallydesk.storage.ranges import FIRST_RANGE, KEYS_PER_RANGE, KeyRanges
+from tallydesk.operators.joins import split_by_keys
+from tallydesk.session import bounded_tasks
+from tallydesk.storage.ranges import FIRST_RANGE, KEYS_PER_RANGE, KeyRanges, is_scattered
 from tallydesk.storage.scratch import materialized
 from tallydesk.storage.store import Transaction
 from tallydesk.streaming.runner import LiveTable, start_stream
@@ -19,8 +20,8 @@ _HISTORY, _RECEIVED = "ticket_history", "received"
 class TicketHistory(LiveTable):
     """One row per version of a ticket, with the period in which it held and what ended it.
 
-    The table is partitioned by ranges of ids. A run rewrites only the ranges that its changes touch, and works out
-    the periods of the changed ids alone. Deletions are stored too, since a late change may fall just before one.
+    The table is partitioned by ranges of ids. A run rewrites only the ranges that its changes touch, and shuffles
+    little more than the changed ids. Deletions are stored too, since a late change may fall just before one.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys_per_range: int = KEYS_PER_RANGE):
@@ -37,8 +38,11 @@ class TicketHistory(LiveTable):
         if self.is_seeded:
             return
         versions = first_versions(raw_tickets)
-        with self.store.transaction() as transaction:
-            self._rewrite(transaction, {FIRST_RANGE}, versions, self._ranges.starting_in(versions))
+        with bounded_tasks(versions), self.store.transaction() as transaction:
+            new = self._ranges.starting_in(versions)
+            label = self._ranges.label(transaction, new)
+            gather = bool(new) and is_scattered(versions, label)
+            transaction.replace_partitions(_HISTORY, versions, label, {FIRST_RANGE}, gather)
 
     def start(self, ticket_changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in those changes of the stream that no earlier run has seen, and with `every` keep doing so."""
@@ -59,11 +63,9 @@ class TicketHistory(LiveTable):
         received, touched = transaction.append_partitions(_RECEIVED, entries, label, len(known) > 1)
         if not touched:
             return
-        stored, ids = transaction.read(_HISTORY, touched), received.select("ticket_id").distinct()
-        affected = materialized(stack([rows_with_keys(stored, ids, "ticket_id").select(*ENTRY_COLUMNS), received]))
-        versions = stack([rows_without_keys(stored, ids, "ticket_id"), with_periods(affected)])
-        self._rewrite(transaction, touched, versions, self._ranges.starting_in(received))
-
-    def _rewrite(self, transaction: Transaction, stale: set[str], versions: DataFrame, new: set[str]) -> None:
-        label = self._ranges.label(transaction, new)
-        transaction.replace_partitions(_HISTORY, versions, label, stale, gather=len(stale | new) > 1)
+        stored, new = transaction.read(_HISTORY, touched), self._ranges.starting_in(received)
+        affected, kept = split_by_keys(stored, received, "ticket_id")
+        label, gather = self._ranges.label(transaction, new), len(touched | new) > 1
+        with bounded_tasks(stored):
+            versions = with_periods(materialized(stack([affected.select(*ENTRY_COLUMNS), received])))
+            transaction.replace_partitions(_HISTORY, versions, label, touched, gather, kept)

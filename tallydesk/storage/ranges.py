@@ -20,6 +20,13 @@ FOLDERS_PER_RANGE = 32
 # A range is named by this prefix and the leading bytes of its first key in hexadecimal, so that names sort like keys.
 FIRST_RANGE = "from-"
 _NAME_BYTES = 32
+_FILES_PER_TASK = 8
+
+
+def is_scattered(rows: DataFrame, label: Column) -> bool:
+    """Whether writing `rows` by `label` without a shuffle would leave many small files. Rows in key order do not."""
+    files = rows.select(F.spark_partition_id().alias("task"), label.alias("label")).distinct()
+    return files.selectExpr(f"count(*) > count(DISTINCT label) + {_FILES_PER_TASK} * count(DISTINCT task)").first()[0]
 
 
 @dataclass(frozen=True)

@@ -28,3 +28,17 @@ def files_read() -> Iterator[set[str]]:
     with frames_written() as frames:
         yield files
     files.update(file for frame in frames for file in frame.inputFiles())
+
+
+def rows_shuffled(frame: DataFrame) -> int:
+    """How many rows all shuffles together move when `frame` is computed."""
+
+    def below(plan) -> int:
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(plan.children().apply(at)) for at in range(plan.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
