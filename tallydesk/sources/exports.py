@@ -10,6 +10,9 @@ entirely with built-in functions.
 """
 
 from codecs import BOM_UTF8
+from pathlib import Path
+from urllib.parse import quote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,11 +23,14 @@ from tallydesk.functions.frames import evaluate_once
 from tallydesk.session import task_count
 from tallydesk.sources.feeds import folder_watcher
 from tallydesk.sources.schemas import Sheet
+from tallydesk.storage.files import Folder
 
 LINE_SCHEMA = "file string, file_size long, split long, line string"
 
 _EXPORT_NAME = r"[/=]([a-z]+)_(-?[0-9]+)_([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?)\.csv(?:/[^/]+)?$"
 _COMPACT_TIME = "^(....)(..)(..)T(..)(..)"
+# Spark's writer adds a line end. Unlike LF, CRLF cannot fuse with a carriage return that ends the text.
+_LAST_LINE_END = "\r\n"
 
 # A cell is wholly quoted, with inner quotes doubled, or free of quotes. Possessive quantifiers keep the
 # match linear in time and constant in stack, however long the cell is.
@@ -38,8 +44,11 @@ def unpack_exports(archive: DataFrame, folder: str) -> None:
     made_at = F.regexp_replace(F.translate(F.col("exported_at").cast("string"), " ", "T"), "[-:]", "")
     name = F.concat(F.concat_ws("_", "sheet", "export_id", made_at), F.lit(".csv"))
     files = archive.select(name.alias("export"), "csv_text").repartition(task_count(archive.sparkSession), "export")
-    # The writer adds a line end. Unlike LF, CRLF cannot fuse with a carriage return that ends the text.
-    files.write.partitionBy("export").text(folder, lineSep="\r\n")
+    location = Folder(archive.sparkSession, folder).location
+    if location.startswith("file:"):
+        _write_mounted(files, Path(location.removeprefix("file:")))
+    else:
+        files.write.partitionBy("export").text(folder, lineSep=_LAST_LINE_END)
 
 
 def export_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -110,6 +119,23 @@ def export_lines(numbered: DataFrame, sheet: Sheet) -> DataFrame:
     return _typed_with_reason(texts, sheet).withColumns({**kept, "line": F.when(~lands, F.col("line"))})
 
 
+def _write_mounted(files: DataFrame, folder: Path) -> None:
+    """Have the tasks write their exports straight into a new folder that all of them have mounted.
+
+    There, Spark's writer makes a folder and a checksum for each file, and may start a shell process for all three.
+    """
+
+    def write(file: tuple[str, bytes]) -> None:
+        name, content = file
+        draft = folder / f".{uuid4().hex}"
+        draft.write_bytes(content + _LAST_LINE_END.encode())
+        draft.replace(folder / quote(name, safe=""))
+
+    folder.mkdir(parents=True)
+    content = F.concat_ws(_LAST_LINE_END, F.collect_list(F.coalesce("csv_text", F.lit(""))))
+    files.groupBy("export").agg(content.cast("binary")).foreach(write)
+
+
 def _typed_with_reason(texts: DataFrame, sheet: Sheet) -> DataFrame:
     numbers = {
         name: F.when(F.col(name).rlike(_INTEGER), F.col(name).try_cast(data_type))
