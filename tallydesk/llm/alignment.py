@@ -3,7 +3,7 @@
 A text is the sequence of its shingles' hashes, and a passage starts and ends on a shingle that both texts have.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -170,12 +170,14 @@ class Sources:
         # From one shingle to another, a source has at least `until - since` distinct shingles.
         self._values, self._owners, self._since, self._until = index.take(np.argsort(index[0]), axis=1)
 
-    def further_passages(self, own: Shingled, is_cut: np.ndarray, count: int) -> Iterator[tuple[int, int]]:
-        """The spans by which the first `count` sources add to `is_cut`, in which they are marked."""
+    def further_passages(
+        self, own: Shingled, is_cut: np.ndarray, count: int, skipped: Sequence[int] = ()
+    ) -> Iterator[tuple[int, int]]:
+        """The spans by which the first `count` sources, less the `skipped`, add to `is_cut`. They are marked there."""
         firsts, beyond = (self._values.searchsorted(own.values, side) for side in ("left", "right"))
         entries, kinds = ranges(firsts, beyond - firsts), np.repeat(np.arange(len(firsts)), beyond - firsts)
         owners = self._owners[entries]
-        order = np.flatnonzero(owners < count)
+        order = np.flatnonzero((owners < count) & ~np.isin(owners, skipped))
         order = order[np.argsort(owners[order].astype(np.min_scalar_type(count)), kind="stable")]
         step = _SCREENED_AT_ONCE // len(own.kinds) + 1
         for chunk in np.split(order, owners[order].searchsorted(np.arange(step, count, step))):

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallydesk.functions.columns import total
 from tallydesk.functions.frames import stack
 from tallydesk.llm.alignment import (
     Shingled,
@@ -59,6 +60,8 @@ _PLACES = "doc_id long, version int, start int, end int"
 _FEW_CELLS = 8
 _BLOCK_BYTES = 16 * 2**20
 _TILE_BYTES = 2**20
+# One wave of tiles shuffles this many times the bytes of the parts that it copies, or else the least size.
+_WAVE_COPIES, _LEAST_WAVE_BYTES = 4, 2**27
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _EXCERPTS = pa.schema(
     {"doc_id": "int64", "version": "int32", "part": "int32", "homes": pa.list_(pa.int64()), "text": "string"}
@@ -168,7 +171,8 @@ def _with_crowds(
     if ends.isEmpty():
         return found
     parts = stored(_parts_to_align(ends, sharing, found, passage_words, similarity))
-    return _added(found, _near_copies_in_tiles(_tiles(parts).join(parts, _PART), passage_words, similarity))
+    waves = _in_waves(stored(_tiles(parts)), parts)
+    return _added(found, stack(stored(_near_copies_in_tiles(wave, passage_words, similarity)) for wave in waves))
 
 
 def _added(found: DataFrame, places: DataFrame) -> DataFrame:
@@ -247,7 +251,15 @@ def _tiles(parts: DataFrame) -> DataFrame:
     down = f"sequence({column}, height * width - 1, width)"
     sized = stored(parts.selectExpr(*_PART, *facts))
     grid = with_group_summary(sized, ["home"], ["doc_id"], "height > 0 AND width > 0", **counts)
-    return grid.selectExpr("home", *_PART, "is_open", f"explode(if(is_open, {across}, {down})) AS tile")
+    return grid.selectExpr("home", *_PART, "is_open", "bytes", f"explode(if(is_open, {across}, {down})) AS tile")
+
+
+def _in_waves(tiles: DataFrame, parts: DataFrame) -> Iterator[DataFrame]:
+    """The tiles with their texts, in shares that take disk in proportion to `parts`, however often these are copied."""
+    (copied,), (size,) = tiles.agg(total("bytes")).first(), parts.selectExpr("sum(octet_length(text))").first()
+    count = int(copied // max(_WAVE_COPIES * size, _LEAST_WAVE_BYTES)) + 1
+    for wave in range(count):
+        yield tiles.where(f"pmod(xxhash64(home, tile), {count}) = {wave}").join(parts, _PART)
 
 
 def _near_copies_in_tiles(tiles: DataFrame, passage_words: int, similarity: float) -> DataFrame:
@@ -257,12 +269,16 @@ def _near_copies_in_tiles(tiles: DataFrame, passage_words: int, similarity: floa
             return _placed(later, [])
         sources, found = Sources(earlier["text"].combine_chunks(), passage_words, similarity), []
         counts = np.searchsorted(earlier["doc_id"], later["doc_id"])
+        homes, owners = (np.asarray(of(earlier["homes"])) for of in (pc.list_flatten, pc.list_parent_indices))
         for row, own in enumerate(shingled(later["text"].combine_chunks())):
-            spans = sources.further_passages(own, _is_cut(own, later["spans"][row]), counts[row])
+            met = owners[np.isin(homes, later["homes"][row].values)]
+            spans = sources.further_passages(own, _is_cut(own, later["spans"][row]), counts[row], met)
             found += [(row, *span) for span in spans]
         return _placed(later, found)
 
-    dealt = tiles.drop("homes").repartition(task_count(tiles.sparkSession), "home", "tile")
+    # A pair that has several homes in common is aligned only in the least of them.
+    lesser = F.filter("homes", lambda other: other < F.col("home"))
+    dealt = tiles.withColumn("homes", lesser).repartition(task_count(tiles.sparkSession), "home", "tile")
     return dealt.groupBy("home", "tile").applyInArrow(verify, _PLACES)
 
 

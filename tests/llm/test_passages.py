@@ -235,6 +235,22 @@ def test_long_texts_that_share_only_short_phrases_are_not_copied_into_tiles(spar
     assert 0 < max(copied) < len(rows[0][1]) / 5
 
 
+def test_tiles_are_shuffled_a_share_at_a_time_and_each_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_TILE_BYTES", 500)
+    monkeypatch.setattr(passages, "_LEAST_WAVE_BYTES", 1)
+    columns = ("id AS doc_id", "0 AS version", "int(id % 2 - 1) AS part", "array(0L) AS homes", "space(100) AS text")
+    parts = spark.range(150).selectExpr(*columns)
+    waves = [wave.collect() for wave in passages._in_waves(passages._tiles(parts), parts)]
+    met = [
+        (own.doc_id, other.doc_id)
+        for wave in waves
+        for own, other in product([row for row in wave if row.is_open], [row for row in wave if not row.is_open])
+        if own.tile == other.tile
+    ]
+    assert sorted(met) == list(product(range(0, 150, 2), range(1, 150, 2)))
+    assert max(map(len, waves)) < sum(map(len, waves)) / 2
+
+
 def test_a_short_phrase_is_no_source_for_a_long_repetition_of_it(spark):
     phrases = [made_up_words(12, seed) for seed in range(20)]
     earlier = [(at, " ".join(phrase * 2 + made_up_words(40, 100 + at))) for at, phrase in enumerate(phrases)]
