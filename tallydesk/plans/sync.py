@@ -19,11 +19,11 @@ from pyspark.sql.types import StructType
 from tallydesk.functions.columns import total
 from tallydesk.functions.frames import blanked, stack
 from tallydesk.operators.changes import CHANGE_ORDER, apply_changes, last_changes, newer_than, weighted_rows
-from tallydesk.operators.joins import rows_with_keys
+from tallydesk.operators.joins import rows_with_keys, split_by_keys
 from tallydesk.operators.tallies import WEIGHT
-from tallydesk.session import estimated_bytes, in_parallel
+from tallydesk.session import bounded_tasks, estimated_bytes, in_parallel
 from tallydesk.sources.schemas import INT, LONG, Sheet, schema_of
-from tallydesk.storage.ranges import FIRST_RANGE, FOLDERS_PER_RANGE, KEYS_PER_RANGE, KeyRanges
+from tallydesk.storage.ranges import FIRST_RANGE, FOLDERS_PER_RANGE, KEYS_PER_RANGE, KeyRanges, is_scattered
 from tallydesk.storage.store import Snapshot, Store, Transaction
 from tallydesk.streaming.runner import start_stream
 
@@ -47,7 +47,8 @@ class SyncedTable:
         """Start the table from the rows that were loaded before the change feed began."""
         changes, new = self.sheet.change_schema, self._ranges.starting_in(rows)
         label = self._ranges.label(transaction, new)
-        self._replace_rows(transaction, rows.select(*self.sheet.raw_schema.names), label, [FIRST_RANGE], bool(new))
+        gather = bool(new) and is_scattered(rows, label)
+        self._replace_rows(transaction, rows.select(*self.sheet.raw_schema.names), label, [FIRST_RANGE], gather)
         transaction.clear(self._table("pending"), changes)
         transaction.clear(self._table("positions"), StructType([changes[name] for name in self._position]))
         transaction.clear(self._table("quarantine"), changes)
@@ -97,13 +98,13 @@ class SyncedTable:
         positions = last_changes(self._known_changes(transaction, ranges), self.sheet.key)
         new = self._ranges.starting_in(pending)
         layout = (self._ranges.label(transaction, new), ranges, len(new.union(ranges)) > 1)
-        in_parallel(
-            transaction.spark,
-            [
-                partial(self._replace_rows, transaction, apply_changes(rows, pending, self.sheet.key), *layout),
-                partial(transaction.replace_partitions, self._table("positions"), positions, *layout),
-            ],
-        )
+        affected, kept = split_by_keys(rows, pending, self.sheet.key)
+        rewrites = [
+            partial(self._replace_rows, transaction, apply_changes(affected, pending, self.sheet.key), *layout, kept),
+            partial(transaction.replace_partitions, self._table("positions"), positions, *layout),
+        ]
+        with bounded_tasks(rows):
+            in_parallel(transaction.spark, rewrites)
         transaction.drop_partitions(self._table("pending"), ranges)
 
     def erase_personal_cells(self, transaction: Transaction) -> list[str]:
@@ -165,9 +166,15 @@ class SyncedTable:
         return changed if pending_size >= self.fold_at_share * rows_size else crowded
 
     def _replace_rows(
-        self, transaction: Transaction, rows: DataFrame, label: Column, stale: Collection[str], gather: bool
+        self,
+        transaction: Transaction,
+        rows: DataFrame,
+        label: Column,
+        stale: Collection[str],
+        gather: bool,
+        kept: DataFrame | None = None,
     ) -> None:
-        transaction.replace_partitions(self.sheet.name, rows, label, stale, gather)
+        transaction.replace_partitions(self.sheet.name, rows, label, stale, gather, kept)
         if not transaction.parts(self.sheet.name):
             # One empty file gives the table a location that other readers can use.
             transaction.replace(self.sheet.name, transaction.read(self.sheet.name), FIRST_RANGE)
@@ -223,7 +230,8 @@ class SheetSync:
             return
         with self.store.transaction(**{_DROPS_PERSONAL_DATA: self.drops_personal_data}) as transaction:
             copies = [partial(self.tables[name].seed, transaction, rows) for name, rows in self._needed(raw_tables)]
-            in_parallel(self.store.spark, copies)
+            with bounded_tasks(max(raw_tables.values(), key=estimated_bytes)):
+                in_parallel(self.store.spark, copies)
             self.derive(transaction, {name: transaction.read(name) for name in self.tables})
 
     def apply(self, **changes: DataFrame) -> None:

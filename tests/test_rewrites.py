@@ -32,6 +32,12 @@ def test_a_history_run_does_not_shuffle_unchanged_tickets(spark, few_changes):
     assert max(rows_shuffled(frame) for frame in written if "valid_to" in frame.columns) < 100
 
 
+def test_a_fold_does_not_shuffle_unchanged_tickets(spark, few_changes):
+    with frames_written() as written:
+        assert_matches_sql(jobs.sync_tickets(spark, few_changes), "sync_tickets", few_changes)
+    assert max(map(rows_shuffled, written)) < 100
+
+
 def test_a_crowded_filter_loses_no_row_and_keeps_each_key_together(spark, monkeypatch):
     monkeypatch.setattr("tallydesk.operators.joins.FILTER_WORDS", 1)
     rows = spark.range(600).selectExpr("id", "nullif(id % 200, 0) AS key")
