@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.operators import repair
 from tallydesk.operators.staging import TICKET_COLUMNS, as_raw_tickets, clean_tickets, with_staged_tickets
-from tallydesk.session import in_parallel
+from tallydesk.session import bounded_tasks, in_parallel
 from tallydesk.storage.scratch import materialized
 from tallydesk.storage.store import Snapshot, Store, Transaction
 
@@ -26,7 +26,7 @@ class TicketRepair:
     def run(self, raw_tickets: DataFrame) -> None:
         """Replace the repaired tickets, the corrections and the rows merged away, all in one commit."""
         tickets = clean_tickets(raw_tickets)
-        with self.store.transaction() as transaction:
+        with bounded_tasks(raw_tickets), self.store.transaction() as transaction:
             merge = partial(self._merge, transaction, repair.standardized(tickets, self._max_edits))
             record = partial(transaction.replace, _CORRECTIONS, repair.corrections(tickets, self._max_edits))
             in_parallel(transaction.spark, [merge, record])
