@@ -17,28 +17,32 @@ from pyspark.sql import functions as F
 from tallydesk.functions.columns import lookup, totals
 from tallydesk.functions.frames import stack
 from tallydesk.operators.tallies import tally_staged
-from tallydesk.session import in_parallel, task_count
+from tallydesk.session import bounded_tasks, in_parallel
 from tallydesk.storage.scratch import bucketed, materialized
 from tallydesk.vocabulary import RATINGS
 
+# Each bucket sends its own partial sums in every pass, so buckets are as large as a task can sum in memory.
+_PAIRS_PER_BUCKET = 2**22
+
 
 class PairsByKey:
     """The pairs in buckets of one side. A key with more than a bucket's worth of them is split into several shares."""
 
     def __init__(self, pairs: DataFrame, key: str, count: int):
-        per_bucket = count // task_count(pairs.sparkSession) + 1
+        buckets = max(pairs.sparkSession.sparkContext.defaultParallelism, count // _PAIRS_PER_BUCKET + 1)
+        per_bucket = count // buckets + 1
         # Fewer keys than there are buckets can each overfill one.
         hot = pairs.groupBy(key).count().where(F.col("count") > per_bucket).collect()
         shares = {value: held // per_bucket + 1 for value, held in hot}
         self._key = key
         self._shares = F.coalesce(lookup(key, shares), F.lit(1)) if shares else F.lit(1)
         share = F.pmod(F.hash("agent_id", "employee_id"), self._shares)
-        self._pairs = bucketed(pairs.withColumn("share", share), key, "share")
+        self._pairs = bucketed(pairs.withColumn("share", share), key, "share", buckets=buckets)
 
     def join(self, vector: DataFrame) -> DataFrame:
-        """The pairs with the values of a vector that has one row per key. Only the vector is shuffled."""
+        """The pairs with the values of a vector that has one row per key. They are neither shuffled nor sorted."""
         copies = vector.withColumn("share", F.explode(F.sequence(F.lit(0), self._shares - 1)))
-        return self._pairs.join(copies, [self._key, "share"])
+        return self._pairs.join(copies.hint("shuffle_hash"), [self._key, "share"])
 
 
 def adjusted_csat(
@@ -54,7 +58,8 @@ def adjusted_csat(
         F.col("satisfaction_rate").isin(*RATINGS)
     )
     pair = ("agent_id", "employee_id")
-    pairs = materialized(tally_staged(rated, *pair).select(*pair, "responses", "csat_points_sum"))
+    with bounded_tasks(tickets):
+        pairs = materialized(tally_staged(rated, *pair).select(*pair, "responses", "csat_points_sum"))
     mean, count = pairs.selectExpr("coalesce(sum(csat_points_sum) / sum(responses), 0)", "count(*)").first()
     by_agent, by_requester = in_parallel(pairs.sparkSession, [partial(PairsByKey, pairs, key, count) for key in pair])
     multiply = partial(with_guess_image, by_agent=by_agent, by_requester=by_requester, penalty=penalty)
@@ -121,6 +126,8 @@ def with_guess_image(state: DataFrame, by_agent: PairsByKey, by_requester: Pairs
         .groupBy("employee_id")
         .agg(F.expr(f"sum(responses * guess) / (sum(responses) + {penalty}D) AS absorbed"))
     )
-    through_requesters = by_requester.join(requesters).selectExpr("agent_id", "-responses * absorbed AS guess_image")
+    # Summed before they meet the state, the many partial sums do not travel at its width.
+    image = F.expr("-sum(responses * absorbed) AS guess_image")
+    through_requesters = by_requester.join(requesters).groupBy("agent_id").agg(image)
     own = state.withColumn("guess_image", F.expr(f"(responses + {penalty}D) * guess"))
     return stack([own, through_requesters]).groupBy("agent_id").agg(*totals(*own.columns[1:]))

@@ -18,7 +18,7 @@ from tallydesk.sources.tables import load
 from tallydesk.storage.scratch import materialized
 from tests.compare import assert_matches_sql
 from tests.desk_data import ticket, write_data_folder
-from tests.spies import frames_written
+from tests.spies import frames_written, rows_shuffled
 
 
 @pytest.fixture(autouse=True)
@@ -84,6 +84,19 @@ def test_a_solver_pass_shuffles_no_pairs_and_splits_hot_keys(spark):
     assert len({task for agent_id, task in hot if agent_id == 0}) > 1
 
 
+def test_a_solver_pass_sorts_nothing_and_sends_one_sum_per_key_and_bucket(spark, monkeypatch):
+    monkeypatch.setattr("tallydesk.session.runs_on_one_machine", lambda _: False)
+    buckets = spark.sparkContext.defaultParallelism
+    columns = ("id % 200 AS agent_id", "id div 200 AS employee_id", "1L AS responses")
+    pairs = materialized(spark.range(40_000).selectExpr(*columns))
+    state = materialized(pairs.groupBy("agent_id").agg(F.count("*").alias("responses"), F.lit(1.0).alias("guess")))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(4 * buckets)}):
+        sides = [PairsByKey(pairs, key, 40_000) for key in ("agent_id", "employee_id")]
+        image = with_guess_image(state, *sides, 10.0)
+        assert rows_shuffled(image) <= 200 * (2 * buckets + 4)
+    assert "Sort" not in plan_of(image)
+
+
 def test_marts_read_only_the_columns_that_they_need(spark, worked_data):
     assert scanned_columns(models.csat_by_category(spark, worked_data)) == [["request_category", "satisfaction_rate"]]
     for columns in scanned_columns(models.first_week_resolution(spark, worked_data)):
