@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.columns import totals
 from tallydesk.functions.frames import stack
-from tallydesk.session import literal_rows
+from tallydesk.session import bounded_tasks, literal_rows
+from tallydesk.storage.scratch import materialized
 
 
 def profile_columns(model: DataFrame) -> DataFrame:
     """One row per column with the exact `row_count`, `null_count` and `distinct_count`, in one scan.
 
     Every cell becomes a narrow row with one slot per data type. This shuffles far less than one distinct
-    count per column would, since Spark pads each of those to the full width of the table.
+    count per column would, since Spark pads each of those to the full width of the table. The profile is computed
+    now, by tasks that each hold a bounded share of the distinct values.
     """
     types = list(dict.fromkeys(data_type for _, data_type in model.dtypes))
     slots = [f"slot_{index}" for index in range(len(types))]
@@ -37,9 +39,6 @@ def profile_columns(model: DataFrame) -> DataFrame:
     )
     every_column = literal_rows(model.sparkSession, [(at,) for at in range(len(model.columns))], "position int")
     counts = ("row_count", "null_count", "distinct_count")
-    return (
-        stack([values, every_column])
-        .groupBy("position")
-        .agg(*totals(*counts))
-        .select(F.get(F.lit(model.columns), "position").alias("column_name"), *counts)
-    )
+    summed = stack([values, every_column]).groupBy("position").agg(*totals(*counts))
+    with bounded_tasks(model):
+        return materialized(summed.select(F.get(F.lit(model.columns), "position").alias("column_name"), *counts))

@@ -31,3 +31,7 @@ def assert_tasks_follow_the_input(name: str, spark, folder, monkeypatch) -> None
 
 def test_a_repair_takes_more_tasks_for_more_tickets(spark, tmp_path, monkeypatch):
     assert_tasks_follow_the_input("repair_tickets", spark, tmp_path, monkeypatch)
+
+
+def test_a_profile_takes_more_tasks_for_more_tickets(spark, tmp_path, monkeypatch):
+    assert_tasks_follow_the_input("publish_views", spark, tmp_path, monkeypatch)
