@@ -101,8 +101,11 @@ def export_lines(numbered: DataFrame, sheet: Sheet) -> DataFrame:
 
     Each has the export's time as `_synced_at`, and either the sheet's typed cells, or its text as `line` and the
     `reason` why it cannot be landed. Lines end at LF or CRLF even inside quotes, so one unclosed quote spoils one
-    line rather than the rest of the file.
+    line rather than the rest of the file. Archived exports, each whole in its `csv_text`, are taken as well.
     """
+    if "csv_text" in numbered.columns:
+        each = numbered.select("*", F.posexplode(F.split("csv_text", r"\r?\n")).alias("line_number", "line"))
+        numbered = each.withColumn("line_number", F.col("line_number") + 1).drop("csv_text")
     lines = numbered.where(F.col("sheet") == sheet.name).where("line_number > 1 AND line != ''")
     split = evaluate_once(lines.withColumn("cells", _cells("line")), "cells")
     texts = split.selectExpr(
