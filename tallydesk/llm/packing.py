@@ -4,11 +4,12 @@
 out. Token ids are binary columns of little-endian unsigned 32-bit integers, the form that data loaders map into memory.
 """
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
-from string import ascii_lowercase
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ _ID = np.dtype("<u4")
 _USUAL_TOKEN_BYTES = 4
 _REMEMBERED_BYTES = 96 * 2**20
 _ENTRY_OVERHEAD_BYTES = 150
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
 _PIECES = pa.schema(
     [*((name, pa.int64()) for name in ("doc_id", "copy", "start", "length", "doc_tokens")), ("ids", pa.binary())]
 )
@@ -147,21 +150,36 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[bytes]]:
     """An encoder that remembers the ids of words, and starts afresh when they take too much memory."""
     known: dict[str, bytes] = {}
     held = 0
-    model, has_shortcut = tokenizer.model, _leaves_plain_words_alone(tokenizer)
+    model, spelling, is_stem = tokenizer.model, _spelling_of_letters(tokenizer), re.compile(f"[{_LETTERS}]+").fullmatch
+    folds_case = _LETTERS.translate(spelling) == _LETTERS.lower().translate(spelling)
 
     def learn(words: list[str]) -> int:
         plain, others = [], []
         for word in words:
-            (plain if has_shortcut and word.isascii() and word.isalpha() and word.islower() else others).append(word)
+            (plain if spelling and is_stem(word) else others).append(word)
         encoding = tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
         ids, bounds = encoding.ids, np.searchsorted(encoding.word_ids, np.arange(len(others) + 1)).tolist()
         for word in plain:
-            ids += [token.id for token in model.tokenize(word)]
+            ids += [token.id for token in model.tokenize(word.translate(spelling))]
             bounds.append(len(ids))
         data, size = np.array(ids, _ID).tobytes(), _ID.itemsize
         known.update(zip(others + plain, (data[size * start : size * end] for start, end in pairwise(bounds))))
         return len(data) + sum(map(len, words)) + _ENTRY_OVERHEAD_BYTES * len(words)
 
+    def ids_of(repeating: pa.Array) -> pa.Array:
+        nonlocal held
+        numbered = repeating.dictionary_encode()
+        words = numbered.dictionary.to_numpy(zero_copy_only=False)
+        new = [word for word in words if word not in known]
+        held += sum(learn(new[start : start + 1024]) for start in range(0, len(new), 1024))
+        return pa.array([known[word] for word in words], pa.binary()).take(numbered.indices)
+
+    def ids_by_stem(words: pa.Array) -> pa.Array:
+        is_plain, stems = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]?$"), pc.ascii_rtrim(words, _MARKS)
+        stems = pc.if_else(is_plain, pc.utf8_lower(stems) if folds_case else stems, words)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+        return pc.binary_join_element_wise(ids_of(stems), ids_of(marks), b"")
+
     def encode(texts: pa.Array) -> list[bytes]:
         nonlocal held
         if held > _REMEMBERED_BYTES:
@@ -169,18 +187,24 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[bytes]]:
             held = 0
         split = pc.ascii_split_whitespace(texts)
         numbered = split.values.dictionary_encode()
-        words = numbered.dictionary.to_numpy(zero_copy_only=False)
-        new = [word for word in words if word not in known]
-        held += sum(learn(new[start : start + 1024]) for start in range(0, len(new), 1024))
-        ids = pa.array([known[word] for word in words], pa.binary()).take(numbered.indices)
+        ids = (ids_by_stem if spelling else ids_of)(numbered.dictionary).take(numbered.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
     return encode
 
 
-def _leaves_plain_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether a word of a-z reaches the model as it is. The steps before it take two thirds of the time."""
-    normal = tokenizer.normalizer.normalize_str(ascii_lowercase) if tokenizer.normalizer else ascii_lowercase
-    parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
+def _spelling_of_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each Latin letter reaches the model. The steps before it take three quarters of the time.
+
+    Empty unless these steps keep a word of such letters in one piece, and split a closing mark off it.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
+        return [part for part, _ in parts]
+
+    spelling, word = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}, _LETTERS * 2
+    is_regular = all(pieces(word + mark) == [word.translate(spelling), *pieces(mark)] for mark in ["", *_MARKS])
     added = tokenizer.get_added_tokens_decoder().values()
-    return [part for part, _ in parts] == [ascii_lowercase] and all(token.special for token in added)
+    return spelling if is_regular and all(token.special for token in added) else {}

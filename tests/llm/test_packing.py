@@ -1,14 +1,18 @@
 """Packing, by restoring every document's ids from the sequences."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tallydesk.llm import packing
 from tallydesk.llm.inputs import load, vocabulary_path
 from tallydesk.llm.packing import assemble_sequences, cut_into_pieces, estimated_pieces, first_fit, place_pieces
 from tallydesk.llm.queries import PACKING_TOKENIZER, document_pieces, packed_pieces
@@ -74,6 +78,18 @@ def test_a_few_very_long_texts_are_spread_over_many_groups(spark):
     assert len(placed) == 2 * 313 + 1 and max(sizes.values()) < 100
 
 
+def test_capitals_accents_and_closing_marks_skip_the_slow_steps_and_keep_their_ids():
+    tokenizer, chance = Tokenizer.from_file(vocabulary_path(PACKING_TOKENIZER)), random.Random(1)
+    steps = {name: getattr(tokenizer, name) for name in ("model", "normalizer", "pre_tokenizer")}
+    watched = Mock(wraps=tokenizer, **steps)
+    encode = packing._word_encoder(watched)
+    encode(pa.array(["Été, Straße. word Word! año"]))
+    assert {word for call in watched.encode.call_args_list for word in call.args[0]} <= {"", ",", ".", "!"}
+    pieces = [*map(chr, range(0xA0, 0x100)), *"aZs'.,;:!?1 İΣ\u0301" * 6]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(7))) for _ in range(5000)]
+    assert encode(pa.array(texts)) == packing._text_encoder(tokenizer)(pa.array(texts))
+
+
 def test_an_empty_table(spark):
     assert estimated_pieces(docs_frame(spark, [])) == 0
     assert assemble_sequences(place_pieces(document_pieces(docs_frame(spark, [])), 0)).isEmpty()
