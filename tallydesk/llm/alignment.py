@@ -4,7 +4,8 @@ A text is the sequence of its shingles' hashes, and a passage starts and ends on
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from dataclasses import dataclass, replace
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,10 +21,12 @@ _CACHED_DEBUTS = 2**19
 _SCREENED_AT_ONCE = 2**16
 
 
-class Shingled(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class Shingled:
     """A text's `shingles` and their distinct `values`, of which `kinds` gives each shingle's number.
 
-    The places of value `i` are `places[bounds[i] : bounds[i + 1]]`, in order.
+    The places of value `i` are `places[bounds[i] : bounds[i + 1]]`, in order. Consecutive places of one value are a
+    streak. What is derived from a text is kept, as it is aligned with many others.
     """
 
     shingles: np.ndarray
@@ -32,6 +35,36 @@ class Shingled(NamedTuple):
     places: np.ndarray
     bounds: np.ndarray
 
+    @cached_property
+    def opens(self) -> np.ndarray:
+        """Whether a streak begins at each place."""
+        opens = np.ones(len(self.kinds), bool)
+        opens[1:] = self.kinds[1:] != self.kinds[:-1]
+        return opens
+
+    @cached_property
+    def is_single(self) -> np.ndarray:
+        """Whether the only streak of its shingle begins at each place."""
+        if len(self.values) == len(self.kinds):
+            return self.opens
+        return self.opens & (np.bincount(self.kinds[self.opens]) == 1)[self.kinds]
+
+    @cached_property
+    def previous(self) -> np.ndarray:
+        """Where the shingle of each place last occurred before, or -1."""
+        previous = np.full(len(self.places), -1)
+        previous[self.places[1:]] = self.places[:-1]
+        previous[self.places[self.bounds[:-1]]] = -1
+        return previous
+
+    @cached_property
+    def collapsed(self) -> tuple["Shingled", np.ndarray]:
+        """The text with each streak as a single place, and the offsets at which the places began and end."""
+        if self.opens.all():
+            # A reference to itself would keep the arrays alive until the next garbage collection.
+            return replace(self), np.arange(len(self.kinds) + 1)
+        return _indexed(self.shingles[self.opens]), np.append(np.flatnonzero(self.opens), len(self.kinds))
+
 
 def shingled(texts: pa.Array) -> Iterator[Shingled]:
     """Each text's shingles, indexed."""
@@ -49,31 +82,61 @@ def similar_passages(own: Shingled, other: Shingled, passage_words: int, similar
     A passage reaches from one equal stretch to any later one, however much lies between, and is judged as a whole.
     The spans cover all such passages and nothing else.
     """
-    (own, offsets), (other, other_offsets) = _collapsed(own), _collapsed(other)
+    (own, offsets), (other, other_offsets) = own.collapsed, other.collapsed
     slots = np.minimum(np.searchsorted(other.values, own.values), len(other.values) - 1)
     in_other, in_own = other.values[slots] == own.values, np.zeros(len(other.values), bool)
     in_own[slots[in_other]] = True
-    shared, width = np.flatnonzero(in_other[own.kinds]), passage_words - SHINGLE_WORDS + 1
+    is_shared = in_other[own.kinds]
+    shared, width = np.flatnonzero(is_shared), passage_words - SHINGLE_WORDS + 1
     if not len(shared) or offsets[shared[-1] + 1] - offsets[shared[0]] < width:
         return []
-    stretches = _equal_stretches(other, shared, slots[own.kinds[shared]], offsets[1:] - offsets[:-1] > 1)
+
+    def is_near_copy(first: int, last: int, other_first: int, other_last: int) -> bool:
+        other_length = other_offsets[other_last + 1] - other_offsets[other_first]
+        if other_length / similarity + _SLACK < offsets[last + 1] - offsets[first]:
+            return False
+        is_here, is_there = _occurs(own, first, last), _occurs(other, other_first, other_last)
+        overlap = np.count_nonzero(is_here[in_other] & is_there[in_own])
+        return _is_similar(overlap, np.count_nonzero(is_here) + np.count_nonzero(is_there), similarity)
+
+    # The passage between the outermost shared shingles contains all others, so if it is similar it settles the pair.
+    matches = slots[own.kinds[shared]]
+    other_first, other_last = other.places[other.bounds[matches[0]]], other.places[other.bounds[matches[-1] + 1] - 1]
+    if is_near_copy(shared[0], shared[-1], other_first, other_last):
+        return [(int(offsets[shared[0]]), int(offsets[shared[-1] + 1]) + SHINGLE_WORDS - 1)]
+    # Counting places gives an upper bound on the similarity, so that few passages need their sets compared.
+    gain = _gain(own, is_shared, similarity)
+    least_lasts = offsets[shared + 1].searchsorted(offsets[shared] + width)
+    least_lasts = least_lasts[least_lasts < len(shared)]
+    highest = np.maximum.accumulate(gain[shared + 1][::-1])[::-1]
+    if (highest[least_lasts] + _SLACK < gain[shared[: len(least_lasts)]]).all():
+        return []
+
+    stretches = _equal_stretches(other, shared, matches, offsets[1:] - offsets[:-1] > 1)
     starts, lasts, other_starts, other_lasts = stretches
     ends, least_ends, other_ends = offsets[lasts + 1], offsets[lasts] + 1, other_offsets[other_lasts + 1]
     furthest = np.maximum.accumulate(other_ends[::-1])[::-1]
-    # Counting places gives an upper bound on the similarity, so that few passages need their sets compared.
-    gain = (1 - similarity) * bounds_of(in_other[own.kinds]) - similarity * _strangers(own, in_other[own.kinds])
     loss = similarity * _strangers(other, in_own[other.kinds])
     best_gain = np.maximum.accumulate((gain[lasts + 1] - loss[other_lasts + 1])[::-1])[::-1] + _SLACK
+    hoped = (-best_gain).searchsorted(loss[other_starts] - gain[starts], "right") - 1
+    promising = np.flatnonzero((hoped >= 0) & (ends[hoped] >= offsets[starts] + width))
+    starts, other_starts, hoped = starts[promising], other_starts[promising], hoped[promising]
+    openings = zip(starts, other_starts, offsets[starts], hoped, ends[hoped], strict=True)
     debuts, other_debuts = _debuts(own, offsets, in_other), _debuts(other, other_offsets, in_own)
 
     found, reached, hopeless = [], 0, set()
-    for start, other_start in zip(starts, other_starts, strict=True):
-        begin, latest_begin, other_begin = offsets[start], offsets[start + 1] - 1, other_offsets[other_start]
-        nearest = ends.searchsorted(max(begin + width, reached + 1))
-        if nearest == len(ends):
+    for start, other_start, begin, farthest, farthest_end in openings:
+        if reached == ends[-1]:
             break
-        if best_gain[nearest] < gain[start] - loss[other_start]:
+        if farthest_end <= reached:
+            continue
+        # The bound is exact unless shingles recur or are reordered, so its farthest end is tried until it misleads.
+        if not hopeless and is_near_copy(start, lasts[farthest], other_start, other_lasts[farthest]):
+            found.append((int(begin), int(farthest_end) + SHINGLE_WORDS - 1))
+            reached = farthest_end
             continue
+        latest_begin, other_begin = offsets[start + 1] - 1, other_offsets[other_start]
+        nearest = ends.searchsorted(max(begin + width, reached + 1))
         other_least_end = other_begin + similarity * max(width, least_ends[nearest] - latest_begin) - _SLACK
         if furthest[nearest] < other_least_end:
             continue
@@ -116,9 +179,9 @@ def open_ends(
     held shingles, and its source has both its ends. Of every such passage with an uncut word, the rarer end is marked.
     """
     held, width = np.flatnonzero(holders), passage_words - SHINGLE_WORDS + 1
-    gain = (1 - similarity) * bounds_of(holders > 0) - similarity * _strangers(text, holders > 0)
     levels = np.log2(holders[held]).astype(int)
-    before, after = gain[held] - _SLACK, gain[held + 1]
+    after = _gain(text, holders > 0, similarity)[held + 1]
+    before = after - (1 - similarity) - _SLACK
     uncut = np.concatenate([[-1], uncut, [len(holders) + SHINGLE_WORDS]])
     next_uncut, last_uncut = uncut[uncut.searchsorted(held)], uncut[uncut.searchsorted(held + SHINGLE_WORDS) - 1]
     ends_from = held.searchsorted(np.maximum(held + width - 1, next_uncut - SHINGLE_WORDS + 1))
@@ -162,13 +225,17 @@ class Sources:
     def __init__(self, texts: pa.Array, passage_words: int, similarity: float):
         self._texts, self._passage_words, self._similarity = list(shingled(texts)), passage_words, similarity
         entries = []
-        for number, text in enumerate(self._texts):
-            singles = _strangers(text, np.zeros(len(text.kinds), bool))
+        for number, source in enumerate(self._texts):
+            text, offsets = source.collapsed
+            singles, owner = bounds_of(text.is_single), np.full(len(text.values), number)
             firsts, lasts = text.places[text.bounds[:-1]], text.places[text.bounds[1:] - 1]
-            entries.append(np.stack([text.values, np.full(len(firsts), number), singles[lasts], singles[firsts + 1]]))
+            facts = [singles[lasts], singles[firsts + 1], offsets[firsts], offsets[lasts + 1]]
+            entries.append(np.array([text.values, owner, *facts]))
         index = np.concatenate(entries, axis=1)
-        # From one shingle to another, a source has at least `until - since` distinct shingles.
-        self._values, self._owners, self._since, self._until = index.take(np.argsort(index[0]), axis=1)
+        index = index.take(np.argsort(index[0]), axis=1)
+        # From one shingle to another, a source has at least `until - since` distinct shingles, and at most
+        # `end - begin` in all.
+        self._values, self._owners, self._since, self._until, self._begin, self._end = index
 
     def further_passages(
         self, own: Shingled, is_cut: np.ndarray, count: int, skipped: Sequence[int] = ()
@@ -179,7 +246,7 @@ class Sources:
         owners = self._owners[entries]
         order = np.flatnonzero((owners < count) & ~np.isin(owners, skipped))
         order = order[np.argsort(owners[order].astype(np.min_scalar_type(count)), kind="stable")]
-        step = _SCREENED_AT_ONCE // len(own.kinds) + 1
+        step = _SCREENED_AT_ONCE // np.count_nonzero(own.opens) + 1
         for chunk in np.split(order, owners[order].searchsorted(np.arange(step, count, step))):
             if len(chunk):
                 yield from self._screened(own, is_cut, entries[chunk], kinds[chunk])
@@ -187,26 +254,28 @@ class Sources:
     def _screened(
         self, own: Shingled, is_cut: np.ndarray, entries: np.ndarray, kinds: np.ndarray
     ) -> Iterator[tuple[int, int]]:
-        is_new, is_held = np.diff(self._owners[entries], prepend=-1) != 0, np.zeros(len(own.values), bool)
+        (text, offsets), width = own.collapsed, self._passage_words - SHINGLE_WORDS + 1
+        is_new, is_held = np.diff(self._owners[entries], prepend=-1) != 0, np.zeros(len(text.values), bool)
         is_held[kinds] = True
-        sources, rows, held = self._owners[entries[is_new]], is_new.cumsum() - 1, np.flatnonzero(is_held[own.kinds])
-        matches = np.full((len(sources), len(own.values)), -1)
+        sources, rows, held = self._owners[entries[is_new]], is_new.cumsum() - 1, np.flatnonzero(is_held[text.kinds])
+        matches = np.full((len(sources), len(text.values)), -1)
         matches[rows, kinds] = entries
-        matches = matches.take(own.kinds[held], axis=1)
-        is_shared, is_single = matches >= 0, (np.diff(own.bounds) == 1)[own.kinds[held]]
+        matches = matches.take(text.kinds[held], axis=1)
+        is_shared = matches >= 0
         shared = is_shared.cumsum(axis=1)
-        strangers = (~is_shared & is_single).cumsum(axis=1) + _strangers(own, is_held[own.kinds])[held]
+        strangers = (~is_shared & text.is_single[held]).cumsum(axis=1) + _strangers(text, is_held[text.kinds])[held]
 
-        # The source's passage has no fewer shingles than are shared, nor than its own places show.
-        before = shared - 1 - self._similarity * (strangers + np.stack([shared - 1, self._since[matches]]))
-        after = shared - self._similarity * (strangers + np.stack([shared, self._until[matches]]))
-        before = np.where(is_shared, before - _SLACK, np.inf)
-        highest = np.maximum.accumulate(np.where(is_shared, after, -np.inf)[..., ::-1], axis=2)[..., ::-1]
+        # The source's passage has no fewer shingles than are shared, nor than its own places show, and is long enough.
+        before = shared - 1 - self._similarity * (strangers + np.array([shared - 1, self._since[matches]]))
+        after = shared - self._similarity * (strangers + np.array([shared, self._until[matches]]))
+        before = np.where(is_shared, [*before, self._begin[matches] + self._similarity * width], np.inf) - _SLACK
+        after = np.where(is_shared, [*after, self._end[matches]], -np.inf)
+        highest = np.maximum.accumulate(after[..., ::-1], axis=2)[..., ::-1]
 
         def hopeful(among: np.ndarray) -> np.ndarray:
-            uncut = np.append(np.flatnonzero(~is_cut), len(is_cut))
-            last_words = np.maximum(held + self._passage_words - 1, uncut[uncut.searchsorted(held)])
-            ends = held.searchsorted(last_words - SHINGLE_WORDS + 1)
+            uncut, begins = np.append(np.flatnonzero(~is_cut), len(is_cut)), offsets[held]
+            last_words = np.maximum(begins + self._passage_words - 1, uncut[uncut.searchsorted(begins)])
+            ends = offsets[held + 1].searchsorted(last_words - SHINGLE_WORDS + 1, "right")
             ends = ends[ends < len(held)]
             return among[(highest[:, among].take(ends, axis=2) >= before[:, among, : len(ends)]).all(0).any(1)]
 
@@ -231,13 +300,9 @@ class _Debuts(NamedTuple):
 
 
 def _debuts(text: Shingled, offsets: np.ndarray, is_common: np.ndarray) -> Callable[[int], _Debuts]:
-    previous = np.full(len(text.places), -1)
-    previous[text.places[1:]] = text.places[:-1]
-    previous[text.places[text.bounds[:-1]]] = -1
-
     @lru_cache(_CACHED_DEBUTS // len(text.values) + 1)
     def from_place(start: int) -> _Debuts:
-        places = start + np.flatnonzero(previous[start:] < start)
+        places = start + np.flatnonzero(text.previous[start:] < start)
         kinds = text.kinds[places]
         return _Debuts(offsets[places], kinds, np.flatnonzero(is_common[kinds]), xxh3_64_intdigest(kinds))
 
@@ -261,11 +326,11 @@ def _indexed(shingles: np.ndarray) -> Shingled:
     return Shingled(shingles, ordered[is_new[:-1]], kinds, places, np.flatnonzero(is_new))
 
 
-def _collapsed(text: Shingled) -> tuple[Shingled, np.ndarray]:
-    """The text with each streak of one shingle as a single place, and the offsets at which the places began and end."""
-    opens = np.ones(len(text.shingles) + 1, bool)
-    opens[1:-1] = text.shingles[1:] != text.shingles[:-1]
-    return text if opens.all() else _indexed(text.shingles[opens[:-1]]), np.flatnonzero(opens)
+def _occurs(text: Shingled, first: int, last: int) -> np.ndarray:
+    """Whether each of the text's values occurs from one place to another."""
+    occurs = np.zeros(len(text.values), bool)
+    occurs[text.kinds[first : last + 1]] = True
+    return occurs
 
 
 def _equal_stretches(
@@ -276,6 +341,11 @@ def _equal_stretches(
     `shared` are the places whose shingle `other` has too, and `kinds` their numbers there. A streak may be longer than
     its match, and so is a stretch of its own.
     """
+    entries = other.bounds[kinds]
+    if (other.bounds[kinds + 1] - entries == 1).all():
+        there, is_plain, breaks = other.places[entries], ~is_streak[shared], np.ones(len(shared) + 1, bool)
+        breaks[1:-1] = ~((np.diff(shared) == 1) & (np.diff(there) == 1) & is_plain[1:] & is_plain[:-1])
+        return shared[breaks[:-1]], shared[breaks[1:]], there[breaks[:-1]], there[breaks[1:]]
 
     def edges(step: int) -> tuple[np.ndarray, np.ndarray]:
         # Sorted by shingle and neighbour, the places at which a stretch merely goes on are skipped without a look.
@@ -296,17 +366,22 @@ def _equal_stretches(
 def _in_passages(text: Shingled, is_shared: np.ndarray, least_lasts: np.ndarray, similarity: float) -> np.ndarray:
     """Whether each place lies in a mostly shared passage that reaches from a place `i` to `least_lasts[i]` or on."""
     shared = np.flatnonzero(is_shared)
-    gain = (1 - similarity) * bounds_of(is_shared) - similarity * _strangers(text, is_shared)
-    highest = np.maximum.accumulate(gain[shared + 1][::-1])
-    lasts = shared[len(shared) - 1 - highest.searchsorted(gain[shared] - _SLACK)]
+    after = _gain(text, is_shared, similarity)[shared + 1]
+    highest = np.maximum.accumulate(after[::-1])
+    lasts = shared[len(shared) - 1 - highest.searchsorted(after - (1 - similarity) - _SLACK)]
     reach = np.full(len(is_shared), -1)
     reach[shared] = np.where(lasts >= least_lasts[shared], lasts, -1)
     return np.maximum.accumulate(reach) >= np.arange(len(reach))
 
 
+def _gain(text: Shingled, is_shared: np.ndarray, similarity: float) -> np.ndarray:
+    """A running score that does not fall over the streaks of a similar passage. As in a set, a streak counts once."""
+    return (1 - similarity) * bounds_of(is_shared & text.opens) - similarity * _strangers(text, is_shared)
+
+
 def _strangers(text: Shingled, is_shared: np.ndarray) -> np.ndarray:
-    """A running count of unshared shingles. Those that repeat are left out, as a set would count them only once."""
-    return bounds_of(~is_shared & (np.diff(text.bounds) == 1)[text.kinds])
+    """A running count of unshared shingles. Those that recur are left out, as a set would count them only once."""
+    return bounds_of(~is_shared & text.is_single)
 
 
 def _is_similar(overlap: np.ndarray, total_size: np.ndarray, similarity: float) -> np.ndarray:

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallydesk.functions.columns import total
 from tallydesk.functions.frames import stack
@@ -35,6 +36,7 @@ from tallydesk.llm.shuffles import salted_join, stored, with_group_summary, with
 from tallydesk.llm.words import (
     SHINGLE_WORDS,
     as_lists,
+    bounds_of,
     distinct,
     in_blocks,
     in_slices,
@@ -59,6 +61,7 @@ _PLACES = "doc_id long, version int, start int, end int"
 # Up to this many cells of a signature are simply paired. More are a crowd, whose pairs are filtered first.
 _FEW_CELLS = 8
 _BLOCK_BYTES = 16 * 2**20
+_SHARDS_PER_BLOCK = 2
 _TILE_BYTES = 2**20
 # One wave of tiles shuffles this many times the bytes of the parts that it copies, or else the least size.
 _WAVE_COPIES, _LEAST_WAVE_BYTES = 4, 2**27
@@ -341,34 +344,49 @@ def _without_singles(
 ) -> DataFrame:
     """The parts of the texts, less nearly all whose `key` occurs only once.
 
-    A key that repeats within a block of texts is known to be shared. Only its first occurrence there goes on to meet
-    the rest of the corpus, so a passage that is everywhere sends one row per block to its task.
+    Parts meet in shards of keys, of which a larger corpus has more. They travel as arrays, one row per block and shard,
+    as nearly all are dropped on arrival. A key that repeats within a block of texts is known to be shared. Only its
+    first occurrence there goes on to meet the rest of the corpus, so a passage that is everywhere fills no shard.
     """
+    (size,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+    shards = max(task_count(texts.sparkSession), _SHARDS_PER_BLOCK * size // block_bytes)
+    fields = StructType.fromDDL(f"{schema}, repeats boolean")
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, block_bytes):
-            parts = pa.Table.from_batches([parts_of(rows) for rows in in_slices([block])])
-            occurrence = pa.array(_occurrences(parts[key].to_numpy()))
-            yield from parts.append_column("occurrence", occurrence).to_batches()
+            parts = pa.concat_batches([parts_of(rows) for rows in in_slices([block])])
+            keys = parts[key].to_numpy()
+            occurrence = _occurrences(keys)
+            shard = ((keys % shards + np.maximum(occurrence, 1)) % shards).astype(np.min_scalar_type(shards))
+            parts = parts.append_column("repeats", pa.array(occurrence > 0)).take(np.argsort(shard, kind="stable"))
+            counts = np.bincount(shard)
+            arrays = [pa.ListArray.from_arrays(bounds_of(counts[counts > 0]), column) for column in parts.columns]
+            yield pa.record_batch([np.flatnonzero(counts), *arrays], ["shard", *fields.names])
+
+    def drop_singles(shard: pa.Table) -> pa.Table:
+        parts = pa.table({name: pc.list_flatten(shard[name]) for name in fields.names})
+        return parts.drop_columns("repeats").filter(_recurs(parts[key].to_numpy()) | parts["repeats"].to_numpy())
+
+    columns = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)
+    # In a fixed order, a task that is repeated after the loss of an executor sends each part the same way again.
+    dealt = texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(deal, f"shard long, {columns}")
+    return dealt.groupBy("shard").applyInArrow(drop_singles, schema)
 
-    def drop_singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in batches:
-            # The ends of a batch may have their match in the next, and stay. Grouping by key sorts them out.
-            alike = np.r_[True, np.diff(parts[key]) == 0, True]
-            yield parts.filter(alike[:-1] | alike[1:] | (parts["occurrence"].to_numpy() > 0))
 
-    # In a fixed order, a task that is repeated after the loss of an executor sends each part the same way again.
-    numbered = texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(number, f"{schema}, occurrence int")
-    dealt = numbered.repartition(key, F.expr("if(occurrence > 1, occurrence, 0)"))
-    return dealt.sortWithinPartitions(key).mapInArrow(drop_singles, numbered.schema).drop("occurrence")
+def _recurs(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    order, alike, recurs = np.argsort(values), np.zeros(len(values) + 1, bool), np.empty(len(values), bool)
+    alike[1:-1] = np.diff(values[order]) == 0
+    recurs[order] = alike[:-1] | alike[1:]
+    return recurs
 
 
 def _occurrences(values: np.ndarray) -> np.ndarray:
     """0 for a value that occurs once, and else 1, 2, 3 and so on for its occurrences."""
-    order = np.argsort(values, kind="stable")
-    _, counts = np.unique(values[order], return_counts=True)
-    numbers = np.empty(len(values), np.int32)
-    numbers[order] = ranges((counts > 1).astype(int), counts)
+    places, numbers = np.flatnonzero(_recurs(values)), np.zeros(len(values), np.int32)
+    places = places[np.argsort(values[places], kind="stable")]
+    _, counts = np.unique(values[places], return_counts=True)
+    numbers[places] = ranges(np.ones_like(counts), counts)
     return numbers
 
 
@@ -446,9 +464,9 @@ def _runs_of_source(rows: pa.RecordBatch, passage_words: int) -> pa.RecordBatch:
 
 def _equal_runs(pieces: DataFrame, passage_words: int) -> DataFrame:
     runs = pieces.select(*_DOCUMENT, "start", "is_source", F.posexplode("runs").alias("shift", "run"))
-    holders = {"first": F.min("doc_id"), "last": F.max("doc_id"), "settled": F.bool_or("is_source")}
-    repeated = with_group_summary(runs, ["run"], ["doc_id"], "first < last AND NOT settled", **holders)
-    later = repeated.where("doc_id > first")
+    holders = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.bool_or("is_source").alias("settled")]
+    repeated = runs.groupBy("run").agg(*holders).where("first < last AND NOT settled").select("run", "first")
+    later = join_summary(runs.where("NOT is_source"), repeated, "run").where("doc_id > first")
     return later.selectExpr(*_DOCUMENT, "start + shift AS start", f"start + shift + {passage_words} AS end")
 
 

@@ -2,18 +2,20 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallydesk.llm import passages
+from tallydesk.llm import alignment, passages
 from tallydesk.llm.alignment import Sources, open_ends, rare_witnesses, shingled, similar_passages, source_stretches
 from tallydesk.llm.compact_windows import compact_windows
 from tallydesk.llm.passages import cut_repeated_passages
 from tallydesk.session import session_settings
 from tests.llm.corpus_data import CLASHING_COLUMNS, ODD_TEXTS, docs_frame, made_up_words, words_of
+from tests.spies import rows_shuffled
 
 
 def repeated_words(rows: list[tuple], width: int) -> dict[int, set[int]]:
@@ -214,6 +216,48 @@ def test_excerpts_with_a_rare_witness_lose_no_cut(period):
             excerpts += shingled(pa.array([" ".join(versions[number].split()[start : end + 4])]))
 
 
+def stuttered(words: list[str], times: int) -> str:
+    """A made-up corruption of a text, in which every word comes many times in a row."""
+    return " ".join(word for word in words for _ in range(times))
+
+
+def test_texts_that_share_only_short_streaks_are_not_aligned(monkeypatch):
+    words, aligned = made_up_words(8, 0), []
+    monkeypatch.setattr(alignment, "similar_passages", lambda *pair: aligned.append(pair) or similar_passages(*pair))
+    sources = Sources(pa.array([stuttered(words[::-1], 30), stuttered(words[:3], 30)]), 50, 0.8)
+    (text,) = shingled(pa.array([stuttered(words, 30)]))
+    assert list(sources.further_passages(text, np.zeros(240, bool), 2)) == [(0, 90)]
+    assert len(aligned) == 1
+
+
+def test_a_text_that_shares_only_short_streaks_joins_no_crowd():
+    (text,) = shingled(pa.array([stuttered(made_up_words(8, 0), 30)]))
+    holders = np.where(np.diff(text.bounds)[text.kinds] > 1, 5000, 0)
+    assert not open_ends(text, holders, np.arange(240), 50, 0.8).any()
+    assert not rare_witnesses(text, holders, np.arange(240), 50, 0.8).any()
+    assert not len(source_stretches(text, holders > 0, 50, 0.8))
+
+
+def test_a_copy_with_many_edits_is_aligned_without_a_search_from_every_edit(monkeypatch):
+    chance, earlier, searches, search = random.Random(1), made_up_words(300, 0), [], alignment._may_be_similar
+    later = [f"edit{at}" if chance.random() < 0.04 else word for at, word in enumerate(earlier)]
+    monkeypatch.setattr(alignment, "_may_be_similar", lambda *sets: searches.append(sets) or search(*sets))
+    spans = similar_passages(*shingled(pa.array([" ".join(later), " ".join(earlier)])), 50, 0.8)
+    assert {at for span in spans for at in range(*span)} == similar_words(later, earlier, 50, 0.8)
+    assert len(spans) > 1 and not searches
+
+
+def test_shingles_that_occur_once_are_dropped_without_a_shuffled_row_each(spark):
+    line, phrases = made_up_words(6, 999), [made_up_words(5, 500 + number) for number in range(20)]
+    rows = [(at, 0, " ".join(line + made_up_words(500, at) + phrases[at % 20])) for at in range(40)]
+    texts = shingled(pa.array([text for _, _, text in rows]))
+    held = [(at, value) for at, text in enumerate(texts) for value in text.values]
+    holders = Counter(value for _, value in held)
+    shared = passages._shared_shingles(spark.createDataFrame(rows, "doc_id long, version int, text string"))
+    assert rows_shuffled(shared) < len(held) / 20
+    assert sorted((row.doc_id, row.shingle) for row in shared.collect()) == [row for row in held if holders[row[1]] > 1]
+
+
 def rows_with_two_notices() -> list[tuple]:
     """Made-up notices in pairs that no earlier text has, and long texts that quote a few words of each notice."""
     notices, footer = [made_up_words(60, seed) for seed in range(6)], made_up_words(60, 99)
